@@ -2,11 +2,13 @@
 
 A job's statement lies beside its code as ``<job>.sql``. It is written for DuckDB, over views
 named after the tables and with no regard for scale, so that tests have an independent answer.
+``{{name}}`` stands for the statement of another job in the same folder.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,4 +16,9 @@ from pathlib import Path
 def equivalent_sql(job: Callable) -> str | None:
     """The statement of a job, or None where SQL can't express it."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return _expanded(path) if path.exists() else None
+
+
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)}}", lambda other: _expanded(path.with_stem(other[1])), text)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazeloom.operators.joins import join_null_safe
@@ -13,21 +13,18 @@ Keys = Sequence[str]
 
 
 def first_per_key(frame: DataFrame, keys: Keys, order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row that comes first in ``order``."""
-    return _pick(frame, keys, F.min_by(_payload(frame, keys), F.struct(*order)))
+    """For each key, the whole row that comes first in ``order``.
 
-
-def last_per_key(frame: DataFrame, keys: Keys, order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row that comes last in ``order``."""
-    return _pick(frame, keys, F.max_by(_payload(frame, keys), F.struct(*order)))
-
-
-def _payload(frame: DataFrame, keys: Keys) -> Column:
-    return F.struct(*(name for name in frame.columns if name not in keys))
+    Spark runs this filter as a group limit on both sides of the shuffle, so each task sends at
+    most one row per key.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def _pick(frame: DataFrame, keys: Keys, row: Column) -> DataFrame:
-    return frame.groupBy(*keys).agg(row.alias("_picked")).select(*keys, "_picked.*")
+def last_per_key(frame: DataFrame, keys: Keys, order: Keys) -> DataFrame:
+    """For each key, the whole row that comes last in ``order``."""
+    return first_per_key(frame, keys, [F.desc(column) for column in order])
 
 
 def bitmap_word(number: Column | str) -> Column:
@@ -40,6 +37,13 @@ def bitmap_bit(number: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
 
 
+def bits_below(word: Column | str, number: Column | str) -> Column:
+    """How many of a word's bits stand for smaller integers than this one."""
+    from_here = F.call_function("shiftleft", F.lit(-1).cast("bigint"), F.pmod(number, 64).cast("int"))
+    word = F.col(word) if isinstance(word, str) else word
+    return F.bit_count(word.bitwiseAND(F.bitwise_not(from_here)))
+
+
 def count_distinct_integers(
     frame: DataFrame, keys: Keys, number: Column | str, name: str
 ) -> DataFrame:

@@ -88,8 +88,6 @@ def coverage(
         for layer, member in layers.items()
     ]
     cuts = intervals.select("*", F.inline(ends)).groupBy(*keys, "position").agg(*changes)
-    series = Series.of(cuts, keys, "position").following("_until", "position")
-    for layer in layers:
-        series = series.running_sum(layer, F.col(layer))
-    stretches = series.rows.where(F.col("_until").isNotNull())
+    depths = Series.of(cuts, keys, "position").running_sum(**{name: F.col(name) for name in layers})
+    stretches = depths.following("_until", "position").where(F.col("_until").isNotNull())
     return stretches.select(*keys, (F.col("_until") - F.col("position")).alias("length"), *layers)

@@ -8,7 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazeloom.operators.aggregates import first_per_key
 from gazeloom.operators.joins import join_null_safe
+from gazeloom.operators.reshape import as_rows
 from gazeloom.workspace import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, and keeps the
@@ -59,28 +61,23 @@ def assign_ids(
 
     Every sequence maps new id columns to the values that they stand for. Columns of one sequence
     share their ids, as the target and the distractor of a trial do. A null value has no id; wrap
-    it in a struct to give it one. All sequences are numbered in a single sort. ``frame`` is read
-    twice, so materialize it first if it is costly.
+    it in a struct to give it one. All sequences are numbered in a single sort. ``order`` must
+    identify a row. ``frame`` is read three times, so materialize it first if it is costly.
     """
-    roles = [
-        (number, name, F.when(value.isNotNull(), F.to_json(F.struct(value.alias("value")))))
+    names = [name for sequence in sequences for name in sequence]
+    variants = [
+        {
+            "_sequence": F.lit(number),
+            "_role": F.lit(names.index(name)),
+            "_key": F.when(value.isNotNull(), F.to_json(F.struct(value.alias("value")))),
+        }
         for number, sequence in enumerate(sequences)
         for name, value in sequence.items()
     ]
-    mentions = [
-        F.struct(F.lit(number).alias("_sequence"), F.lit(role).alias("_role"), key.alias("_key"))
-        for role, (number, _, key) in enumerate(roles)
-    ]
-    firsts = (
-        frame.select(within, *order, F.inline(F.array(*mentions)))
-        .where(F.col("_key").isNotNull())
-        .groupBy("_sequence", within, "_key")
-        .agg(F.min(F.struct(*order, "_role")).alias("_seen"))
-    )
-    ids = materialize(number_rows(firsts, "_id", ["_seen"], ["_sequence", within]).drop("_seen"))
-    for number, name, key in roles:
-        own = ids.where(F.col("_sequence") == number).select(
-            within, "_key", F.col("_id").alias(name)
-        )
-        frame = frame.withColumn("_key", key).join(own, [within, "_key"], "left")
-    return frame.drop("_key")
+    mentions = frame.select(within, *order, as_rows(*variants)).where("_key IS NOT NULL")
+    counter = ["_sequence", within]
+    firsts = first_per_key(mentions, [*counter, "_key"], [*order, "_role"])
+    ids = number_rows(firsts, "_id", [*order, "_role"], counter).select(*counter, "_key", "_id")
+    columns = [F.expr(f"max(IF(_role = {n}, _id, NULL)) AS {name}") for n, name in enumerate(names)]
+    per_row = mentions.join(ids, [*counter, "_key"]).groupBy(*order).agg(*columns)
+    return frame.join(per_row, list(order), "left")

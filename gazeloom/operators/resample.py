@@ -56,7 +56,7 @@ def resample_previous(
     time, rate = F.col("_time"), F.col("_rate")
     stepped = timed.withColumn("_step", ceil_div(time, rate * step_ms))
     latest = first_per_key(stepped, [*keys, "_step"], [-time, tie]).drop(tie)
-    spans = Series.of(latest, keys, "_step").following("_until", "_time").rows
+    spans = Series.of(latest, keys, "_step").following("_until", "_time")
     return hold(spans, time, F.col("_until"), rate, step_ms).select(*keys, "t_norm", *values)
 
 
@@ -77,7 +77,7 @@ def resample_linear(
     knots = first_per_key(timed, [*keys, "_time"], [tie]).select(
         *keys, "_time", F.struct("_time", *values).alias("_knot")
     )
-    spans = Series.of(knots, keys, "_time").following("_next", "_knot").rows
+    spans = Series.of(knots, keys, "_time").following("_next", "_knot")
     since, until = F.col("_time"), F.col("_next._time")
     elapsed = F.col("t_norm") - since
 

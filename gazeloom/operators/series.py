@@ -3,8 +3,7 @@
 A window partitioned by recording sends the whole recording to one task, and a kiosk that never
 stops can hold a third of a table. Here each recording is cut into blocks of neighbouring
 positions instead. Windows run inside a block, every block is summarised in one row, and a window
-over those rows tells each block what it inherits from the others. The rows are shuffled once,
-however many operations are chained.
+over those rows tells each block what it inherits from the others.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A block spans 2 ** BLOCK_BITS positions.
-BLOCK_BITS = 13
+BLOCK_BITS = 16
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -31,114 +30,91 @@ def _before(window: WindowSpec) -> WindowSpec:
 class Series:
     """Rows that are ordered within each value of ``keys``. Build one with :meth:`of`."""
 
-    blocked: DataFrame
+    frame: DataFrame
     keys: tuple[str, ...]
-    order: tuple[str, ...]
+    position: str
+    shuffled: bool = False
 
     @classmethod
     def of(
-        cls,
-        frame: DataFrame,
-        keys: Sequence[str],
-        position: str,
-        ties: Sequence[str] = (),
-        block_bits: int = BLOCK_BITS,
+        cls, frame: DataFrame, keys: Sequence[str], position: str, block_bits: int = BLOCK_BITS
     ) -> Series:
-        """Order the rows by an integer position, then by ``ties``. Repeated rows count once.
+        """Order the rows by an integer position that is unique within the keys.
 
-        Keys and position must not be null. A block is gathered as a set, which drops copies
-        before the shuffle and holds no more rows than its positions have distinct ones.
+        Rows with a null key or position have no place and are dropped. The summaries of sums, fills
+        and runs come from a second pass over the input, so materialize one that is costly.
         """
-        block = F.shiftright(position, block_bits).alias("_block")
-        blocks = frame.groupBy(*keys, block).agg(
-            F.collect_set(F.struct(*frame.drop(*keys).columns)).alias("_rows")
-        )
-        rows = blocks.select(*keys, "_block", F.inline("_rows"))
-        return cls(rows, tuple(keys), (position, *ties))
+        blocked = frame.withColumn("_block", F.shiftright(position, block_bits))
+        has_place = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "_block"))
+        return cls(blocked.where(has_place), tuple(keys), position)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.blocked.drop("_block")
-
-    def where(self, condition: Column) -> Series:
-        """Keep the rows that later operations should see."""
-        return replace(self, blocked=self.blocked.where(condition))
-
-    def running_sum(self, name: str, value: Column) -> Series:
-        """Add the sum of ``value``, which must not be null, up to and including each row."""
-        totals = self._per_block(self.blocked, F.sum(value).alias("total"))
-        inherited = F.sum("total").over(_before(self._across))
-        local = self.blocked.withColumn(name, F.sum(value).over(_so_far(self._inside)))
-        result = F.col(name) + F.zeroifnull("_carry")
-        return self._carry(local, totals, inherited, {name: result})
+        return self.frame.drop("_block")
+
+    def running_sum(self, **values: Column) -> Series:
+        """Add the sums of some values, which must not be null, up to and including each row."""
+        totals = self._per_block(self.frame, *(F.sum(v).alias(name) for name, v in values.items()))
+        inherited = F.struct(*(F.sum(name).over(_before(self._across)).alias(name) for name in values))
+        local = self._blocks.withColumns(
+            {name: F.sum(value).over(_so_far(self._inside)) for name, value in values.items()}
+        )
+        results = {name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in values}
+        return self._carry(local, totals, F.when(self._has_predecessor, inherited), results)
 
     def fill_down(self, column: str) -> Series:
         """Replace each null by the nearest earlier value."""
-        filled_at = F.when(F.col(column).isNotNull(), self._rank)
-        lasts = self._per_block(self.blocked, F.max_by(column, filled_at).alias("last"))
+        filled_at = F.when(F.col(column).isNotNull(), F.col(self.position))
+        lasts = self._per_block(self.frame, F.max_by(column, filled_at).alias("last"))
         inherited = F.last("last", ignorenulls=True).over(_before(self._across))
         nearest = F.last(column, ignorenulls=True).over(_so_far(self._inside))
-        local = self.blocked.withColumn(column, nearest)
+        local = self._blocks.withColumn(column, nearest)
         return self._carry(local, lasts, inherited, {column: F.coalesce(column, "_carry")})
 
-    def previous(self, name: str, column: str) -> Series:
-        """Add the value that ``column``, which must not be null, has in the row before."""
-        lasts = self._per_block(self.blocked, F.max_by(column, self._rank).alias("last"))
-        inherited = F.lag("last").over(self._across)
-        local = self.blocked.withColumn(name, F.lag(column).over(self._inside))
-        return self._carry(local, lasts, inherited, {name: F.coalesce(name, "_carry")})
-
-    def following(self, name: str, column: str) -> Series:
-        """Add the value that ``column``, which must not be null, has in the row after."""
-        firsts = self._per_block(self.blocked, F.min_by(column, self._rank).alias("first"))
-        inherited = F.lead("first").over(self._across)
-        local = self.blocked.withColumn(name, F.lead(column).over(self._inside))
-        return self._carry(local, firsts, inherited, {name: F.coalesce(name, "_carry")})
+    def previous(self, name: str, column: str) -> DataFrame:
+        """The rows, with the value that ``column``, which must not be null, has in the one before."""
+        return self._neighbour(name, column, -1)
 
-    def number_runs(self, name: str, column: str, row_name: str | None = None) -> Series:
-        """Number the stretches of equal ``column`` from 0; null is a value like any other.
+    def following(self, name: str, column: str) -> DataFrame:
+        """The rows, with the value that ``column``, which must not be null, has in the one after."""
+        return self._neighbour(name, column, 1)
 
-        ``row_name`` adds the rows' own numbers, from 0, in the same pass.
-        """
+    def number_runs(self, name: str, column: str) -> Series:
+        """Number the stretches of equal ``column`` from 0; null is a value like any other."""
         value = F.col(column)
-        row = F.row_number().over(self._inside) - 1
-        changed = (row > 0) & ~value.eqNullSafe(F.lag(value).over(self._inside))
-        marked = self.blocked.withColumns({"_row": row, "_changed": changed})
+        has_previous = F.lag(self.position).over(self._inside).isNotNull()
+        changed = has_previous & ~value.eqNullSafe(F.lag(value).over(self._inside))
+        marked = self._blocks.withColumn("_changed", changed)
+        continues = F.col("first").eqNullSafe(F.lag("last").over(self._across))
         edges = self._per_block(
             marked,
-            F.min_by(value, "_row").alias("first"),
-            F.max_by(value, "_row").alias("last"),
+            F.min_by(value, self.position).alias("first"),
+            F.max_by(value, self.position).alias("last"),
             F.count_if("_changed").alias("n_changes"),
-            F.count("*").alias("n_rows"),
-        )
-        continues = F.col("first").eqNullSafe(F.lag("last").over(self._across))
-        opens_run = (F.row_number().over(self._across) > 1) & ~continues
-        edges = edges.withColumn("opens_run", opens_run)
-        rows_before = F.sum("n_rows").over(_before(self._across))
+        ).withColumn("opens_run", self._has_predecessor & ~continues)
         changes_before = F.sum("n_changes").over(_before(self._across))
-        runs_before = changes_before + F.count_if("opens_run").over(_so_far(self._across))
-        inherited = F.when(
-            rows_before.isNotNull(), F.struct(runs_before.alias("runs"), rows_before.alias("rows"))
-        )
+        inherited = changes_before + F.count_if("opens_run").over(_so_far(self._across))
         local = marked.withColumn(name, F.count_if("_changed").over(_so_far(self._inside)))
-        results = {name: F.col(name) + F.zeroifnull("_carry.runs")}
-        if row_name:
-            results[row_name] = F.col("_row") + F.zeroifnull("_carry.rows")
-        numbered = self._carry(local, edges, inherited, results)
-        return replace(self, blocked=numbered.blocked.drop("_row", "_changed"))
+        result = F.col(name) + F.zeroifnull("_carry")
+        return self._carry(local.drop("_changed"), edges, inherited, {name: result})
+
+    @property
+    def _blocks(self) -> DataFrame:
+        """The rows by block. Asking for this keeps Spark from reusing a division by key alone."""
+        return self.frame if self.shuffled else self.frame.repartition(*self.keys, "_block")
 
     @property
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        return Window.partitionBy(*self.keys, "_block").orderBy(self.position)
 
     @property
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_block")
 
     @property
-    def _rank(self) -> Column:
-        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+    def _has_predecessor(self) -> Column:
+        return F.lag("_block").over(self._across).isNotNull()
 
     def _per_block(self, frame: DataFrame, *aggregates: Column) -> DataFrame:
         return frame.groupBy(*self.keys, "_block").agg(*aggregates)
@@ -149,26 +125,20 @@ class Series:
         """Give each block what it inherits as ``_carry``, and compute ``results`` from that."""
         block = [*self.keys, "_block"]
         carries = summaries.select(*block, inherited.alias("_carry")).where("_carry IS NOT NULL")
-        joined = local.join(carries, block, "left")
-        return replace(self, blocked=joined.withColumns(results).drop("_carry"))
-
-
-def as_of(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    block_bits: int = BLOCK_BITS,
-) -> Series:
-    """Give each row the other columns of the latest strictly earlier event, or nulls.
-
-    Events must be unique in ``keys`` and ``time``. Both sides are merged into one series and the
-    events are filled down, so no row is ever compared with more than its neighbour.
-    """
-    payload = events.drop(*keys, time).columns
-    merged = rows.unionByName(
-        events.select(*keys, time, F.struct(*payload).alias("_event")), allowMissingColumns=True
-    ).withColumn("_is_event", F.col("_event").isNotNull())
-    series = Series.of(merged, keys, time, ["_is_event"], block_bits).fill_down("_event")
-    joined = series.where(~F.col("_is_event")).blocked.select(*rows.columns, "_block", "_event.*")
-    return Series(joined, tuple(keys), (time,))
+        joined = local.join(carries, block, "left").withColumns(results)
+        return replace(self, frame=joined.drop("_carry"), shuffled=True)
+
+    def _neighbour(self, name: str, column: str, offset: int) -> DataFrame:
+        """Only the row at one end of a block lacks its neighbour, and finds it among the ends."""
+        neighbour = F.lead(column, offset)
+        local = self._blocks.withColumns(
+            {
+                name: neighbour.over(self._inside),
+                "_lacks": neighbour.over(self._inside).isNull(),
+                "_offers": F.lag(self.position, offset).over(self._inside).isNull(),
+            }
+        )
+        whole_series = Window.partitionBy(*self.keys).orderBy(self.position)
+        ends = local.where("_lacks OR _offers").withColumn(name, neighbour.over(whole_series))
+        rows = local.where("NOT _lacks").unionByName(ends.where("_lacks"))
+        return rows.drop("_block", "_lacks", "_offers")

@@ -173,7 +173,7 @@ def _timepoints(delivery: Delivery, trials: DataFrame) -> DataFrame:
     """
     keys = ["study", "dataset_id", "administration_id", "trial_id", *SHOWN_TRIAL]
     lengths = trials.select(*keys, "position", "first_t", "n_timepoints")
-    ends = Series.of(lengths, ["study"], "position").running_sum("end", F.col("n_timepoints")).rows
+    ends = Series.of(lengths, ["study"], "position").running_sum(end=F.col("n_timepoints")).rows
     starts = materialize(ends.selectExpr(*keys, "first_t", "`end` - n_timepoints AS first_id"))
     values = ["t_norm", "aoi", *(("x", "y") if delivery.has_positions else ())]
     number = F.expr(f"first_id + (t_norm - first_t) DIV {STEP_MS}")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gazeloom.functions import gaze
 from gazeloom.functions.arithmetic import nearest_div
 from gazeloom.functions.parsing import parse_number
-from gazeloom.operators.aggregates import last_per_key
+from gazeloom.operators.as_of import join_as_of
 from gazeloom.operators.numbering import number_rows
+from gazeloom.operators.pieces import join_pieces, line_pieces
 from gazeloom.operators.resample import resample_previous
-from gazeloom.operators.series import Series, as_of
+from gazeloom.operators.series import Series
 from gazeloom.plans.imports.common_tables import publish_sessions
 from gazeloom.schemas import CORNERS, SIDES
 from gazeloom.sources.logs import of_family, order_lines, rows_of
@@ -21,9 +22,6 @@ from gazeloom.workspace import materialize
 INPUTS = ("tracker_samples", "lab_sessions", "trial_orders")
 US_PER_MS = 1000
 
-# Series that are ordered by the microsecond clock are cut into blocks of about half a minute.
-CLOCK_BLOCK_BITS = 25
-
 # The screen of the message studies, and how far past its middle gaze must lie to count for a side.
 SCREEN_WIDTH = 1680
 SCREEN_HEIGHT = 1050
@@ -36,54 +34,41 @@ NON_TRIAL_SLIDES = "practice|pos|neg"
 def tracker_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Looks from samples that name their stimulus: each run of one stimulus is a trial."""
     trial = ["session_id", "trial_order"]
-    shown = rows_of(sessions, samples.where(gaze.is_trial_sample() & F.col("time_us").isNotNull()))
-    shown = shown.select("session_id", "line_no", "time_us", "stimulus", *gaze.EYE_COLUMNS)
-    series = Series.of(shown, ["session_id"], "line_no")
-    runs = materialize(series.number_runs("trial_order", "stimulus").rows)
+    shown = samples.where(gaze.is_trial_sample() & F.col("time_us").isNotNull())
+    pieces = line_pieces(shown, ["session_id"], ["stimulus"], F.min("time_us").alias("least_us"))
+    series = Series.of(rows_of(sessions, pieces), ["session_id"], "first_line")
+    pieces = materialize(series.number_runs("trial_order", "stimulus").rows)
     lines = order_lines(orders, "stimulus", "target_side", "onset_ms", *CORNERS)
-    trials = materialize(
-        runs.groupBy(*trial, "stimulus")
-        .agg(F.min("time_us").alias("start_us"))
+    trials = (
+        pieces.groupBy(*trial, "stimulus")
+        .agg(F.min("least_us").alias("start_us"))
         .join(sessions.select("session_id", "order_id", "screen_w", "screen_h"), "session_id")
         .join(lines, ["order_id", "stimulus"])
         .where(F.col("onset_ms").isNotNull() & F.col("target_side").isin(*SIDES))
     )
+    scoring = ["order_line", "target_side", "onset_ms"]
+    needed = ["trial_order", "start_us", "screen_w", "screen_h", *scoring, *CORNERS]
     labelled = (
-        runs.drop("stimulus")
-        .join(trials, trial)
+        join_pieces(shown, pieces.join(trials, trial), ["session_id"], needed)
         .withColumns(gaze.gaze_position())
         .withColumn("aoi", gaze.region_aoi(F.col("x"), F.col("y"), F.col("target_side")))
     )
     time = nearest_div(F.col("time_us") - F.col("start_us"), US_PER_MS) - F.col("onset_ms")
-    values = ["stimulus", "x", "y", "aoi", "order_line", "target_side", "onset_ms"]
-    looks = resample_previous(labelled, trial, time, values)
+    looks = resample_previous(labelled, trial, time, ["stimulus", "x", "y", "aoi", *scoring])
     return looks.withColumn("trial_order", F.col("trial_order").cast("int"))
 
 
 def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Looks from samples whose stimulus is named by the last message before them."""
     sessions = sessions.where(F.col("exclude_flag") == 0).select("session_id", "order_id")
-    runs = materialize(_slide_runs(rows_of(sessions, samples.where("time_us IS NOT NULL"))))
-    # A negative sentence describes the picture without the item, which moves the target across.
-    positive = F.col("condition_name").eqNullSafe("positive")
-    side = F.when(F.col("stimulus").contains("itemL") == positive, "left").otherwise("right")
-    trials = (
-        runs.groupBy("session_id", "run", "stimulus")
-        .agg(F.min("time_us").alias("start_us"))
-        .join(sessions, "session_id")
-        .join(
-            order_lines(orders, "stimulus", "condition_name", "onset_ms"), ["order_id", "stimulus"]
-        )
-        .where(F.col("onset_ms").isNotNull())
-        .withColumn("target_side", side)
-    )
-    trials = materialize(number_rows(trials, "trial_order", ["run"], ["session_id"], start=1))
+    slides = _with_slides(rows_of(sessions, samples.where("time_us IS NOT NULL")))
+    trials = materialize(_slide_trials(slides, sessions, orders))
     time = F.col("time_us") - F.col("start_us") - F.col("onset_ms").cast("bigint") * US_PER_MS
     looks = resample_previous(
-        runs.drop("stimulus").join(trials, ["session_id", "run"]),
-        ["session_id", "run"],
+        slides.join(trials, ["session_id", "message_us", "stimulus"]),
+        ["session_id", "trial_order"],
         time,
-        ["trial_order", "stimulus", "x", "y", "order_line", "target_side", "onset_ms"],
+        ["stimulus", "x", "y", "order_line", "target_side", "onset_ms"],
         ticks_per_ms=US_PER_MS,
     )
     x, middle = F.col("x"), SCREEN_WIDTH / 2
@@ -100,12 +85,10 @@ def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     )
 
 
-def _slide_runs(rows: DataFrame) -> DataFrame:
-    """The samples taken during test slides, with the slide's name and the number of its run."""
-    messages = rows.where(F.col("row_type") == "MSG").select(
-        "session_id", "time_us", "line_no", gaze.message_text().alias("stimulus")
-    )
-    messages = last_per_key(messages, ["session_id", "time_us"], ["line_no"]).drop("line_no")
+def _with_slides(rows: DataFrame) -> DataFrame:
+    """The samples taken while a file was shown, with its name and the time of its message."""
+    messages = rows.where(F.col("row_type") == "MSG").groupBy("session_id", "time_us")
+    messages = messages.agg(F.max_by(gaze.message_text(), "line_no").alias("stimulus"))
     x = (parse_number("l_por_x") + F.col("r_por_x")) / 2
     y = (F.col("l_por_y") + F.col("r_por_y")) / 2
     samples = rows.where(gaze.is_sample()).select(
@@ -115,10 +98,32 @@ def _slide_runs(rows: DataFrame) -> DataFrame:
         F.when(x.between(1, SCREEN_WIDTH), x).alias("x"),
         F.when(y.between(1, SCREEN_HEIGHT), SCREEN_HEIGHT - y).alias("y"),
     )
+    events = messages.withColumn("message_us", F.col("time_us"))
+    named = join_as_of(samples, events, ["session_id"], "time_us")
+    return named.where(F.col("stimulus").contains("."))
+
+
+def _slide_trials(slides: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each message that shows a test slide, its trial. A repeated message continues a trial."""
+    showings = slides.groupBy("session_id", "message_us", "stimulus")
+    showings = materialize(showings.agg(F.min("time_us").alias("least_us")))
+    runs = Series.of(showings, ["session_id"], "message_us").number_runs("run", "stimulus").rows
     stimulus = F.col("stimulus")
-    slides = as_of(samples, messages, ["session_id"], "time_us", CLOCK_BLOCK_BITS)
-    runs = slides.where(stimulus.contains(".")).number_runs("run", "stimulus").rows
-    return runs.where(stimulus.contains("item") & ~stimulus.rlike(NON_TRIAL_SLIDES))
+    tests = materialize(runs.where(stimulus.contains("item") & ~stimulus.rlike(NON_TRIAL_SLIDES)))
+    # A negative sentence describes the picture without the item, which moves the target across.
+    positive = F.col("condition_name").eqNullSafe("positive")
+    side = F.when(stimulus.contains("itemL") == positive, "left").otherwise("right")
+    lines = order_lines(orders, "stimulus", "condition_name", "onset_ms")
+    trials = (
+        tests.groupBy("session_id", "run", "stimulus")
+        .agg(F.min("least_us").alias("start_us"))
+        .join(sessions, "session_id")
+        .join(lines, ["order_id", "stimulus"])
+        .where(F.col("onset_ms").isNotNull())
+        .withColumn("target_side", side)
+    )
+    numbered = number_rows(trials, "trial_order", ["run"], ["session_id"], start=1)
+    return tests.join(numbered, ["session_id", "run", "stimulus"])
 
 
 def import_tracker_samples(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom import schemas
+from gazeloom.operators.aggregates import bitmap_bit, bitmap_word
 from gazeloom.operators.reshape import stack
 from gazeloom.schemas import COMMON_TABLES, key_of
 from gazeloom.workspace import materialize
@@ -33,14 +34,6 @@ class Rule:
         parts = zip((self.table, self.column, self.kind), RULE_COLUMNS)
         return F.struct(*(F.lit(text).alias(name) for text, name in parts))
 
-    @property
-    def needs_other_rows(self) -> bool:
-        """Whether a row alone can't tell if it keeps the rule."""
-        return self.kind in ("key", "reference")
-
-    def __str__(self) -> str:
-        return f"{self.table}_{self.column}_{self.kind}"
-
 
 RULES = (
     *(Rule(table, key_of(table), "key") for table in COMMON_TABLES),
@@ -77,18 +70,37 @@ def rules_for(tables: Collection[str]) -> list[Rule]:
 def find_violations(tables: Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
     """One row for each offending row and rule, with the row's id and the row itself as JSON.
 
-    Keys and references hold ``within`` the given columns, such as the study. The repeated keys and
-    dangling references are found first; as these are usually few, the timepoints then meet them
-    in a broadcast instead of being shuffled for each rule.
+    Keys and references hold ``within`` the given columns, such as the study. One pass over all
+    tables finds the ids that are repeated or unknown. A second picks out the rows, joining only
+    where there are such ids. Sound timepoints are never shuffled.
     """
     rules = rules_for(tables)
-    bad_values = materialize(
-        stack(_bad_values(rule, tables, within) for rule in rules if rule.needs_other_rows)
-    )
-    return stack(
-        _offenders(frame, [rule for rule in rules if rule.table == name], bad_values, within)
-        for name, frame in tables.items()
-    )
+    faults = materialize(_id_faults(tables, rules, within))
+    flags = faults.groupBy("_owner").agg(F.bool_or("_repeats"), F.bool_or(F.col("_unknown") != 0))
+    troubled = flags.collect()
+    repeating = {owner for owner, repeats, _ in troubled if repeats}
+    lacking = {owner for owner, _, unknown in troubled if unknown}
+
+    def offenders(table: str) -> DataFrame:
+        rows, tags = tables[table], []
+        for rule in (rule for rule in rules if rule.table == table):
+            value, flag = F.col(rule.column), f"_{rule.column}_{rule.kind}"
+            if rule.kind == "key" and table in repeating:
+                rows = _flag_repeated(rows, flag, tables[table], [*within, rule.column])
+            elif rule.parent in lacking:
+                rows = _flag_unknown(rows, flag, rule, faults, within)
+            broken = F.lit(False) if rule.optional else value.isNull()
+            if rule.values:
+                broken |= ~value.isin(*rule.values)
+            tags.append(F.when(broken | F.col(flag) if flag in rows.columns else broken, rule.tag))
+        return rows.where(F.coalesce(*tags).isNotNull()).select(
+            *within,
+            F.inline(F.array_compact(F.array(*tags))),
+            F.col(key_of(table)).alias("row_id"),
+            F.to_json(F.struct(*COMMON_TABLES[table])).alias("row"),
+        )
+
+    return stack(map(offenders, tables))
 
 
 def count_violations(violations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -98,37 +110,46 @@ def count_violations(violations: DataFrame, within: Sequence[str] = ()) -> DataF
     )
 
 
-def _bad_values(rule: Rule, tables: Mapping[str, DataFrame], within: Sequence[str]) -> DataFrame:
-    scoped = [*within, "_value"]
-    values = tables[rule.table].select(*within, F.col(rule.column).alias("_value"))
-    if rule.parent is None:
-        bad = values.groupBy(*scoped).count().where("count > 1")
-    else:
-        known = tables[rule.parent].select(*within, F.col(key_of(rule.parent)).alias("_value"))
-        matched = values.distinct().join(known.withColumn("_known", F.lit(True)), scoped, "left")
-        bad = matched.where("_known IS NULL")
-    return bad.select(*scoped, F.lit(str(rule)).alias("_rule"))
+def _id_faults(
+    tables: Mapping[str, DataFrame], rules: Sequence[Rule], within: Sequence[str]
+) -> DataFrame:
+    """Compare the ids that each table has with those that others use, 64 to a bitmap word.
 
+    Returns the words of an ``_owner`` table in which a key ``_repeats`` or some used ids are
+    ``_unknown``.
+    """
 
-def _offenders(
-    frame: DataFrame, rules: Sequence[Rule], bad_values: DataFrame, within: Sequence[str]
-) -> DataFrame:
-    table = rules[0].table
-    tags = []
-    for rule in rules:
-        value = F.col(rule.column)
-        broken = F.lit(False) if rule.optional else value.isNull()
-        if rule.values:
-            broken |= ~value.isin(*rule.values)
-        if rule.needs_other_rows:
-            bad = bad_values.where(F.col("_rule") == str(rule))
-            bad = bad.withColumnsRenamed({"_value": rule.column, "_rule": str(rule)})
-            frame = frame.join(bad, [*within, rule.column], "left")
-            broken |= F.col(str(rule)).isNotNull()
-        tags.append(F.when(broken, rule.tag))
-    return frame.where(F.coalesce(*tags).isNotNull()).select(
-        *within,
-        F.inline(F.array_compact(F.array(*tags))),
-        F.col(key_of(table)).alias("row_id"),
-        F.to_json(F.struct(*COMMON_TABLES[table])).alias("row"),
+    def mentions(table: str) -> DataFrame:
+        variants = [
+            f"('{rule.parent or table}' AS _owner, {rule.column} AS _id, {not rule.parent} AS _own)"
+            for rule in rules
+            if rule.table == table and rule.kind in ("key", "reference")
+        ]
+        return tables[table].selectExpr(*within, f"inline(array({', '.join(variants)}))")
+
+    own, bit = F.col("_own"), bitmap_bit("_id")
+    keys = F.bit_or(F.when(own, bit).otherwise(0))
+    return (
+        stack(map(mentions, tables))
+        .where("_id IS NOT NULL")
+        .groupBy(*within, "_owner", bitmap_word("_id").alias("_word"))
+        .agg(
+            (F.count_if(own) > F.bit_count(keys)).alias("_repeats"),
+            F.bit_or(bit).bitwiseXOR(keys).alias("_unknown"),
+        )
+        .where("_repeats OR _unknown != 0")
     )
+
+
+def _flag_repeated(rows: DataFrame, flag: str, table: DataFrame, key: list[str]) -> DataFrame:
+    repeated = table.groupBy(*key).agg((F.count("*") > 1).alias(flag)).where(flag)
+    return rows.join(repeated, key, "left")
+
+
+def _flag_unknown(
+    rows: DataFrame, flag: str, rule: Rule, faults: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    words = faults.where(F.col("_owner") == rule.parent).select(*within, "_word", "_unknown")
+    placed = rows.withColumn("_word", bitmap_word(rule.column))
+    is_unknown = F.col("_unknown").bitwiseAND(bitmap_bit(rule.column)) != 0
+    return placed.join(words, [*within, "_word"], "left").withColumn(flag, is_unknown).drop("_unknown")

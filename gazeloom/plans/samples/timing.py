@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gazeloom.functions import gaze
 from gazeloom.functions.arithmetic import nan_to_null, nearest_div
 from gazeloom.operators.numbering import number_rows
+from gazeloom.operators.pieces import join_pieces, line_pieces
 from gazeloom.operators.resample import resample_linear
 from gazeloom.operators.series import Series
 from gazeloom.sources.logs import of_family, rows_of
@@ -19,25 +20,41 @@ US_PER_SECOND = 1_000_000
 
 def fill_messages_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sample the last message above it in the file, and the time since that changed."""
-    rows = (
-        read_table(spark, data_dir, "tracker_samples")
-        .where(gaze.is_sample() | gaze.is_message())
-        .select(
-            "session_id",
-            "line_no",
-            "time_us",
-            gaze.is_sample().alias("is_sample"),
-            gaze.message_text().alias("message"),
-        )
+    session, run = ["session_id"], ["session_id", "run_no"]
+    rows = read_table(spark, data_dir, "tracker_samples")
+    lines = rows.where(gaze.is_sample() | gaze.is_message()).withColumns(
+        {"is_sample": gaze.is_sample(), "message": gaze.message_text()}
     )
-    filled = Series.of(rows, ["session_id"], "line_no").fill_down("message")
-    runs = materialize(filled.where(F.col("is_sample")).number_runs("run_no", "message").rows)
-    starts = runs.groupBy("session_id", "run_no").agg(F.min("time_us").alias("start_us"))
-    return runs.join(materialize(starts), ["session_id", "run_no"]).selectExpr(
+    pieces = line_pieces(lines, session, ["is_sample", "message"], F.min("time_us").alias("least"))
+    filled = Series.of(pieces, session, "first_line").fill_down("message").rows.where("is_sample")
+    runs = Series.of(materialize(filled), session, "first_line").number_runs("run_no", "message")
+    pieces = materialize(runs.rows)
+    pieces = pieces.join(pieces.groupBy(*run).agg(F.min("least").alias("start_us")), run)
+    samples = rows.where(gaze.is_sample()).select("session_id", "line_no", "time_us").distinct()
+    return join_pieces(samples, pieces, session, ["message", "run_no", "start_us"]).selectExpr(
         "session_id", "line_no", "message", "run_no", "time_us - start_us AS t_us"
     )
 
 
+def _stimulus_runs(shown: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The pieces of these sessions, with their run's span, their place in it and ``tr_num``."""
+    session, run = ["session_id"], ["session_id", "run"]
+    opening = F.min(F.struct("time_us", "line_no")).alias("opening")
+    pieces = line_pieces(shown, session, ["stimulus"], opening, F.max("time_us").alias("closing"))
+    series = Series.of(rows_of(sessions, pieces), session, "first_line")
+    counted = series.number_runs("run", "stimulus").running_sum(so_far=F.col("n_lines")).rows
+    pieces = materialize(counted.withColumn("n_before", F.col("so_far") - F.col("n_lines")))
+    runs = pieces.groupBy(*run).agg(
+        F.min("opening.time_us").alias("start_us"),
+        F.max("closing").alias("end_us"),
+        F.min("n_before").alias("n_before_run"),
+    )
+    firsts = pieces.groupBy("session_id", "stimulus").agg(F.min("opening").alias("first_shown"))
+    stimuli = number_rows(firsts, "tr_num", ["first_shown"], session, start=1)
+    placed = pieces.join(runs, run).join(stimuli, ["session_id", "stimulus"])
+    return placed.withColumn("run_index", F.col("n_before") - F.col("n_before_run"))
+
+
 def bin_stimulus_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put jittered samples into evenly spaced bins, and number stimuli by their first showing.
 
@@ -47,30 +64,20 @@ def bin_stimulus_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, sessions = read_tables(spark, data_dir, "tracker_samples", "lab_sessions")
     rates = of_family(sessions, "tracker").where("sample_rate > 0")
     rates = rates.select("session_id", "sample_rate")
-    shown = rows_of(rates, samples.where(gaze.is_trial_sample() & F.col("time_us").isNotNull()))
+    shown = samples.where(gaze.is_trial_sample() & F.col("time_us").isNotNull())
     shown = shown.select("session_id", "line_no", "time_us", "stimulus")
-    series = Series.of(shown, ["session_id"], "line_no")
-    rows = materialize(series.number_runs("run", "stimulus", row_name="row_no").rows)
-    runs = materialize(
-        rows.groupBy("session_id", "run", "stimulus").agg(
-            F.min(F.struct("time_us", "line_no")).alias("start"),
-            F.max("time_us").alias("end_us"),
-            F.min("row_no").alias("first_row"),
-        )
-    )
-    firsts = runs.groupBy("session_id", "stimulus").agg(F.min("start").alias("first_shown"))
-    stimuli = number_rows(firsts, "tr_num", ["first_shown"], ["session_id"], start=1)
-    runs = materialize(runs.join(stimuli, ["session_id", "stimulus"]).join(rates, "session_id"))
-    rate, start = F.col("sample_rate").cast("bigint"), F.col("start.time_us")
-    position = F.col("row_no") - F.col("first_row")
-    bin_ms = position * nearest_div(F.lit(1000), rate)
-    return rows.join(runs.drop("stimulus"), ["session_id", "run"]).select(
+    pieces = _stimulus_runs(shown, rates).join(rates, "session_id")
+    needed = ["tr_num", "start_us", "end_us", "run_index", "sample_rate"]
+    rate, start = F.col("sample_rate").cast("bigint"), F.col("start_us")
+    index = F.col("run_index") + F.col("piece_index")
+    bin_ms = index * nearest_div(F.lit(1000), rate)
+    return join_pieces(shown.distinct(), pieces, ["session_id"], needed).select(
         "session_id",
         "line_no",
         "stimulus",
         F.col("tr_num").cast("int"),
         nearest_div((F.col("time_us") - start) * rate, US_PER_SECOND).alias("sample_no"),
-        (position + 1).alias("time_bin"),
+        (index + 1).alias("time_bin"),
         F.when(bin_ms * 1000 <= F.col("end_us") - start, bin_ms).alias("bin_ms"),
     )
 
@@ -82,10 +89,11 @@ def approx_sample_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples, sessions = read_tables(spark, data_dir, "tracker_samples", "lab_sessions")
     times = samples.where(gaze.is_sample() & F.col("time_us").isNotNull())
-    series = Series.of(times.select("session_id", "line_no", "time_us"), ["session_id"], "line_no")
+    times = times.select("session_id", "line_no", "time_us").distinct()
     gaps = (
-        series.previous("before_us", "time_us")
-        .rows.withColumn("gap", F.col("time_us") - F.col("before_us"))
+        Series.of(times, ["session_id"], "line_no")
+        .previous("before_us", "time_us")
+        .withColumn("gap", F.col("time_us") - F.col("before_us"))
         .where("gap > 0")
         .groupBy("session_id")
         .agg(

@@ -11,10 +11,12 @@ from gazeloom.functions.parsing import parse_integer, parse_number
 from gazeloom.functions.recode import recode
 from gazeloom.functions.text import empty_to_null, piece, replace_first, strip
 from gazeloom.operators.columns import compute_once
+from gazeloom.operators.pieces import join_pieces, line_pieces
 from gazeloom.operators.series import Series
 from gazeloom.sources.delimited import COMMA, TAB, data_rows, with_header
 from gazeloom.sources.files import first_lines, read_uploads, set_aside
 from gazeloom.store import Store
+from gazeloom.workspace import materialize
 
 COMMENT = "##"
 HEADER_END = "## "
@@ -91,21 +93,22 @@ def read_tracker_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_tracker_files(files: DataFrame) -> DataFrame:
     """The trial samples of files whose settings are known, with merged eyes and trial times."""
-    kept = ("file_id", "study", "lab_subject_id")
-    samples = (
+    file, kept = ["file_id"], ("file_id", "study", "lab_subject_id")
+    samples = materialize(
         tracker_rows(files, *kept, "screen_w", "screen_h")
         .where(gaze.is_trial_sample() & F.col("time_us").isNotNull())
         .withColumns(gaze.gaze_position())
         .select(*kept, "line_no", "time_us", "stimulus", "x", "y")
     )
-    runs = Series.of(samples, ["file_id"], "line_no").number_runs("trial_order", "stimulus").rows
-    trials = runs.groupBy("file_id", "trial_order").agg(
-        F.min("time_us").alias("trial_start"), F.min_by("time_us", "line_no").alias("file_start")
-    )
-    in_order = Window.partitionBy("file_id").orderBy("trial_order")
-    trials = trials.withColumn("file_start", F.first("file_start").over(in_order))
     time = F.col("time_us")
-    return runs.join(trials, ["file_id", "trial_order"]).select(
+    extremes = (F.min(time).alias("least"), F.min_by(time, "line_no").alias("opening"))
+    series = Series.of(line_pieces(samples, file, ["stimulus"], *extremes), file, "first_line")
+    starts = {
+        "file_start": F.first("opening").over(Window.partitionBy(*file).orderBy("first_line")),
+        "trial_start": F.min("least").over(Window.partitionBy(*file, "trial_order")),
+    }
+    pieces = series.number_runs("trial_order", "stimulus").rows.withColumns(starts)
+    return join_pieces(samples, pieces, file, ["trial_order", *starts]).select(
         "study",
         "file_id",
         "line_no",

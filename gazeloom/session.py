@@ -20,6 +20,8 @@ SPLIT_HOT_JOIN_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SETTINGS = {
     SPLIT_HOT_JOIN_KEYS: "true",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

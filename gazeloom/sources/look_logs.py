@@ -30,9 +30,9 @@ def tier_code() -> Column:
 def log_trials(intervals: DataFrame, sessions: DataFrame) -> DataFrame:
     """The coded rows of these sessions' frame logs, with the ``trial_order`` of their trial."""
     coded = rows_of(sessions, intervals.where(F.col("code").isin(BEGIN, STOP, *LOOK_SIDES)))
-    coded = coded.select("session_id", "line_no", "code", "start_pos", "end_pos")
+    coded = coded.select("session_id", "line_no", "code", "start_pos", "end_pos").distinct()
     begins = (F.col("code") == BEGIN).cast("int")
-    counted = Series.of(coded, ["session_id"], "line_no").running_sum("n_begun", begins).rows
+    counted = Series.of(coded, ["session_id"], "line_no").running_sum(n_begun=begins).rows
     trial_order = (F.col("n_begun") - 1).cast("int")
     return counted.where("n_begun > 0").withColumn("trial_order", trial_order).drop("n_begun")
 

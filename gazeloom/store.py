@@ -2,7 +2,7 @@
 
 Every write goes to a new folder and is then entered in a ledger::
 
-    <root>/version=<id>/study=<study>/table=<table>/part-*.parquet
+    <root>/write_id=<id>/study=<study>/table=<table>/part-*.parquet
     <root>/_ledger/<number>.json
 
 Readers see only what the ledger lists. A job that stops half way therefore leaves nothing
@@ -76,7 +76,7 @@ def _part_name(value: Any) -> str:
 
 
 class Folder(NamedTuple):
-    """The files of one table and part in one version, as a path below the root."""
+    """The files of one table and part from one write, as a path below the root."""
 
     table: str
     part: str
@@ -219,7 +219,7 @@ class Draft:
 
     def __init__(self, store: Store):
         self._store = store
-        self._version = f"version=v{uuid.uuid4().hex}"
+        self._folder = f"write_id=w{uuid.uuid4().hex}"
         self._entry = Entry()
 
     @property
@@ -257,18 +257,20 @@ class Draft:
 
     def _write(self, table: str, frame: DataFrame) -> None:
         store = self._store
+        if reserved := {"write_id", "table"}.intersection(frame.columns):
+            raise ValueError(f"{table} has columns that name the store's folders: {reserved}")
         levels = [store.divide_by, "table"] if store.divide_by else ["table"]
-        # The version folder is new, so nothing is overwritten. The dynamic mode is there because
+        # The folder is new, so nothing is overwritten. The dynamic mode is there because
         # it stages each write apart, which lets several tables go to one folder at the same time.
         writer = frame.withColumn("table", F.lit(table)).write.partitionBy(*levels)
         writer.options(partitionOverwriteMode="dynamic", **store.file_format.write_options).save(
-            f"{store.root}/{self._version}", store.file_format.name, "overwrite"
+            f"{store.root}/{self._folder}", store.file_format.name, "overwrite"
         )
         self._entry.schemas[table] = frame.schema.jsonValue()
 
     def _list_folders(self) -> list[Folder]:
         store = self._store
-        pattern = f"{self._version}/*=*/table=*" if store.divide_by else f"{self._version}/table=*"
+        pattern = f"{self._folder}/*=*/table=*" if store.divide_by else f"{self._folder}/table=*"
         folders = []
         for path in filesystem.glob(store.spark, f"{store.root}/{pattern}"):
             levels = path.split("/")[-1 - pattern.count("/") :]

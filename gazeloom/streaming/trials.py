@@ -21,7 +21,7 @@ TRIALS = (
 
 def _pieces(lines: DataFrame) -> DataFrame:
     """The runs of one stimulus within each block of lines, and the months that hold their lines."""
-    runs = Series.of(lines, BLOCK, "line_no").number_runs("piece", "stimulus").rows
+    runs = Series.of(lines.distinct(), BLOCK, "line_no").number_runs("piece", "stimulus").rows
     pieces = runs.groupBy("bucket", *BLOCK, "piece", "stimulus").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
