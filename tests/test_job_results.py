@@ -1,0 +1,40 @@
+"""Every job against an independent answer, on supplied and awkward rows together."""
+
+from __future__ import annotations
+
+import pytest
+
+from gazeloom import jobs
+from gazeloom.equivalent_sql import equivalent_sql
+from tests import plain_readers
+from tests.support import assert_matches_sql, assert_rows
+
+WITH_SQL = [name for name in jobs.__all__ if equivalent_sql(getattr(jobs, name))]
+WITH_PLAIN_READER = [name for name in jobs.__all__ if hasattr(plain_readers, name)]
+
+# These have no single right answer, and are tested by their properties in test_estimates.
+ESTIMATES = [
+    "approx_contributors",
+    "approx_sample_rates",
+    "bootstrap_timecourse",
+    "fit_accuracy_logit",
+    "fit_drift_diffusion",
+    "smooth_timecourse",
+]
+
+
+def test_no_job_is_left_untested():
+    assert sorted(WITH_SQL + WITH_PLAIN_READER + ESTIMATES) == sorted(jobs.__all__)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql(name, run, data_dir):
+    job = getattr(jobs, name)
+    assert assert_matches_sql(run(job).result, job, data_dir) > 0
+
+
+@pytest.mark.parametrize("name", WITH_PLAIN_READER)
+def test_job_matches_plain_reader(name, run, tables):
+    expected = list(getattr(plain_readers, name)(tables))
+    assert expected
+    assert_rows(run(getattr(jobs, name)).result, expected)
