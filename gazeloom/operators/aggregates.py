@@ -69,7 +69,7 @@ def mean_with_spread(value: str, name: str) -> list[Column]:
     ]
 
 
-def trim_outliers(frame: DataFrame, keys: Keys, value: str, deviations: float = 2) -> DataFrame:
+def trim_outliers(frame: DataFrame, keys: Keys, value: str, deviations: float = 2.0) -> DataFrame:
     """Keep rows within so many standard deviations of their group's mean, with the cut points.
 
     A group of one row has no deviation and is dropped.

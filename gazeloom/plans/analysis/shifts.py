@@ -76,7 +76,7 @@ def score_first_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trim_reaction_times(spark: SparkSession, data_dir: str, deviations: float = 2) -> DataFrame:
+def trim_reaction_times(spark: SparkSession, data_dir: str, deviations: float = 2.0) -> DataFrame:
     """The reaction times that lie within so many standard deviations of their condition's mean."""
     star = Star.read(spark, data_dir)
     condition = ["dataset_id", "condition_name"]

@@ -57,16 +57,18 @@ def sheet_delivery(sheets: DataFrame) -> Delivery:
     """The looks and trials of the sheet rows that passed prescreening."""
     rows = usable_rows(sheets)
     keys = {"source_id": F.col("sheet_id"), "source_trial": F.col("line_no")}
-    trials = materialize(_numbered_trials(rows)).withColumns(keys)
+    trials = materialize(_numbered_trials(rows)).join(materialize(_study_grids(rows)), "study")
+    trials = trials.withColumns(keys)
     frames = rows.select(*SHEET_ROW, "frames").dropDuplicates(list(SHEET_ROW))
     looks = (
         frames.join(trials, list(SHEET_ROW))
-        .join(materialize(_study_grids(rows)), "study")
         .select("*", F.inline("grid"))
         .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + FRAMES_BEFORE_WORD)))
     )
     described = {
         "visit": F.to_json(F.struct(*ADMINISTRATION, "take")),
+        "first_t": F.col("grid")[0]["t_norm"],
+        "n_timepoints": F.size("grid"),
         "lab_subject_id": F.col("sub_num"),
         "sex": sex_or_unspecified("sex"),
         "native_language": F.lit(DEFAULT_LANGUAGE),
