@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazeloom.functions import bitmaps
 from gazeloom.operators.joins import join_null_safe
 
 Keys = Sequence[str]
@@ -27,23 +28,6 @@ def last_per_key(frame: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     return first_per_key(frame, keys, [F.desc(column) for column in order])
 
 
-def bitmap_word(number: Column | str) -> Column:
-    """The 64-bit word of a bitmap in which an integer has its bit."""
-    return F.shiftright(number, 6)
-
-
-def bitmap_bit(number: Column | str) -> Column:
-    """A word in which only the integer's bit is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
-
-
-def bits_below(word: Column | str, number: Column | str) -> Column:
-    """How many of a word's bits stand for smaller integers than this one."""
-    from_here = F.call_function("shiftleft", F.lit(-1).cast("bigint"), F.pmod(number, 64).cast("int"))
-    word = F.col(word) if isinstance(word, str) else word
-    return F.bit_count(word.bitwiseAND(F.bitwise_not(from_here)))
-
-
 def count_distinct_integers(
     frame: DataFrame, keys: Keys, number: Column | str, name: str
 ) -> DataFrame:
@@ -52,8 +36,8 @@ def count_distinct_integers(
     Neighbouring integers share a bitmap word, so up to 64 times fewer rows are shuffled than for
     ``count_distinct``.
     """
-    words = frame.groupBy(*keys, bitmap_word(number)).agg(
-        F.bit_count(F.bit_or(bitmap_bit(number))).alias(name)
+    words = frame.groupBy(*keys, bitmaps.word(number)).agg(
+        F.bit_count(F.bit_or(bitmaps.bit(number))).alias(name)
     )
     return words.groupBy(*keys).agg(F.sum(name).alias(name))
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazeloom.functions import bitmaps
 from gazeloom.operators.aggregates import first_per_key
 from gazeloom.operators.series import Series
+from gazeloom.session import busy_partitions
 
 # The longest array that is built while a range is unrolled.
 _STRETCH = 4096
@@ -39,9 +41,29 @@ def paint(
     values: Sequence[str],
     priority: str = "line_no",
 ) -> DataFrame:
-    """One row per key and covered position, with the values of its interval of least priority."""
-    positions = unroll(intervals, name, first, last).select(*keys, name, priority, *values)
-    return first_per_key(positions, [*keys, name], [priority]).drop(priority)
+    """One row per key and covered position, with the values of its interval of least priority.
+
+    Overlaps are settled on bitmap words: each interval keeps the bits that none before it has.
+    Only then are the positions unrolled, so they are never shuffled. Equal spans are reduced to
+    one first, which leaves a word at most 2,080 intervals.
+    """
+    bounded = intervals.select(*keys, priority, *values, first.alias("_from"), last.alias("_to"))
+    word, origin = [*keys, "_word"], F.col("_word") * bitmaps.WORD_SIZE
+    spans = unroll(
+        bounded.where("_from <= _to"), "_word", bitmaps.word("_from"), bitmaps.word("_to")
+    ).withColumns(
+        {"_from": F.greatest("_from", origin), "_to": F.least("_to", origin + bitmaps.WORD_SIZE - 1)}
+    )
+    bits = bitmaps.span("_from", "_to")
+    above = Window.partitionBy(*word).orderBy(priority).rowsBetween(Window.unboundedPreceding, -1)
+    visible = (
+        first_per_key(spans, [*word, "_from", "_to"], [priority])
+        .repartition(busy_partitions(intervals.sparkSession), *word)
+        .withColumn("_visible", bitmaps.without(bits, F.zeroifnull(F.bit_or(bits).over(above))))
+        .where("_visible != 0")
+    )
+    positions = unroll(visible, name, F.col("_from"), F.col("_to"))
+    return positions.where(bitmaps.has(F.col("_visible"), name)).select(*keys, name, *values)
 
 
 def join_overlapping(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazeloom.operators.aggregates import bitmap_bit, bitmap_word, bits_below
+from gazeloom.functions import bitmaps
 from gazeloom.workspace import materialize
 
 
@@ -27,9 +27,9 @@ def line_pieces(
     words in which another value interrupts them.
     """
     word = [*keys, "_word"]
-    placed = lines.withColumns({"_word": bitmap_word("line_no"), "_value": F.struct(*values)})
+    placed = lines.withColumns({"_word": bitmaps.word("line_no"), "_value": F.struct(*values)})
     summary = [
-        F.bit_or(bitmap_bit("line_no")).alias("_lines"),
+        F.bit_or(bitmaps.bit("line_no")).alias("_lines"),
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
         *extremes,
@@ -40,10 +40,11 @@ def line_pieces(
         .agg(*summary)
         .withColumn("_others", whole_word.bitwiseXOR(F.col("_lines")))
     )
-    interrupted = bits_below("_others", "first_line") != bits_below("_others", "last_line")
+    others = F.col("_others")
+    interrupted = bitmaps.below(others, "first_line") != bitmaps.below(others, "last_line")
     divided = (
         placed.join(groups.where(interrupted).select(*word, "_value", "_others"), [*word, "_value"])
-        .groupBy(*word, "_value", bits_below("_others", "line_no").alias("_others"))
+        .groupBy(*word, "_value", bitmaps.below(others, "line_no").alias("_others"))
         .agg(*summary)
     )
     pieces = groups.where(~interrupted)
@@ -61,9 +62,10 @@ def join_pieces(
     Lines whose piece isn't among ``pieces`` drop out.
     """
     lookup = materialize(pieces.select(*keys, "_word", "_lines", *columns))
+    index = F.bit_count(bitmaps.below(F.col("_lines"), "line_no"))
     return (
-        lines.withColumn("_word", bitmap_word("line_no"))
+        lines.withColumn("_word", bitmaps.word("line_no"))
         .join(lookup, [*keys, "_word"])
-        .where(F.col("_lines").bitwiseAND(bitmap_bit("line_no")) != 0)
-        .select(*lines.columns, *columns, bits_below("_lines", "line_no").alias("piece_index"))
+        .where(bitmaps.has(F.col("_lines"), "line_no"))
+        .select(*lines.columns, *columns, index.alias("piece_index"))
     )

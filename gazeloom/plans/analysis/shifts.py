@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions.recode import recode
-from gazeloom.operators.aggregates import trim_outliers
+from gazeloom.operators.aggregates import first_per_key, trim_outliers
+from gazeloom.operators.time_words import WORD, last_time_before, time_words, with_word
 from gazeloom.plans.analysis.star import Star
 from gazeloom.schemas import AOIS
 from gazeloom.workspace import materialize
@@ -17,44 +18,41 @@ SHOWN_TRIAL = ("administration_id", "trial_id")
 AOI_LETTERS = {"target": "T", "distractor": "D", "other": "C", "missing": "A"}
 
 
-def looks_from_word(timepoints: DataFrame) -> DataFrame:
-    """One look per trial and time from the word on; of repeated times, the one with the least id.
+def visit_words(timepoints: DataFrame) -> DataFrame:
+    """Each trial's times from the onset on as bitmap words, with the first time of each area there.
 
-    Areas outside the domain all become ``stray``. They are aggregated as small numbers, which
-    Spark can do in a hash table, where text would need a sort.
+    Of rows that repeat a time, the one with the least id counts. Only the words that have such rows
+    are read again to settle this.
     """
-    areas = (*AOIS, "stray")
-    number = recode("aoi", {aoi: areas.index(aoi) for aoi in AOIS}, areas.index("stray"))
-    return (
-        timepoints.dropna(subset=[*SHOWN_TRIAL, "aoi"])
-        .where("t_norm >= 0")
-        .groupBy(*SHOWN_TRIAL, "t_norm")
-        .agg(F.get(F.lit(list(areas)), F.min_by(number, "aoi_timepoint_id")).alias("aoi"))
-    )
+    looks = timepoints.dropna(subset=[*SHOWN_TRIAL, "aoi"]).where("t_norm >= 0")
+    firsts = [F.expr(f"min(IF(aoi = '{aoi}', t_norm, NULL)) AS {aoi}") for aoi in AOIS]
+    firsts.append(F.min("t_norm").alias("start"))
+    words = materialize(time_words(looks, SHOWN_TRIAL, *firsts))
+    doubtful = with_word(looks).join(words.where("n_rows > n_times"), [*SHOWN_TRIAL, *WORD], "semi")
+    settled = first_per_key(doubtful, [*SHOWN_TRIAL, *WORD, "t_norm"], ["aoi_timepoint_id"])
+    return words.where("n_rows = n_times").union(materialize(time_words(settled, SHOWN_TRIAL, *firsts)))
 
 
-def first_visits(looks: DataFrame) -> DataFrame:
+def first_visits(words: DataFrame) -> DataFrame:
     """For each trial, its ``start`` and one column per area with the time it is first looked at."""
-    firsts = [F.min(F.when(F.col("aoi") == aoi, F.col("t_norm"))).alias(aoi) for aoi in AOIS]
-    return looks.groupBy(*SHOWN_TRIAL).agg(F.min("t_norm").alias("start"), *firsts)
+    return words.groupBy(*SHOWN_TRIAL).agg(*(F.min(name).alias(name) for name in ("start", *AOIS)))
 
 
 def first_shifts(timepoints: DataFrame) -> DataFrame:
     """For each trial, the first two areas looked at and ``rt``, the last time on the first."""
-    looks = looks_from_word(timepoints.where(F.col("aoi").isin(*AOIS)))
+    words = visit_words(timepoints.where(F.col("aoi").isin(*AOIS)))
     visits = [F.struct(F.col(aoi).alias("t"), F.lit(aoi).alias("aoi")) for aoi in AOIS]
     in_order = F.sort_array(F.filter(F.array(*visits), lambda visit: visit["t"].isNotNull()))
     first, second = F.get("visits", 0), F.get("visits", 1)
-    trials = first_visits(looks).withColumn("visits", in_order)
+    trials = first_visits(words).withColumn("visits", in_order)
     trials = trials.select(
         *SHOWN_TRIAL,
         first["aoi"].alias("first_aoi"),
         second["aoi"].alias("second_aoi"),
         second["t"].alias("arrival"),
     )
-    rt = F.max(F.when(F.col("t_norm") < F.col("arrival"), F.col("t_norm")))
-    shifts = looks.join(trials, list(SHOWN_TRIAL)).groupBy(*SHOWN_TRIAL, "first_aoi", "second_aoi")
-    return shifts.agg(rt.alias("rt"))
+    shifts = words.join(trials, list(SHOWN_TRIAL)).groupBy(*SHOWN_TRIAL, "first_aoi", "second_aoi")
+    return shifts.agg(F.max(last_time_before(F.col("arrival"))).alias("rt"))
 
 
 def score_first_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,13 @@ def session_delivery(
     Besides their session, ``trial_order`` and times, the looks name the ``target_side`` and the
     ``onset_ms`` that they were scored with, and the ``order_line`` of the trial in its list.
     """
-    scoring = F.struct("order_line", "target_side", "onset_ms")
-    earliest_listed = F.struct(F.col("order_line").isNull(), "t_norm")
-    shown = looks.groupBy("session_id", "trial_order").agg(
-        F.min("t_norm").alias("first_t"),
-        F.count("*").alias("n_timepoints"),
-        F.min_by(scoring, earliest_listed).alias("scoring"),
+    trial, scoring = ("session_id", "trial_order"), ("order_line", "target_side", "onset_ms")
+    stretches = looks.groupBy(*trial, *scoring).agg(F.min("t_norm").alias("t"), F.count("*").alias("n"))
+    earliest_listed = F.struct(F.col("order_line").isNull(), "t")
+    shown = stretches.groupBy(*trial).agg(
+        F.min("t").alias("first_t"),
+        F.sum("n").alias("n_timepoints"),
+        F.min_by(F.struct(*scoring), earliest_listed).alias("scoring"),
     )
     lines = orders.select(
         "order_id",

@@ -19,6 +19,7 @@ from gazeloom.sources.sheets import (
     LAST_FRAME_MS,
     SHEET_ROW,
     child_view,
+    each_once,
     frame_cells,
     frame_ms,
     read_sheets,
@@ -59,9 +60,9 @@ def sheet_delivery(sheets: DataFrame) -> Delivery:
     keys = {"source_id": F.col("sheet_id"), "source_trial": F.col("line_no")}
     trials = materialize(_numbered_trials(rows)).join(materialize(_study_grids(rows)), "study")
     trials = trials.withColumns(keys)
-    frames = rows.select(*SHEET_ROW, "frames").dropDuplicates(list(SHEET_ROW))
     looks = (
-        frames.join(trials, list(SHEET_ROW))
+        each_once(rows)
+        .join(trials, list(SHEET_ROW))
         .select("*", F.inline("grid"))
         .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + FRAMES_BEFORE_WORD)))
     )

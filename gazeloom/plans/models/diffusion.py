@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.plans.analysis.shifts import SHOWN_TRIAL, first_visits, looks_from_word
+from gazeloom.plans.analysis.shifts import SHOWN_TRIAL, first_visits, visit_words
 from gazeloom.plans.analysis.star import Star
-from gazeloom.session import ship_with_tasks
+from gazeloom.session import busy_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -114,7 +114,7 @@ def _fit_batch(times: pd.Series, uppers: pd.Series, counts: pd.Series) -> pd.Dat
 
 def gaze_decisions(timepoints: DataFrame) -> DataFrame:
     """When each trial first reaches a picture that it didn't start on, and if that is the target."""
-    visits = first_visits(looks_from_word(timepoints))
+    visits = first_visits(visit_words(timepoints))
     rt = F.least(F.nullif("target", "start"), F.nullif("distractor", "start"))
     decisions = visits.select(*SHOWN_TRIAL, rt.alias("rt"), rt.eqNullSafe(visits.target).alias("upper"))
     return decisions.where(F.col("rt") > ANTICIPATION_MS)
@@ -134,7 +134,7 @@ def fit_drift_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*group, "rt", "upper")
         .count()
         # Fitting is slow for the few bytes that it reads, so the partitions mustn't be merged.
-        .repartition(spark.sparkContext.defaultParallelism, *group)
+        .repartition(busy_partitions(spark), *group)
         .groupBy(*group)
         .agg(
             F.sum("count").alias("n_trials"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gazeloom import filesystem
 from gazeloom.functions.arithmetic import ceil_div, floor_div
-from gazeloom.operators.aggregates import bitmap_bit, bitmap_word
 from gazeloom.operators.joins import join_null_safe
+from gazeloom.operators.time_words import time_words
 from gazeloom.plans.quality.rules import RULE_COLUMNS, count_violations, find_violations, rules_for
 from gazeloom.schemas import COMMON_TABLES, CORE_TABLES, STEP_MS
 from gazeloom.sources.tables import literal_table, read_table, read_tables, table_path
@@ -110,19 +110,8 @@ def quarantine_orphan_timepoints(
 def check_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resampled trials that don't have exactly one row every 25 ms, and what is amiss."""
     trial, t = ["administration_id", "trial_id"], F.col("t_norm").cast("bigint")
-    step = floor_div(t, STEP_MS)
-    # A bitmap word stands for up to 64 distinct times of equal offset from the grid.
-    words = (
-        read_table(spark, data_dir, "aoi_timepoints")
-        .dropna(subset=trial)
-        .groupBy(*trial, F.pmod(t, STEP_MS).alias("phase"), bitmap_word(step))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.bit_count(F.bit_or(bitmap_bit(step))).alias("n_times"),
-            F.min(t).alias("first_t"),
-            F.max(t).alias("last_t"),
-        )
-    )
+    timepoints = read_table(spark, data_dir, "aoi_timepoints").dropna(subset=trial)
+    words = time_words(timepoints, trial, F.min(t).alias("first_t"), F.max(t).alias("last_t"))
     n_points = floor_div(F.max("last_t"), STEP_MS) - ceil_div(F.min("first_t"), STEP_MS) + 1
     faults = words.groupBy(*trial).agg(
         F.expr("sum(IF(phase IS NULL, n_rows, 0)) AS n_null"),

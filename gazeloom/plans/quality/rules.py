@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom import schemas
-from gazeloom.operators.aggregates import bitmap_bit, bitmap_word
+from gazeloom.functions import bitmaps
 from gazeloom.operators.reshape import stack
 from gazeloom.schemas import COMMON_TABLES, key_of
 from gazeloom.workspace import materialize
@@ -127,12 +127,12 @@ def _id_faults(
         ]
         return tables[table].selectExpr(*within, f"inline(array({', '.join(variants)}))")
 
-    own, bit = F.col("_own"), bitmap_bit("_id")
+    own, bit = F.col("_own"), bitmaps.bit("_id")
     keys = F.bit_or(F.when(own, bit).otherwise(0))
     return (
         stack(map(mentions, tables))
         .where("_id IS NOT NULL")
-        .groupBy(*within, "_owner", bitmap_word("_id").alias("_word"))
+        .groupBy(*within, "_owner", bitmaps.word("_id").alias("_word"))
         .agg(
             (F.count_if(own) > F.bit_count(keys)).alias("_repeats"),
             F.bit_or(bit).bitwiseXOR(keys).alias("_unknown"),
@@ -150,6 +150,6 @@ def _flag_unknown(
     rows: DataFrame, flag: str, rule: Rule, faults: DataFrame, within: Sequence[str]
 ) -> DataFrame:
     words = faults.where(F.col("_owner") == rule.parent).select(*within, "_word", "_unknown")
-    placed = rows.withColumn("_word", bitmap_word(rule.column))
-    is_unknown = F.col("_unknown").bitwiseAND(bitmap_bit(rule.column)) != 0
+    placed = rows.withColumn("_word", bitmaps.word(rule.column))
+    is_unknown = bitmaps.has(F.col("_unknown"), rule.column)
     return placed.join(words, [*within, "_word"], "left").withColumn(flag, is_unknown).drop("_unknown")

@@ -43,6 +43,15 @@ def split_hot_join_keys(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_JOIN_KEYS, "true")
 
 
+def busy_partitions(spark: SparkSession) -> int:
+    """How many partitions to ask for before a step that makes much work of few bytes.
+
+    Left to itself, Spark would merge such small partitions and leave most cores idle.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 1), spark.sparkContext.defaultParallelism)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

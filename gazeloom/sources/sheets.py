@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gazeloom.functions.arithmetic import nearest_div
 from gazeloom.functions.parsing import DIGITS, matches, parse_digits
 from gazeloom.functions.recode import CHILD_VIEW, recode
+from gazeloom.operators.aggregates import first_per_key
 from gazeloom.schemas import FRAME_RATE, FRAME_TIMES, FRAMES_BEFORE_WORD
+from gazeloom.session import busy_partitions
 from gazeloom.sources.tables import read_table
 
 SHEET_ROW = ("sheet_id", "line_no")
@@ -41,6 +43,12 @@ def usable_rows(sheets: DataFrame) -> DataFrame:
     return trial_rows(sheets).where(F.col("prescreen_notes").isNull())
 
 
+def each_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns and the frames of each row once, spread over all cores for unpivoting."""
+    once = first_per_key(rows.select(*SHEET_ROW, *columns, "frames"), SHEET_ROW, ["line_no"])
+    return once.repartition(busy_partitions(rows.sparkSession), *SHEET_ROW)
+
+
 def child_view() -> dict[str, Column]:
     """The target's side as the child saw it, and the target and distractor images."""
     coder_left = F.col("target_side") == "l"

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.functions import gaze
+from gazeloom.functions import bitmaps, gaze
 from gazeloom.functions.arithmetic import floor_div
-from gazeloom.operators.aggregates import bitmap_bit, bitmap_word
 from gazeloom.operators.joins import replace_keys
 from gazeloom.sources.tables import read_table
 from gazeloom.store import Store
@@ -35,8 +34,8 @@ def first_arrivals(index: Store, samples: DataFrame, label: str) -> DataFrame:
     a replayed batch ignores its own and gets the same answer as the first time.
     """
     place = ["month", "session_id", "word"]
-    lines = samples.select("*", recorded_month(), bitmap_word("line_no").alias("word"))
-    marks = lines.groupBy(*place).agg(F.bit_or(bitmap_bit("line_no")).alias("bits"))
+    lines = samples.select("*", recorded_month(), bitmaps.word("line_no").alias("word"))
+    marks = lines.groupBy(*place).agg(F.bit_or(bitmaps.bit("line_no")).alias("bits"))
     marks = materialize(marks.withColumn("batch", F.lit(label)))
     seen = materialize(
         index.read("lines", index.parts_of(marks), like=marks)
@@ -47,7 +46,7 @@ def first_arrivals(index: Store, samples: DataFrame, label: str) -> DataFrame:
     )
     if not index.has(label):
         index.publish({"lines": marks}, label, replace=[])
-    is_new = F.zeroifnull("seen").bitwiseAND(bitmap_bit("line_no")) == 0
+    is_new = ~bitmaps.has(F.zeroifnull("seen"), "line_no")
     return lines.join(seen, place, "left").where(is_new).select(*samples.columns).distinct()
 
 
@@ -92,7 +91,7 @@ def stream_track_loss(
     window = ["month", "session_id", "window_start"]
     microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
     start = floor_div(microseconds, window_seconds * 1_000_000) * window_seconds
-    position, bit = gaze.gaze_position(), bitmap_bit("line_no")
+    position, bit = gaze.gaze_position(), bitmaps.bit("line_no")
 
     def merged(marks: DataFrame) -> DataFrame:
         words = marks.groupBy(*window, "word")
@@ -104,7 +103,7 @@ def stream_track_loss(
             recorded_month(),
             "session_id",
             start.alias("window_start"),
-            bitmap_word("line_no").alias("word"),
+            bitmaps.word("line_no").alias("word"),
             bit.alias("seen"),
             F.when((position["x"] + position["y"]).isNull(), bit).otherwise(0).alias("lost"),
         )
