@@ -27,11 +27,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def semi_join(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``other``.
+
+    Spark can split a hot key only on the left of such a join, so the right is reduced to its
+    distinct keys first.
+    """
+    return frame.join(other.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def replace_keys(
     stored: DataFrame, rows: DataFrame, keys: Sequence[str], replaced: DataFrame
 ) -> DataFrame:
     """An upsert: ``rows``, and the stored rows whose keys aren't among those in ``replaced``."""
-    return rows.unionByName(stored.join(replaced.select(*keys), list(keys), "left_anti"))
+    return rows.unionByName(stored.join(replaced.select(*keys).distinct(), list(keys), "left_anti"))
 
 
 def fill_from_lookup(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,19 +26,19 @@ def line_pieces(
     value's lines in a word normally form one piece. The lines are read a second time only for the
     words in which another value interrupts them.
     """
-    word = [*keys, "_word"]
-    placed = lines.withColumns({"_word": bitmaps.word("line_no"), "_value": F.struct(*values)})
+    word = [*keys, "word"]
+    placed = lines.withColumns({"word": bitmaps.word("line_no"), "_value": F.struct(*values)})
     summary = [
-        F.bit_or(bitmaps.bit("line_no")).alias("_lines"),
+        F.bit_or(bitmaps.bit("line_no")).alias("lines"),
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
         *extremes,
     ]
-    whole_word = F.bit_or("_lines").over(Window.partitionBy(*word))
+    whole_word = F.bit_or("lines").over(Window.partitionBy(*word))
     groups = materialize(
         placed.groupBy(*word, "_value")
         .agg(*summary)
-        .withColumn("_others", whole_word.bitwiseXOR(F.col("_lines")))
+        .withColumn("_others", whole_word.bitwiseXOR(F.col("lines")))
     )
     others = F.col("_others")
     interrupted = bitmaps.below(others, "first_line") != bitmaps.below(others, "last_line")
@@ -50,7 +50,7 @@ def line_pieces(
     pieces = groups.where(~interrupted)
     if not groups.where(interrupted).isEmpty():
         pieces = pieces.unionByName(materialize(divided))
-    n_lines = F.bit_count("_lines").alias("n_lines")
+    n_lines = F.bit_count("lines").alias("n_lines")
     return pieces.select("*", "_value.*", n_lines).drop("_value", "_others")
 
 
@@ -61,11 +61,11 @@ def join_pieces(
 
     Lines whose piece isn't among ``pieces`` drop out.
     """
-    lookup = materialize(pieces.select(*keys, "_word", "_lines", *columns))
-    index = F.bit_count(bitmaps.below(F.col("_lines"), "line_no"))
+    lookup = materialize(pieces.select(*keys, "word", "lines", *columns))
+    index = F.bit_count(bitmaps.below(F.col("lines"), "line_no"))
     return (
-        lines.withColumn("_word", bitmaps.word("line_no"))
-        .join(lookup, [*keys, "_word"])
-        .where(bitmaps.has(F.col("_lines"), "line_no"))
+        lines.withColumn("word", bitmaps.word("line_no"))
+        .join(lookup, [*keys, "word"])
+        .where(bitmaps.has(F.col("lines"), "line_no"))
         .select(*lines.columns, *columns, index.alias("piece_index"))
     )

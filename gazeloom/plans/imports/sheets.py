@@ -23,6 +23,7 @@ from gazeloom.sources.sheets import (
     frame_cells,
     frame_ms,
     read_sheets,
+    spread_rows,
     usable_rows,
 )
 from gazeloom.workspace import materialize
@@ -58,11 +59,11 @@ def sheet_delivery(sheets: DataFrame) -> Delivery:
     """The looks and trials of the sheet rows that passed prescreening."""
     rows = usable_rows(sheets)
     keys = {"source_id": F.col("sheet_id"), "source_trial": F.col("line_no")}
-    trials = materialize(_numbered_trials(rows)).join(materialize(_study_grids(rows)), "study")
-    trials = trials.withColumns(keys)
+    trials = materialize(_numbered_trials(rows)).withColumns(keys)
+    grids = materialize(_study_grids(rows))
     looks = (
-        each_once(rows)
-        .join(trials, list(SHEET_ROW))
+        spread_rows(each_once(rows).join(trials, list(SHEET_ROW)))
+        .join(grids, "study")
         .select("*", F.inline("grid"))
         .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + FRAMES_BEFORE_WORD)))
     )
@@ -83,7 +84,7 @@ def sheet_delivery(sheets: DataFrame) -> Delivery:
         "target_image": image_name("target_image"),
         "distractor_image": image_name("distractor_image"),
     }
-    return Delivery(looks.drop("frames", "grid"), trials.withColumns(described))
+    return Delivery(looks.drop("frames", "grid"), trials.join(grids, "study").withColumns(described))
 
 
 def import_coding_sheets(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gazeloom.plans.analysis.star import Star
 from gazeloom.plans.analysis.timecourses import subject_shares
-from gazeloom.session import ship_with_tasks
+from gazeloom.session import busy_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -42,6 +42,7 @@ def bootstrap_mean(
     histograms = (
         frame.groupBy(*keys, value)
         .count()
+        .repartition(busy_partitions(frame.sparkSession), *keys)
         .groupBy(*keys)
         .agg(
             F.sum("count").alias("n"),

@@ -133,7 +133,6 @@ def fit_drift_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("subject_id IS NOT NULL")
         .groupBy(*group, "rt", "upper")
         .count()
-        # Fitting is slow for the few bytes that it reads, so the partitions mustn't be merged.
         .repartition(busy_partitions(spark), *group)
         .groupBy(*group)
         .agg(

@@ -16,9 +16,11 @@ from gazeloom.sources.sheets import (
     LAST_FRAME_MS,
     SHEET_ROW,
     SUBJECT_HEADER,
+    each_once,
     frame_cells,
     frame_ms,
     read_sheets,
+    spread_rows,
     usable_rows,
 )
 
@@ -34,10 +36,9 @@ def sheet_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Averages are taken per video frame, and only the finished curve is put on the 25 ms grid.
     """
-    rows = usable_rows(read_sheets(spark, data_dir))
-    rows = rows.select(*SHEET_ROW, *ADMINISTRATION, "frames").distinct()
+    rows = each_once(usable_rows(read_sheets(spark, data_dir)), *ADMINISTRATION)
     curves = (
-        frame_cells(rows, *ADMINISTRATION)
+        frame_cells(spread_rows(rows), *ADMINISTRATION)
         .withColumn("score", look_score(frame_aoi("code")))
         .where("score IS NOT NULL")
         .groupBy(*ADMINISTRATION, "frame")
@@ -55,7 +56,7 @@ def profile_sheet_frames(spark: SparkSession, data_dir: str, sparse_up_to: int =
     """How full each frame column is in each study, and from where on its sheets are empty."""
     rows = read_sheets(spark, data_dir).where(F.col("sub_num") != SUBJECT_HEADER)
     columns = (
-        frame_cells(rows.select(*SHEET_ROW, "study", "frames").distinct(), "study")
+        frame_cells(each_once(rows, "study"), "study")
         .groupBy("study", "frame")
         .agg(F.count("code").alias("n_values"), F.count("*").alias("n_rows"))
     )

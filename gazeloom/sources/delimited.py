@@ -63,8 +63,7 @@ def data_rows(headed: DataFrame, columns: Mapping[str, Column | str], *keep: str
     }
     indexed = compute_once(headed, indexes)
     lines = numbered_lines(indexed, F.col("lines"), *keep, "header_no", "delimiter", *indexes)
-    rows = lines.where("line_no > header_no").withColumn(
-        "cells", F.split("line", F.col("delimiter"))
-    )
+    cells = F.split("line", F.col("delimiter"))
+    rows = compute_once(lines.where("line_no > header_no"), {"cells": cells})
     named = [cell("cells", F.col(f"_index_{name}")).alias(name) for name in columns]
     return rows.select(*keep, "line_no", "line", "cells", *named)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazeloom.functions import bitmaps
 from gazeloom.functions.arithmetic import nearest_div
 from gazeloom.functions.parsing import DIGITS, matches, parse_digits
 from gazeloom.functions.recode import CHILD_VIEW, recode
@@ -44,9 +45,13 @@ def usable_rows(sheets: DataFrame) -> DataFrame:
 
 
 def each_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Some columns and the frames of each row once, spread over all cores for unpivoting."""
-    once = first_per_key(rows.select(*SHEET_ROW, *columns, "frames"), SHEET_ROW, ["line_no"])
-    return once.repartition(busy_partitions(rows.sparkSession), *SHEET_ROW)
+    """Some columns and the frames of each row, without its copies."""
+    return first_per_key(rows.select(*SHEET_ROW, *columns, "frames"), SHEET_ROW, ["line_no"])
+
+
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before each becomes 150; neighbouring lines stay together."""
+    return rows.repartition(busy_partitions(rows.sparkSession), "sheet_id", bitmaps.word("line_no"))
 
 
 def child_view() -> dict[str, Column]:

@@ -11,12 +11,14 @@ import io
 import posixpath
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gazeloom.session import ship_with_tasks
 from gazeloom.sources.files import set_aside
@@ -24,10 +26,13 @@ from gazeloom.workspace import materialize
 
 ship_with_tasks(__name__)
 
-_CELL_FIELDS = ["sheet_no", "sheet_name", "row_no", "col_no", "cell_text", "problem"]
-_CELL_SCHEMA = (
-    "sheet_no int, sheet_name string, row_no int, col_no int, cell_text string, problem string, "
-    "file_id bigint, study string, file_path string"
+_ROWS_PER_BATCH = 20_000
+_CELLS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        **dict.fromkeys(("sheet_no", "row_no", "col_no"), pa.int32()),
+        **dict.fromkeys(("study", "file_path", "sheet_name", "cell_text", "problem"), pa.string()),
+    }
 )
 
 # What damaged, encrypted or incomplete workbooks raise.
@@ -50,7 +55,7 @@ def read_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     from 1.
     """
     workbooks = files.select("file_id", "study", "file_path", "content")
-    rows = materialize(workbooks.mapInPandas(_unpack, _CELL_SCHEMA))
+    rows = materialize(workbooks.mapInArrow(_unpack, from_arrow_schema(_CELLS)))
     unreadable = set_aside(rows.where("problem IS NOT NULL"), F.col("problem"))
     return rows.where("problem IS NULL").drop("problem"), unreadable
 
@@ -65,18 +70,22 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
     return row.agg(F.map_from_entries(entries).alias("cells"))
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for file_id, study, file_path, content in batch.itertuples(index=False):
-            try:
-                rows = [(*cell, None) for cell in _workbook_cells(content)]
-            except _UNREADABLE as error:
-                rows = [(None, None, None, None, None, f"unreadable workbook: {error}")]
-            cells = pd.DataFrame(rows, columns=_CELL_FIELDS)
-            yield cells.assign(file_id=file_id, study=study, file_path=file_path)
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = (row for file in files for row in _file_rows(file))
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, _CELLS)
 
 
-def _workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str]]:
+def _file_rows(file: dict) -> list[dict]:
+    """The cells of a workbook, or one row with the ``problem`` if any part of it is unreadable."""
+    try:
+        return [{**file, **cell} for cell in _workbook_cells(file["content"])]
+    except _UNREADABLE as error:
+        return [{**file, "problem": f"unreadable workbook: {error}"}]
+
+
+def _workbook_cells(content: bytes) -> Iterator[dict]:
     with ZipFile(io.BytesIO(content)) as archive:
 
         def part(name: str) -> ElementTree.Element:
@@ -88,8 +97,10 @@ def _workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str]]:
         shared = [_rich_text(item) for item in part("sharedStrings.xml")] if has_shared else []
         for sheet_no, sheet in enumerate(part("workbook.xml").iterfind("{*}sheets/{*}sheet"), 1):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-            for address, text in _sheet_cells(part(targets[attributes["id"]]), shared).items():
-                yield sheet_no, attributes["name"], *address, text
+            place = {"sheet_no": sheet_no, "sheet_name": attributes["name"]}
+            cells = _sheet_cells(part(targets[attributes["id"]]), shared)
+            for (row_no, col_no), text in cells.items():
+                yield {**place, "row_no": row_no, "col_no": col_no, "cell_text": text}
 
 
 def _sheet_cells(sheet: ElementTree.Element, shared: list[str]) -> dict[tuple[int, int], str]:

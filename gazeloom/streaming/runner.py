@@ -20,8 +20,8 @@ _PIECES_PER_BATCH = 2
 
 
 def recorded_month() -> Column:
-    """The month in which a sample was recorded, as in 202403. Its copies have the same."""
-    return (F.year("recorded_at") * 100 + F.month("recorded_at")).alias("month")
+    """The first day of the month in which a sample was recorded. Its copies have the same."""
+    return F.trunc(F.col("recorded_at").cast("date"), "month").alias("month")
 
 
 def follow(
@@ -33,8 +33,9 @@ def follow(
 ) -> None:
     """Call ``apply(rows, label)`` for the files of a table that ``store`` hasn't taken in yet.
 
-    ``apply`` must commit to the store under that label, as its last step. The stream's progress is
-    kept under the store's root, so a later call continues with the files that have arrived since.
+    ``apply`` must commit to the store under that label, as its last step; labels sort in the order
+    of their batches. The stream's progress is kept under the store's root, so a later call
+    continues with the files that have arrived since.
     """
     spark = store.spark
     schema = read_table(spark, data_dir, table).schema
@@ -45,7 +46,7 @@ def follow(
     stream = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches) or 1).parquet(folder)
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"batch-{batch_id:010d}"
         if not store.has(label):
             apply(rows, label)
 

@@ -2,46 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gazeloom.functions import gaze
-from gazeloom.operators.joins import replace_keys
-from gazeloom.operators.series import BLOCK_BITS, Series
+from gazeloom.functions import bitmaps, gaze
+from gazeloom.operators.joins import replace_keys, semi_join
+from gazeloom.operators.pieces import line_pieces
+from gazeloom.operators.reshape import stack
+from gazeloom.operators.series import Series
 from gazeloom.store import BUCKETS, Store, bucket_of
 from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
-BLOCK = ("session_id", "block")
+WORD = ["session_id", "word"]
 TRIALS = (
     "session_id bigint, trial_order int, stimulus string, first_line bigint, last_line bigint, "
     "n_samples bigint, duration_us bigint"
 )
+# As much of the stored pieces as is needed to find their lines again.
+PIECE_ORIGINS = "session_id bigint, word bigint, first_month date, last_month date"
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """The runs of one stimulus within each block of lines, and the months that hold their lines."""
-    runs = Series.of(lines.distinct(), BLOCK, "line_no").number_runs("piece", "stimulus").rows
-    pieces = runs.groupBy("bucket", *BLOCK, "piece", "stimulus").agg(
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.count("*").alias("n_samples"),
+    return line_pieces(
+        lines,
+        ["bucket", "session_id"],
+        ["stimulus"],
         F.min("time_us").alias("start_us"),
         F.max("time_us").alias("end_us"),
-        F.collect_set("month").alias("months"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
     )
-    return pieces.drop("piece")
 
 
 def _trials(pieces: DataFrame) -> DataFrame:
-    """Join neighbouring pieces of one stimulus into trials."""
-    series = Series.of(pieces.drop("months"), ["session_id"], "first_line")
-    runs = series.number_runs("run", "stimulus").rows
+    """Join neighbouring pieces into trials, taking each word from the last batch that had it."""
+    is_current = F.col("batch") == F.max("batch").over(Window.partitionBy(*WORD))
+    current = materialize(pieces.withColumn("current", is_current).where("current"))
+    runs = Series.of(current, ["session_id"], "first_line").number_runs("run", "stimulus").rows
     trial_order = F.col("run").cast("int").alias("trial_order")
     return runs.groupBy("bucket", "session_id", trial_order, "stimulus").agg(
         F.min("first_line").alias("first_line"),
         F.max("last_line").alias("last_line"),
-        F.sum("n_samples").alias("n_samples"),
+        F.sum("n_lines").alias("n_samples"),
         (F.max("end_us") - F.min("start_us")).alias("duration_us"),
     )
 
@@ -55,8 +58,9 @@ def stream_trial_segments(
 ) -> DataFrame:
     """Keep the table ``trials`` current: one row for each run of a stimulus in a recording.
 
-    A late row can split a trial in two, so the lines have to be kept. A batch goes back only to the
-    blocks of lines that it adds to; the rest of a recording takes part as its stored pieces.
+    A late row can split a trial in two, so the lines are archived by month. A batch goes back only
+    to the words of 64 lines that it adds to. The rest of a recording takes part as stored pieces,
+    which are appended to and never rewritten.
     """
     store = Store.for_job(spark, out_dir, "trial-segments", "bucket")
     archive = store.beside("lines", "month")
@@ -66,24 +70,23 @@ def stream_trial_segments(
             bucket_of("session_id", buckets),
             recorded_month(),
             "session_id",
-            F.shiftright("line_no", BLOCK_BITS).alias("block"),
+            bitmaps.word("line_no").alias("word"),
             "line_no",
             "time_us",
             "stimulus",
         )
         if not archive.has(label):
             archive.publish({"lines": arrived}, label, replace=[])
-        touched = materialize(arrived.select("bucket", "month", *BLOCK).distinct())
+        touched = materialize(arrived.select("bucket", "month", *WORD).distinct())
         parts = store.parts_of(touched)
-        stored = store.read("pieces", parts, like=_pieces(arrived))
-        reopened = stored.join(touched, list(BLOCK), "left_semi")
-        months = touched.select("month").union(reopened.select(F.explode("months")))
-        lines = archive.read("lines", archive.parts_of(months))
-        renewed = materialize(_pieces(lines.join(touched, list(BLOCK), "left_semi")))
-        pieces = replace_keys(stored, renewed, BLOCK, touched)
-        trials = _trials(pieces.join(touched, "session_id", "left_semi"))
+        stored = store.read("pieces", parts, like=PIECE_ORIGINS)
+        their_months = F.explode(F.expr("sequence(first_month, last_month, INTERVAL 1 MONTH)"))
+        months = touched.select("month").union(semi_join(stored, touched, WORD).select(their_months))
+        lines = semi_join(archive.read("lines", archive.parts_of(months)), touched, WORD)
+        renewed = _pieces(lines).withColumn("batch", F.lit(label))
+        trials = _trials(stack([renewed, semi_join(stored, touched, ["session_id"])]))
         trials = replace_keys(store.read("trials", parts, trials), trials, ["session_id"], touched)
-        store.publish({"pieces": pieces, "trials": trials}, label, parts)
+        store.publish({"pieces": renewed, "trials": trials}, label, parts, append_to=["pieces"])
 
     follow(store, data_dir, "tracker_samples", update, batches)
     return store.read("trials", like=TRIALS).drop("bucket")
