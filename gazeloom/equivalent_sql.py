@@ -2,7 +2,7 @@
 
 A job's statement lies beside its code as ``<job>.sql``. It is written for DuckDB, over views
 named after the tables and with no regard for scale, so that tests have an independent answer.
-``{{name}}`` stands for the statement of another job in the same folder.
+``{{path}}`` stands for the statement of another job, given from the same folder.
 """
 
 from __future__ import annotations
@@ -21,4 +21,4 @@ def equivalent_sql(job: Callable) -> str | None:
 
 def _expanded(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)}}", lambda other: _expanded(path.with_stem(other[1])), text)
+    return re.sub(r"\{\{(.+?)}}", lambda other: _expanded(path.parent / f"{other[1]}.sql"), text)

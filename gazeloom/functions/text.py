@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def replace_first(text: Column | str, pattern: str, replacement: str = "") -> Co
     return F.regexp_replace(text, rf"(?s)\A(?<kept>.*?)(?:{pattern})", "${kept}" + replacement)
 
 
+def replace_all(text: Column | str, replacements: Mapping[str, str]) -> Column:
+    """Replace every match of several patterns, one pattern after the other."""
+    for pattern, replacement in replacements.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def piece(text: Column | str, separator: str, number: int) -> Column:
     """One piece of the text split at a pattern: 1 is the first, -1 the last; null if absent."""
     return F.try_element_at(F.split(text, separator), F.lit(number))

@@ -9,6 +9,7 @@ from gazeloom.plans.analysis.timecourses import (
     pooled_timecourse,
     subject_timecourse_by_age,
     timecourse_by_age,
+    timecourse_by_novelty,
     timecourse_by_word,
     timecourse_report,
     window_accuracy,
@@ -22,6 +23,7 @@ from gazeloom.plans.dimensions.designs import (
 from gazeloom.plans.dimensions.people import (
     build_administrations,
     build_subjects,
+    count_participants,
     parse_session_paths,
 )
 from gazeloom.plans.imports.all_studies import import_all_studies
@@ -32,6 +34,7 @@ from gazeloom.plans.imports.exports import (
     import_step_codes,
 )
 from gazeloom.plans.imports.intervals import import_annotation_tiers, import_look_logs
+from gazeloom.plans.imports.sheet_uploads import import_sheet_uploads
 from gazeloom.plans.imports.sheets import import_coding_sheets
 from gazeloom.plans.imports.tracker import import_message_samples, import_tracker_samples
 from gazeloom.plans.models.bootstrap import bootstrap_timecourse
@@ -48,6 +51,7 @@ from gazeloom.plans.quality.codings import (
 )
 from gazeloom.plans.quality.deliveries import (
     check_lookup_fanout,
+    check_repeat_visits,
     check_stimulus_coverage,
     check_subject_conflicts,
     check_trial_counts,
@@ -58,6 +62,7 @@ from gazeloom.plans.quality.processed import (
     quarantine_orphan_timepoints,
     validate_processed_tables,
 )
+from gazeloom.plans.samples.inspection import tracker_timecourse
 from gazeloom.plans.samples.stimuli import (
     infer_order_lists,
     label_named_boxes,
@@ -85,6 +90,7 @@ from gazeloom.plans.uploads.tracker_text import import_tracker_files, read_track
 from gazeloom.plans.uploads.workbooks import (
     read_grouped_orders,
     read_look_workbooks,
+    read_workbook_orders,
     unroll_workbooks,
 )
 from gazeloom.streaming.catalog import stream_file_catalog
@@ -107,6 +113,7 @@ __all__ = [
     "build_stimuli",
     "build_subjects",
     "check_lookup_fanout",
+    "check_repeat_visits",
     "check_stimulus_coverage",
     "check_subject_conflicts",
     "check_time_grid",
@@ -114,6 +121,7 @@ __all__ = [
     "clean_column_names",
     "correct_word_onsets",
     "count_look_conflicts",
+    "count_participants",
     "crosstab_coder_tiers",
     "crosstab_look_codings",
     "denormalize_timepoints",
@@ -131,6 +139,7 @@ __all__ = [
     "import_look_logs",
     "import_message_samples",
     "import_sheet_files",
+    "import_sheet_uploads",
     "import_step_codes",
     "import_tracker_files",
     "import_tracker_samples",
@@ -159,6 +168,7 @@ __all__ = [
     "read_seconds_sheets",
     "read_stimulus_logs",
     "read_tracker_headers",
+    "read_workbook_orders",
     "resample_gaze_linear",
     "sample_composition",
     "score_coded_shifts",
@@ -172,8 +182,10 @@ __all__ = [
     "stream_trial_segments",
     "subject_timecourse_by_age",
     "timecourse_by_age",
+    "timecourse_by_novelty",
     "timecourse_by_word",
     "timecourse_report",
+    "tracker_timecourse",
     "trim_reaction_times",
     "unroll_workbooks",
     "upsert_tracker_files",

@@ -53,6 +53,12 @@ def mean_with_spread(value: str, name: str) -> list[Column]:
     ]
 
 
+def mean_of_means(frame: DataFrame, keys: Keys, unit: Keys, value: str, name: str) -> DataFrame:
+    """Average within each unit, such as a child, and then across units, which thus weigh alike."""
+    units = frame.dropna(subset=[value]).groupBy(*keys, *unit).agg(F.avg(value).alias("_mean"))
+    return units.groupBy(*keys).agg(*mean_with_spread("_mean", name))
+
+
 def trim_outliers(frame: DataFrame, keys: Keys, value: str, deviations: float = 2.0) -> DataFrame:
     """Keep rows within so many standard deviations of their group's mean, with the cut points.
 

@@ -1,0 +1,42 @@
+"""Assumptions that a study's own import can state, so that it stops where one doesn't hold.
+
+Each guard runs one aggregation and hands its input back, which lets it stand inside a chain.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gazeloom.operators.joins import join_null_safe
+
+
+class BrokenAssumption(ValueError):
+    """The data isn't as an import relies on it to be."""
+
+
+def _refuse(offenders: DataFrame, problem: str) -> None:
+    if example := offenders.first():
+        raise BrokenAssumption(f"{problem}, such as {example.asDict()}.")
+
+
+def require_unique(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """No key is repeated, so a join to this table can't multiply rows."""
+    _refuse(lookup.groupBy(*keys).count().where("count > 1"), "Some keys are repeated")
+    return lookup
+
+
+def require_constant(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """A column has one value for each key; null counts as a value."""
+    values = frame.select(*keys, column).distinct().groupBy(*keys).count()
+    _refuse(values.where("count > 1"), f"Some keys have several values of {column}")
+    return frame
+
+
+def require_known(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key is in the lookup, so a join to it can't lose rows."""
+    used, known = (table.select(*keys).distinct() for table in (frame, lookup))
+    _refuse(join_null_safe(used, known, keys, "left_anti"), "Some keys are unknown")
+    return frame

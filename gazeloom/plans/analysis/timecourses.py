@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions.ages import age_band
-from gazeloom.operators.aggregates import mean_with_spread
+from gazeloom.operators.aggregates import mean_of_means, mean_with_spread
 from gazeloom.operators.reshape import as_rows
 from gazeloom.plans.analysis.star import Star, tally, target_share
-from gazeloom.schemas import AOIS
+from gazeloom.schemas import AOIS, NOVELTIES
 from gazeloom.store import Store
 
 # Looks up to this long after the word was begun can't yet be a response to it.
@@ -96,6 +96,17 @@ def timecourse_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timecourse_by_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curves for each pairing of familiar and novel pictures, every administration counting once."""
+    star = Star.read(spark, data_dir)
+    pairing = ("target_novelty", "distractor_novelty")
+    looks = star.with_design(star.scored)
+    for novelty in pairing:
+        looks = looks.where(F.col(novelty).isin(*NOVELTIES))
+    point = ["dataset_id", *pairing, "t_norm"]
+    return mean_of_means(looks, point, ["administration_id"], "score", "accuracy")
+
+
 def subject_timecourse_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curves for longitudinal data: a child counts once per age group, however often tested."""
     star = Star.read(spark, data_dir)

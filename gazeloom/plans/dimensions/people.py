@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazeloom.functions.ages import age_year
 from gazeloom.functions.parsing import DIGITS
+from gazeloom.functions.recode import stated_sex
 from gazeloom.functions.text import file_stem, first_match, folder_name, subject_code
 from gazeloom.operators.numbering import number_rows
 from gazeloom.sources.logs import administration_columns, subject_columns
@@ -55,22 +57,40 @@ def build_administrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("session_id", "study", "administration_id", *described)
 
 
-def parse_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover group, child and list number from each file's path, to check or complete the log.
+def _group_age() -> Column:
+    """The middle of the month that a session's folder names, as in "18 month olds"."""
+    return first_match(folder_name("file_path"), rf"\A{DIGITS}(?= month)").cast("double") + 0.5
+
 
-    A group folder such as "18 month olds" gives the middle of that month as a fallback age.
+def count_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Included sessions by study and year of age, to compare with the numbers in a study's paper.
+
+    Where the log has no usable age, that of the session's group stands in.
     """
+    logged = administration_columns()["age"]
+    age, sex = F.coalesce(logged, _group_age()), stated_sex("sex")
+    groups = _included_sessions(spark, data_dir).groupBy("study", age_year(age).alias("age_year"))
+    return groups.agg(
+        F.count("*").alias("n_sessions"),
+        F.count_if(sex == "female").alias("n_female"),
+        F.count_if(sex == "male").alias("n_male"),
+        (F.count(age) - F.count(logged)).alias("n_estimated_ages"),
+        F.avg(age).alias("mean_age"),
+    )
+
+
+def parse_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover group, child and list number from each file's path, to check or fill the log."""
 
     def comparable(subject: Column | str) -> Column:
         return subject_code(F.translate(subject, "-", "_"))
 
-    group, tokens = folder_name("file_path"), F.split(file_stem("file_path"), "_")
+    tokens = F.split(file_stem("file_path"), "_")
     order_tokens = F.filter(F.slice(tokens, 2, 3), lambda token: token.rlike("(?i)order"))
-    months = first_match(group, rf"\A{DIGITS}(?= month)").cast("double")
     return read_table(spark, data_dir, "lab_sessions").select(
         "session_id",
-        group.alias("group_name"),
-        (months + 0.5).alias("group_age"),
+        folder_name("file_path").alias("group_name"),
+        _group_age().alias("group_age"),
         comparable(tokens[0]).alias("file_subject"),
         first_match(F.get(order_tokens, 0), DIGITS).try_cast("int").alias("order_no"),
         (comparable(tokens[0]) == comparable("lab_subject_id")).alias("same_subject"),

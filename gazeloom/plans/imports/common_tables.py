@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.functions.text import image_path, object_name
@@ -84,12 +84,11 @@ def publish_delivery(store: Store, delivery: Delivery, datasets: DataFrame) -> N
     draft.add({"validation": outcome}).commit(replace=draft.parts)
 
 
-def publish_studies(
-    spark: SparkSession, delivery: Delivery, sources: DataFrame, out_dir: str | None
-) -> None:
+def publish_studies(delivery: Delivery, sources: DataFrame, out_dir: str | None) -> None:
     """Publish each study of ``sources`` in a folder of its own, as its dataset 0."""
     datasets = sources.select("study", F.lit(0).cast("bigint").alias("dataset_id")).distinct()
-    publish_delivery(Store.for_job(spark, out_dir, "studies", "study"), delivery, datasets)
+    store = Store.for_job(sources.sparkSession, out_dir, "studies", "study")
+    publish_delivery(store, delivery, materialize(datasets))
 
 
 def publish_sessions(
@@ -102,7 +101,7 @@ def publish_sessions(
     """Publish the studies of these sessions, and return their looks without computing them anew."""
     looks = materialize(looks)
     delivery = session_delivery(looks, sessions, orders, set_aside)
-    publish_studies(looks.sparkSession, delivery, sessions, out_dir)
+    publish_studies(delivery, sessions, out_dir)
     return looks
 
 

@@ -12,10 +12,11 @@ from gazeloom.operators.numbering import number_rows
 from gazeloom.operators.resample import hold
 from gazeloom.plans.imports.common_tables import publish_studies
 from gazeloom.plans.imports.delivery import Delivery
-from gazeloom.schemas import FRAME_RATE, FRAMES_BEFORE_WORD
+from gazeloom.schemas import FRAME_RATE
 from gazeloom.sources.logs import DEFAULT_LANGUAGE
 from gazeloom.sources.sheets import (
     ADMINISTRATION,
+    FRAMES,
     LAST_FRAME_MS,
     SHEET_ROW,
     child_view,
@@ -31,7 +32,7 @@ from gazeloom.workspace import materialize
 
 def _numbered_trials(rows: DataFrame) -> DataFrame:
     """Tell apart the takes of a list that a child was given twice, and order each take's trials."""
-    trials = rows.drop("frames").distinct().withColumns({"target_label": F.col("target_image")})
+    trials = rows.drop(*FRAMES).distinct().withColumn("target_label", F.col("target_image"))
     takes = number_rows(trials, "take", SHEET_ROW, [*ADMINISTRATION, "trial_num"], start=1)
     ordered = number_rows(
         takes, "trial_order", ["trial_num", *SHEET_ROW], [*ADMINISTRATION, "take"], start=1
@@ -55,7 +56,7 @@ def _study_grids(rows: DataFrame) -> DataFrame:
     )
 
 
-def sheet_delivery(sheets: DataFrame) -> Delivery:
+def sheet_delivery(sheets: DataFrame, set_aside: DataFrame | None = None) -> Delivery:
     """The looks and trials of the sheet rows that passed prescreening."""
     rows = usable_rows(sheets)
     keys = {"source_id": F.col("sheet_id"), "source_trial": F.col("line_no")}
@@ -65,7 +66,7 @@ def sheet_delivery(sheets: DataFrame) -> Delivery:
         spread_rows(each_once(rows).join(trials, list(SHEET_ROW)))
         .join(grids, "study")
         .select("*", F.inline("grid"))
-        .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + FRAMES_BEFORE_WORD)))
+        .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + F.col("n_before"))))
     )
     described = {
         "visit": F.to_json(F.struct(*ADMINISTRATION, "take")),
@@ -84,17 +85,24 @@ def sheet_delivery(sheets: DataFrame) -> Delivery:
         "target_image": image_name("target_image"),
         "distractor_image": image_name("distractor_image"),
     }
-    return Delivery(looks.drop("frames", "grid"), trials.join(grids, "study").withColumns(described))
+    return Delivery(looks, trials.join(grids, "study").withColumns(described), set_aside)
 
 
-def import_coding_sheets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+def publish_sheets(
+    sheets: DataFrame, sources: DataFrame, out_dir: str | None, set_aside: DataFrame | None = None
 ) -> DataFrame:
-    """Import hand-coded sheets as one look per trial every 25 ms, from the child's point of view."""
-    sheets = read_sheets(spark, data_dir)
-    delivery = sheet_delivery(sheets)
-    publish_studies(spark, delivery, sheets, out_dir)
+    """Publish the studies of ``sources`` from their sheet rows, and return the looks."""
+    delivery = sheet_delivery(sheets, set_aside)
+    publish_studies(delivery, sources, out_dir)
     pictures = ("target_side", "target_image", "distractor_image")
     return delivery.looks.select(
         *SHEET_ROW, "t_norm", *ADMINISTRATION, "take", "trial_order", *pictures, "aoi"
     )
+
+
+def import_coding_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Import hand-coded sheets as one look per trial every 25 ms, as seen by the child."""
+    sheets = read_sheets(spark, data_dir)
+    return publish_sheets(sheets, sheets, out_dir)

@@ -22,6 +22,9 @@ from gazeloom.workspace import materialize
 INPUTS = ("tracker_samples", "lab_sessions", "trial_orders")
 US_PER_MS = 1000
 
+# Messages are put in order in blocks of about 18 minutes of the microsecond clock.
+MESSAGE_BLOCK_BITS = 30
+
 # The screen of the message studies, and how far past its middle gaze must lie to count for a side.
 SCREEN_WIDTH = 1680
 SCREEN_HEIGHT = 1050
@@ -107,8 +110,8 @@ def _slide_trials(slides: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     """For each message that shows a test slide, its trial. A repeated message continues a trial."""
     showings = slides.groupBy("session_id", "message_us", "stimulus")
     showings = materialize(showings.agg(F.min("time_us").alias("least_us")))
-    runs = Series.of(showings, ["session_id"], "message_us").number_runs("run", "stimulus").rows
-    stimulus = F.col("stimulus")
+    series = Series.of(showings, ["session_id"], "message_us", MESSAGE_BLOCK_BITS)
+    runs, stimulus = series.number_runs("run", "stimulus").rows, F.col("stimulus")
     tests = materialize(runs.where(stimulus.contains("item") & ~stimulus.rlike(NON_TRIAL_SLIDES)))
     # A negative sentence describes the picture without the item, which moves the target across.
     positive = F.col("condition_name").eqNullSafe("positive")

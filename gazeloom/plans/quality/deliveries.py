@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.functions.recode import CHILD_VIEW
+from gazeloom.functions.recode import CHILD_VIEW, stated_sex
+from gazeloom.functions.text import subject_code
 from gazeloom.operators.aggregates import count_distinct_integers
 from gazeloom.operators.reshape import as_rows
 from gazeloom.sources.logs import of_family
@@ -35,6 +36,22 @@ def match_session_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children with several logged sessions, with the signs of a slip rather than a return."""
+
+    def differs(value: Column | str) -> Column:
+        return ~F.min(value).eqNullSafe(F.max(value))
+
+    sessions = read_table(spark, data_dir, "lab_sessions")
+    children = sessions.groupBy("study", subject_code("lab_subject_id").alias("code")).agg(
+        F.count("*").alias("n_sessions"),
+        differs("lab_subject_id").alias("spelling_differs"),
+        differs(stated_sex("sex")).alias("sex_differs"),
+        (F.count("order_id") > F.count_distinct("order_id")).alias("list_repeated"),
+    )
+    return children.where("code != '' AND n_sessions > 1").withColumnRenamed("code", "lab_subject_id")
+
+
 def check_trial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frame logs that begin or stop more or fewer trials than their list has."""
     intervals, sessions, orders = read_tables(

@@ -28,6 +28,11 @@ class Rule:
     values: tuple[str, ...] = ()
     optional: bool = False
 
+    @property
+    def holds_ids(self) -> bool:
+        """Whether the column holds the ids of its own table or of the ``parent``."""
+        return self.kind in ("key", "reference")
+
     @property
     def tag(self) -> Column:
         """The rule's table, column and kind as a struct."""
@@ -123,7 +128,7 @@ def _id_faults(
         variants = [
             f"('{rule.parent or table}' AS _owner, {rule.column} AS _id, {not rule.parent} AS _own)"
             for rule in rules
-            if rule.table == table and rule.kind in ("key", "reference")
+            if rule.table == table and rule.holds_ids
         ]
         return tables[table].selectExpr(*within, f"inline(array({', '.join(variants)}))")
 

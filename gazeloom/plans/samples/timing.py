@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions import gaze
 from gazeloom.functions.arithmetic import nan_to_null, nearest_div
+from gazeloom.operators.alignment import restart_clock
 from gazeloom.operators.numbering import number_rows
 from gazeloom.operators.pieces import join_pieces, line_pieces
 from gazeloom.operators.resample import resample_linear
@@ -115,6 +116,7 @@ def resample_gaze_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, sessions = read_tables(spark, data_dir, "gaze_exports", "lab_sessions")
     # Studies without blocks leave the block null; as a field of a struct, null is a value.
     trial = F.struct("block_no", "trial_no").alias("trial")
+    exports = rows_of(of_family(sessions, "flags", "labels"), exports)
     samples = exports.where("trial_no IS NOT NULL AND clock IS NOT NULL").select(
         "session_id",
         trial,
@@ -124,8 +126,6 @@ def resample_gaze_linear(spark: SparkSession, data_dir: str) -> DataFrame:
         nan_to_null("gaze_y").alias("y"),
     )
     keys = ["session_id", "trial"]
-    starts = samples.groupBy(*keys).agg(F.min("clock").alias("start"))
-    with_positions = of_family(sessions, "flags", "labels").select("session_id")
-    timed = samples.join(materialize(starts.join(with_positions, "session_id")), keys)
-    points = resample_linear(timed, keys, F.col("clock") - F.col("start"), ["x", "y"])
+    timed = restart_clock(samples, keys, "clock")
+    points = resample_linear(timed, keys, F.col("t_zeroed"), ["x", "y"])
     return points.select("session_id", "trial.*", F.col("t_norm").alias("t"), "x", "y")

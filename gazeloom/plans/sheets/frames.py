@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.recode import frame_aoi, look_score, recode
 from gazeloom.functions.text import empty_to_null
-from gazeloom.operators.aggregates import mean_with_spread
+from gazeloom.operators.aggregates import mean_of_means
 from gazeloom.operators.columns import compute_once
 from gazeloom.operators.resample import hold
 from gazeloom.schemas import FRAME_TIMES, FRAMES_BEFORE_WORD, FRAMES_FROM_WORD
@@ -37,15 +37,9 @@ def sheet_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
     Averages are taken per video frame, and only the finished curve is put on the 25 ms grid.
     """
     rows = each_once(usable_rows(read_sheets(spark, data_dir)), *ADMINISTRATION)
-    curves = (
-        frame_cells(spread_rows(rows), *ADMINISTRATION)
-        .withColumn("score", look_score(frame_aoi("code")))
-        .where("score IS NOT NULL")
-        .groupBy(*ADMINISTRATION, "frame")
-        .agg(F.avg("score").alias("share"))
-        .groupBy("study", "frame")
-        .agg(*mean_with_spread("share", "accuracy"))
-    )
+    cells = frame_cells(spread_rows(rows), *ADMINISTRATION)
+    scores = cells.withColumn("score", look_score(frame_aoi("code")))
+    curves = mean_of_means(scores, ["study", "frame"], ADMINISTRATION[1:], "score", "accuracy")
     points = hold(curves, frame_ms(F.col("frame")), frame_ms(F.col("frame") + 1))
     return points.where(F.col("t_norm") <= LAST_FRAME_MS).select(
         "study", "t_norm", "n", "accuracy", "se_accuracy"

@@ -14,9 +14,11 @@ from gazeloom.sources.files import read_uploads
 from gazeloom.sources.sheets import (
     SHEET_ROW,
     child_view,
+    each_once,
     frame_cells,
     frame_ms,
     read_sheets,
+    spread_rows,
     trial_rows,
     usable_rows,
 )
@@ -121,12 +123,8 @@ def correct_word_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     by_design = rows.groupBy(*design).agg(F.min("coded_onset").alias("coded_onset"))
     nouns = _noun_onsets(read_table(spark, data_dir, "trial_orders"), trial)
     onsets = ("coded_onset", "noun_onset")
-    trials = (
-        fill_from_lookup(rows, by_design, design)
-        .join(nouns, trial, "left")
-        .select(*SHEET_ROW, *onsets, "frames")
-        .distinct()
-    )
+    filled = fill_from_lookup(rows, by_design, design).join(nouns, trial, "left")
+    trials = spread_rows(each_once(filled, *onsets))
     t = frame_ms(F.col("frame"))
     t_norm = t - (F.col("noun_onset") - F.col("coded_onset"))
     cells = frame_cells(trials, *SHEET_ROW, *onsets).where("code IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Hand-coding sheets as files, each with its own width and frame headers."""
+"""Hand-coding sheet files as long tables of looks."""
 
 from __future__ import annotations
 
@@ -9,65 +9,24 @@ from gazeloom.functions.ages import DAYS_PER_MONTH
 from gazeloom.functions.parsing import parse_integer, parse_number
 from gazeloom.functions.recode import frame_aoi
 from gazeloom.operators.columns import compute_once
-from gazeloom.sources.delimited import TAB, cell, column_index, data_rows, with_header
-from gazeloom.sources.files import read_uploads, set_aside
-from gazeloom.sources.sheets import SUBJECT_HEADER, frame_ms
+from gazeloom.sources.delimited import TAB, column_index, data_rows, with_header
+from gazeloom.sources.files import read_uploads
+from gazeloom.sources.sheet_files import read_sheet_files
+from gazeloom.sources.sheets import frame_cells, frame_ms
 from gazeloom.store import Store
 
-# In a coding sheet: the last column before the frames, and the names of the frame of the word.
-LAST_FIELD_HEADER = "CritOffSet"
-ONSET_HEADERS = ("F0", "Word Onset Frame")
-
 # A frame named by its time in seconds: "tm1.00sec" is -1 s and "t0_03" is 0.03 s.
 SECONDS_HEADER = r"\At(m?)([0-9]+)[._]([0-9]{0,3})(?:sec)?\z"
 
 
-def _is_trial(sub_num: Column) -> Column:
-    return sub_num != SUBJECT_HEADER
-
-
-def _with_coded_frames(headed: DataFrame) -> DataFrame:
-    """Add ``frames``: the index and time of each frame column that some trial fills.
-
-    Most frame headers are blank, so times come from counting columns away from the word's.
-    Columns that nobody filled are padding and aren't counted.
-    """
-    first, last = F.col("last_field") + 1, F.size("header") - 1
-    rows = F.transform("lines", lambda line: F.split(line, TAB))
-
-    def is_filled(index: Column) -> Column:
-        return F.exists("trials", lambda row: F.get(row, index) != "")
-
-    def timed(index: Column, rank: Column) -> Column:
-        return F.struct(index.alias("index"), frame_ms(rank - F.col("n_before")).alias("t"))
-
-    steps = {
-        "subject": column_index(SUBJECT_HEADER),
-        "trials": F.filter(rows, lambda row: _is_trial(cell(row, F.col("subject")))),
-        "filled": F.filter(F.sequence(first, last), is_filled),
-        "n_before": F.size(F.filter("filled", lambda index: index < F.col("onset"))),
-        "frames": F.transform("filled", timed),
-    }
-    for name, column in steps.items():
-        headed = compute_once(headed, {name: column})
-    return headed
-
-
 def import_sheet_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn coding sheet files into one long table of ``looks``, and write it by study."""
-    files = with_header(read_uploads(spark, data_dir, "coding_sheet"), TAB).withColumns(
-        {"last_field": column_index(LAST_FIELD_HEADER), "onset": column_index(*ONSET_HEADERS)}
-    )
-    headed = F.array_contains("header", SUBJECT_HEADER) & (F.col("onset") > F.col("last_field"))
-    fields = {"sub_num": SUBJECT_HEADER, "tr_num": "Tr Num", "notes": "Prescreen Notes"}
-    rows = data_rows(_with_coded_frames(files.where(headed)), fields, "study", "file_id", "frames")
-    looks = (
-        rows.where(_is_trial(F.col("sub_num")) & F.col("notes").isNull())
-        .select("*", F.inline("frames"))
-        .withColumn("aoi", frame_aoi(F.get("cells", "index")))
-        .select("study", "file_id", "line_no", "t", "sub_num", "tr_num", "aoi")
+    rows, refused = read_sheet_files(read_uploads(spark, data_dir, "coding_sheet"))
+    place, trial = ("study", "file_id", "line_no"), ("sub_num", "tr_num")
+    rows = rows.where("prescreen_notes IS NULL").withColumnRenamed("sheet_id", "file_id")
+    looks = frame_cells(rows, *place, *trial).select(
+        *place, frame_ms(F.col("frame")).alias("t"), *trial, frame_aoi("code").alias("aoi")
     )
-    refused = set_aside(files.where(~headed.eqNullSafe(True)), "a needed header is missing")
     store = Store.for_job(spark, out_dir, "sheet-files", "study")
     return store.publish({"looks": looks, "set_aside": refused}).read("looks").drop("study")
 

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gazeloom.functions.parsing import parse_integer
-from gazeloom.functions.recode import recode
-from gazeloom.functions.text import file_name, folder_name
+from gazeloom.functions.parsing import DIGITS, matches, parse_integer, parse_number
+from gazeloom.functions.recode import recode, stated_side
+from gazeloom.functions.text import file_name, folder_name, strip
 from gazeloom.sources import look_logs
 from gazeloom.sources.files import read_uploads
 from gazeloom.sources.workbooks import read_cells, sheet_rows
 from gazeloom.store import LOSSLESS_CSV, Store
 
+# One list per sheet: our name for each column of the first row.
+ORDER_HEADERS = {
+    "trial_num": "Trial",
+    "left_image": "Image Left",
+    "right_image": "Image Right",
+    "full_phrase": "Target Audio",
+    "target_side": "Correct Answer",
+    "onset_seconds": "Onset",
+}
+
 # Stacked trial lists: the row that names the columns, and our name for each of them.
 GROUPED_HEADER_ROW = 2
 GROUPED_HEADERS = {
@@ -31,6 +43,18 @@ def _cell(col_no: Column | int) -> Column:
     return F.try_element_at("cells", F.lit(col_no))
 
 
+def _under_headers(rows: DataFrame, header_row: int, headers: Mapping[str, str]) -> DataFrame:
+    """Add, for each header, the cell below it; null above the header row or without that header."""
+    downwards = Window.partitionBy("file_id", "sheet_no").orderBy("row_no")
+    header = F.last(F.when(F.col("row_no") == header_row, F.col("cells")), True).over(downwards)
+
+    def under(name: str) -> Column:
+        return _cell(F.array_min(F.map_keys(F.map_filter("header", lambda _, text: text == name))))
+
+    named = {column: under(name) for column, name in headers.items()}
+    return rows.withColumn("header", header).withColumns(named)
+
+
 def _first_sheets(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
     cells, unreadable = read_cells(read_uploads(spark, data_dir, kind))
     return sheet_rows(cells.where("sheet_no = 1")), unreadable
@@ -49,26 +73,36 @@ def unroll_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return cells.select("file_id", "sheet_no", "row_no", "col_no", "sheet_name", "cell_text")
 
 
+def read_workbook_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stack the trial lists of workbooks that keep one list per sheet, named after the sheet."""
+    cells, unreadable = read_cells(read_uploads(spark, data_dir, "order_workbook"))
+    rows = _under_headers(sheet_rows(cells), 1, ORDER_HEADERS)
+    trials = rows.where(matches("trial_num", DIGITS)).select(
+        "file_id",
+        F.col("sheet_name").alias("order_name"),
+        "row_no",
+        parse_integer("trial_num", "int").alias("trial_num"),
+        "left_image",
+        "right_image",
+        strip("full_phrase").alias("full_phrase"),
+        stated_side("target_side").alias("target_side"),
+        F.rint(parse_number("onset_seconds") * 1000).try_cast("int").alias("onset_ms"),
+    )
+    store = Store.for_job(spark, out_dir, "workbook-orders")
+    return store.publish({"trials": trials, "set_aside": unreadable}).read("trials")
+
+
 def read_grouped_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Tidy workbooks that stack all trial lists on one sheet, under titles and repeated headers."""
     rows, unreadable = _first_sheets(spark, data_dir, "grouped_workbook")
     downwards = Window.partitionBy("file_id").orderBy("row_no")
-    title = F.when(~_cell(1).isin(TRIAL_NUMBERS), _cell(1))
-    header = F.when(F.col("row_no") == GROUPED_HEADER_ROW, F.col("cells"))
-
-    def under(name: str) -> Column:
-        return _cell(F.array_min(F.map_keys(F.map_filter("header", lambda _, text: text == name))))
-
+    title = F.last(F.when(~_cell(1).isin(TRIAL_NUMBERS), _cell(1)), True).over(downwards)
     trials = (
-        rows.withColumns(
-            {
-                "trial_group": F.last(title, ignorenulls=True).over(downwards),
-                "header": F.last(header, ignorenulls=True).over(downwards),
-            }
-        )
-        .withColumns({column: under(name) for column, name in GROUPED_HEADERS.items()})
+        _under_headers(rows.withColumn("trial_group", title), GROUPED_HEADER_ROW, GROUPED_HEADERS)
         .dropna(subset=["trial_group", *GROUPED_HEADERS])
         .where(F.col("word") != GROUPED_HEADERS["word"])
         .withColumn("correct_side", recode("correct_side", SIDE_LETTERS, F.col("correct_side")))

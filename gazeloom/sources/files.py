@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom import filesystem
+from gazeloom.operators.aggregates import last_per_key
 from gazeloom.sources.tables import read_table, spread, table_path
+from gazeloom.workspace import materialize
 
 LINE_END = "\r\n|\r|\n"
 _UTF16_MARK = b"\xff\xfe"
@@ -47,6 +49,14 @@ def read_upload_folder(spark: SparkSession, folder: str, *kinds: str) -> DataFra
     )
 
 
+def newest_versions(files: DataFrame) -> DataFrame:
+    """Of the uploads to one path, the last modified; of equally old ones, the last to arrive."""
+    versions = files.select("file_path", "modified_at", "file_id")
+    newest = last_per_key(versions, ["file_path"], ["modified_at", "file_id"])
+    # Outdated versions are few, so dropping them spares the files' bytes a shuffle.
+    return files.join(materialize(versions.subtract(newest)), "file_id", "left_anti")
+
+
 def decoded(content: Column | str = "content") -> Column:
     """A file's text: UTF-16LE if it starts with that byte order mark, otherwise UTF-8.
 

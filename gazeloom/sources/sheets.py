@@ -10,11 +10,13 @@ from gazeloom.functions.arithmetic import nearest_div
 from gazeloom.functions.parsing import DIGITS, matches, parse_digits
 from gazeloom.functions.recode import CHILD_VIEW, recode
 from gazeloom.operators.aggregates import first_per_key
-from gazeloom.schemas import FRAME_RATE, FRAME_TIMES, FRAMES_BEFORE_WORD
+from gazeloom.operators.wide import pack_frames
+from gazeloom.schemas import FRAME_RATE, FRAME_TIMES
 from gazeloom.session import busy_partitions
 from gazeloom.sources.tables import read_table
 
 SHEET_ROW = ("sheet_id", "line_no")
+FRAMES = ("frames", "n_before")
 
 # A child of one age who is shown one trial list.
 ADMINISTRATION = ("study", "sub_num", "months", "order_name")
@@ -27,10 +29,8 @@ SUBJECT_HEADER = "Sub Num"
 
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet rows, with the frame columns packed into the array ``frames``."""
-    sheets = read_table(spark, data_dir, "coding_sheets")
-    others = [name for name in sheets.columns if name not in FRAME_TIMES]
-    return sheets.selectExpr(*others, f"array({', '.join(FRAME_TIMES)}) AS frames")
+    """The sheet rows, with the array ``frames``, of which ``n_before`` lie before the word."""
+    return pack_frames(read_table(spark, data_dir, "coding_sheets"), list(FRAME_TIMES), "f0")
 
 
 def trial_rows(sheets: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def usable_rows(sheets: DataFrame) -> DataFrame:
 
 def each_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Some columns and the frames of each row, without its copies."""
-    return first_per_key(rows.select(*SHEET_ROW, *columns, "frames"), SHEET_ROW, ["line_no"])
+    return first_per_key(rows.select(*SHEET_ROW, *columns, *FRAMES), SHEET_ROW, ["line_no"])
 
 
 def spread_rows(rows: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def child_view() -> dict[str, Column]:
 
 def frame_cells(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per frame cell, with its ``frame`` number (0 at the word) and its ``code``."""
-    cells = rows.select(*keep, F.posexplode_outer("frames").alias("frame", "code"))
-    return cells.withColumn("frame", F.col("frame") - FRAMES_BEFORE_WORD)
+    cells = rows.select(*keep, "n_before", F.posexplode_outer("frames").alias("frame", "code"))
+    return cells.withColumn("frame", F.col("frame") - F.col("n_before")).drop("n_before")
 
 
 def frame_ms(frame: Column) -> Column:

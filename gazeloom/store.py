@@ -148,6 +148,11 @@ class Store:
         """Write tables and make them visible; see :meth:`Draft.commit`."""
         return self.draft(tables).commit(label, replace, append_to)
 
+    @property
+    def tables(self) -> set[str]:
+        """The names of the tables that were published."""
+        return {table for entry in self._ledger for table in entry.schemas}
+
     def has(self, label: str) -> bool:
         """Whether a batch with this label was committed, so that a restart can skip it."""
         return any(entry.label == label for entry in self._ledger)
@@ -196,7 +201,7 @@ class Store:
         columns = StructType.fromJson(schema)
         reader = self.spark.read.format(self.file_format.name).schema(columns)
         if not folders:
-            return reader.load([]).limit(0)
+            return reader.load([]).where("false")
         reader = reader.options(basePath=self.root, **self.file_format.read_options)
         paths = [f"{self.root}/{folder.path}" for folder in folders]
         return reader.load(paths).select(*columns.names)

@@ -133,8 +133,9 @@ def upsert_tracker_files(tables):
             yield path, line_no, file["file_id"], time, stimulus
 
 
-def import_sheet_files(tables):
-    for file in _files(tables, "coding_sheet"):
+def _sheet_trials(files):
+    """File, line number, fields and the code at each frame time, for each line that isn't excluded."""
+    for file in files:
         header = _lines(file)[0].split("\t")
         onset = _first(n for n, name in enumerate(header) if name in ("F0", "Word Onset Frame"))
         if onset is None or not {"Sub Num", "CritOffSet"} <= set(header):
@@ -142,11 +143,36 @@ def import_sheet_files(tables):
         kept = [line for line in _records(file, "\t") if line[1]["Sub Num"] not in (None, "Sub Num")]
         frames = range(header.index("CritOffSet") + 1, len(header))
         frames = [index for index in frames if any(cells[index] for _, _, cells in kept)]
+        frames = list(enumerate(frames, -sum(index < onset for index in frames)))
         for line_no, row, cells in kept:
-            for k, index in enumerate(frames, -sum(index < onset for index in frames)):
-                if row.get("Prescreen Notes") is None:
-                    t, aoi = round(k * 100 / 3), AOIS.get(cells[index], "missing")
-                    yield file["file_id"], line_no, t, row["Sub Num"], row.get("Tr Num"), aoi
+            if row.get("Prescreen Notes") is None:
+                yield file, line_no, row, {round(k * 100 / 3): cells[index] for k, index in frames}
+
+
+def import_sheet_files(tables):
+    for file, line_no, row, codes in _sheet_trials(_files(tables, "coding_sheet")):
+        trial = row["Sub Num"], row.get("Tr Num")
+        for t, code in codes.items():
+            yield file["file_id"], line_no, t, *trial, AOIS.get(code, "missing")
+
+
+def import_sheet_uploads(tables):
+    newest = {file["file_path"]: file for file in _oldest_first(_files(tables, "coding_sheet"))}
+    trials, times, takes, numbers = [], {}, Counter(), {}
+    for file, line_no, row, codes in _sheet_trials(_files({"lab_files": newest.values()}, "coding_sheet")):
+        if (row.get("Tr Num") or "").isdigit():
+            visit, number = (file["study"], *map(row.get, ("Sub Num", "Months", "Order"))), int(row["Tr Num"])
+            takes[visit, number] += 1
+            take = *visit, takes[visit, number]
+            numbers.setdefault(take, []).append(number)
+            times.setdefault(file["study"], set()).update(t for t in codes if codes[t] and t <= 3833)
+            trials.append((file["file_id"], line_no, take, number, row, codes))
+    for *place, take, number, row, codes in trials:
+        side, images, coded = row["Target Side"], (row["L-image"], row["R-image"]), times[take[0]]
+        design = {"l": "right", "r": "left"}.get(side), *images[:: 1 if side == "l" else -1]
+        for t_norm in range(-(-min(coded) // 25) * 25, max(coded) + 1, 25):
+            aoi = AOIS.get(codes.get(max(t for t in coded if t <= t_norm)), "missing")
+            yield *place, t_norm, *take, sorted(numbers[take]).index(number) + 1, *design, aoi
 
 
 def read_seconds_sheets(tables):
@@ -289,6 +315,22 @@ def unroll_workbooks(tables):
                     yield file["file_id"], sheet_no, row_no, col_no, name, text
 
 
+def read_workbook_orders(tables):
+    sides = {"l": "left", "left": "left", "r": "right", "right": "right"}
+    for file in _files(tables, "order_workbook"):
+        for name, rows in _sheets(file):
+            for row_no, cells in rows.items():
+                row = {rows.get(1, {}).get(col_no): text for col_no, text in cells.items()}
+                if row.get("Trial", "").isdigit():
+                    phrase, onset = row.get("Target Audio"), _float(row.get("Onset"))
+                    yield (
+                        *(file["file_id"], name, row_no, int(row["Trial"])),
+                        *(row.get("Image Left"), row.get("Image Right"), phrase and phrase.strip()),
+                        sides.get(row.get("Correct Answer", "").lower()),
+                        onset and round(onset * 1000),
+                    )
+
+
 def read_grouped_orders(tables):
     for file in _files(tables, "grouped_workbook"):
         for _, rows in _sheets(file)[:1]:
