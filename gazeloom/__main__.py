@@ -24,7 +24,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             kind = str if option.default is None else type(option.default)
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+            hint = f"default: {option.default}"
+            command.add_argument(flag, type=kind, default=option.default, help=hint)
     return parser
 
 

@@ -49,11 +49,12 @@ def paint(
     """
     bounded = intervals.select(*keys, priority, *values, first.alias("_from"), last.alias("_to"))
     word, origin = [*keys, "_word"], F.col("_word") * bitmaps.WORD_SIZE
-    spans = unroll(
-        bounded.where("_from <= _to"), "_word", bitmaps.word("_from"), bitmaps.word("_to")
-    ).withColumns(
-        {"_from": F.greatest("_from", origin), "_to": F.least("_to", origin + bitmaps.WORD_SIZE - 1)}
-    )
+    clipped = {
+        "_from": F.greatest("_from", origin),
+        "_to": F.least("_to", origin + bitmaps.WORD_SIZE - 1),
+    }
+    spans = unroll(bounded, "_word", bitmaps.word("_from"), bitmaps.word("_to"))
+    spans = spans.where("_from <= _to").withColumns(clipped)
     bits = bitmaps.span("_from", "_to")
     above = Window.partitionBy(*word).orderBy(priority).rowsBetween(Window.unboundedPreceding, -1)
     visible = (

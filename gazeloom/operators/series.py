@@ -56,7 +56,8 @@ class Series:
     def running_sum(self, **values: Column) -> Series:
         """Add the sums of some values, which must not be null, up to and including each row."""
         totals = self._per_block(self.frame, *(F.sum(v).alias(name) for name, v in values.items()))
-        inherited = F.struct(*(F.sum(name).over(_before(self._across)).alias(name) for name in values))
+        earlier = _before(self._across)
+        inherited = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
         local = self._blocks.withColumns(
             {name: F.sum(value).over(_so_far(self._inside)) for name, value in values.items()}
         )
@@ -73,11 +74,11 @@ class Series:
         return self._carry(local, lasts, inherited, {column: F.coalesce(column, "_carry")})
 
     def previous(self, name: str, column: str) -> DataFrame:
-        """The rows, with the value that ``column``, which must not be null, has in the one before."""
+        """The rows, each with the value of a column that is never null in the row before."""
         return self._neighbour(name, column, -1)
 
     def following(self, name: str, column: str) -> DataFrame:
-        """The rows, with the value that ``column``, which must not be null, has in the one after."""
+        """The rows, each with the value of a column that is never null in the row after."""
         return self._neighbour(name, column, 1)
 
     def number_runs(self, name: str, column: str) -> Series:

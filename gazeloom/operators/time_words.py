@@ -24,14 +24,16 @@ def _step() -> Column:
 
 def with_word(timepoints: DataFrame) -> DataFrame:
     """Add the ``WORD`` columns, which say where each row's time belongs."""
-    return timepoints.withColumns({"phase": F.pmod("t_norm", STEP_MS), "word": bitmaps.word(_step())})
+    place = {"phase": F.pmod("t_norm", STEP_MS), "word": bitmaps.word(_step())}
+    return timepoints.withColumns(place)
 
 
 def time_words(timepoints: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """For each key and word, its ``steps``, ``n_rows``, distinct ``n_times`` and ``aggregates``."""
     steps = F.bit_or(bitmaps.bit(_step()))
     counts = (F.count("*").alias("n_rows"), F.bit_count(steps).alias("n_times"))
-    return with_word(timepoints).groupBy(*keys, *WORD).agg(steps.alias("steps"), *counts, *aggregates)
+    words = with_word(timepoints).groupBy(*keys, *WORD)
+    return words.agg(steps.alias("steps"), *counts, *aggregates)
 
 
 def last_time_before(limit: Column) -> Column:

@@ -37,15 +37,16 @@ def approx_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows with a null dataset cover all datasets, and come from merging their sketches.
     """
     star = Star.read(spark, data_dir)
+    point = ["dataset_id", "t_norm"]
     sketches = (
         star.with_administration(star.scored)
-        .groupBy("dataset_id", "t_norm")
+        .groupBy(*point)
         .agg(
             F.count("*").alias("n_looks"),
             F.hll_sketch_agg("administration_id", SKETCH_BITS).alias("sketch"),
         )
     )
-    return sketches.groupingSets([["dataset_id", "t_norm"], ["t_norm"]], "dataset_id", "t_norm").agg(
+    return sketches.groupingSets([point, ["t_norm"]], *point).agg(
         F.sum("n_looks").alias("n_looks"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_administrations"),
     )

@@ -30,7 +30,8 @@ def visit_words(timepoints: DataFrame) -> DataFrame:
     words = materialize(time_words(looks, SHOWN_TRIAL, *firsts))
     doubtful = with_word(looks).join(words.where("n_rows > n_times"), [*SHOWN_TRIAL, *WORD], "semi")
     settled = first_per_key(doubtful, [*SHOWN_TRIAL, *WORD, "t_norm"], ["aoi_timepoint_id"])
-    return words.where("n_rows = n_times").union(materialize(time_words(settled, SHOWN_TRIAL, *firsts)))
+    redone = materialize(time_words(settled, SHOWN_TRIAL, *firsts))
+    return words.where("n_rows = n_times").unionByName(redone)
 
 
 def first_visits(words: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def timecourse_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timecourse_by_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curves for each pairing of familiar and novel pictures, every administration counting once."""
+    """Curves for each pairing of familiar and novel pictures; administrations weigh alike."""
     star = Star.read(spark, data_dir)
     pairing = ("target_novelty", "distractor_novelty")
     looks = star.with_design(star.scored)

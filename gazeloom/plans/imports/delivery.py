@@ -78,7 +78,9 @@ def session_delivery(
     ``onset_ms`` that they were scored with, and the ``order_line`` of the trial in its list.
     """
     trial, scoring = ("session_id", "trial_order"), ("order_line", "target_side", "onset_ms")
-    stretches = looks.groupBy(*trial, *scoring).agg(F.min("t_norm").alias("t"), F.count("*").alias("n"))
+    stretches = looks.groupBy(*trial, *scoring).agg(
+        F.min("t_norm").alias("t"), F.count("*").alias("n")
+    )
     earliest_listed = F.struct(F.col("order_line").isNull(), "t")
     shown = stretches.groupBy(*trial).agg(
         F.min("t").alias("first_t"),

@@ -113,10 +113,11 @@ def _fit_batch(times: pd.Series, uppers: pd.Series, counts: pd.Series) -> pd.Dat
 
 
 def gaze_decisions(timepoints: DataFrame) -> DataFrame:
-    """When each trial first reaches a picture that it didn't start on, and if that is the target."""
+    """When each trial first reaches a picture it didn't start on, and if that is the target."""
     visits = first_visits(visit_words(timepoints))
     rt = F.least(F.nullif("target", "start"), F.nullif("distractor", "start"))
-    decisions = visits.select(*SHOWN_TRIAL, rt.alias("rt"), rt.eqNullSafe(visits.target).alias("upper"))
+    upper = rt.eqNullSafe(F.col("target"))
+    decisions = visits.select(*SHOWN_TRIAL, rt.alias("rt"), upper.alias("upper"))
     return decisions.where(F.col("rt") > ANTICIPATION_MS)
 
 

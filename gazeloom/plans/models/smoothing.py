@@ -50,7 +50,8 @@ def _basis() -> Column:
 def _fit_curve(means: pd.DataFrame, spread: pd.DataFrame) -> pd.DataFrame:
     """Fit one curve from its mean at each time and the products of its administrations' pulls."""
     means = means.sort_values("t_norm")
-    basis, n, observed = np.stack(means["basis"]), means["n"].to_numpy(), means["accuracy"].to_numpy()
+    basis = np.stack(means["basis"])
+    n, observed = means["n"].to_numpy(), means["accuracy"].to_numpy()
     gram, moments = basis.T @ (n[:, None] * basis), basis.T @ (n * observed)
     bends = np.diff(np.eye(len(KNOTS)), 2, axis=0)
     n_units = spread["n_units"].iloc[0]

@@ -47,13 +47,14 @@ def pooled_tables(store: Store) -> dict[str, DataFrame]:
             for rule in rules_for(tables)
             if rule.table == name and rule.holds_ids
         }
-        return conform(tables[name].join(shifts, list(ORIGIN)).withColumns(ids), COMMON_TABLES[name])
+        moved = tables[name].join(shifts, list(ORIGIN)).withColumns(ids)
+        return conform(moved, COMMON_TABLES[name])
 
     return {name: shifted(name) for name in tables}
 
 
 def pool_studies(spark: SparkSession, store_dir: str, data_dir: str) -> None:
-    """Write the studies that an import left in ``store_dir`` as the tables of a new ``data_dir``."""
+    """Write the studies imported into ``store_dir`` as the tables of a new ``data_dir``."""
     tables = pooled_tables(Store(spark, store_dir))
     run_together(spark, lambda name: tables[name].write.parquet(table_path(data_dir, name)), tables)
 

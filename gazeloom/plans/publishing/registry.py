@@ -11,10 +11,14 @@ from gazeloom.sources.tables import read_table
 from gazeloom.store import Store
 from gazeloom.workspace import materialize
 
-REGISTRY = (
-    "study string, lab_subject_id string, subject_id bigint, sex string, n_sessions bigint, "
-    "last_session_id bigint"
-)
+REGISTRY = {
+    "study": "string",
+    "lab_subject_id": "string",
+    "subject_id": "bigint",
+    "sex": "string",
+    "n_sessions": "bigint",
+    "last_session_id": "bigint",
+}
 
 
 def merge_sessions(store: Store, sessions: DataFrame, batch: str) -> None:

@@ -13,7 +13,13 @@ from gazeloom.sources.files import read_uploads
 from gazeloom.store import BUCKETS, Store, bucket_of
 from gazeloom.workspace import materialize
 
-SAMPLES = "file_path string, line_no bigint, file_id bigint, time_us bigint, stimulus string"
+SAMPLES = {
+    "file_path": "string",
+    "line_no": "bigint",
+    "file_id": "bigint",
+    "time_us": "bigint",
+    "stimulus": "string",
+}
 VERSION = ("modified_at", "file_id")
 
 
@@ -31,9 +37,9 @@ def merge_tracker_files(store: Store, files: DataFrame, buckets: int = BUCKETS)
     is_newer = F.col("loaded").isNull() | (F.struct(*VERSION) > F.col("loaded"))
     winners = materialize(offered.join(loaded, "file_path", "left").where(is_newer))
     chosen = files.join(winners.select("file_id", "bucket"), "file_id")
-    samples = tracker_rows(chosen, "file_path", "file_id", "bucket").where(is_sample())
+    samples = tracker_rows(chosen, "file_path", "bucket").where(is_sample())
     additions = {
-        "samples": samples.select("file_path", "line_no", "file_id", "time_us", "stimulus", "bucket"),
+        "samples": samples.select(*SAMPLES, "bucket"),
         "versions": winners.drop("loaded"),
     }
     stale = store.parts_of(winners.where("loaded IS NOT NULL"))

@@ -14,6 +14,10 @@ from gazeloom.sources.logs import of_family
 from gazeloom.sources.tables import read_tables
 from gazeloom.workspace import materialize
 
+# What the accuracy codes of the step studies mean.
+OUTCOMES = {"1": "hit", "0": "miss"}
+
+# How the tiers of coders are named, and what stands for a frame that a coder left blank.
 CODER_TIER_PREFIX = "coder_"
 UNCODED = "missing"
 
@@ -41,11 +45,11 @@ def count_look_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosstab_look_codings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaze direction against coded accuracy in the step studies, to see that they fit."""
     exports, sessions = read_tables(spark, data_dir, "gaze_exports", "lab_sessions")
-    coded = exports.withColumn("outcome", recode("target_hit", {"1": "hit", "0": "miss"}, "uncoded"))
+    coded = exports.withColumn("outcome", recode("target_hit", OUTCOMES, "uncoded"))
     cells = count_distinct_integers(coded, ["session_id", "look_label", "outcome"], "line_no", "n")
     totals = [
         F.sum(F.when(F.col("outcome") == outcome, F.col("n")).otherwise(0)).alias(f"n_{outcome}")
-        for outcome in ("hit", "miss", "uncoded")
+        for outcome in (*OUTCOMES.values(), "uncoded")
     ]
     steps = cells.join(of_family(sessions, "steps"), "session_id")
     return steps.groupBy("study", "look_label").agg(*totals)

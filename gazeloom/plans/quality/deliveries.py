@@ -49,7 +49,8 @@ def check_repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
         differs(stated_sex("sex")).alias("sex_differs"),
         (F.count("order_id") > F.count_distinct("order_id")).alias("list_repeated"),
     )
-    return children.where("code != '' AND n_sessions > 1").withColumnRenamed("code", "lab_subject_id")
+    returning = children.where("code != '' AND n_sessions > 1")
+    return returning.withColumnRenamed("code", "lab_subject_id")
 
 
 def check_trial_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def quarantine_orphan_timepoints(
         .distinct()
         .join(administrations, "administration_id", "left")
         .join(trials.withColumn("known_trial", F.lit(True)), "trial_id", "left")
-        .join(types.selectExpr("trial_type_id", "dataset_id AS type_dataset"), "trial_type_id", "left")
+        .join(types.withColumnRenamed("dataset_id", "type_dataset"), "trial_type_id", "left")
         .select(*pair, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -157,4 +157,5 @@ def _flag_unknown(
     words = faults.where(F.col("_owner") == rule.parent).select(*within, "_word", "_unknown")
     placed = rows.withColumn("_word", bitmaps.word(rule.column))
     is_unknown = bitmaps.has(F.col("_unknown"), rule.column)
-    return placed.join(words, [*within, "_word"], "left").withColumn(flag, is_unknown).drop("_unknown")
+    joined = placed.join(words, [*within, "_word"], "left")
+    return joined.withColumn(flag, is_unknown).drop("_unknown")

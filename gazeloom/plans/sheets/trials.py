@@ -80,7 +80,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = with_header(read_uploads(spark, data_dir, "corrections"), COMMA)
     fields = {name: name for name in CORRECTION_COLUMNS}
-    rules = data_rows(files, fields, "study", "modified_at", "file_id")
+    rules = data_rows(files, fields, "study", "modified_at")
     child = ["study", "sub_num", "sex"]
     trial = ["study", "order_name", "condition_name", "target_image"]
     recency = ["modified_at", "file_id", "line_no"]

@@ -67,7 +67,7 @@ def read_sample_reports(
         for name, header in REPORT_EYE_COLUMNS.items()
     }
     fields = {**REPORT_CONSTANTS, "time_ms": "TIMESTAMP", **per_eye}
-    lines = data_rows(with_header(files, TAB), fields, "file_id")
+    lines = data_rows(with_header(files, TAB), fields)
     rejected = materialize(_report_faults(files, lines))
     accepted = lines.join(rejected, "file_id", "left_anti").withColumn("eye", F.upper("eye"))
 
@@ -111,7 +111,7 @@ def read_hit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         with_header(read_uploads(spark, data_dir, "hit_export")),
         {"targets": _hit_indexes(distractor=False), "distractors": _hit_indexes(distractor=True)},
     )
-    rows = data_rows(files, HIT_EXPORT_COLUMNS, "file_id", "targets", "distractors")
+    rows = data_rows(files, HIT_EXPORT_COLUMNS, "targets", "distractors")
     return rows.withColumn("time_ms", parse_integer("time_ms")).select(
         "file_id",
         "line_no",
@@ -126,7 +126,7 @@ def _folder_mappings(maps: DataFrame) -> DataFrame:
     versions = maps.select(folder_path("file_path").alias("folder"), "modified_at", "file_id")
     newest = last_per_key(versions, ["folder"], ["modified_at", "file_id"])
     fields = {name: name for name in ("table", "format", "raw_column", "mapped_column")}
-    lines = data_rows(with_header(maps, COMMA), fields, "file_id").where(
+    lines = data_rows(with_header(maps, COMMA), fields).where(
         (F.col("table") == MAPPED_TABLE)
         & (F.col("format") == MAPPED_FORMAT)
         & F.col("raw_column").isNotNull()
@@ -147,7 +147,7 @@ def map_export_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
     exports = exports.withColumn("folder", folder_path("file_path"))
     indexes = {name: column_index(F.col(f"raw_{name}")) for name in MAPPED_COLUMNS}
     samples = (
-        data_rows(with_header(exports.join(mappings, "folder")), indexes, "file_id")
+        data_rows(with_header(exports.join(mappings, "folder")), indexes)
         .withColumns({"t": parse_integer("t"), "x": parse_number("x"), "y": parse_number("y")})
         .select("file_id", "line_no", *MAPPED_COLUMNS)
     )

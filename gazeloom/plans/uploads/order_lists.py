@@ -37,7 +37,7 @@ def read_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     letters = F.transform("header", lambda name: F.lower(F.regexp_replace(name, r"\P{L}", "")))
     files = with_header(read_uploads(spark, data_dir, "order_list"), TAB)
     indexes = {name: column_index(*headers) for name, headers in LIST_HEADERS.items()}
-    rows = data_rows(files.withColumn("header", letters), indexes, "file_id")
+    rows = data_rows(files.withColumn("header", letters), indexes)
     trimmed_line = F.rtrim(F.trim(F.regexp_replace("line", f" *{TAB} *", TAB)), F.lit(TAB))
     lines = (
         rows.withColumns({name: empty_to_null(F.trim(name)) for name in LIST_HEADERS})
@@ -66,7 +66,7 @@ def read_presentation_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the order in which each child saw the trials from the presentation program's log."""
     files = with_header(read_uploads(spark, data_dir, "presentation_log"), TAB, LOG_HEADER_LINE)
     fields = {"event": "Trial", "code": "Code", "time": "Time"}
-    events = data_rows(files, fields, "file_id", "file_path")
+    events = data_rows(files, fields, "file_path")
     in_order = Window.partitionBy("file_id").orderBy(
         parse_integer("event").asc_nulls_last(), "line_no"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.parsing import parse_integer, parse_number
 from gazeloom.functions.text import file_name, first_match, participant_of, snake_case
+from gazeloom.operators.columns import compute_once
 from gazeloom.sources.delimited import COMMA, TAB, cell, detect_delimiter
 from gazeloom.sources.files import first_lines, numbered_lines, read_uploads, text_lines
 from gazeloom.workspace import materialize
@@ -22,8 +23,8 @@ HEADED_KINDS = ("coding_sheet", "order_list", "sample_report", "hit_export")
 def read_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read annotation exports, whose cells are known by position, into typed intervals."""
     files = read_uploads(spark, data_dir, "annotation_text")
-    files = files.withColumns({"participant": participant_of("file_path"), "lines": text_lines()})
-    lines = numbered_lines(files, F.col("lines"), "file_id", "participant")
+    files = compute_once(files, {"participant": participant_of("file_path"), "lines": text_lines()})
+    lines = numbered_lines(files, "participant")
     tier, _, start, end, duration, code = (cell("cells", F.lit(index)) for index in range(6))
     return lines.withColumn("cells", F.split("line", TAB)).select(
         "file_id",

@@ -49,7 +49,7 @@ def read_seconds_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = F.transform(F.array_distinct(F.array_compact("times")), first_column)
     fields = {"lab_subject_id": "subj", "trial": "trial", "days": "days"}
     trials = compute_once(
-        data_rows(compute_once(files, {"frames": frames}), fields, "file_id", "frames"),
+        data_rows(compute_once(files, {"frames": frames}), fields, "frames"),
         {"trial_num": parse_integer("trial", "int"), "age": parse_number("days") / DAYS_PER_MONTH},
     )
     return (

@@ -93,12 +93,12 @@ def read_tracker_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_tracker_files(files: DataFrame) -> DataFrame:
     """The trial samples of files whose settings are known, with merged eyes and trial times."""
-    file, kept = ["file_id"], ("file_id", "study", "lab_subject_id")
+    file, kept = ["file_id"], ("study", "lab_subject_id")
     samples = materialize(
         tracker_rows(files, *kept, "screen_w", "screen_h")
         .where(gaze.is_trial_sample() & F.col("time_us").isNotNull())
         .withColumns(gaze.gaze_position())
-        .select(*kept, "line_no", "time_us", "stimulus", "x", "y")
+        .select(*file, *kept, "line_no", "time_us", "stimulus", "x", "y")
     )
     time = F.col("time_us")
     extremes = (F.min(time).alias("least"), F.min_by(time, "line_no").alias("opening"))

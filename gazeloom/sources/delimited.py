@@ -2,7 +2,7 @@
 
 Spark's CSV source wants one layout for all files, but labs reorder, rename and leave out columns.
 Here every file's header is resolved once, on the row that holds the file, before its lines are
-turned into rows. Reading is therefore a plain scan, with no join and no shuffle.
+turned into rows, so lines never have to be joined to their header.
 """
 
 from __future__ import annotations
@@ -52,18 +52,18 @@ def cell(cells: Column | str, index: Column) -> Column:
 
 
 def data_rows(headed: DataFrame, columns: Mapping[str, Column | str], *keep: str) -> DataFrame:
-    """One row per non-empty line below the header, with ``line_no``, ``line`` and all ``cells``.
+    """One row per non-empty line below the header, with its file, number, text and ``cells``.
 
     ``columns`` maps each new text column to its name in the header, or to an expression for its
-    index. ``keep`` names the columns of the file that its lines carry along.
+    index. ``keep`` names other columns of the file that its lines carry along.
     """
     indexes = {
         f"_index_{name}": column_index(source) if isinstance(source, str) else source
         for name, source in columns.items()
     }
     indexed = compute_once(headed, indexes)
-    lines = numbered_lines(indexed, F.col("lines"), *keep, "header_no", "delimiter", *indexes)
+    lines = numbered_lines(indexed, *keep, "header_no", "delimiter", *indexes)
     cells = F.split("line", F.col("delimiter"))
     rows = compute_once(lines.where("line_no > header_no"), {"cells": cells})
     named = [cell("cells", F.col(f"_index_{name}")).alias(name) for name in columns]
-    return rows.select(*keep, "line_no", "line", "cells", *named)
+    return rows.select("file_id", *keep, "line_no", "line", "cells", *named)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from gazeloom import filesystem
 from gazeloom.operators.aggregates import last_per_key
-from gazeloom.sources.tables import read_table, spread, table_path
+from gazeloom.session import busy_partitions
+from gazeloom.sources.tables import read_table, table_path
 from gazeloom.workspace import materialize
 
 LINE_END = "\r\n|\r|\n"
+_CHUNK_LINES = 4096
 _UTF16_MARK = b"\xff\xfe"
 
 # Over bytes read as Latin-1: well-formed UTF-16LE in the group, any other unit outside it.
@@ -24,8 +26,7 @@ def read_uploads(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     straight from the folder ``<data_dir>/lab_files``.
     """
     if filesystem.exists(spark, table_path(data_dir, "lab_files")):
-        files = read_table(spark, data_dir, "lab_files").where(F.col("kind").isin(*kinds))
-        return spread(files, "file_id")
+        return read_table(spark, data_dir, "lab_files").where(F.col("kind").isin(*kinds))
     return read_upload_folder(spark, f"{data_dir}/lab_files", *kinds)
 
 
@@ -80,10 +81,21 @@ def first_lines(n: int) -> Column:
     return F.slice(F.split(decoded(), LINE_END, n + 1), 1, n)
 
 
-def numbered_lines(files: DataFrame, lines: Column, *keep: Column | str) -> DataFrame:
-    """One row per non-empty ``line``. ``line_no`` counts all lines from 1."""
-    rows = files.select(*keep, F.posexplode_outer(lines).alias("line_no", "line"))
-    return rows.where("line != ''").withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+def numbered_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per non-empty ``line`` of the array ``lines``; ``line_no`` counts all from 1.
+
+    Parsing a line costs far more than moving it, so the lines are dealt out in chunks first. One
+    long file then keeps all cores busy rather than one.
+    """
+    starts = F.explode(F.expr(f"sequence(1, size(lines), {_CHUNK_LINES})"))
+    chunks = (
+        files.withColumn("_start", starts)
+        .select("file_id", *keep, "_start", F.slice("lines", "_start", _CHUNK_LINES).alias("lines"))
+        .repartition(busy_partitions(files.sparkSession), "file_id", "_start")
+    )
+    rows = chunks.select("*", F.posexplode_outer("lines").alias("_index", "line"))
+    line_no = (F.col("_start").cast("bigint") + F.col("_index")).alias("line_no")
+    return rows.where("line != ''").select("file_id", *keep, line_no, "line")
 
 
 def set_aside(files: DataFrame, reason: Column | str) -> DataFrame:

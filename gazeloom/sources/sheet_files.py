@@ -38,7 +38,7 @@ def read_sheet_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     headed = F.array_contains("header", SUBJECT_HEADER) & (F.col("onset") > F.col("last_field"))
     framed = _with_frame_columns(files.where(headed))
-    lines = data_rows(framed, FIELD_HEADERS, "file_id", "study", "filled", "n_before")
+    lines = data_rows(framed, FIELD_HEADERS, "study", "filled", "n_before")
     frames = F.transform("filled", lambda index: cell("cells", index))
     rows = compute_once(lines.where(_names_child(F.col("sub_num"))), {"frames": frames}).select(
         F.col("file_id").alias("sheet_id"), "line_no", "study", *FIELD_HEADERS, "frames", "n_before"

@@ -37,15 +37,6 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows of a table with fewer files than cores out to all cores.
-
-    This pays before a step that turns each row into thousands. Larger tables are left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if len(scan.inputFiles()) < cores else scan
-
-
 def read_recorded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table, session and line number of every row that any recording has delivered."""
     return stack(

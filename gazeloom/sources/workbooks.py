@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gazeloom.session import ship_with_tasks
+from gazeloom.session import busy_partitions, ship_with_tasks
 from gazeloom.sources.files import set_aside
 from gazeloom.workspace import materialize
 
@@ -55,6 +55,7 @@ def read_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     from 1.
     """
     workbooks = files.select("file_id", "study", "file_path", "content")
+    workbooks = workbooks.repartition(busy_partitions(files.sparkSession), "file_id")
     rows = materialize(workbooks.mapInArrow(_unpack, from_arrow_schema(_CELLS)))
     unreadable = set_aside(rows.where("problem IS NOT NULL"), F.col("problem"))
     return rows.where("problem IS NULL").drop("problem"), unreadable
@@ -92,7 +93,8 @@ def _workbook_cells(content: bytes) -> Iterator[dict]:
             path = posixpath.normpath(posixpath.join("/xl", name)).lstrip("/")
             return ElementTree.fromstring(archive.read(path))
 
-        targets = {link.get("Id"): link.attrib["Target"] for link in part("_rels/workbook.xml.rels")}
+        links = part("_rels/workbook.xml.rels")
+        targets = {link.get("Id"): link.attrib["Target"] for link in links}
         has_shared = "xl/sharedStrings.xml" in archive.namelist()
         shared = [_rich_text(item) for item in part("sharedStrings.xml")] if has_shared else []
         for sheet_no, sheet in enumerate(part("workbook.xml").iterfind("{*}sheets/{*}sheet"), 1):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazeloom import filesystem
+from gazeloom.schemas import Columns, ddl
 from gazeloom.session import run_together
 from gazeloom.workspace import new_folder
 
@@ -162,7 +163,10 @@ class Store:
         return [row[0] for row in frame.select(self.divide_by).distinct().collect()]
 
     def read(
-        self, table: str, parts: Collection[Any] | None = None, like: DataFrame | str | None = None
+        self,
+        table: str,
+        parts: Collection[Any] | None = None,
+        like: DataFrame | Columns | None = None,
     ) -> DataFrame:
         """The current rows of a table, or of some of its parts.
 
@@ -172,7 +176,7 @@ class Store:
         if not schemas:
             if like is None:
                 raise KeyError(f"There is no table {table} in {self.root}.")
-            columns = StructType.fromDDL(like) if isinstance(like, str) else like.schema
+            columns = like.schema if isinstance(like, DataFrame) else StructType.fromDDL(ddl(like))
             return self.scan([], columns.jsonValue())
         wanted = None if parts is None else set(map(_part_name, parts))
         folders = [

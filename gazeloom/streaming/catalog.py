@@ -9,10 +9,16 @@ from gazeloom.store import BUCKETS, Store, bucket_of
 from gazeloom.streaming.runner import BATCHES, follow
 from gazeloom.workspace import materialize
 
-CATALOG = (
-    "file_path string, file_id bigint, study string, kind string, n_bytes bigint, sha256 string, "
-    "n_uploads bigint, n_contents bigint"
-)
+CATALOG = {
+    "file_path": "string",
+    "file_id": "bigint",
+    "study": "string",
+    "kind": "string",
+    "n_bytes": "bigint",
+    "sha256": "string",
+    "n_uploads": "bigint",
+    "n_contents": "bigint",
+}
 
 
 def _per_content(uploads: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def stream_file_catalog(
     batches: int = BATCHES,
     buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep the table ``catalog`` current: the newest version of each path, and its history in brief.
+    """Keep the table ``catalog`` current: the newest version of each path, with upload counts.
 
     Files are hashed where they are read, so their bytes are never shuffled or stored again.
     """
@@ -47,12 +53,12 @@ def stream_file_catalog(
         touched = store.parts_of(arrived)
         contents = _per_content(store.read("contents", touched, like=arrived).unionByName(arrived))
         paths = contents.groupBy("bucket", "file_path").agg(
-            F.max("version").dropFields("modified_at").alias("current"),
+            F.max("version").alias("current"),
             F.max_by("sha256", "version").alias("sha256"),
             F.sum("n_uploads").alias("n_uploads"),
             F.count("*").alias("n_contents"),
         )
-        catalog = paths.select("bucket", "file_path", "current.*", "sha256", "n_uploads", "n_contents")
+        catalog = paths.select("*", "current.*").select("bucket", *CATALOG)
         store.publish({"contents": contents, "catalog": catalog}, label, touched)
 
     follow(store, data_dir, "lab_files", update, batches)

@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions import bitmaps, gaze
 from gazeloom.functions.arithmetic import floor_div
-from gazeloom.operators.joins import replace_keys
+from gazeloom.operators.joins import replace_keys, semi_join
 from gazeloom.sources.tables import read_table
 from gazeloom.store import Store
 from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
-CLEAN_SAMPLES = (
-    "session_id bigint, line_no bigint, study string, time_us bigint, stimulus string, "
-    "x double, y double"
-)
-LOSS_WINDOWS = (
-    "session_id bigint, window_start bigint, n_samples bigint, n_lost bigint, loss_share double"
-)
+CLEAN_SAMPLES = {
+    "session_id": "bigint",
+    "line_no": "bigint",
+    "study": "string",
+    "time_us": "bigint",
+    "stimulus": "string",
+    "x": "double",
+    "y": "double",
+}
+LOSS_WINDOWS = {
+    "session_id": "bigint",
+    "window_start": "bigint",
+    "n_samples": "bigint",
+    "n_lost": "bigint",
+    "loss_share": "double",
+}
 
 
 def _screens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +73,7 @@ def stream_clean_samples(
         samples = first_arrivals(index, rows.where(gaze.is_sample()), label)
         clean = samples.join(screens, "session_id").withColumns(gaze.gaze_position())
         tables = {
-            "samples": clean.select("session_id", "line_no", "study", "time_us", "stimulus", "x", "y"),
+            "samples": clean.select(*CLEAN_SAMPLES),
             "set_aside": samples.join(screens, "session_id", "left_anti").withColumn(
                 "study", F.lit(None).cast("string")
             ),
@@ -72,7 +81,8 @@ def stream_clean_samples(
         store.publish(tables, label, replace=[])
 
     follow(store, data_dir, "tracker_samples", append, batches)
-    return store.read("samples", like=CLEAN_SAMPLES)
+    # A folder name can't tell an empty study from none, and no listed session has none.
+    return store.read("samples", like=CLEAN_SAMPLES).fillna("", ["study"])
 
 
 def stream_track_loss(
@@ -109,14 +119,18 @@ def stream_track_loss(
         )
         arrived = materialize(merged(arrived))
         months = store.parts_of(arrived)
-        earlier = store.read("marks", months, like=arrived).join(arrived, window, "left_semi")
+        earlier = semi_join(store.read("marks", months, like=arrived), arrived, window)
         touched = (
             merged(earlier.unionByName(arrived))
             .groupBy(*window)
-            .agg(F.expr("sum(bit_count(seen)) AS n_samples"), F.expr("sum(bit_count(lost)) AS n_lost"))
+            .agg(
+                F.sum(F.bit_count("seen")).alias("n_samples"),
+                F.sum(F.bit_count("lost")).alias("n_lost"),
+            )
             .withColumn("loss_share", F.col("n_lost") / F.col("n_samples"))
         )
-        windows = replace_keys(store.read("windows", months, like=touched), touched, window, arrived)
+        stored = store.read("windows", months, like=touched)
+        windows = replace_keys(stored, touched, window, arrived)
         store.publish({"marks": arrived, "windows": windows}, label, months, append_to=["marks"])
 
     follow(store, data_dir, "tracker_samples", update, batches)

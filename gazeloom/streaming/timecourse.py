@@ -12,7 +12,13 @@ from gazeloom.store import Store
 from gazeloom.streaming.runner import BATCHES, follow
 from gazeloom.workspace import materialize
 
-CURVES = "dataset_id bigint, t_norm int, n bigint, n_looks bigint, accuracy double"
+CURVES = {
+    "dataset_id": "bigint",
+    "t_norm": "int",
+    "n": "bigint",
+    "n_looks": "bigint",
+    "accuracy": "double",
+}
 POINT = ("dataset_id", "t_norm")
 CELL = (*POINT, "administration_id")
 
@@ -24,8 +30,11 @@ def _share(n_target: Column, n_looks: Column) -> Column:
 
 def _curve_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """What the arrived tallies add to each point, given the tallies of earlier batches."""
-    earlier = stored.join(arrived, list(CELL), "left_semi").groupBy(*CELL)
-    earlier = earlier.agg(F.sum("n_looks").alias("had_looks"), F.sum("n_target").alias("had_target"))
+    earlier = (
+        stored.join(arrived, list(CELL), "left_semi")
+        .groupBy(*CELL)
+        .agg(F.sum("n_looks").alias("had_looks"), F.sum("n_target").alias("had_target"))
+    )
     had_looks, had_target = F.zeroifnull("had_looks"), F.zeroifnull("had_target")
     share = _share(had_target + F.col("n_target"), had_looks + F.col("n_looks"))
     return arrived.join(earlier, list(CELL), "left").select(

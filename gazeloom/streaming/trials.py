@@ -15,12 +15,22 @@ from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
 WORD = ["session_id", "word"]
-TRIALS = (
-    "session_id bigint, trial_order int, stimulus string, first_line bigint, last_line bigint, "
-    "n_samples bigint, duration_us bigint"
-)
+TRIALS = {
+    "session_id": "bigint",
+    "trial_order": "int",
+    "stimulus": "string",
+    "first_line": "bigint",
+    "last_line": "bigint",
+    "n_samples": "bigint",
+    "duration_us": "bigint",
+}
 # As much of the stored pieces as is needed to find their lines again.
-PIECE_ORIGINS = "session_id bigint, word bigint, first_month date, last_month date"
+PIECE_ORIGINS = {
+    "session_id": "bigint",
+    "word": "bigint",
+    "first_month": "date",
+    "last_month": "date",
+}
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
@@ -81,7 +91,8 @@ def stream_trial_segments(
         parts = store.parts_of(touched)
         stored = store.read("pieces", parts, like=PIECE_ORIGINS)
         their_months = F.explode(F.expr("sequence(first_month, last_month, INTERVAL 1 MONTH)"))
-        months = touched.select("month").union(semi_join(stored, touched, WORD).select(their_months))
+        reopened = semi_join(stored, touched, WORD)
+        months = touched.select("month").union(reopened.select(their_months))
         lines = semi_join(archive.read("lines", archive.parts_of(months)), touched, WORD)
         renewed = _pieces(lines).withColumn("batch", F.lit(label))
         trials = _trials(stack([renewed, semi_join(stored, touched, ["session_id"])]))

@@ -57,6 +57,7 @@ def tracker_file(*stimuli: str) -> str:
 LEFT = region((-4, 0), (640, 810), extra="<Group>TARGET</Group><Tag> a &amp; b.png</Tag>")
 RIGHT = region((1280, 270), (1920, 810), extra="<Tag>film.JPG</Tag>")
 SAMPLES = (
+    "## Subject:\t s 1\t\r## Calibration Area:\t100\t80\r\r"
     "Stimulus,Type,Time,R POR X [px],L POR X [px],L POR Y [px]\r"
     "a_b,SMP,9000,10,30,20\r"
     "a_b,SMP,7500,0,100,NaN\r\r"
@@ -69,7 +70,9 @@ SAMPLES = (
     "a_b,SMP,10800,99.5,,79\r"
     ",SMP"
 )
-REPORT = "EYE_TRACKED\tSession_Name_\tTRIAL_INDEX\tTIMESTAMP\tRIGHT_GAZE_X\tRIGHT_INTEREST_AREA_LABEL"
+REPORT = (
+    "EYE_TRACKED\tSession_Name_\tTRIAL_INDEX\tTIMESTAMP\tRIGHT_GAZE_X\tRIGHT_INTEREST_AREA_LABEL"
+)
 BOXES = "target_side,target_object," + ",".join(
     f"{role}_{measure}"
     for role in ("distractor", "target")
@@ -80,7 +83,7 @@ MAP = "mapped_column,raw_column,table,format\n"
 
 # Kind, path below the study, day of upload and content.
 UPLOADS = [
-    ("tracker_text", "a.txt", 1, "## Subject:\t s 1\t\r## Calibration Area:\t100\t80\r\r" + SAMPLES),
+    ("tracker_text", "a.txt", 1, SAMPLES),
     ("tracker_text", "late.txt", 1, "##\n" * 40 + tracker_file("a_b")),
     ("tracker_text", "bare.txt", 1, "## Subject:\n## Subject:\tb\n## Sample Rate:\t59.9\n## "),
     ("tracker_text", "again.txt", 2, tracker_file("a_b", "c_d", "a_b")),

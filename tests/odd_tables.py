@@ -111,7 +111,7 @@ def _tracker_rows(make: Maker, session_id: int, names_stimuli: bool) -> Iterator
         time += make.pick(0, 400, 500, 12_500, 25_000, 25_000, 33_333, 90_000, -30_000)
         if make.random() < 0.15:
             stimulus = make.pick(*PAIRS, "-", "spin_star.avi", "on_no.list", None)
-        x = (0.0, 0.5, 1.0, 20.0, 40.0, 65.0, 99.0, 100.0) if names_stimuli else (0, 640, 1040, 1680)
+        x = (0, 0.5, 1, 20, 40, 65, 99, 100) if names_stimuli else (0, 640, 1040, 1680)
         row = {
             "session_id": session_id,
             "line_no": line_no,
@@ -202,6 +202,7 @@ def _processed_tables(make: Maker) -> dict[str, list[dict]]:
         return make.pick(BASE, BASE, BASE, BASE + 1)
 
     ages = (12.0, 18.0, 21.0, 24.0, 24.0, 24.5, 48.0, 60.0, NAN, None)
+    times = (-1700, -25, -7, 0, 0, 100, 125, 300, 301, 325, 1000, 2000, None)
     aois = (*("target", "distractor") * 3, "other", "missing", "TARGET", "ambig", None)
     texts = ("", " padded ", 'say "cat", then\r\nwait', "\\", "NaN", "\\N", "é😀", "a\rb", None)
     return {
@@ -238,15 +239,15 @@ def _processed_tables(make: Maker) -> dict[str, list[dict]]:
             for number in range(8)
         ],
         "trials": [
-            {"trial_id": BASE + number, "trial_order": make.mostly(number), "trial_type_id": link(8)}
-            for number in range(30)
+            {"trial_id": BASE + n, "trial_order": make.mostly(n), "trial_type_id": link(8)}
+            for n in range(30)
         ],
         "aoi_timepoints": [
             {
                 "aoi_timepoint_id": BASE + number,
                 "administration_id": link(len(ages)),
                 "trial_id": link(30),
-                "t_norm": make.pick(-1700, -25, -7, 0, 0, 100, 125, 300, 301, 325, 1000, 2000, None),
+                "t_norm": make.choice(times),
                 "aoi": make.choice(aois),
             }
             for number in make.sample(range(9000), 5000)

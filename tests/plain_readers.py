@@ -123,7 +123,8 @@ def import_tracker_files(tables):
             for line_no, time, stimulus, row in run:
                 clock, t = (time - kept[0][1]) / 1000, round(Fraction(time - start, 1000))
                 x, y = position(row, "X", width), position(row, "Y", height)
-                yield file["file_id"], line_no, subject, stimulus, order, clock, t, x, y and height - y
+                y = None if y is None else height - y
+                yield file["file_id"], line_no, subject, stimulus, order, clock, t, x, y
 
 
 def upsert_tracker_files(tables):
@@ -134,13 +135,14 @@ def upsert_tracker_files(tables):
 
 
 def _sheet_trials(files):
-    """File, line number, fields and the code at each frame time, for each line that isn't excluded."""
+    """File, line number, fields and codes by frame time, for each line that isn't excluded."""
     for file in files:
         header = _lines(file)[0].split("\t")
         onset = _first(n for n, name in enumerate(header) if name in ("F0", "Word Onset Frame"))
         if onset is None or not {"Sub Num", "CritOffSet"} <= set(header):
             continue
-        kept = [line for line in _records(file, "\t") if line[1]["Sub Num"] not in (None, "Sub Num")]
+        lines = _records(file, "\t")
+        kept = [line for line in lines if line[1]["Sub Num"] not in (None, "Sub Num")]
         frames = range(header.index("CritOffSet") + 1, len(header))
         frames = [index for index in frames if any(cells[index] for _, _, cells in kept)]
         frames = list(enumerate(frames, -sum(index < onset for index in frames)))
@@ -159,13 +161,15 @@ def import_sheet_files(tables):
 def import_sheet_uploads(tables):
     newest = {file["file_path"]: file for file in _oldest_first(_files(tables, "coding_sheet"))}
     trials, times, takes, numbers = [], {}, Counter(), {}
-    for file, line_no, row, codes in _sheet_trials(_files({"lab_files": newest.values()}, "coding_sheet")):
+    files = sorted(newest.values(), key=lambda file: file["file_id"])
+    for file, line_no, row, codes in _sheet_trials(files):
         if (row.get("Tr Num") or "").isdigit():
-            visit, number = (file["study"], *map(row.get, ("Sub Num", "Months", "Order"))), int(row["Tr Num"])
+            visit = file["study"], row["Sub Num"], row["Months"], row["Order"]
+            number = int(row["Tr Num"])
             takes[visit, number] += 1
             take = *visit, takes[visit, number]
             numbers.setdefault(take, []).append(number)
-            times.setdefault(file["study"], set()).update(t for t in codes if codes[t] and t <= 3833)
+            times.setdefault(visit[0], set()).update(t for t in codes if codes[t] and t <= 3833)
             trials.append((file["file_id"], line_no, take, number, row, codes))
     for *place, take, number, row, codes in trials:
         side, images, coded = row["Target Side"], (row["L-image"], row["R-image"]), times[take[0]]
@@ -288,7 +292,8 @@ def _sheets(file):
 
     try:
         archive = zipfile.ZipFile(io.BytesIO(file["content"]))
-        strings = part("xl/sharedStrings.xml") if "xl/sharedStrings.xml" in archive.namelist() else []
+        shared = "xl/sharedStrings.xml"
+        strings = part(shared) if shared in archive.namelist() else []
         links = {link.get("Id"): link.get("Target") for link in part("xl/_rels/workbook.xml.rels")}
         sheets = []
         for sheet in part("xl/workbook.xml").iter("sheet"):
@@ -463,7 +468,8 @@ def apply_corrections(tables):
                 drops.add((file["study"], *map(rule.get, child)))
             if rule["action"] == "relabel" and all(map(rule.get, (*trial, "new_label"))):
                 labels[(file["study"], *map(rule.get, trial))] = rule["new_label"]
-    for key, row in {(row["sheet_id"], row["line_no"]): row for row in tables["coding_sheets"]}.items():
+    rows = {(row["sheet_id"], row["line_no"]): row for row in tables["coding_sheets"]}
+    for key, row in rows.items():
         is_trial = row["sub_num"] is not None and (row["tr_num"] or "").isdigit()
         if is_trial and (row["study"], *map(row.get, child)) not in drops:
             label = labels.get((row["study"], *map(row.get, trial)))

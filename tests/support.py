@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gazeloom.equivalent_sql import equivalent_sql
-from gazeloom.schemas import TABLES
+from gazeloom.schemas import CORE_TABLES, RAW_TABLES, TABLES
 
 BOX = pa.struct([("name", pa.string()), *((name, pa.int32()) for name in "xywh")])
 ARROW_TYPES = {
@@ -39,9 +39,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every table; those that aren't given are empty, and columns left out are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
-        if name in tables or name not in ("datasets", "subjects", "aoi_region_sets", "xy_timepoints"):
-            pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name in (*RAW_TABLES, *CORE_TABLES):
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -37,7 +37,8 @@ def picture(is_target) -> str:
 def test_median_gaps_are_gaps_of_middle_rank(run, data_dir):
     statement = """
         SELECT session_id, list(gap), any_value(sample_rate)
-        FROM (SELECT *, time_us - lag(time_us) OVER (PARTITION BY session_id ORDER BY line_no) AS gap
+        FROM (SELECT *,
+                  time_us - lag(time_us) OVER (PARTITION BY session_id ORDER BY line_no) AS gap
               FROM (SELECT DISTINCT * FROM tracker_samples)
               WHERE row_type = 'SMP' AND time_us IS NOT NULL)
         LEFT JOIN lab_sessions USING (session_id) WHERE gap > 0 GROUP BY session_id
@@ -74,7 +75,7 @@ def test_contributor_estimates_are_within_five_percent(large, spark, data_dir, t
 
 def test_bootstrap_has_the_exact_means_inside_its_bands(run):
     shares = run(jobs.aoi_shares).result.where("aoi = 'target'").collect()
-    bands = {(row.dataset_id, row.t_norm): row for row in run(jobs.bootstrap_timecourse).result.collect()}
+    bands = {row[:2]: row for row in run(jobs.bootstrap_timecourse).result.collect()}
     assert len(bands) == len(shares)
     for row in shares:
         band = bands[row.dataset_id, row.t_norm]
@@ -124,7 +125,7 @@ def test_logit_is_null_without_a_unique_finite_maximum(spark, tmp_path):
         "one outcome": [(who, t, True) for who in (0, 1) for t in times],
         "collinear": [(who, times[who], hit) for who in (0, 1) for hit in both],
         "separated": [(who, t, t > 500) for who in (0, 1) for t in times],
-        "one child always right": [(who, t, hit or who) for who in (0, 1) for t in times for hit in both],
+        "always right": [(who, t, hit or who) for who in (0, 1) for t in times for hit in both],
     }
     looks = [
         (2 * dataset + who, 0, t, picture(hit))
@@ -221,7 +222,7 @@ def test_smooth_band_covers_the_true_curve_although_children_differ(spark, tmp_p
 
 
 def test_smooth_curves_exist_for_the_thinnest_data(run, spark, tmp_path):
-    ordered = F.expr("0 <= ci_lower AND ci_lower <= fitted AND fitted <= ci_upper AND ci_upper <= 1")
+    ordered = F.expr("ci_lower BETWEEN 0 AND fitted AND ci_upper BETWEEN fitted AND 1")
     assert run(jobs.smooth_timecourse).result.select(ordered).distinct().collect() == [(True,)]
     folder = experiment(tmp_path, [(0, 0, 100, "target"), (0, 1, 100, "distractor")])
     (point,) = jobs.smooth_timecourse(spark, folder).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gazeloom import jobs
@@ -23,6 +25,16 @@ ESTIMATES = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def selected_jobs_run_side_by_side(request, run):
+    """Small jobs mostly wait. One that fails here is run again, and reported, by its own test."""
+    items = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in items if hasattr(item, "callspec")]
+    with ThreadPoolExecutor(6) as pool:
+        for name in names:
+            pool.submit(run, getattr(jobs, name))
+
+
 def test_no_job_is_left_untested():
     assert sorted(WITH_SQL + WITH_PLAIN_READER + ESTIMATES) == sorted(jobs.__all__)
 

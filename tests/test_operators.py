@@ -114,7 +114,7 @@ def test_numbers_are_dense_however_the_rows_are_split(lines, partitions):
 
 
 def test_ids_follow_first_appearance_and_roles_share_them(spark):
-    rows = [("s", 2, "cat", "dog"), ("s", 1, "dog", None), ("s", 3, "", "ant"), ("t", 4, None, None)]
+    rows = [("s", 2, "cat", "dog"), ("s", 1, "dog", None), ("s", 3, "", "ox"), ("t", 4, None, None)]
     frame = spark.createDataFrame(rows, "study string, n int, a string, b string")
     roles, whole = {"a_id": F.col("a"), "b_id": F.col("b")}, {"kind_id": F.struct("b")}
     assert_rows(
@@ -140,15 +140,17 @@ def test_integer_division_is_exact_beyond_the_precision_of_doubles(spark):
 def test_unroll_skips_open_and_reversed_ranges_and_completes_long_ones(spark):
     ranges = [(5, 4), (None, 3), (3, None), (-9, -9), (0, 9000)]
     frame = spark.createDataFrame(ranges, "a long, b long")
-    assert_rows(unroll(frame, "n", frame.a, frame.b).select("n"), [(n,) for n in (-9, *range(9001))])
+    expected = [(n,) for n in (-9, *range(9001))]
+    assert_rows(unroll(frame, "n", frame.a, frame.b).select("n"), expected)
 
 
 def test_overlapping_intervals_are_paired_once(spark):
     random = Random(6)
-    spans = [(0, start, start + random.randrange(-2, 20)) for start in random.sample(range(-50, 50), 40)]
+    starts = random.sample(range(-50, 50), 40)
+    spans = [(0, start, start + random.randrange(-2, 20)) for start in starts]
     left = spark.createDataFrame(spans[:20], "k int, a long, b long")
     right = spark.createDataFrame(spans[20:], "k int, c long, d long")
-    pairs = join_overlapping(left, (left.a, left.b), right, (right.c, right.d), ["k"], bucket_bits=2)
+    pairs = join_overlapping(left, (left.a, left.b), right, (right.c, right.d), ["k"], 2)
     expected = [(0, a, b, c, d) for _, a, b in spans[:20] for _, c, d in spans[20:]]
     assert_rows(pairs, [pair for pair in expected if max(pair[1::2]) <= min(pair[2::2])])
 
@@ -162,7 +164,7 @@ def test_coverage_handles_intervals_too_long_to_unroll(spark):
 @pytest.fixture
 def samples(spark):
     rows = [(1, -30, 1.0), (3, 0, 9.0), (2, 0, 2.0), (4, 20, None), (5, 50, 4.0), (6, 110, 10.0)]
-    return spark.createDataFrame([(0, *row) for row in rows], "k int, line_no int, t long, x double")
+    return spark.createDataFrame(rows, "line_no int, t long, x double").withColumn("k", F.lit(0))
 
 
 def test_resampling_carries_nulls_and_breaks_ties_by_line(samples):

@@ -22,15 +22,21 @@ def test_a_wide_sheet_becomes_looks_whatever_its_headers(spark):
     ]
     sheet = spark.createDataFrame(rows, ", ".join(f"c{n} string" for n in range(9))).toDF(*headers)
     sheet = wide.clean_names(sheet)
-    assert sheet.columns[:7] == ["sub_num", "target_image", "x3", "x1_second", "word_onset", "f", "f_2"]
-    sheet = wide.map_text(sheet, lambda text: empty_to_null(replace_all(text, {r"\.(png|jpg)": "", "n/a": ""})))
+    assert sheet.columns[:7] == "sub_num target_image x3 x1_second word_onset f f_2".split()
+    noise = {r"\.(png|jpg)": "", "n/a": ""}
+    sheet = wide.map_text(sheet, lambda text: empty_to_null(replace_all(text, noise)))
     assert wide.drop_trailing_columns(sheet).columns == sheet.columns[:-1]
     assert wide.drop_trailing_columns(sheet, null_share=0.5).columns == sheet.columns[:5]
     sheet = wide.drop_sparse_columns(sheet, up_to=1)
     cells = frame_cells(wide.pack_frames(sheet, sheet.columns[2:], "word_onset"), "target_image")
     assert_rows(
         cells.select("target_image", frame_ms(F.col("frame")), frame_aoi("code")),
-        [("cat", -33, "distractor"), ("cat", 0, "target"), ("dog", -33, "missing"), ("dog", 0, "distractor")],
+        [
+            ("cat", -33, "distractor"),
+            ("cat", 0, "target"),
+            ("dog", -33, "missing"),
+            ("dog", 0, "distractor"),
+        ],
     )
 
 

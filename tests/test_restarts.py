@@ -115,7 +115,8 @@ def test_a_rerun_replaces_a_study_and_keeps_the_others(spark, tmp_path):
 def test_importing_all_studies_resumes_and_never_shows_half_a_dataset(spark, tmp_path):
     data_dir = small_studies(tmp_path / "in", 5, a="steps", b="steps", c="unheard of")
     out_dir = str(tmp_path / "out")
-    assert_rows(jobs.import_all_studies(spark, data_dir, out_dir, "b"), [("b", "steps", 1, 1, 1, 5)])
+    only_b = jobs.import_all_studies(spark, data_dir, out_dir, study="b")
+    assert_rows(only_b, [("b", "steps", 1, 1, 1, 5)])
     finished = Store(spark, out_dir).current()
     with stopped_at(1, out_dir):
         jobs.import_all_studies(spark, data_dir, out_dir)
@@ -129,7 +130,8 @@ def test_importing_all_studies_resumes_and_never_shows_half_a_dataset(spark, tmp
 
 def test_republishing_replaces_only_changed_datasets_and_all_at_once(spark, tmp_path):
     def delivery(*rows):
-        frame = spark.createDataFrame(list(rows), "dataset_id long, aoi_timepoint_id long, aoi string")
+        schema = "dataset_id long, aoi_timepoint_id long, aoi string"
+        frame = spark.createDataFrame(list(rows), schema)
         return frame.selectExpr("*", "0L AS trial_id", "0 AS t_norm", "0L AS administration_id")
 
     def store() -> Store:

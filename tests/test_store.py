@@ -34,7 +34,8 @@ def test_replacing_a_part_leaves_the_others_and_deletes_nothing(spark, tmp_path,
     assert_rows(store.read("t"), [("007", 1), (odd, 5), (None, 3)])
     assert_rows(store.read("t", [None, "007"]), [("007", 1), (None, 3)])
     assert store.read("gone").isEmpty()
-    assert {(folder.table, folder.part) for folder in store.superseded()} == {("t", odd), ("gone", odd)}
+    superseded = {(folder.table, folder.part) for folder in store.superseded()}
+    assert superseded == {("t", odd), ("gone", odd)}
     assert before < set(tmp_path.rglob("*.parquet"))
 
 
@@ -58,7 +59,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path, table):
 
 def test_unknown_tables_and_reserved_columns_are_errors(spark, tmp_path, table):
     store = Store(spark, tmp_path)
-    assert store.read("t", like="n int").dtypes == [("n", "int")]
+    assert store.read("t", like={"n": "int"}).dtypes == [("n", "int")]
     with pytest.raises(KeyError):
         store.read("t")
     with pytest.raises(ValueError, match="name the store's folders"):
@@ -66,7 +67,8 @@ def test_unknown_tables_and_reserved_columns_are_errors(spark, tmp_path, table):
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "a\r\nb", "\r", "\n", "#", "\0", "\ufeffé😀"]
+    texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "a\r\nb", "\r", "\n"]
+    texts += ["#", "\0", "\ufeffé😀"]
     numbers = [None, float("nan"), float("inf"), 1e-300, 0.1 + 0.2]
     rows = [(text, number) for text in texts for number in numbers]
     frame = spark.createDataFrame(rows, "text string, number double")

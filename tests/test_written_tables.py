@@ -70,7 +70,8 @@ def test_all_tables_of_a_study_share_its_folder(run):
 def test_unknown_labels_are_reported_as_outside_the_domain(written, run):
     violations = written(jobs.import_labelled_gaze).read("violations")
     reported = violations.where("column_name = 'aoi' AND rule = 'domain' AND row LIKE '%none_of%'")
-    assert reported.count() == run(jobs.import_labelled_gaze).result.where("aoi = 'none_of'").count()
+    unknown = run(jobs.import_labelled_gaze).result.where("aoi = 'none_of'")
+    assert reported.count() == unknown.count() > 0
 
 
 def test_miscounted_logs_are_set_aside(written, run):
@@ -102,10 +103,10 @@ def test_unusable_files_are_set_aside_with_a_reason(job, reasons, written):
 
 def test_workbook_rows_are_written_as_csv_by_sheet_name(spark, run):
     store = Store(spark, run(jobs.unroll_workbooks).out_dir, "sheet_name", LOSSLESS_CSV)
-    rows = store.read("rows", ["second", "A & B/1"])
+    rows, path = store.read("rows", ["second", "A & B/1"]), "odd sheets/a.xlsx"
     assert_rows(
         rows.select("file_path", "row_no", "col_1", "col_28"),
-        [("odd sheets/a.xlsx", 1, ' a, "b"\nc ', None), ("odd sheets/a.xlsx", 3, None, "rich <text>")],
+        [(path, 1, ' a, "b"\nc ', None), (path, 3, None, "rich <text>")],
     )
     unreadable = store.beside("unreadable").read("set_aside").where("study = 'odd sheets'")
     assert {Path(row.file_path).stem for row in unreadable.collect()} == {"half", "cut", "empty"}
@@ -122,7 +123,8 @@ def test_trial_ids_lead_to_the_written_rows(written, run):
 def test_every_timepoint_is_accepted_or_quarantined(written, tables):
     store = written(jobs.quarantine_orphan_timepoints)
     both = store.read("accepted").union(store.read("quarantine").drop("reason"))
-    assert_rows(both.select("aoi_timepoint_id"), [(r["aoi_timepoint_id"],) for r in tables["aoi_timepoints"]])
+    columns = COMMON_TABLES["aoi_timepoints"]
+    assert_rows(both, [tuple(map(row.get, columns)) for row in tables["aoi_timepoints"]])
 
 
 @pytest.mark.parametrize(
@@ -148,7 +150,8 @@ class TestValidation:
         return validated
 
     def test_offending_rows_are_written_and_fail_the_verdict(self, written, run):
-        store, summary = written(jobs.validate_processed_tables), run(jobs.validate_processed_tables).result
+        store = written(jobs.validate_processed_tables)
+        summary = run(jobs.validate_processed_tables).result
         total = sum(row.n_violations for row in summary.collect())
         assert store.read("violations").count() == total
         assert_rows(store.read("verdict"), [(False, total, 0)])
@@ -167,7 +170,8 @@ class TestValidation:
 
     def test_wrong_columns_fail_the_verdict(self, validate, tmp_path):
         data_dir = write_tables(tmp_path)
-        pq.write_table(pa.table({"trial_id": ["0"], "trial_type_id": [0]}), tmp_path / "trials.parquet")
+        trials = pa.table({"trial_id": ["0"], "trial_type_id": [0]})
+        pq.write_table(trials, tmp_path / "trials.parquet")
         store = validate(data_dir)
         assert_rows(
             store.read("findings").where("severity = 'error'").select("finding"),
