@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeloom.plans.imports.sheets import publish_sheets
 from gazeloom.sources.files import newest_versions, read_uploads
 from gazeloom.sources.sheet_files import read_sheet_files
-from gazeloom.workspace import materialize
 
 
 def import_sheet_uploads(
@@ -16,4 +15,4 @@ def import_sheet_uploads(
     """Import the newest version of each coding sheet file into the common tables."""
     files = newest_versions(read_uploads(spark, data_dir, "coding_sheet"))
     rows, refused = read_sheet_files(files)
-    return publish_sheets(materialize(rows), files, out_dir, refused)
+    return publish_sheets(rows, files, out_dir, refused)

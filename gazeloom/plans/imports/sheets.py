@@ -13,6 +13,7 @@ from gazeloom.operators.resample import hold
 from gazeloom.plans.imports.common_tables import publish_studies
 from gazeloom.plans.imports.delivery import Delivery
 from gazeloom.schemas import FRAME_RATE
+from gazeloom.session import run_together
 from gazeloom.sources.logs import DEFAULT_LANGUAGE
 from gazeloom.sources.sheets import (
     ADMINISTRATION,
@@ -32,7 +33,7 @@ from gazeloom.workspace import materialize
 
 def _numbered_trials(rows: DataFrame) -> DataFrame:
     """Tell apart the takes of a list that a child was given twice, and order each take's trials."""
-    trials = rows.drop(*FRAMES).distinct().withColumn("target_label", F.col("target_image"))
+    trials = rows.drop(*FRAMES).withColumn("target_label", F.col("target_image"))
     takes = number_rows(trials, "take", SHEET_ROW, [*ADMINISTRATION, "trial_num"], start=1)
     ordered = number_rows(
         takes, "trial_order", ["trial_num", *SHEET_ROW], [*ADMINISTRATION, "take"], start=1
@@ -58,12 +59,14 @@ def _study_grids(rows: DataFrame) -> DataFrame:
 
 def sheet_delivery(sheets: DataFrame, set_aside: DataFrame | None = None) -> Delivery:
     """The looks and trials of the sheet rows that passed prescreening."""
-    rows = usable_rows(sheets)
+    rows = materialize(each_once(usable_rows(sheets)))
     keys = {"source_id": F.col("sheet_id"), "source_trial": F.col("line_no")}
-    trials = materialize(_numbered_trials(rows)).withColumns(keys)
-    grids = materialize(_study_grids(rows))
+    trials, grids = run_together(
+        rows.sparkSession, lambda step: materialize(step(rows)), [_numbered_trials, _study_grids]
+    )
+    trials = trials.withColumns(keys)
     looks = (
-        spread_rows(each_once(rows).join(trials, list(SHEET_ROW)))
+        spread_rows(rows.select(*SHEET_ROW, *FRAMES).join(trials, list(SHEET_ROW)))
         .join(grids, "study")
         .select("*", F.inline("grid"))
         .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + F.col("n_before"))))

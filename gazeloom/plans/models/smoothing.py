@@ -68,20 +68,26 @@ def _fit_curve(means: pd.DataFrame, spread: pd.DataFrame) -> pd.DataFrame:
     # Few administrations can agree by chance, so independent errors serve as a floor.
     within = gram * (means["squares"].sum() + misfit(solve(PENALTIES[0])[1])) / n.sum()
 
-    def expected_error(solution: tuple[np.ndarray, np.ndarray]) -> float:
-        inverse, fitted = solution
-        return misfit(fitted) + 2 * max(np.trace(inverse @ noise) for noise in (between, within))
-
-    inverse, fitted = min(map(solve, PENALTIES), key=expected_error)
-    weights = basis @ inverse
-    variances = [((weights @ noise) * weights).sum(axis=1) for noise in (between, within)]
-    se = np.sqrt(np.maximum(*variances).clip(0))
+    def absorbed_noise(inverse: np.ndarray) -> float:
+        return max(np.trace(inverse @ noise) for noise in (between, within))
+
+    def variance(covariance: np.ndarray) -> np.ndarray:
+        return ((basis @ covariance) * basis).sum(axis=1).clip(0)
+
+    # The penalty is the one with the least expected error on new children (Mallows' Cp).
+    solutions = map(solve, PENALTIES)
+    inverse, fitted = min(solutions, key=lambda fit: misfit(fit[1]) + 2 * absorbed_noise(fit[0]))
+    edf = np.trace(inverse @ gram)
+    sampling = np.maximum(*(variance(inverse @ noise @ inverse) for noise in (between, within)))
+    # The band also allows for the bends that the penalty may have flattened.
+    flattening = variance(inverse - inverse @ gram @ inverse) * absorbed_noise(inverse) / edf
+    se = np.sqrt(sampling + flattening)
     return means.drop(columns=["basis", "squares"]).assign(
         fitted=fitted.clip(0, 1),
         se=se,
         ci_lower=(fitted - Z_95 * se).clip(0, 1),
         ci_upper=(fitted + Z_95 * se).clip(0, 1),
-        edf=np.trace(inverse @ gram),
+        edf=edf,
     )
 
 

@@ -36,7 +36,7 @@ def sheet_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Averages are taken per video frame, and only the finished curve is put on the 25 ms grid.
     """
-    rows = each_once(usable_rows(read_sheets(spark, data_dir)), *ADMINISTRATION)
+    rows = each_once(usable_rows(read_sheets(spark, data_dir)))
     cells = frame_cells(spread_rows(rows), *ADMINISTRATION)
     scores = cells.withColumn("score", look_score(frame_aoi("code")))
     curves = mean_of_means(scores, ["study", "frame"], ADMINISTRATION[1:], "score", "accuracy")
@@ -50,7 +50,7 @@ def profile_sheet_frames(spark: SparkSession, data_dir: str, sparse_up_to: int =
     """How full each frame column is in each study, and from where on its sheets are empty."""
     rows = read_sheets(spark, data_dir).where(F.col("sub_num") != SUBJECT_HEADER)
     columns = (
-        frame_cells(each_once(rows, "study"), "study")
+        frame_cells(each_once(rows), "study")
         .groupBy("study", "frame")
         .agg(F.count("code").alias("n_values"), F.count("*").alias("n_rows"))
     )

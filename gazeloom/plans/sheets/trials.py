@@ -124,7 +124,7 @@ def correct_word_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     nouns = _noun_onsets(read_table(spark, data_dir, "trial_orders"), trial)
     onsets = ("coded_onset", "noun_onset")
     filled = fill_from_lookup(rows, by_design, design).join(nouns, trial, "left")
-    trials = spread_rows(each_once(filled, *onsets))
+    trials = spread_rows(each_once(filled))
     t = frame_ms(F.col("frame"))
     t_norm = t - (F.col("noun_onset") - F.col("coded_onset"))
     cells = frame_cells(trials, *SHEET_ROW, *onsets).where("code IS NOT NULL")

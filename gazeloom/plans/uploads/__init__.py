@@ -1,5 +1,6 @@
 """Jobs that turn the files which labs upload into tables.
 
-A file that can't be used never fails a job; it is listed in the table ``set_aside`` with the
+The files come from nested folders or from a table; see ``sources.files.read_uploads``. One that
+can't be used never fails a job, and jobs that write tables list it in ``set_aside`` with the
 reason. Each file is one cell of its input, so windows over a single file are of bounded size.
 """

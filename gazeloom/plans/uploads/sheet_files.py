@@ -20,7 +20,7 @@ SECONDS_HEADER = r"\At(m?)([0-9]+)[._]([0-9]{0,3})(?:sec)?\z"
 
 
 def import_sheet_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn coding sheet files into one long table of ``looks``, and write it by study."""
+    """Turn a folder or table of coding sheet files into long ``looks``, written by study."""
     rows, refused = read_sheet_files(read_uploads(spark, data_dir, "coding_sheet"))
     place, trial = ("study", "file_id", "line_no"), ("sub_num", "tr_num")
     rows = rows.where("prescreen_notes IS NULL").withColumnRenamed("sheet_id", "file_id")

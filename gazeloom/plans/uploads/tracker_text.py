@@ -127,6 +127,7 @@ def import_tracker_files(
 ) -> DataFrame:
     """Turn tracker files into clean ``samples`` with trial numbers, and write them by study.
 
+    The files may lie in a folder or in the table of uploads, and their columns are found by name.
     Gaze can't be judged without the screen size, so files that state none are set aside.
     """
     files = with_settings(read_uploads(spark, data_dir, "tracker_text"))

@@ -33,7 +33,8 @@ def read_uploads(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
 def read_upload_folder(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
     """The files at any depth under ``<folder>/<kind>/<study>``, with the columns of ``lab_files``.
 
-    A file's id is a hash of its path, so it doesn't change when other files arrive.
+    A file's id is a hash of its path, so it doesn't change when other files arrive. Spark skips
+    empty files and those whose names start with a dot or an underscore.
     """
     root = filesystem.qualified(spark, folder)
     roots = [f"{root}/{kind}" for kind in kinds if filesystem.exists(spark, f"{root}/{kind}")]

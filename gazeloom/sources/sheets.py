@@ -44,9 +44,9 @@ def usable_rows(sheets: DataFrame) -> DataFrame:
     return trial_rows(sheets).where(F.col("prescreen_notes").isNull())
 
 
-def each_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Some columns and the frames of each row, without its copies."""
-    return first_per_key(rows.select(*SHEET_ROW, *columns, *FRAMES), SHEET_ROW, ["line_no"])
+def each_once(rows: DataFrame) -> DataFrame:
+    """The rows without their copies, which are found by place rather than by comparing frames."""
+    return first_per_key(rows, SHEET_ROW, ["line_no"])
 
 
 def spread_rows(rows: DataFrame) -> DataFrame:

@@ -149,6 +149,12 @@ class Store:
         """Write tables and make them visible; see :meth:`Draft.commit`."""
         return self.draft(tables).commit(label, replace, append_to)
 
+    def compact(self) -> Store:
+        """Rewrite all tables in few files, as is worth doing after many small appends."""
+        keys = [self.divide_by] if self.divide_by else []
+        tables = {name: self.read(name).hint("rebalance", *keys) for name in self.tables}
+        return self.publish(tables)
+
     @property
     def tables(self) -> set[str]:
         """The names of the tables that were published."""

@@ -49,6 +49,15 @@ def test_appends_and_labels_survive_reopening(spark, tmp_path, table):
     assert_rows(store.read("latest"), [("a", 2)])
 
 
+def test_compacting_merges_files_and_keeps_rows_and_labels(spark, tmp_path, table):
+    store = Store(spark, tmp_path, "study")
+    for value in range(3):
+        store.publish({"t": table(("a", value), ("b", value))}, f"batch {value}", replace=[])
+    store.compact()
+    assert store.has("batch 0") and len(store.read("t").inputFiles()) == 2
+    assert_rows(store.read("t"), [(study, value) for study in "ab" for value in range(3)])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path, table):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.publish({"t": table(("a", 1))})
