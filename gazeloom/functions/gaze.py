@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from gazeloom.functions.parsing import parse_number
 from gazeloom.functions.recode import side_aoi
 
-# The point of regard of each eye. The first is text, since message rows put their text there.
-EYE_COLUMNS = ("l_por_x", "l_por_y", "r_por_x", "r_por_y")
-
+# A message row has this and its text where a sample has the left eye's x.
 MESSAGE_PREFIX = "# Message: "
 
 
@@ -53,7 +51,7 @@ def merge_eyes(left: Column, right: Column) -> Column:
 
 
 def gaze_position(keep: Callable[[Column, Column], Column] = on_screen) -> dict[str, Column]:
-    """Columns x and y, from the bottom left, for rows with the eye columns and the screen size."""
+    """Columns x and y, from the bottom left, for tracker rows that have their screen size."""
     width, height = F.col("screen_w"), F.col("screen_h")
     x = merge_eyes(keep(parse_number("l_por_x"), width), keep(F.col("r_por_x"), width))
     y = merge_eyes(keep(F.col("l_por_y"), height), keep(F.col("r_por_y"), height))

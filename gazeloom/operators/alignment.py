@@ -7,13 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazeloom.operators.joins import semi_join
 from gazeloom.workspace import materialize
 
 
-def restart_clock(samples: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add ``t_zeroed``, the time since the earliest sample with the same keys."""
-    starts = materialize(samples.groupBy(*keys).agg(F.min(time).alias("_start")))
-    started = samples.join(starts, list(keys))
+def restart_clock(
+    samples: DataFrame, keys: Sequence[str], time: str, only: DataFrame | None = None
+) -> DataFrame:
+    """Add ``t_zeroed``, the time since the earliest sample with the same keys.
+
+    ``only`` holds some of the key columns and selects the trials to keep. It is applied to the
+    trials' starts, which spares the samples a join of their own.
+    """
+    starts = samples.groupBy(*keys).agg(F.min(time).alias("_start"))
+    if only is not None:
+        starts = semi_join(starts, only, only.columns)
+    started = samples.join(materialize(starts), list(keys))
     return started.withColumn("t_zeroed", F.col(time) - F.col("_start")).drop("_start")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazeloom.functions import bitmaps
+from gazeloom.operators.aggregates import first_per_key
 from gazeloom.workspace import materialize
 
 
@@ -55,17 +56,24 @@ def line_pieces(
 
 
 def join_pieces(
-    lines: DataFrame, pieces: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    lines: DataFrame,
+    pieces: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    once: bool = False,
 ) -> DataFrame:
     """Give each line some ``columns`` of its piece, and its own ``piece_index`` there from 0.
 
-    Lines whose piece isn't among ``pieces`` drop out.
+    Lines whose piece isn't among ``pieces`` drop out. With ``once``, so do the copies of a line;
+    where the join shuffles the lines, that needs no further shuffle.
     """
     lookup = materialize(pieces.select(*keys, "word", "lines", *columns))
     index = F.bit_count(bitmaps.below(F.col("lines"), "line_no"))
-    return (
+    joined = (
         lines.withColumn("word", bitmaps.word("line_no"))
         .join(lookup, [*keys, "word"])
         .where(bitmaps.has(F.col("lines"), "line_no"))
-        .select(*lines.columns, *columns, index.alias("piece_index"))
     )
+    if once:
+        joined = first_per_key(joined, [*keys, "word", "line_no"], ["line_no"])
+    return joined.select(*lines.columns, *columns, index.alias("piece_index"))

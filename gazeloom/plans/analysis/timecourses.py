@@ -10,7 +10,7 @@ from gazeloom.operators.aggregates import mean_of_means, mean_with_spread
 from gazeloom.operators.reshape import as_rows
 from gazeloom.plans.analysis.star import Star, tally, target_share
 from gazeloom.schemas import AOIS, NOVELTIES
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 
 # Looks up to this long after the word was begun can't yet be a response to it.
 RESPONSE_LAG_MS = 300
@@ -43,7 +43,7 @@ def timecourse_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     recorded = star.with_administration(star.timed.select("administration_id").distinct())
     report = curves.join(recorded.groupBy("dataset_id").count(), "dataset_id")
     report = report.where("3 * n > count").drop("count")
-    store = Store.for_job(spark, out_dir, "timecourse-report", "dataset_id")
+    store = Store.for_job(spark, out_dir, "timecourse-report", Layout("dataset_id"))
     return store.publish({"timecourse": report}).read("timecourse")
 
 

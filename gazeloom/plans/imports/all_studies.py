@@ -14,7 +14,7 @@ from gazeloom.session import run_together
 from gazeloom.sources.logs import of_family
 from gazeloom.sources.sheets import read_sheets
 from gazeloom.sources.tables import read_tables
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
 SHEET_FAMILY = "sheet"
@@ -38,17 +38,18 @@ def import_all_studies(
     """Import all studies, or the named one, and report what the store holds for each dataset.
 
     The studies of one format are imported together and become visible together, once validated.
-    Run again with the same ``out_dir``, the job skips the datasets that are already there.
+    Run again with the same ``out_dir``, the job skips the datasets that are already there, unless
+    they have gained or lost sessions or sheets.
     """
-    store = Store.for_job(spark, out_dir, "datasets", "dataset_id")
+    store = Store.for_job(spark, out_dir, "datasets", Layout("dataset_id"))
     catalog = materialize(dataset_catalog(spark, data_dir))
     if study is not None:
         catalog = catalog.where(F.col("study") == study)
-    finished = store.read("datasets", like=catalog)
-    pending = materialize(catalog.join(finished, ["dataset_id", "study"], "left_anti"))
+    finished = store.read("validation", like=catalog)
+    pending = materialize(catalog.join(finished, catalog.columns, "left_anti"))
 
     def import_family(family: str) -> None:
-        datasets = of_family(pending, family).select("study", "dataset_id")
+        datasets = of_family(pending, family)
         publish_delivery(store, _delivery(spark, data_dir, family, datasets), datasets)
 
     families = of_family(pending, SHEET_FAMILY, *SESSION_FAMILIES).select("family").distinct()

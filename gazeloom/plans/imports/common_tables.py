@@ -14,7 +14,7 @@ from gazeloom.operators.series import Series
 from gazeloom.plans.imports.delivery import SHOWN_TRIAL, TRIAL_COLUMNS, Delivery, session_delivery
 from gazeloom.plans.quality.rules import find_violations
 from gazeloom.schemas import COMMON_TABLES, CORNERS, STEP_MS, key_of
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
 # Shown trials that agree in all of these are of one type.
@@ -32,12 +32,13 @@ TRIAL_TYPE = (
 
 
 def build_common_tables(delivery: Delivery, datasets: DataFrame) -> dict[str, DataFrame]:
-    """The common tables of the studies in ``datasets`` (study, dataset_id).
+    """The common tables of the studies in ``datasets``: study, dataset_id and any citations.
 
     Ids count from 0 in each study, by first appearance. Every table also carries the study and
     its dataset id. ``trial_sources`` leads from the new ids back to the lab's session or sheet.
     """
-    shown = conform(delivery.trials.join(datasets, "study"), TRIAL_COLUMNS, "dataset_id")
+    shown = delivery.trials.join(datasets.select("study", "dataset_id"), "study")
+    shown = conform(shown, TRIAL_COLUMNS, "dataset_id")
     trials = materialize(_with_ids(materialize(shown)))
     timepoints = _timepoints(delivery, trials)
     tables = {
@@ -66,15 +67,15 @@ def publish_delivery(store: Store, delivery: Delivery, datasets: DataFrame) -> N
     """Write the common tables, validate what was written, and only then make it visible.
 
     Lab data always has some flaws, so these don't stop the import: the offending rows go to
-    ``violations`` and each study's outcome to ``validation``. The studies replace their earlier
-    output, and other studies in the store stay as they are.
+    ``violations``, and each row of ``datasets`` with its outcome to ``validation``. The studies
+    replace their earlier output, and other studies in the store stay as they are.
     """
-    tables = build_common_tables(delivery, datasets)
+    tables, ids = build_common_tables(delivery, datasets), datasets.select("study", "dataset_id")
     if delivery.set_aside is not None:
-        tables["set_aside"] = delivery.set_aside.join(datasets, "study")
+        tables["set_aside"] = delivery.set_aside.join(ids, "study")
     draft = store.draft(tables)
     written = {name: draft.read(name) for name in tables if name in COMMON_TABLES}
-    draft.add({"violations": find_violations(written, ["study"]).join(datasets, "study")})
+    draft.add({"violations": find_violations(written, ["study"]).join(ids, "study")})
     counts = draft.read("violations").groupBy("study").count()
     outcome = datasets.join(counts, "study", "left").select(
         *datasets.columns,
@@ -87,7 +88,7 @@ def publish_delivery(store: Store, delivery: Delivery, datasets: DataFrame) -> N
 def publish_studies(delivery: Delivery, sources: DataFrame, out_dir: str | None) -> None:
     """Publish each study of ``sources`` in a folder of its own, as its dataset 0."""
     datasets = sources.select("study", F.lit(0).cast("bigint").alias("dataset_id")).distinct()
-    store = Store.for_job(sources.sparkSession, out_dir, "studies", "study")
+    store = Store.for_job(sources.sparkSession, out_dir, "studies", Layout("study"))
     publish_delivery(store, delivery, materialize(datasets))
 
 

@@ -90,19 +90,22 @@ def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
 
 def _with_slides(rows: DataFrame) -> DataFrame:
     """The samples taken while a file was shown, with its name and the time of its message."""
-    messages = rows.where(F.col("row_type") == "MSG").groupBy("session_id", "time_us")
-    messages = messages.agg(F.max_by(gaze.message_text(), "line_no").alias("stimulus"))
     x = (parse_number("l_por_x") + F.col("r_por_x")) / 2
     y = (F.col("l_por_y") + F.col("r_por_y")) / 2
-    samples = rows.where(gaze.is_sample()).select(
-        "session_id",
-        "time_us",
-        "line_no",
-        F.when(x.between(1, SCREEN_WIDTH), x).alias("x"),
-        F.when(y.between(1, SCREEN_HEIGHT), SCREEN_HEIGHT - y).alias("y"),
+    content = {
+        "x": F.when(x.between(1, SCREEN_WIDTH), x),
+        "y": F.when(y.between(1, SCREEN_HEIGHT), SCREEN_HEIGHT - y),
+        "text": gaze.message_text(),
+    }
+    moment = ("session_id", "time_us")
+    rows = materialize(rows.withColumns(content).select(*moment, "line_no", "row_type", *content))
+    messages = (
+        rows.where(F.col("row_type") == "MSG")
+        .groupBy(*moment)
+        .agg(F.max_by("text", "line_no").alias("stimulus"))
+        .withColumn("message_us", F.col("time_us"))
     )
-    events = messages.withColumn("message_us", F.col("time_us"))
-    named = join_as_of(samples, events, ["session_id"], "time_us")
+    named = join_as_of(rows.where(gaze.is_sample()), messages, ["session_id"], "time_us")
     return named.where(F.col("stimulus").contains("."))
 
 

@@ -11,7 +11,7 @@ from gazeloom.operators.numbering import number_rows, restart_numbers
 from gazeloom.operators.reshape import stack
 from gazeloom.schemas import COMMON_TABLES, CORE_TABLES, key_of
 from gazeloom.sources.tables import read_table, read_tables
-from gazeloom.store import LOSSLESS_CSV, Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
 TIMEPOINT_COLUMNS = tuple(COMMON_TABLES["aoi_timepoints"])
@@ -48,7 +48,7 @@ def export_dataset_folders(
             owners = read_table(spark, data_dir, parent).select(key_of(parent), "dataset_id")
             rows = rows.join(owners, key_of(parent), "left")
         tables[name] = rows.select(*COMMON_TABLES[name], F.col("dataset_id").alias("dataset"))
-    store = Store.for_job(spark, out_dir, "export", "dataset", LOSSLESS_CSV).publish(tables)
+    store = Store.for_job(spark, out_dir, "export", Layout("dataset", "csv")).publish(tables)
     return stack(_profile(name, store.read(name)) for name in tables)
 
 

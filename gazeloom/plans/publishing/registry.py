@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gazeloom.functions.recode import stated_sex
 from gazeloom.operators.numbering import number_rows
 from gazeloom.sources.tables import read_table
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
 REGISTRY = {
@@ -21,15 +21,17 @@ REGISTRY = {
 }
 
 
-def merge_sessions(store: Store, sessions: DataFrame, batch: str) -> None:
+def _unmerged(store: Store, sessions: DataFrame) -> DataFrame:
+    return sessions.join(store.read("merged_sessions", like=sessions), "session_id", "left_anti")
+
+
+def merge_sessions(store: Store, sessions: DataFrame) -> None:
     """Add new children to the table ``subjects`` and update the known ones.
 
     New children get their study's next ids, in the order of their first sessions. Only the studies
-    in the batch are rewritten, and a batch whose name was merged before is skipped.
+    in the batch are rewritten. The same commit notes the sessions, so that none is merged twice.
     """
-    if store.has(batch):
-        return
-    sex = stated_sex("sex")
+    sessions, sex = _unmerged(store, sessions), stated_sex("sex")
     arrivals = materialize(
         sessions.groupBy("study", F.upper(F.trim("lab_subject_id")).alias("lab_subject_id"))
         .agg(
@@ -56,7 +58,8 @@ def merge_sessions(store: Store, sessions: DataFrame, batch: str) -> None:
         "zeroifnull(n_sessions) + zeroifnull(n_arrivals) AS n_sessions",
         "coalesce(last_arrival, last_session_id) AS last_session_id",
     )
-    store.publish({"subjects": subjects}, label=batch, replace=studies)
+    tables = {"subjects": subjects, "merged_sessions": sessions.select("study", "session_id")}
+    store.publish(tables, replace=studies, append_to=["merged_sessions"])
 
 
 def merge_subject_registry(
@@ -64,11 +67,11 @@ def merge_subject_registry(
 ) -> DataFrame:
     """Merge the session log into the registry year by year, undated sessions last.
 
-    Run again with the same ``out_dir``, the job resumes at the first year that isn't in yet.
+    Given the same ``out_dir`` again, the job resumes at the first year with unmerged sessions.
     """
-    store = Store.for_job(spark, out_dir, "subject-registry", "study")
+    store = Store.for_job(spark, out_dir, "subject-registry", Layout("study"))
     sessions = read_table(spark, data_dir, "lab_sessions").withColumn("year", F.year("tested_at"))
-    years = [row.year for row in sessions.select("year").distinct().collect()]
+    years = [row.year for row in _unmerged(store, sessions).select("year").distinct().collect()]
     for year in sorted(years, key=lambda year: (year is None, year)):
-        merge_sessions(store, sessions.where(F.col("year").eqNullSafe(year)), f"year-{year}")
+        merge_sessions(store, sessions.where(F.col("year").eqNullSafe(year)))
     return store.read("subjects", like=REGISTRY)

@@ -10,7 +10,7 @@ from gazeloom.operators.aggregates import last_per_key
 from gazeloom.operators.joins import replace_keys
 from gazeloom.plans.uploads.tracker_text import tracker_rows
 from gazeloom.sources.files import read_uploads
-from gazeloom.store import BUCKETS, Store, bucket_of
+from gazeloom.store import BUCKETS, Layout, Store
 from gazeloom.workspace import materialize
 
 SAMPLES = {
@@ -23,14 +23,14 @@ SAMPLES = {
 VERSION = ("modified_at", "file_id")
 
 
-def merge_tracker_files(store: Store, files: DataFrame, buckets: int = BUCKETS) -> None:
+def merge_tracker_files(store: Store, files: DataFrame) -> None:
     """Load the files that are newer than the loaded version of their path into ``samples``.
 
     The table ``versions`` records what is loaded, so an older or repeated file changes nothing and
     isn't even parsed. Rows of new paths are appended. Only a bucket that holds a replaced version
     is rewritten, without that version's rows.
     """
-    offered = files.select("file_path", bucket_of("file_path", buckets), *VERSION)
+    offered = files.select("file_path", store.bucket_of("file_path"), *VERSION)
     offered = materialize(last_per_key(offered, ["file_path"], VERSION))
     loaded = store.read("versions", store.parts_of(offered), like=offered)
     loaded = loaded.select("file_path", F.struct(*VERSION).alias("loaded"))
@@ -58,12 +58,12 @@ def upsert_tracker_files(
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge the tracker files into a sample table in batches, in the order of their arrival."""
-    store = Store.for_job(spark, out_dir, "current-samples", "bucket")
+    store = Store.for_job(spark, out_dir, "current-samples", Layout.hashed(buckets))
     files = read_uploads(spark, data_dir, "tracker_text")
     first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
     if first is not None:
         size = (last - first) // batches + 1
         for start in range(first, last + 1, size):
             batch = files.where(F.col("file_id").between(start, min(start + size - 1, last)))
-            merge_tracker_files(store, batch, buckets)
+            merge_tracker_files(store, batch)
     return store.read("samples", like=SAMPLES).drop("bucket")

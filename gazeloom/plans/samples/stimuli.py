@@ -33,14 +33,13 @@ def label_named_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(order_lines(orders, "stimulus", "boxes"), ["order_id", "stimulus"])
         .select(*shown, "screen_w", "screen_h", "boxes")
     )
-    return (
-        samples.select(*shown, "line_no", *gaze.EYE_COLUMNS)
-        .distinct()
-        .join(layouts, shown)
+    labelled = (
+        samples.join(layouts, shown)
         .withColumns(gaze.gaze_position(keep=gaze.off_the_border))
         .withColumn("roi", gaze.topmost_box(F.col("x"), F.col("y"), F.col("boxes")))
         .select("session_id", "line_no", "stimulus", "x", "y", "roi")
     )
+    return labelled.distinct()
 
 
 def infer_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:

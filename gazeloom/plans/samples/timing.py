@@ -31,8 +31,9 @@ def fill_messages_down(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = Series.of(materialize(filled), session, "first_line").number_runs("run_no", "message")
     pieces = materialize(runs.rows)
     pieces = pieces.join(pieces.groupBy(*run).agg(F.min("least").alias("start_us")), run)
-    samples = rows.where(gaze.is_sample()).select("session_id", "line_no", "time_us").distinct()
-    return join_pieces(samples, pieces, session, ["message", "run_no", "start_us"]).selectExpr(
+    samples = rows.where(gaze.is_sample()).select("session_id", "line_no", "time_us")
+    placed = join_pieces(samples, pieces, session, ["message", "run_no", "start_us"], once=True)
+    return placed.selectExpr(
         "session_id", "line_no", "message", "run_no", "time_us - start_us AS t_us"
     )
 
@@ -72,7 +73,7 @@ def bin_stimulus_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     rate, start = F.col("sample_rate").cast("bigint"), F.col("start_us")
     index = F.col("run_index") + F.col("piece_index")
     bin_ms = index * nearest_div(F.lit(1000), rate)
-    return join_pieces(shown.distinct(), pieces, ["session_id"], needed).select(
+    return join_pieces(shown, pieces, ["session_id"], needed, once=True).select(
         "session_id",
         "line_no",
         "stimulus",
@@ -116,7 +117,6 @@ def resample_gaze_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, sessions = read_tables(spark, data_dir, "gaze_exports", "lab_sessions")
     # Studies without blocks leave the block null; as a field of a struct, null is a value.
     trial = F.struct("block_no", "trial_no").alias("trial")
-    exports = rows_of(of_family(sessions, "flags", "labels"), exports)
     samples = exports.where("trial_no IS NOT NULL AND clock IS NOT NULL").select(
         "session_id",
         trial,
@@ -126,6 +126,7 @@ def resample_gaze_linear(spark: SparkSession, data_dir: str) -> DataFrame:
         nan_to_null("gaze_y").alias("y"),
     )
     keys = ["session_id", "trial"]
-    timed = restart_clock(samples, keys, "clock")
+    with_positions = of_family(sessions, "flags", "labels").select("session_id")
+    timed = restart_clock(samples, keys, "clock", only=with_positions)
     points = resample_linear(timed, keys, F.col("t_zeroed"), ["x", "y"])
     return points.select("session_id", "trial.*", F.col("t_norm").alias("t"), "x", "y")

@@ -23,7 +23,7 @@ from gazeloom.sources.sheets import (
     usable_rows,
 )
 from gazeloom.sources.tables import read_table
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
 CORRECTION_COLUMNS = (
@@ -68,7 +68,7 @@ def assign_trial_ids(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "trial_types": numbered.select("study", "trial_type_id", *design).distinct(),
         "trials": numbered.select("study", "trial_id", "trial_num", "trial_type_id").distinct(),
     }
-    Store.for_job(spark, out_dir, "trial-ids", "study").publish(tables)
+    Store.for_job(spark, out_dir, "trial-ids", Layout("study")).publish(tables)
     ids = ("target_id", "distractor_id", "trial_type_id", "trial_id")
     return numbered.select(*SHEET_ROW, "study", "target_side", *ids)
 

@@ -13,7 +13,7 @@ from gazeloom.sources.delimited import TAB, column_index, data_rows, with_header
 from gazeloom.sources.files import read_uploads
 from gazeloom.sources.sheet_files import read_sheet_files
 from gazeloom.sources.sheets import frame_cells, frame_ms
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 
 # A frame named by its time in seconds: "tm1.00sec" is -1 s and "t0_03" is 0.03 s.
 SECONDS_HEADER = r"\At(m?)([0-9]+)[._]([0-9]{0,3})(?:sec)?\z"
@@ -27,7 +27,7 @@ def import_sheet_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     looks = frame_cells(rows, *place, *trial).select(
         *place, frame_ms(F.col("frame")).alias("t"), *trial, frame_aoi("code").alias("aoi")
     )
-    store = Store.for_job(spark, out_dir, "sheet-files", "study")
+    store = Store.for_job(spark, out_dir, "sheet-files", Layout("study"))
     return store.publish({"looks": looks, "set_aside": refused}).read("looks").drop("study")
 
 

@@ -15,7 +15,7 @@ from gazeloom.operators.pieces import join_pieces, line_pieces
 from gazeloom.operators.series import Series
 from gazeloom.sources.delimited import COMMA, TAB, data_rows, with_header
 from gazeloom.sources.files import first_lines, read_uploads, set_aside
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
 COMMENT = "##"
@@ -136,5 +136,5 @@ def import_tracker_files(
         "samples": clean_tracker_files(files.where(calibrated)),
         "set_aside": set_aside(files.where(~calibrated), "no calibration area"),
     }
-    store = Store.for_job(spark, out_dir, "tracker-files", "study").publish(tables)
+    store = Store.for_job(spark, out_dir, "tracker-files", Layout("study")).publish(tables)
     return store.read("samples").drop("study")

@@ -13,7 +13,7 @@ from gazeloom.functions.text import file_name, folder_name, strip
 from gazeloom.sources import look_logs
 from gazeloom.sources.files import read_uploads
 from gazeloom.sources.workbooks import read_cells, sheet_rows
-from gazeloom.store import LOSSLESS_CSV, Store
+from gazeloom.store import Layout, Store
 
 # One list per sheet: our name for each column of the first row.
 ORDER_HEADERS = {
@@ -67,7 +67,7 @@ def unroll_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     width = cells.agg(F.max("col_no")).first()[0] or 0
     columns = [f"try_element_at(cells, {col_no}) AS col_{col_no}" for col_no in range(1, width + 1)]
     rows = sheet_rows(cells).selectExpr("* EXCEPT (cells)", *columns)
-    store = Store.for_job(spark, out_dir, "sheets", "sheet_name", LOSSLESS_CSV)
+    store = Store.for_job(spark, out_dir, "sheets", Layout("sheet_name", "csv"))
     store.publish({"rows": rows.sortWithinPartitions("sheet_name", "file_id", "row_no")})
     store.beside("unreadable").publish({"set_aside": unreadable})
     return cells.select("file_id", "sheet_no", "row_no", "col_no", "sheet_name", "cell_text")

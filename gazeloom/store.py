@@ -33,16 +33,9 @@ from gazeloom.workspace import new_folder
 # What Spark calls the folder of a null or empty value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-
-class FileFormat(NamedTuple):
-    """A Spark data source and the options with which its files are written and read."""
-
-    name: str
-    write_options: Mapping[str, Any]
-    read_options: Mapping[str, Any]
-
-
-PARQUET = FileFormat("parquet", {}, {})
+# Tables without a natural division are divided by a hash of their key. This default suits a single
+# machine; choose enough buckets that rewriting one is cheap.
+BUCKETS = 4
 
 _CSV_DIALECT = {
     "header": True,
@@ -52,24 +45,27 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Null is written as an empty cell and empty text as "". The reader keeps the two apart only if
-# its own null marker is a text that no cell holds. Files with line breaks in their cells can't be
-# split, so they are kept short.
-LOSSLESS_CSV = FileFormat(
-    "csv",
-    {**_CSV_DIALECT, "maxRecordsPerFile": 2_000_000},
-    {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex},
-)
+# CSV loses nothing: null is written as an empty cell and empty text as "". The reader keeps the two
+# apart only if its own null marker is a text that no cell holds. Files with line breaks in their
+# cells can't be split, so they are kept short.
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "maxRecordsPerFile": 2_000_000}}
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex},
+}
 
 
-# Tables without a natural division are divided by a hash of their key. This default suits a single
-# machine. Choose enough buckets that rewriting one is cheap, and keep to that number for a store.
-BUCKETS = 4
+class Layout(NamedTuple):
+    """How a store keeps its tables: one folder, a *part*, per value of the column ``divide_by``."""
 
+    divide_by: str | None = None
+    file_format: str = "parquet"
+    buckets: int | None = None
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The column ``bucket``: which of so many folders a key belongs to."""
-    return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
+    @classmethod
+    def hashed(cls, buckets: int) -> Layout:
+        """One part per bucket; see :meth:`Store.bucket_of`."""
+        return cls("bucket", buckets=buckets)
 
 
 def _part_name(value: Any) -> str:
@@ -88,12 +84,20 @@ class Folder(NamedTuple):
 class Entry:
     """One line of the ledger. ``replaces`` is None where the entry replaces every part."""
 
+    layout: Layout
     folders: list[Folder] = field(default_factory=list)
     schemas: dict[str, dict] = field(default_factory=dict)
     label: str | None = None
     replaces: list[str] | None = None
     appends_to: list[str] = field(default_factory=list)
 
+    @classmethod
+    def parse(cls, text: str) -> Entry:
+        """An entry from its JSON."""
+        fields = json.loads(text)
+        folders = [Folder(*folder) for folder in fields.pop("folders")]
+        return cls(Layout(*fields.pop("layout")), folders, **fields)
+
     def supersedes(self, folder: Folder) -> bool:
         """Whether this entry hides a folder of an earlier one."""
         replaced = self.replaces is None or folder.part in self.replaces
@@ -101,39 +105,39 @@ class Entry:
 
 
 class Store:
-    """Tables under one root, in one folder per value of the column ``divide_by`` (a "part")."""
+    """The tables under one root. An existing store keeps its layout, and refuses another."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        divide_by: str | None = None,
-        file_format: FileFormat = PARQUET,
-    ):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.divide_by = divide_by
-        self.file_format = file_format
         self._lock = threading.Lock()
         self._ledger = [
-            self._load_entry(path) for path in filesystem.glob(spark, f"{self.root}/_ledger/*.json")
+            Entry.parse(filesystem.read_text(spark, path))
+            for path in filesystem.glob(spark, f"{self.root}/_ledger/*.json")
         ]
+        self.layout = self._ledger[0].layout if self._ledger else layout or Layout()
+        if layout not in (None, self.layout):
+            raise ValueError(f"{self.root} has {self.layout}, not {layout}.")
 
     @classmethod
     def for_job(
-        cls,
-        spark: SparkSession,
-        out_dir: str | None,
-        name: str,
-        divide_by: str | None = None,
-        file_format: FileFormat = PARQUET,
+        cls, spark: SparkSession, out_dir: str | None, name: str, layout: Layout = Layout()
     ) -> Store:
         """The store at ``out_dir``; without one, a new store in the shared folder."""
-        return cls(spark, out_dir or new_folder(spark, name), divide_by, file_format)
+        return cls(spark, out_dir or new_folder(spark, name), layout)
 
-    def beside(self, name: str, divide_by: str | None = None) -> Store:
+    @property
+    def tables(self) -> set[str]:
+        """The names of the tables that were published."""
+        return {table for entry in self._ledger for table in entry.schemas}
+
+    def beside(self, name: str, layout: Layout | None = None) -> Store:
         """A store under the same root for a job's own bookkeeping."""
-        return Store(self.spark, f"{self.root}/{name}", divide_by)
+        return Store(self.spark, f"{self.root}/{name}", layout)
+
+    def bucket_of(self, key: str) -> Column:
+        """The column ``bucket``: the part of a hashed store that a key belongs to."""
+        return F.pmod(F.xxhash64(key), self.layout.buckets).cast("int").alias("bucket")
 
     def draft(self, tables: Mapping[str, DataFrame]) -> Draft:
         """Write tables without making them visible yet."""
@@ -151,22 +155,17 @@ class Store:
 
     def compact(self) -> Store:
         """Rewrite all tables in few files, as is worth doing after many small appends."""
-        keys = [self.divide_by] if self.divide_by else []
+        keys = [self.layout.divide_by] if self.layout.divide_by else []
         tables = {name: self.read(name).hint("rebalance", *keys) for name in self.tables}
         return self.publish(tables)
 
-    @property
-    def tables(self) -> set[str]:
-        """The names of the tables that were published."""
-        return {table for entry in self._ledger for table in entry.schemas}
-
     def has(self, label: str) -> bool:
         """Whether a batch with this label was committed, so that a restart can skip it."""
         return any(entry.label == label for entry in self._ledger)
 
     def parts_of(self, frame: DataFrame) -> list[Any]:
         """The parts that the rows of ``frame`` belong to: one value for each folder."""
-        return [row[0] for row in frame.select(self.divide_by).distinct().collect()]
+        return [row[0] for row in frame.select(self.layout.divide_by).distinct().collect()]
 
     def read(
         self,
@@ -209,10 +208,11 @@ class Store:
     def scan(self, folders: Collection[Folder], schema: dict) -> DataFrame:
         """The rows in some folders of one table."""
         columns = StructType.fromJson(schema)
-        reader = self.spark.read.format(self.file_format.name).schema(columns)
         if not folders:
-            return reader.load([]).where("false")
-        reader = reader.options(basePath=self.root, **self.file_format.read_options)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+            return self.spark.range(0).where("false").select(*nulls)
+        reader = self.spark.read.format(self.layout.file_format).schema(columns)
+        reader = reader.options(basePath=self.root, **_READ_OPTIONS[self.layout.file_format])
         paths = [f"{self.root}/{folder.path}" for folder in folders]
         return reader.load(paths).select(*columns.names)
 
@@ -223,11 +223,6 @@ class Store:
             filesystem.create_text(self.spark, path, json.dumps(asdict(entry)))
             self._ledger.append(entry)
 
-    def _load_entry(self, path: str) -> Entry:
-        entry = Entry(**json.loads(filesystem.read_text(self.spark, path)))
-        entry.folders = [Folder(*folder) for folder in entry.folders]
-        return entry
-
 
 class Draft:
     """Tables that are written but not yet visible, so that a job can check them first."""
@@ -235,7 +230,7 @@ class Draft:
     def __init__(self, store: Store):
         self._store = store
         self._folder = f"write_id=w{uuid.uuid4().hex}"
-        self._entry = Entry()
+        self._entry = Entry(store.layout)
 
     @property
     def parts(self) -> list[str]:
@@ -271,25 +266,24 @@ class Draft:
         return self._store
 
     def _write(self, table: str, frame: DataFrame) -> None:
-        store = self._store
         if reserved := {"write_id", "table"}.intersection(frame.columns):
             raise ValueError(f"{table} has columns that name the store's folders: {reserved}")
-        levels = [store.divide_by, "table"] if store.divide_by else ["table"]
-        # The folder is new, so nothing is overwritten. The dynamic mode is there because
-        # it stages each write apart, which lets several tables go to one folder at the same time.
+        divide_by, file_format, _ = self._store.layout
+        levels = [divide_by, "table"] if divide_by else ["table"]
+        # The folder is new, so nothing is overwritten. The dynamic mode is there because it stages
+        # each write apart, which lets several tables go to one folder at the same time.
         writer = frame.withColumn("table", F.lit(table)).write.partitionBy(*levels)
-        writer.options(partitionOverwriteMode="dynamic", **store.file_format.write_options).save(
-            f"{store.root}/{self._folder}", store.file_format.name, "overwrite"
-        )
+        writer = writer.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format])
+        writer.save(f"{self._store.root}/{self._folder}", file_format, "overwrite")
         self._entry.schemas[table] = frame.schema.jsonValue()
 
     def _list_folders(self) -> list[Folder]:
-        store = self._store
-        pattern = f"{self._folder}/*=*/table=*" if store.divide_by else f"{self._folder}/table=*"
+        store, divided = self._store, self._store.layout.divide_by is not None
+        pattern = f"{self._folder}/*=*/table=*" if divided else f"{self._folder}/table=*"
         folders = []
         for path in filesystem.glob(store.spark, f"{store.root}/{pattern}"):
             levels = path.split("/")[-1 - pattern.count("/") :]
             values = [unquote(level.split("=", 1)[1]) for level in levels]
-            part = values[1] if store.divide_by else _NO_VALUE
+            part = values[1] if divided else _NO_VALUE
             folders.append(Folder(values[-1], part, "/".join(levels)))
         return folders

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.store import BUCKETS, Store, bucket_of
+from gazeloom.store import BUCKETS, Layout, Store
 from gazeloom.streaming.runner import BATCHES, follow
 from gazeloom.workspace import materialize
 
@@ -38,12 +38,12 @@ def stream_file_catalog(
 
     Files are hashed where they are read, so their bytes are never shuffled or stored again.
     """
-    store = Store.for_job(spark, out_dir, "file-catalog", "bucket")
+    store = Store.for_job(spark, out_dir, "file-catalog", Layout.hashed(buckets))
     n_bytes = F.length("content").cast("bigint").alias("n_bytes")
 
     def update(files: DataFrame, label: str) -> None:
         uploads = files.select(
-            bucket_of("file_path", buckets),
+            store.bucket_of("file_path"),
             "file_path",
             F.sha2("content", 256).alias("sha256"),
             F.lit(1).alias("n_uploads"),

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions import bitmaps, gaze
 from gazeloom.functions.arithmetic import floor_div
 from gazeloom.operators.joins import replace_keys, semi_join
 from gazeloom.sources.tables import read_table
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
+SECONDS_PER_DAY = 86_400
+
 CLEAN_SAMPLES = {
     "session_id": "bigint",
     "line_no": "bigint",
@@ -31,13 +33,25 @@ LOSS_WINDOWS = {
 }
 
 
-def _screens(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = read_table(spark, data_dir, "lab_sessions")
-    return sessions.select("session_id", "study", "screen_w", "screen_h")
+def _with_screens(samples: DataFrame, batch: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add the study and screen size, or nulls.
+
+    The log is first cut down to the sessions of the batch, which stay few while the log grows.
+    """
+    screens = sessions.select("session_id", "study", "screen_w", "screen_h")
+    running = materialize(batch.select("session_id").distinct().join(screens, "session_id", "left"))
+    return samples.join(running, "session_id")
+
+
+def _recorded_second() -> Column:
+    """Seconds since 1970, reading the wall clock as UTC whatever the session's time zone is."""
+    day = F.unix_date(F.col("recorded_at").cast("date")).cast("bigint")
+    minutes = (day * 24 + F.hour("recorded_at")) * 60 + F.minute("recorded_at")
+    return minutes * 60 + F.second("recorded_at")
 
 
 def first_arrivals(index: Store, samples: DataFrame, label: str) -> DataFrame:
-    """The samples of a batch that no earlier batch had, each once.
+    """The samples of a batch that no earlier batch had.
 
     ``index`` holds one bit for every line seen, by month. Its rows name the batch that set them, so
     a replayed batch ignores its own and gets the same answer as the first time.
@@ -56,7 +70,7 @@ def first_arrivals(index: Store, samples: DataFrame, label: str) -> DataFrame:
     if not index.has(label):
         index.publish({"lines": marks}, label, replace=[])
     is_new = ~bitmaps.has(F.zeroifnull("seen"), "line_no")
-    return lines.join(seen, place, "left").where(is_new).select(*samples.columns).distinct()
+    return lines.join(seen, place, "left").where(is_new).select(*samples.columns)
 
 
 def stream_clean_samples(
@@ -66,17 +80,17 @@ def stream_clean_samples(
 
     Samples of sessions that the log doesn't list are kept as they came, in ``set_aside``.
     """
-    store = Store.for_job(spark, out_dir, "clean-samples", "study")
-    index, screens = store.beside("seen", "month"), _screens(spark, data_dir)
+    store = Store.for_job(spark, out_dir, "clean-samples", Layout("study"))
+    index = store.beside("seen", Layout("month"))
+    sessions = read_table(spark, data_dir, "lab_sessions")
 
     def append(rows: DataFrame, label: str) -> None:
         samples = first_arrivals(index, rows.where(gaze.is_sample()), label)
-        clean = samples.join(screens, "session_id").withColumns(gaze.gaze_position())
+        samples = _with_screens(samples, rows, sessions)
+        clean = samples.where("study IS NOT NULL").withColumns(gaze.gaze_position())
         tables = {
-            "samples": clean.select(*CLEAN_SAMPLES),
-            "set_aside": samples.join(screens, "session_id", "left_anti").withColumn(
-                "study", F.lit(None).cast("string")
-            ),
+            "samples": clean.select(*CLEAN_SAMPLES).distinct(),
+            "set_aside": samples.where("study IS NULL").select(*rows.columns, "study").distinct(),
         }
         store.publish(tables, label, replace=[])
 
@@ -94,13 +108,15 @@ def stream_track_loss(
 ) -> DataFrame:
     """Keep the table ``windows`` current: the share of lost gaze per session and time window.
 
-    The lines of a window are remembered as bits, which a repeated row merely sets again.
+    The lines of a window are remembered as bits, which a repeated row merely sets again. Windows
+    are stored by month, so ``window_seconds`` must divide a day.
     """
-    store = Store.for_job(spark, out_dir, "track-loss", "month")
-    screens = _screens(spark, data_dir).dropna(subset=["screen_w", "screen_h"])
+    if SECONDS_PER_DAY % window_seconds:
+        raise ValueError(f"A day is not a whole number of windows of {window_seconds} s.")
+    store = Store.for_job(spark, out_dir, "track-loss", Layout("month"))
+    sessions = read_table(spark, data_dir, "lab_sessions")
     window = ["month", "session_id", "window_start"]
-    microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
-    start = floor_div(microseconds, window_seconds * 1_000_000) * window_seconds
+    start = floor_div(_recorded_second(), window_seconds) * window_seconds
     position, bit = gaze.gaze_position(), bitmaps.bit("line_no")
 
     def merged(marks: DataFrame) -> DataFrame:
@@ -108,8 +124,8 @@ def stream_track_loss(
         return words.agg(F.bit_or("seen").alias("seen"), F.bit_or("lost").alias("lost"))
 
     def update(rows: DataFrame, label: str) -> None:
-        samples = rows.where(gaze.is_sample()).join(screens, "session_id")
-        arrived = samples.select(
+        samples = _with_screens(rows.where(gaze.is_sample()), rows, sessions)
+        arrived = samples.dropna(subset=["screen_w", "screen_h"]).select(
             recorded_month(),
             "session_id",
             start.alias("window_start"),

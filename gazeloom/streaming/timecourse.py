@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gazeloom.functions.recode import look_score
 from gazeloom.plans.analysis.star import tally
 from gazeloom.sources.tables import read_table
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from gazeloom.streaming.runner import BATCHES, follow
 from gazeloom.workspace import materialize
 
@@ -53,7 +53,7 @@ def stream_timecourse(
     A batch appends its tallies and moves each point by the change in the shares that it touches.
     Earlier tallies are never rewritten.
     """
-    store = Store.for_job(spark, out_dir, "live-timecourse", "dataset_id")
+    store = Store.for_job(spark, out_dir, "live-timecourse", Layout("dataset_id"))
     administrations = read_table(spark, data_dir, "administrations")
     datasets = administrations.select("administration_id", "dataset_id")
 

@@ -10,7 +10,7 @@ from gazeloom.operators.joins import replace_keys, semi_join
 from gazeloom.operators.pieces import line_pieces
 from gazeloom.operators.reshape import stack
 from gazeloom.operators.series import Series
-from gazeloom.store import BUCKETS, Store, bucket_of
+from gazeloom.store import BUCKETS, Layout, Store
 from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
@@ -72,12 +72,12 @@ def stream_trial_segments(
     to the words of 64 lines that it adds to. The rest of a recording takes part as stored pieces,
     which are appended to and never rewritten.
     """
-    store = Store.for_job(spark, out_dir, "trial-segments", "bucket")
-    archive = store.beside("lines", "month")
+    store = Store.for_job(spark, out_dir, "trial-segments", Layout.hashed(buckets))
+    archive = store.beside("lines", Layout("month"))
 
     def update(rows: DataFrame, label: str) -> None:
         arrived = rows.where(gaze.is_trial_sample() & F.col("time_us").isNotNull()).select(
-            bucket_of("session_id", buckets),
+            store.bucket_of("session_id"),
             recorded_month(),
             "session_id",
             bitmaps.word("line_no").alias("word"),

@@ -11,7 +11,7 @@ import pytest
 
 from gazeloom import jobs
 from gazeloom.plans.publishing.datasets import republish
-from gazeloom.store import Store
+from gazeloom.store import Layout, Store
 from tests import plain_readers
 from tests.support import arrow_table, assert_matches_sql, assert_rows, write_tables
 
@@ -53,6 +53,18 @@ def test_a_stopped_job_resumes_without_losing_or_repeating_rows(job, spark, data
     assert Store(spark, out_dir).current() == finished
 
 
+def test_a_session_logged_late_joins_the_registry_without_moving_any_id(spark, tmp_path):
+    def merged(name: str, **sessions: int):
+        visit = {"study": "s", "tested_at": datetime(2024, 1, 1)}
+        rows = [{**visit, "session_id": n, "lab_subject_id": who} for who, n in sessions.items()]
+        data_dir = write_tables(tmp_path / name, lab_sessions=rows)
+        registry = jobs.merge_subject_registry(spark, data_dir, str(tmp_path / "out"))
+        return registry.select("lab_subject_id", "subject_id", "n_sessions")
+
+    assert_rows(merged("first", b=2), [("B", 0, 1)])
+    assert_rows(merged("second", a=1, b=2, B=3), [("B", 0, 2), ("A", 1, 1)])
+
+
 def test_upserts_end_alike_however_they_are_stopped_and_batched(spark, data_dir, tables, tmp_path):
     out_dir = str(tmp_path)
     with stopped_at(2, out_dir):
@@ -135,7 +147,7 @@ def test_republishing_replaces_only_changed_datasets_and_all_at_once(spark, tmp_
         return frame.selectExpr("*", "0L AS trial_id", "0 AS t_norm", "0L AS administration_id")
 
     def store() -> Store:
-        return Store(spark, tmp_path, "dataset_id")
+        return Store(spark, tmp_path, Layout("dataset_id"))
 
     def content():
         return store().read("aoi_timepoints").select("dataset_id", "aoi", "revision")

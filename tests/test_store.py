@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gazeloom.store import LOSSLESS_CSV, Store
+from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize, shared_folder
 from tests.support import assert_rows
 
@@ -18,16 +18,16 @@ def table(spark):
 
 
 def test_a_draft_is_invisible_until_it_is_committed(spark, tmp_path, table):
-    Store(spark, tmp_path, "study").publish({"t": table(("a", 1))})
-    draft = Store(spark, tmp_path, "study").draft({"t": table(("a", 2))})
-    assert_rows(Store(spark, tmp_path, "study").read("t"), [("a", 1)])
+    Store(spark, tmp_path, Layout("study")).publish({"t": table(("a", 1))})
+    draft = Store(spark, tmp_path, Layout("study")).draft({"t": table(("a", 2))})
+    assert_rows(Store(spark, tmp_path, Layout("study")).read("t"), [("a", 1)])
     draft.commit()
-    assert_rows(Store(spark, tmp_path, "study").read("t"), [("a", 2)])
+    assert_rows(Store(spark, tmp_path, Layout("study")).read("t"), [("a", 2)])
 
 
 def test_replacing_a_part_leaves_the_others_and_deletes_nothing(spark, tmp_path, table):
     odd = "b/ü=1% {x}*"
-    store = Store(spark, tmp_path, "study")
+    store = Store(spark, tmp_path, Layout("study"))
     store.publish({"t": table(("007", 1), (odd, 2), (None, 3)), "gone": table((odd, 4))})
     before = set(tmp_path.rglob("*.parquet"))
     store.publish({"t": table((odd, 5))}, replace=[odd])
@@ -42,22 +42,31 @@ def test_replacing_a_part_leaves_the_others_and_deletes_nothing(spark, tmp_path,
 def test_appends_and_labels_survive_reopening(spark, tmp_path, table):
     for value in (1, 2):
         tables = {"log": table(("a", value)), "latest": table(("a", value))}
-        Store(spark, tmp_path, "study").publish(tables, f"batch {value}", ["a"], append_to=["log"])
-    store = Store(spark, tmp_path, "study")
+        store = Store(spark, tmp_path, Layout("study"))
+        store.publish(tables, f"batch {value}", ["a"], append_to=["log"])
+    store = Store(spark, tmp_path, Layout("study"))
     assert store.has("batch 1") and not store.has("batch 3")
     assert_rows(store.read("log"), [("a", 1), ("a", 2)])
     assert_rows(store.read("latest"), [("a", 2)])
 
 
 def test_compacting_merges_files_and_keeps_rows_and_labels(spark, tmp_path, table):
-    store = Store(spark, tmp_path, "study")
+    store = Store(spark, tmp_path, Layout("study"))
     for value in range(3):
         store.publish({"t": table(("a", value), ("b", value))}, f"batch {value}", replace=[])
-    store.compact()
+    store = Store(spark, tmp_path).compact()
     assert store.has("batch 0") and len(store.read("t").inputFiles()) == 2
     assert_rows(store.read("t"), [(study, value) for study in "ab" for value in range(3)])
 
 
+def test_a_store_keeps_its_number_of_buckets(spark, tmp_path, table):
+    store = Store(spark, tmp_path, Layout.hashed(2))
+    store.publish({"t": table(("a", 1)).select("*", store.bucket_of("study"))})
+    assert Store(spark, tmp_path).layout.buckets == 2
+    with pytest.raises(ValueError, match="buckets=3"):
+        Store(spark, tmp_path, Layout.hashed(3))
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path, table):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.publish({"t": table(("a", 1))})
@@ -81,7 +90,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
     numbers = [None, float("nan"), float("inf"), 1e-300, 0.1 + 0.2]
     rows = [(text, number) for text in texts for number in numbers]
     frame = spark.createDataFrame(rows, "text string, number double")
-    assert_rows(Store(spark, tmp_path, None, LOSSLESS_CSV).publish({"t": frame}).read("t"), rows)
+    assert_rows(Store(spark, tmp_path, Layout(None, "csv")).publish({"t": frame}).read("t"), rows)
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):

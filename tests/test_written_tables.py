@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gazeloom import jobs
 from gazeloom.schemas import COMMON_TABLES, key_of
-from gazeloom.store import LOSSLESS_CSV, Store
+from gazeloom.store import Store
 from tests import plain_readers
 from tests.support import assert_rows, tuples, write_tables
 
@@ -102,7 +102,7 @@ def test_unusable_files_are_set_aside_with_a_reason(job, reasons, written):
 
 
 def test_workbook_rows_are_written_as_csv_by_sheet_name(spark, run):
-    store = Store(spark, run(jobs.unroll_workbooks).out_dir, "sheet_name", LOSSLESS_CSV)
+    store = Store(spark, run(jobs.unroll_workbooks).out_dir)
     rows, path = store.read("rows", ["second", "A & B/1"]), "odd sheets/a.xlsx"
     assert_rows(
         rows.select("file_path", "row_no", "col_1", "col_28"),
