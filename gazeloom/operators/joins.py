@@ -2,6 +2,9 @@
 
 No join here carries a broadcast hint. Session logs and trial lists grow with the data, so Spark
 broadcasts them only while their size allows, and beyond that shuffles and splits the hot keys.
+
+Lookups are left joins even where every row has a match. In an inner join Spark may broadcast the
+other side instead, and it badly underestimates rows that were unrolled or that compress well.
 """
 
 from __future__ import annotations

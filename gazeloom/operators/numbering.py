@@ -79,5 +79,5 @@ def assign_ids(
     firsts = first_per_key(mentions, [*counter, "_key"], [*order, "_role"])
     ids = number_rows(firsts, "_id", [*order, "_role"], counter).select(*counter, "_key", "_id")
     columns = [F.expr(f"max(IF(_role = {n}, _id, NULL)) AS {name}") for n, name in enumerate(names)]
-    per_row = mentions.join(ids, [*counter, "_key"]).groupBy(*order).agg(*columns)
+    per_row = mentions.join(ids, [*counter, "_key"], "left").groupBy(*order).agg(*columns)
     return frame.join(per_row, list(order), "left")

@@ -52,7 +52,8 @@ def first_shifts(timepoints: DataFrame) -> DataFrame:
         second["aoi"].alias("second_aoi"),
         second["t"].alias("arrival"),
     )
-    shifts = words.join(trials, list(SHOWN_TRIAL)).groupBy(*SHOWN_TRIAL, "first_aoi", "second_aoi")
+    placed = words.join(trials, list(SHOWN_TRIAL), "left")
+    shifts = placed.groupBy(*SHOWN_TRIAL, "first_aoi", "second_aoi")
     return shifts.agg(F.max(last_time_before(F.col("arrival"))).alias("rt"))
 
 

@@ -179,6 +179,6 @@ def _timepoints(delivery: Delivery, trials: DataFrame) -> DataFrame:
     number = F.expr(f"first_id + (t_norm - first_t) DIV {STEP_MS}")
     return (
         delivery.looks.select(*SHOWN_TRIAL, *values)
-        .join(starts, list(SHOWN_TRIAL))
+        .join(starts, list(SHOWN_TRIAL), "left")
         .withColumns({"aoi_timepoint_id": number, "xy_timepoint_id": number})
     )

@@ -61,7 +61,8 @@ def _repair_boundaries(log: DataFrame, trial: list[str]) -> DataFrame:
             "code", {look_logs.BEGIN: F.col("before"), look_logs.STOP: start + 1}, end
         ),
     }
-    return log.join(edges, trial).withColumns(bounds).where(end > start).select(*log.columns)
+    repaired = log.join(edges, trial, "left").withColumns(bounds)
+    return repaired.where(end > start).select(*log.columns)
 
 
 def log_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:

@@ -65,8 +65,10 @@ def sheet_delivery(sheets: DataFrame, set_aside: DataFrame | None = None) -> Del
         rows.sparkSession, lambda step: materialize(step(rows)), [_numbered_trials, _study_grids]
     )
     trials = trials.withColumns(keys)
+    # The frames compress so well that Spark would take them for small and broadcast them.
+    frames = rows.select(*SHEET_ROW, *FRAMES).hint("merge")
     looks = (
-        spread_rows(rows.select(*SHEET_ROW, *FRAMES).join(trials, list(SHEET_ROW)))
+        spread_rows(frames.join(trials, list(SHEET_ROW)))
         .join(grids, "study")
         .select("*", F.inline("grid"))
         .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + F.col("n_before"))))

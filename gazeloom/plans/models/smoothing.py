@@ -112,7 +112,7 @@ def smooth_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
     pulls = [F.expr(f"sum((share - accuracy) * basis[{index}])") for index in range(len(KNOTS))]
     products = F.flatten(F.transform("pulls", lambda a: F.transform("pulls", lambda b: a * b)))
     spread = (
-        join_null_safe(shares, means, point, "inner")
+        join_null_safe(shares, means, point)
         .groupBy(*CURVE, "administration_id")
         .agg(F.array(*pulls).alias("pulls"))
         .select(*CURVE, F.posexplode(products).alias("cell", "product"))

@@ -47,7 +47,7 @@ def pooled_tables(store: Store) -> dict[str, DataFrame]:
             for rule in rules_for(tables)
             if rule.table == name and rule.holds_ids
         }
-        moved = tables[name].join(shifts, list(ORIGIN)).withColumns(ids)
+        moved = tables[name].join(shifts, list(ORIGIN), "left").withColumns(ids)
         return conform(moved, COMMON_TABLES[name])
 
     return {name: shifted(name) for name in tables}

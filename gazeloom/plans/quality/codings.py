@@ -78,9 +78,10 @@ def crosstab_coder_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     compared = lines.where(is_primary).join(pairs, "session_id", "left_semi")
     primary = frames(compared, ["session_id"], "primary_code")
+    # Spark sizes the frames by the intervals that they came from, and would broadcast them.
     shared = materialize(
         frames(others, pair, "other_code")
-        .join(primary, ["session_id", "frame"], "left")
+        .join(primary.hint("merge"), ["session_id", "frame"], "left")
         .groupBy(*pair, "primary_code", "other_code")
         .count()
     )

@@ -30,7 +30,7 @@ def fill_messages_down(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = Series.of(pieces, session, "first_line").fill_down("message").rows.where("is_sample")
     runs = Series.of(materialize(filled), session, "first_line").number_runs("run_no", "message")
     pieces = materialize(runs.rows)
-    pieces = pieces.join(pieces.groupBy(*run).agg(F.min("least").alias("start_us")), run)
+    pieces = pieces.join(pieces.groupBy(*run).agg(F.min("least").alias("start_us")), run, "left")
     samples = rows.where(gaze.is_sample()).select("session_id", "line_no", "time_us")
     placed = join_pieces(samples, pieces, session, ["message", "run_no", "start_us"], once=True)
     return placed.selectExpr(
@@ -53,7 +53,7 @@ def _stimulus_runs(shown: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     firsts = pieces.groupBy("session_id", "stimulus").agg(F.min("opening").alias("first_shown"))
     stimuli = number_rows(firsts, "tr_num", ["first_shown"], session, start=1)
-    placed = pieces.join(runs, run).join(stimuli, ["session_id", "stimulus"])
+    placed = pieces.join(runs, run, "left").join(stimuli, ["session_id", "stimulus"], "left")
     return placed.withColumn("run_index", F.col("n_before") - F.col("n_before_run"))
 
 

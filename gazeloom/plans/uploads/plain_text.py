@@ -72,6 +72,6 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     having = columns.groupBy(*alike, "clean_name").agg(F.count_distinct("file_id").alias("n_files"))
     totals = columns.where("col_no = 1").groupBy(*alike).count()
     usage = having.join(totals, alike).withColumn("in_all", F.col("n_files") == F.col("count"))
-    return columns.join(usage, [*alike, "clean_name"]).select(
+    return columns.join(usage, [*alike, "clean_name"], "left").select(
         "file_id", "col_no", "raw_name", "clean_name", "n_files", "in_all"
     )

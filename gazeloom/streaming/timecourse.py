@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions.recode import look_score
+from gazeloom.operators.joins import semi_join
 from gazeloom.plans.analysis.star import tally
 from gazeloom.sources.tables import read_table
 from gazeloom.store import Layout, Store
@@ -31,7 +32,7 @@ def _share(n_target: Column, n_looks: Column) -> Column:
 def _curve_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """What the arrived tallies add to each point, given the tallies of earlier batches."""
     earlier = (
-        stored.join(arrived, list(CELL), "left_semi")
+        semi_join(stored, arrived, ["administration_id"])
         .groupBy(*CELL)
         .agg(F.sum("n_looks").alias("had_looks"), F.sum("n_target").alias("had_target"))
     )

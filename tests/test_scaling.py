@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from gazeloom import jobs
 from gazeloom.operators.intervals import paint
-from gazeloom.operators.numbering import number_rows
+from gazeloom.operators.numbering import assign_ids, number_rows
 from gazeloom.operators.resample import resample_previous
 from gazeloom.operators.series import Series
+from gazeloom.workspace import materialize
 from tests.support import assert_rows, write_tables
 
 N_ROWS = 2_000_000
@@ -63,6 +64,12 @@ def test_filters_and_columns_reach_the_timepoint_scan(spark, data_dir, capsys):
     assert "In(aoi, [distractor,target])" in plan
 
 
+def test_ids_are_joined_to_their_mentions_without_broadcasting_these(spark, capsys):
+    rows = materialize(spark.range(50).selectExpr("'s' AS study", "id", "id DIV 9 AS value"))
+    assign_ids(rows, "study", ["id"], {"value_id": rows.value}).explain()
+    assert "BuildLeft" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", jobs.__all__)
 def test_no_result_needs_all_pairs_one_task_or_python_per_row(name, run, capsys):
     plan = plan_of(run(getattr(jobs, name)).result, capsys)
