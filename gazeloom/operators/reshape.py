@@ -1,4 +1,4 @@
-"""Changes of shape: stacking tables, turning roles into rows and completing combinations."""
+"""Changes of shape: stacking tables, and turning roles into rows."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom import schemas
@@ -34,10 +34,24 @@ class Rule:
         return self.kind in ("key", "reference")
 
     @property
-    def tag(self) -> Column:
-        """The rule's table, column and kind as a struct."""
-        parts = zip((self.table, self.column, self.kind), RULE_COLUMNS)
-        return F.struct(*(F.lit(text).alias(name) for text, name in parts))
+    def flag(self) -> str:
+        """The name of the column that marks rows with a repeated or unknown id."""
+        return f"_{self.column}_{self.kind}"
+
+    def tag_if_broken(self, flags: Collection[str]) -> str:
+        """SQL for a struct that names the rule, on rows that break it; null on the others.
+
+        A row alone can't show that its id is repeated or unknown. That comes from the column
+        ``flag``, if it is among ``flags``.
+        """
+        tests = ["false" if self.optional else f"{self.column} IS NULL"]
+        if self.values:
+            tests.append(f"{self.column} NOT IN ({', '.join(map(repr, self.values))})")
+        if self.flag in flags:
+            tests.append(self.flag)
+        names = zip((self.table, self.column, self.kind), RULE_COLUMNS)
+        tag = ", ".join(f"'{text}' AS {name}" for text, name in names)
+        return f"IF({' OR '.join(tests)}, struct({tag}), NULL)"
 
 
 RULES = (
@@ -87,22 +101,18 @@ def find_violations(tables: Mapping[str, DataFrame], within: Sequence[str] = ())
     lacking = {owner for owner, _, unknown in troubled if unknown}
 
     def offenders(table: str) -> DataFrame:
-        rows, tags = tables[table], []
-        for rule in (rule for rule in rules if rule.table == table):
-            value, flag = F.col(rule.column), f"_{rule.column}_{rule.kind}"
+        rows, own_rules = tables[table], [rule for rule in rules if rule.table == table]
+        for rule in own_rules:
             if rule.kind == "key" and table in repeating:
-                rows = _flag_repeated(rows, flag, tables[table], [*within, rule.column])
+                rows = _flag_repeated(rows, rule, within)
             elif rule.parent in lacking:
-                rows = _flag_unknown(rows, flag, rule, faults, within)
-            broken = F.lit(False) if rule.optional else value.isNull()
-            if rule.values:
-                broken |= ~value.isin(*rule.values)
-            tags.append(F.when(broken | F.col(flag) if flag in rows.columns else broken, rule.tag))
-        return rows.where(F.coalesce(*tags).isNotNull()).select(
+                rows = _flag_unknown(rows, rule, faults, within)
+        tags = ", ".join(rule.tag_if_broken(rows.columns) for rule in own_rules)
+        return rows.where(f"coalesce({tags}) IS NOT NULL").selectExpr(
             *within,
-            F.inline(F.array_compact(F.array(*tags))),
-            F.col(key_of(table)).alias("row_id"),
-            F.to_json(F.struct(*COMMON_TABLES[table])).alias("row"),
+            f"inline(array_compact(array({tags})))",
+            f"{key_of(table)} AS row_id",
+            f"to_json(struct({', '.join(COMMON_TABLES[table])})) AS row",
         )
 
     return stack(map(offenders, tables))
@@ -146,16 +156,17 @@ def _id_faults(
     )
 
 
-def _flag_repeated(rows: DataFrame, flag: str, table: DataFrame, key: list[str]) -> DataFrame:
-    repeated = table.groupBy(*key).agg((F.count("*") > 1).alias(flag)).where(flag)
+def _flag_repeated(rows: DataFrame, rule: Rule, within: Sequence[str]) -> DataFrame:
+    key = [*within, rule.column]
+    repeated = rows.groupBy(*key).agg((F.count("*") > 1).alias(rule.flag)).where(rule.flag)
     return rows.join(repeated, key, "left")
 
 
 def _flag_unknown(
-    rows: DataFrame, flag: str, rule: Rule, faults: DataFrame, within: Sequence[str]
+    rows: DataFrame, rule: Rule, faults: DataFrame, within: Sequence[str]
 ) -> DataFrame:
     words = faults.where(F.col("_owner") == rule.parent).select(*within, "_word", "_unknown")
     placed = rows.withColumn("_word", bitmaps.word(rule.column))
     is_unknown = bitmaps.has(F.col("_unknown"), rule.column)
     joined = placed.join(words, [*within, "_word"], "left")
-    return joined.withColumn(flag, is_unknown).drop("_unknown")
+    return joined.withColumn(rule.flag, is_unknown).drop("_unknown")

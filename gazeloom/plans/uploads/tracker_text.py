@@ -103,6 +103,7 @@ def clean_tracker_files(files: DataFrame) -> DataFrame:
     time = F.col("time_us")
     extremes = (F.min(time).alias("least"), F.min_by(time, "line_no").alias("opening"))
     series = Series.of(line_pieces(samples, file, ["stimulus"], *extremes), file, "first_line")
+    # These windows see a fiftieth of the lines of one file, whose size is limited.
     starts = {
         "file_start": F.first("opening").over(Window.partitionBy(*file).orderBy("first_line")),
         "trial_start": F.min("least").over(Window.partitionBy(*file, "trial_order")),

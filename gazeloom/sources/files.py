@@ -37,6 +37,8 @@ def read_upload_folder(spark: SparkSession, folder: str, *kinds: str) -> DataFra
     empty files and those whose names start with a dot or an underscore.
     """
     root = filesystem.qualified(spark, folder)
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"There are no uploads at {folder}.")
     roots = [f"{root}/{kind}" for kind in kinds if filesystem.exists(spark, f"{root}/{kind}")]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(roots)
     relative = F.substr("path", F.lit(len(root) + 2))

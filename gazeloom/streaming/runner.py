@@ -12,8 +12,9 @@ from gazeloom import filesystem
 from gazeloom.sources.tables import read_table, table_path
 from gazeloom.store import Store
 
-# The files that are waiting when a job starts are taken in this many batches.
+# A table is taken in this many batches, or in more if a stop would otherwise waste much work.
 BATCHES = 3
+_MAX_FILES_PER_BATCH = 2000
 
 # A table that is a single file is cut into this many pieces for each batch.
 _PIECES_PER_BATCH = 2
@@ -41,9 +42,10 @@ def follow(
     schema = read_table(spark, data_dir, table).schema
     folder = _arrivals(store, data_dir, table, batches * _PIECES_PER_BATCH)
     n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    files_per_batch = min(math.ceil(n_files / batches) or 1, _MAX_FILES_PER_BATCH)
     # Spark would otherwise ignore a file that is over a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    stream = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches) or 1).parquet(folder)
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:010d}"
@@ -55,7 +57,7 @@ def follow(
 
 
 def _arrivals(store: Store, data_dir: str, table: str, pieces: int) -> str:
-    """The folder to watch. A single file can't be watched, so it is cut up in its stored order."""
+    """The folder to watch. A single file can't be watched, so it is cut up once, in order."""
     path = table_path(data_dir, table)
     if filesystem.is_folder(store.spark, path):
         return path

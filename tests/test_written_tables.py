@@ -140,6 +140,23 @@ def test_uploads_can_be_read_from_nested_folders(job, spark, tables, tmp_path):
     assert_rows(job(spark, str(tmp_path)).drop("file_id"), [row[1:] for row in expected])
 
 
+def test_a_wrong_data_folder_is_an_error_rather_than_no_uploads(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.read_order_lists(spark, str(tmp_path))
+
+
+def test_streamed_samples_of_unlisted_sessions_are_set_aside_once(written, tables):
+    listed = {session["session_id"] for session in tables["lab_sessions"]}
+    unlisted = {
+        (row["session_id"], row["line_no"])
+        for row in tables["tracker_samples"]
+        if row["row_type"] == "SMP" and row["session_id"] not in listed
+    }
+    set_aside = written(jobs.stream_clean_samples).read("set_aside")
+    assert unlisted
+    assert_rows(set_aside.select("session_id", "line_no"), unlisted)
+
+
 class TestValidation:
     @pytest.fixture
     def validate(self, spark, tmp_path):
