@@ -57,3 +57,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if storage.exists(location) or not storage.rename(pending, location):
         raise FileExistsError(f"Another writer has already created {path}.")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has made itself, with all that is in it."""
+    storage, location = _locate(spark, path)
+    storage.delete(location, True)

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gazeloom.filesystem import remove_folder
+
+Step = TypeVar("Step", bound=Callable)
+
+# Only folders that ``materialize`` has entered here are ever removed.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_by_step: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_by_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -33,5 +46,41 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "intermediate")
+    _made_by_step.get([]).append((spark, path))
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    _folder_of[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove tables that ``materialize`` has returned, once nothing will read them again."""
+    for copy in copies:
+        remove_folder(copy.sparkSession, _folder_of.pop(copy))
+
+
+def releases_intermediates(step: Step) -> Step:
+    """When ``step`` ends, remove the tables that it materialized and its result doesn't read.
+
+    The step must return a DataFrame or something that holds none. Tables that the result does
+    read pass to the enclosing step, if there is one.
+    """
+
+    @functools.wraps(step)
+    def tidy_step(*args, **kwargs):
+        made, result = [], None
+        token = _made_by_step.set(made)
+        try:
+            result = step(*args, **kwargs)
+            return result
+        finally:
+            _made_by_step.reset(token)
+            files = result.inputFiles() if made and isinstance(result, DataFrame) else []
+            needed = {file.split("/")[-2] for file in files}
+            for spark, path in made:
+                if path.split("/")[-1] in needed:
+                    _made_by_step.get([]).append((spark, path))
+                else:
+                    remove_folder(spark, path)
+
+    return tidy_step
