@@ -46,11 +46,10 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
