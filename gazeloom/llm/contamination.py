@@ -169,11 +169,11 @@ def find_contamination(
     items = sources.groupBy("document").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
 
     rows = scanned.join(spans, "document", "left").join(items, "document", "left")
-    rows = rows.selectExpr(
-        "document.*", "n_words", "nvl(spans, array()) AS spans", "nvl(item_ids, array()) AS item_ids"
-    )
+    lists = (f"nvl({name}, array()) AS {name}" for name in ("spans", "item_ids"))
+    rows = rows.selectExpr("document.*", "n_words", *lists)
+    counted = rows.withColumn("n_hit", _covered_words("spans"))
     contaminated = F.expr(f"n_hit > 0 AND {one_word_in} * n_hit >= n_words")
-    return rows.withColumn("n_hit", _covered_words("spans")).withColumn("contaminated", contaminated)
+    return counted.withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

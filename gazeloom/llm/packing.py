@@ -184,8 +184,9 @@ def pack_documents(
             for run in _runs(members):
                 _, doc_ids, parts = zip(*run)
                 ids, bounds = np.concatenate(parts), offsets_of(list(map(len, parts)))
-                possible = _possible_cuts(bounds, tokenizer.sentence_starts(ids), capacity, penalties)
-                cuts = np.array(best_cuts(*possible, capacity))
+                sentences = tokenizer.sentence_starts(ids)
+                places, costs = _possible_cuts(bounds, sentences, capacity, penalties)
+                cuts = np.array(best_cuts(places, costs, capacity))
                 yield _pieces(doc_ids, ids, bounds, cuts, sequence_id)
                 sequence_id += len(cuts) - 1
 

@@ -11,14 +11,24 @@ from gazeloom.llm.attention import Weights
 from gazeloom.llm.contamination import find_contamination
 from gazeloom.llm.corpus import read_corpus_table
 from gazeloom.llm.exact_dedup import find_exact_duplicates
+from gazeloom.llm.licences import fit_licence_model, scan_licences
+from gazeloom.llm.line_dedup import remove_similar_lines
 from gazeloom.llm.packing import pack_documents
 from gazeloom.llm.quality import ACCEPT_FROM, fit_quality_model, quality_score
 from gazeloom.llm.simhash import find_near_duplicates
 from gazeloom.llm.substrings import remove_repeated_passages
+from gazeloom.llm.urls import judge_urls
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 
+URL_RULES = """VALUES
+    ('block', 'net', '/'),
+    ('allow', 'example.net', '/en/'),
+    ('block', 'example.com', '/de/'),
+    ('allow', 'org', '/fr/')
+    AS rules (action, host, path)"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
@@ -49,12 +59,20 @@ def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash of four-word shingles, and its group at up to four bits' distance."""
+    """Every document's SimHash of four-word shingles, and its group within four bits."""
     groups = find_near_duplicates(_documents(spark, data_dir), shingle_words=4, max_bits=4)
     digits = F.format_string("%016x", "fingerprint").alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
 
 
+def strip_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines of which an earlier one is a copy or a near copy."""
+    stripped = remove_similar_lines(_documents(spark, data_dir))
+    return stripped.selectExpr(
+        "doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text"
+    )
+
+
 def strip_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has."""
     stripped = remove_repeated_passages(_documents(spark, data_dir), window_words=13)
@@ -74,6 +92,19 @@ def measure_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that state them."""
+    docs = _documents(spark, data_dir)
+    return scan_licences(docs, fit_licence_model(docs)).select("doc_id", "licences", "findings")
+
+
+def judge_page_urls(
+    spark: SparkSession, data_dir: str, redirects: DataFrame | None = None
+) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block each page, itself or through its aliases."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), spark.sql(URL_RULES), redirects)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2048 tokens, with a checksum of its ids.
 

@@ -143,8 +143,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, period: in
     ordered = texts.withColumn("doc_id", F.col("document.doc_id")).where("doc_id IS NOT NULL")
     anchors = _shared_anchors(ordered, window_words - period + 1, period)
     repeats = _repeated_windows(ordered, anchors, window_words, period)
-    counts = "n_words bigint, n_removed bigint"
-    schema = f"{DOCUMENT}, text binary, {counts}, removed array<struct<start: bigint, stop: bigint>>"
+    spans = "array<struct<start: bigint, stop: bigint>>"
+    schema = f"{DOCUMENT}, text binary, n_words bigint, n_removed bigint, removed {spans}"
     return map_texts(texts.join(repeats, "document", "left"), cut, schema).selectExpr(
         "document.*", "string(text) AS text", "n_words", "n_removed", "removed"
     )

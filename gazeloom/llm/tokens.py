@@ -87,8 +87,8 @@ class ChunkTokenizer:
             [list(map(bytes.decode, contents))], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, np.uint32)
-        bounds = np.searchsorted(offsets_of(self._widths[ids]), offsets_of(list(map(len, contents))))
-        return pa.LargeListArray.from_arrays(bounds, ids)
+        by_token, by_chunk = offsets_of(self._widths[ids]), offsets_of(list(map(len, contents)))
+        return pa.LargeListArray.from_arrays(np.searchsorted(by_token, by_chunk), ids)
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
         """The places that follow a line break, or a stop (``.!?``) before a space."""
