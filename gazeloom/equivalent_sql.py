@@ -15,7 +15,7 @@ from pathlib import Path
 
 def equivalent_sql(job: Callable) -> str | None:
     """The statement of a job, or None where SQL can't express it."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return _expanded(path) if path.exists() else None
 
 

@@ -63,7 +63,10 @@ def _between(value: Column, lower: Column, upper: Column) -> Column:
 
 
 def region_aoi(x: Column, y: Column, target_side: Column) -> Column:
-    """The area looked at, for rows with the eight corner columns. The left box wins an overlap."""
+    """The area looked at, for rows with the eight corner columns. The left box wins an overlap.
+
+    Where the target's side is unknown, a look into a box is named after the box's side.
+    """
 
     def inside(box: str) -> Column:
         across = _between(x, F.col(f"{box}_x_min"), F.col(f"{box}_x_max"))
@@ -71,7 +74,7 @@ def region_aoi(x: Column, y: Column, target_side: Column) -> Column:
 
     side = F.when(inside("l"), "left").when(inside("r"), "right")
     elsewhere = F.when(x.isNull() | y.isNull(), "missing").otherwise("other")
-    return F.coalesce(side_aoi(side, target_side), elsewhere)
+    return F.coalesce(side_aoi(side, target_side), side, elsewhere)
 
 
 def topmost_box(x: Column, y: Column, boxes: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,11 +44,16 @@ def replace_first(text: Column | str, pattern: str, replacement: str = "") -> Co
     return F.regexp_replace(text, rf"(?s)\A(?<kept>.*?)(?:{pattern})", "${kept}" + replacement)
 
 
-def replace_all(text: Column | str, replacements: Mapping[str, str]) -> Column:
-    """Replace every match of several patterns, one pattern after the other."""
-    for pattern, replacement in replacements.items():
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
+def replace_all(text: Column | str, rules: Column | str) -> Column:
+    """Apply a list of literal replacements, ``old_text`` by ``new_text``, one after the other.
+
+    Incomplete rules are skipped, and without a list the text stays.
+    """
+
+    def apply(so_far: Column, rule: Column) -> Column:
+        return F.coalesce(F.replace(so_far, rule["old_text"], rule["new_text"]), so_far)
+
+    return F.coalesce(F.aggregate(rules, text, apply), text)
 
 
 def piece(text: Column | str, separator: str, number: int) -> Column:

@@ -1,10 +1,10 @@
-"""Putting the trials of all children on one clock, which is zero at the spoken word."""
+"""Giving every trial a clock of its own."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.operators.joins import semi_join
@@ -24,11 +24,3 @@ def restart_clock(
         starts = semi_join(starts, only, only.columns)
     started = samples.join(materialize(starts), list(keys))
     return started.withColumn("t_zeroed", F.col(time) - F.col("_start")).drop("_start")
-
-
-def align_to_word(
-    samples: DataFrame, keys: Sequence[str], time: str, onset: Column | float
-) -> DataFrame:
-    """Add ``t_norm``, the time from the word, which starts ``onset`` after the trial does."""
-    zeroed = restart_clock(samples, keys, time)
-    return zeroed.withColumn("t_norm", F.col("t_zeroed") - onset).drop("t_zeroed")

@@ -20,15 +20,20 @@ from gazeloom.session import busy_partitions
 _STRETCH = 4096
 
 
-def unroll(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def unroll(
+    frame: DataFrame, name: str, first: Column, last: Column, short: bool = False
+) -> DataFrame:
     """One row for each integer from ``first`` to ``last``; none if the range is open or reversed.
 
-    Long ranges are unrolled a stretch at a time, so their length is not limited by memory.
+    Ranges are cut into stretches that are dealt out to all tasks, so one may be of any length.
+    Ranges that are known to be ``short`` are unrolled where they lie.
     """
     ranges = frame.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
     starts = F.expr(f"IF(_first <= _last, sequence(_first, _last, {_STRETCH}), NULL)")
     positions = F.expr(f"sequence(_start, least(_start + {_STRETCH - 1}, _last))")
     stretches = ranges.withColumn("_start", F.explode(starts))
+    if not short:
+        stretches = stretches.repartition(busy_partitions(frame.sparkSession))
     return stretches.withColumn(name, F.explode(positions)).drop("_first", "_last", "_start")
 
 
@@ -63,7 +68,7 @@ def paint(
         .withColumn("_visible", bitmaps.without(bits, F.zeroifnull(F.bit_or(bits).over(above))))
         .where("_visible != 0")
     )
-    positions = unroll(visible, name, F.col("_from"), F.col("_to"))
+    positions = unroll(visible, name, F.col("_from"), F.col("_to"), short=True)
     return positions.where(bitmaps.has(F.col("_visible"), name)).select(*keys, name, *values)
 
 

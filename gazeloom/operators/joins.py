@@ -10,10 +10,14 @@ other side instead, and it badly underestimates rows that were unrolled or that
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_KEY_RANGES = 16
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None, how: str = "left"
@@ -39,11 +43,17 @@ def semi_join(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return frame.join(other.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def replace_keys(
-    stored: DataFrame, rows: DataFrame, keys: Sequence[str], replaced: DataFrame
-) -> DataFrame:
-    """An upsert: ``rows``, and the stored rows whose keys aren't among those in ``replaced``."""
-    return rows.unionByName(stored.join(replaced.select(*keys).distinct(), list(keys), "left_anti"))
+def key_ranges(batch: DataFrame, *keys: str) -> Column:
+    """A filter of a few ranges that lets every row through whose keys occur in ``batch``.
+
+    Unlike a join, it reaches the scan of a stored table, which then skips the files and pages that
+    hold only other keys. Keys must not be null.
+    """
+    sorted_keys = batch.select(*keys).distinct().repartitionByRange(_KEY_RANGES, *keys)
+    ends = (F.struct(F.min(key), F.max(key)).alias(key) for key in keys)
+    boxes = sorted_keys.groupBy(F.spark_partition_id()).agg(*ends).collect()
+    inside = (reduce(and_, (F.col(key).between(*box[key]) for key in keys)) for box in boxes)
+    return reduce(or_, inside, F.lit(False))
 
 
 def fill_from_lookup(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

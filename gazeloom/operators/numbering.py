@@ -21,19 +21,21 @@ _ROW_BITS = 33
 def number_rows(
     frame: DataFrame,
     name: str,
-    order: Sequence[str],
+    order: Sequence[str] = (),
     within: Sequence[str] = (),
     start: int = 0,
 ) -> DataFrame:
     """Number the rows of each group without gaps. Nulls sort last and form groups like values.
 
     ``order`` must tell the rows of a group apart. Rows are sorted across range partitions, so a
-    large group spreads over many tasks; only the row count of each partition is collected.
+    large group spreads over many tasks; only the row count of each partition is collected. Without
+    an order or groups, the rows are numbered where they lie and aren't shuffled at all.
     """
     sort_order = [F.asc_nulls_last(column) for column in (*within, *order)]
-    ranges = frame.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
+    if sort_order:
+        frame = frame.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
     # Range bounds are sampled, so the placement is written down before anything relies on it.
-    placed = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(frame.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
@@ -56,13 +58,15 @@ def assign_ids(
     within: str,
     order: Sequence[str],
     *sequences: Mapping[str, Column],
+    mark_new: bool = False,
 ) -> DataFrame:
     """Add ids that number distinct values from 0, by first appearance, in each ``within`` group.
 
     Every sequence maps new id columns to the values that they stand for. Columns of one sequence
     share their ids, as the target and the distractor of a trial do. A null value has no id; wrap
     it in a struct to give it one. All sequences are numbered in a single sort. ``order`` must
-    identify a row. ``frame`` is read three times, so materialize it first if it is costly.
+    identify a row. ``frame`` is read three times, so materialize it first if it is costly. With
+    ``mark_new``, the column ``new_<id>`` tells whether a row is the first to have its id.
     """
     names = [name for sequence in sequences for name in sequence]
     variants = [
@@ -77,7 +81,13 @@ def assign_ids(
     mentions = frame.select(within, *order, as_rows(*variants)).where("_key IS NOT NULL")
     counter = ["_sequence", within]
     firsts = first_per_key(mentions, [*counter, "_key"], [*order, "_role"])
-    ids = number_rows(firsts, "_id", [*order, "_role"], counter).select(*counter, "_key", "_id")
-    columns = [F.expr(f"max(IF(_role = {n}, _id, NULL)) AS {name}") for n, name in enumerate(names)]
-    per_row = mentions.join(ids, [*counter, "_key"], "left").groupBy(*order).agg(*columns)
+    place = f"struct({', '.join(order)}, _role)"
+    ids = number_rows(firsts, "_id", [*order, "_role"], counter)
+    ids = ids.selectExpr(*counter, "_key", "_id", f"{place} AS _first")
+    columns = [f"max(IF(_role = {n}, _id, NULL)) AS {name}" for n, name in enumerate(names)]
+    if mark_new:
+        marks = (f"any(_role = {n} AND _first = {place})" for n in range(len(names)))
+        columns += [f"{mark} AS new_{name}" for mark, name in zip(marks, names)]
+    named = mentions.join(ids, [*counter, "_key"], "left")
+    per_row = named.groupBy(*order).agg(*map(F.expr, columns))
     return frame.join(per_row, list(order), "left")

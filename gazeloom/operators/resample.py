@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.functions.arithmetic import ceil_div
-from gazeloom.operators.aggregates import first_per_key
 from gazeloom.operators.intervals import unroll
 from gazeloom.operators.series import Series
 from gazeloom.schemas import STEP_MS
@@ -25,17 +24,31 @@ def hold(
     until: Column,
     ticks_per_ms: Column | int = 1,
     step_ms: int = STEP_MS,
+    short: bool = False,
 ) -> DataFrame:
     """Repeat each row, as ``t_norm``, at the grid points from ``since`` to just before ``until``.
 
     Both are in ticks. The last row of a trial has a null ``until`` and serves its own time only.
+    Spans that are known to be ``short`` need no shuffle.
     """
     step = ticks_per_ms * step_ms
     last = ceil_div(F.coalesce(until, since + 1), step) - 1
-    points = unroll(frame, "t_norm", ceil_div(since, step), last)
+    points = unroll(frame, "t_norm", ceil_div(since, step), last, short)
     return points.withColumn("t_norm", F.col("t_norm") * step_ms)
 
 
+def _held_until_next(
+    knots: Series, values: Sequence[str], ticks_per_ms: Column | int, step_ms: int
+) -> DataFrame:
+    """Each sample at its grid points, with the time and ``values`` of the ``_next``.
+
+    Only the last sample of a block can be followed by a long gap.
+    """
+    inner, last = knots.following_apart("_next", F.struct("_time", *values))
+    span = F.col("_time"), F.col("_next._time"), ticks_per_ms, step_ms
+    return hold(inner, *span, short=True).unionByName(hold(last, *span))
+
+
 def resample_previous(
     samples: DataFrame,
     keys: Sequence[str],
@@ -48,16 +61,15 @@ def resample_previous(
     """At each grid point ``t_norm``, the values of the latest sample at or before it.
 
     ``time`` is in whole ticks. Of samples at one time the least ``tie`` counts, and a null value
-    is carried like any other. Only the last sample of each step is shuffled.
+    is carried like any other. The samples are shuffled once, in blocks of time.
     """
     timed = samples.select(
         *keys, tie, *values, time.alias("_time"), F.lit(ticks_per_ms).cast("bigint").alias("_rate")
     )
-    time, rate = F.col("_time"), F.col("_rate")
-    stepped = timed.withColumn("_step", ceil_div(time, rate * step_ms))
-    latest = first_per_key(stepped, [*keys, "_step"], [-time, tie]).drop(tie)
-    spans = Series.of(latest, keys, "_step").following("_until", "_time")
-    return hold(spans, time, F.col("_until"), rate, step_ms).select(*keys, "t_norm", *values)
+    step = ceil_div(F.col("_time"), F.col("_rate") * step_ms)
+    knots = Series.of(timed, keys, "_time", coarse=step).settle_ties(tie)
+    points = _held_until_next(knots, [], F.col("_rate"), step_ms)
+    return points.select(*keys, "t_norm", *values)
 
 
 def resample_linear(
@@ -74,17 +86,14 @@ def resample_linear(
     gaze is never bridged. Of samples at one time the least ``tie`` counts.
     """
     timed = samples.select(*keys, tie, *values, time_ms.alias("_time"))
-    knots = first_per_key(timed, [*keys, "_time"], [tie]).select(
-        *keys, "_time", F.struct("_time", *values).alias("_knot")
-    )
-    spans = Series.of(knots, keys, "_time").following("_next", "_knot")
+    knots = Series.of(timed, keys, "_time").settle_ties(tie)
     since, until = F.col("_time"), F.col("_next._time")
     elapsed = F.col("t_norm") - since
 
     def interpolated(value: str) -> Column:
-        before, after = F.col("_knot")[value], F.col("_next")[value]
+        before, after = F.col(value), F.col("_next")[value]
         between = before + (after - before) * elapsed / (until - since)
         return F.when(elapsed == 0, before).otherwise(between).alias(value)
 
-    points = hold(spans, since, until, step_ms=step_ms)
+    points = _held_until_next(knots, values, 1, step_ms)
     return points.select(*keys, "t_norm", *map(interpolated, values))

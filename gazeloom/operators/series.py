@@ -14,6 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gazeloom.operators.reshape import stack
+
 # A block spans 2 ** BLOCK_BITS positions.
 BLOCK_BITS = 16
 
@@ -37,14 +39,21 @@ class Series:
 
     @classmethod
     def of(
-        cls, frame: DataFrame, keys: Sequence[str], position: str, block_bits: int = BLOCK_BITS
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        position: str,
+        block_bits: int = BLOCK_BITS,
+        coarse: Column | None = None,
     ) -> Series:
         """Order the rows by an integer position that is unique within the keys.
 
         Rows with a null key or position have no place and are dropped. The summaries of sums, fills
-        and runs come from a second pass over the input, so materialize one that is costly.
+        and runs come from a second pass over the input, so materialize one that is costly. Blocks
+        are measured in ``coarse``, if given, which must never fall as the position rises.
         """
-        blocked = frame.withColumn("_block", F.shiftright(position, block_bits))
+        block = F.shiftright(position if coarse is None else coarse, block_bits)
+        blocked = frame.withColumn("_block", block)
         has_place = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "_block"))
         return cls(blocked.where(has_place), tuple(keys), position)
 
@@ -53,6 +62,12 @@ class Series:
         """The rows with the columns added so far."""
         return self.frame.drop("_block")
 
+    def settle_ties(self, tie: str) -> Series:
+        """Make positions unique by keeping the row of least ``tie``, in the blocks' own shuffle."""
+        before = F.lag(self.position).over(self._inside.orderBy(self.position, tie))
+        marked = self._blocks.withColumn("_tied", before.eqNullSafe(F.col(self.position)))
+        return replace(self, frame=marked.where("NOT _tied").drop("_tied", tie), shuffled=True)
+
     def running_sum(self, **values: Column) -> Series:
         """Add the sums of some values, which must not be null, up to and including each row."""
         totals = self._per_block(self.frame, *(F.sum(v).alias(name) for name, v in values.items()))
@@ -75,10 +90,14 @@ class Series:
 
     def previous(self, name: str, column: str) -> DataFrame:
         """The rows, each with the value of a column that is never null in the row before."""
-        return self._neighbour(name, column, -1)
+        return stack(self._neighbour(name, column, -1))
 
     def following(self, name: str, column: str) -> DataFrame:
         """The rows, each with the value of a column that is never null in the row after."""
+        return stack(self._neighbour(name, column, 1))
+
+    def following_apart(self, name: str, column: Column) -> tuple[DataFrame, DataFrame]:
+        """``following`` in two parts: rows whose follower is in their block, and the few others."""
         return self._neighbour(name, column, 1)
 
     def number_runs(self, name: str, column: str) -> Series:
@@ -129,7 +148,9 @@ class Series:
         joined = local.join(carries, block, "left").withColumns(results)
         return replace(self, frame=joined.drop("_carry"), shuffled=True)
 
-    def _neighbour(self, name: str, column: str, offset: int) -> DataFrame:
+    def _neighbour(
+        self, name: str, column: Column | str, offset: int
+    ) -> tuple[DataFrame, DataFrame]:
         """Only the row at one end of a block lacks its neighbour, and finds it among the ends."""
         neighbour = F.lead(column, offset)
         local = self._blocks.withColumns(
@@ -141,5 +162,5 @@ class Series:
         )
         whole_series = Window.partitionBy(*self.keys).orderBy(self.position)
         ends = local.where("_lacks OR _offers").withColumn(name, neighbour.over(whole_series))
-        rows = local.where("NOT _lacks").unionByName(ends.where("_lacks"))
-        return rows.drop("_block", "_lacks", "_offers")
+        marks = ("_block", "_lacks", "_offers")
+        return local.where("NOT _lacks").drop(*marks), ends.where("_lacks").drop(*marks)

@@ -1,54 +1,21 @@
-"""Tidying a wide sheet that was read with Spark's own readers, whatever columns it has.
-
-Decisions about columns depend on the data. Each takes one aggregation over all columns at once.
-"""
+"""Operations on many columns of a wide sheet at once."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazeloom.functions.text import snake_case
-
-
-def clean_names(sheet: DataFrame) -> DataFrame:
-    """Rename the columns in snake case; a repeated name gets "_2", "_3" and so on."""
-    cleaned = F.transform(F.lit(sheet.columns), lambda name, index: snake_case(name, index + 1))
-    seen, names = Counter(), []
-    for name in sheet.sparkSession.range(1).select(cleaned).first()[0]:
-        seen[name] += 1
-        names.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
-    return sheet.toDF(*names)
 
-
-def map_text(sheet: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    """Apply one change, such as trimming or blanking a marker, to every text column."""
-    texts = (name for name, data_type in sheet.dtypes if data_type == "string")
+def map_text(
+    sheet: DataFrame, change: Callable[[Column], Column], spare: Sequence[str] = ()
+) -> DataFrame:
+    """Apply one change, such as a list of repairs, to every text column but those to ``spare``."""
+    texts = (name for name, kind in sheet.dtypes if kind == "string" and name not in spare)
     return sheet.withColumns({name: change(F.col(name)) for name in texts})
 
 
-def _fill_counts(sheet: DataFrame) -> tuple[int, dict[str, int]]:
-    n_rows, *counts = sheet.agg(F.count("*"), *map(F.count, sheet.columns)).first()
-    return n_rows, dict(zip(sheet.columns, counts))
-
-
-def drop_sparse_columns(sheet: DataFrame, up_to: int = 0) -> DataFrame:
-    """Drop the columns that have no more than so many values."""
-    _, counts = _fill_counts(sheet)
-    return sheet.drop(*(name for name, count in counts.items() if count <= up_to))
-
-
-def drop_trailing_columns(sheet: DataFrame, null_share: float = 1.0) -> DataFrame:
-    """Drop columns from the right for as long as at least this share of their cells is null."""
-    n_rows, counts = _fill_counts(sheet)
-    thin = takewhile(lambda name: n_rows - counts[name] >= null_share * n_rows, reversed(counts))
-    return sheet.drop(*thin)
-
-
 def pack_frames(sheet: DataFrame, frames: Sequence[str], onset: str) -> DataFrame:
     """Replace the frame columns by the array ``frames`` and ``n_before``, the index of the word's.
 

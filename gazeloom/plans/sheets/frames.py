@@ -40,7 +40,7 @@ def sheet_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = frame_cells(spread_rows(rows), *ADMINISTRATION)
     scores = cells.withColumn("score", look_score(frame_aoi("code")))
     curves = mean_of_means(scores, ["study", "frame"], ADMINISTRATION[1:], "score", "accuracy")
-    points = hold(curves, frame_ms(F.col("frame")), frame_ms(F.col("frame") + 1))
+    points = hold(curves, frame_ms(F.col("frame")), frame_ms(F.col("frame") + 1), short=True)
     return points.where(F.col("t_norm") <= LAST_FRAME_MS).select(
         "study", "t_norm", "n", "accuracy", "se_accuracy"
     )

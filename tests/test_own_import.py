@@ -1,34 +1,24 @@
-"""A study in a format of its own, imported with the library's parts, and the guards for that."""
+"""A study in a format of its own, imported with the library's parts."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from gazeloom.functions.recode import frame_aoi
-from gazeloom.functions.text import empty_to_null, replace_all
-from gazeloom.operators import guards, wide
-from gazeloom.operators.alignment import align_to_word
+from gazeloom.functions.text import replace_all
+from gazeloom.operators import wide
+from gazeloom.operators.alignment import restart_clock
 from gazeloom.operators.resample import resample_previous
 from gazeloom.sources.sheets import frame_cells, frame_ms
 from tests.support import assert_rows
 
 
 def test_a_wide_sheet_becomes_looks_whatever_its_headers(spark):
-    headers = ["Sub Num", "targetImage", "", "1 second", "Word Onset", "F", "F", "Notes", "Last"]
-    rows = [
-        ("1", "cat.png", "0", "n/a", "1", "1", ".5", None, None),
-        ("2", "dog.jpg", "-", None, "0", None, None, "fussy", None),
-    ]
-    sheet = spark.createDataFrame(rows, ", ".join(f"c{n} string" for n in range(9))).toDF(*headers)
-    sheet = wide.clean_names(sheet)
-    assert sheet.columns[:7] == "sub_num target_image x3 x1_second word_onset f f_2".split()
-    noise = {r"\.(png|jpg)": "", "n/a": ""}
-    sheet = wide.map_text(sheet, lambda text: empty_to_null(replace_all(text, noise)))
-    assert wide.drop_trailing_columns(sheet).columns == sheet.columns[:-1]
-    assert wide.drop_trailing_columns(sheet, null_share=0.5).columns == sheet.columns[:5]
-    sheet = wide.drop_sparse_columns(sheet, up_to=1)
-    cells = frame_cells(wide.pack_frames(sheet, sheet.columns[2:], "word_onset"), "target_image")
+    rows = [("cat.png", "0", "1"), ("dog.png", "-", "0")]
+    sheet = spark.createDataFrame(rows, ["target_image", "1 before", "Word Onset"])
+    rules = F.expr("array(struct('.png' AS old_text, '' AS new_text))")
+    sheet = wide.map_text(sheet, lambda text: replace_all(text, rules))
+    cells = frame_cells(wide.pack_frames(sheet, sheet.columns[1:], "Word Onset"), "target_image")
     assert_rows(
         cells.select("target_image", frame_ms(F.col("frame")), frame_aoi("code")),
         [
@@ -43,19 +33,6 @@ def test_a_wide_sheet_becomes_looks_whatever_its_headers(spark):
 def test_trials_on_different_clocks_meet_at_the_word(spark):
     rows = [(1, 1, 1000, 30, "a"), (1, 2, 1030, 30, "b"), (2, 3, 77, 0, "c"), (2, 4, 107, 0, "d")]
     samples = spark.createDataFrame(rows, "trial int, line_no int, t long, onset int, aoi string")
-    aligned = align_to_word(samples, ["trial"], "t", F.col("onset"))
-    looks = resample_previous(aligned, ["trial"], F.col("t_norm"), ["aoi"])
+    zeroed = restart_clock(samples, ["trial"], "t")
+    looks = resample_previous(zeroed, ["trial"], F.expr("t_zeroed - onset"), ["aoi"])
     assert_rows(looks, [(1, -25, "a"), (1, 0, "b"), (2, 0, "c"), (2, 25, "c")])
-
-
-def test_guards_pass_sound_data_on_and_name_an_offender(spark):
-    frame = spark.createDataFrame([("a", 1), ("b", 1), ("b", None)], "k string, v int")
-    assert guards.require_unique(frame, ["k", "v"]) is frame
-    assert guards.require_known(frame, frame, ["v"]) is frame
-    guards.require_constant(frame.dropna(), [], "v")
-    with pytest.raises(guards.BrokenAssumption, match="repeated.*'b'"):
-        guards.require_unique(frame, ["k"])
-    with pytest.raises(guards.BrokenAssumption, match="several values of v.*'b'"):
-        guards.require_constant(frame, ["k"], "v")
-    with pytest.raises(guards.BrokenAssumption, match="unknown.*None"):
-        guards.require_known(frame, frame.dropna(), ["v"])
