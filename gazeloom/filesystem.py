@@ -36,6 +36,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie under a folder, at any depth."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getFileCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     storage, location = _locate(spark, path)

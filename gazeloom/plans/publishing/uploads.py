@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.gaze import is_sample
 from gazeloom.operators.aggregates import last_per_key
-from gazeloom.operators.joins import replace_keys
+from gazeloom.operators.joins import key_ranges
 from gazeloom.plans.uploads.tracker_text import tracker_rows
 from gazeloom.sources.files import read_uploads
-from gazeloom.store import BUCKETS, Layout, Store
-from gazeloom.workspace import materialize
+from gazeloom.store import BUCKETS, Layout, Revised, Store
+from gazeloom.workspace import materialize, releases_intermediates
 
 SAMPLES = {
     "file_path": "string",
@@ -27,29 +27,23 @@ def merge_tracker_files(store: Store, files: DataFrame) -> None:
     """Load the files that are newer than the loaded version of their path into ``samples``.
 
     The table ``versions`` records what is loaded, so an older or repeated file changes nothing and
-    isn't even parsed. Rows of new paths are appended. Only a bucket that holds a replaced version
-    is rewritten, without that version's rows.
+    isn't even parsed. A new version replaces all rows of its path, even if it has none itself.
+    Nothing stored is rewritten; ``Store.compact`` leaves the replaced rows behind.
     """
     offered = files.select("file_path", store.bucket_of("file_path"), *VERSION)
     offered = materialize(last_per_key(offered, ["file_path"], VERSION))
     loaded = store.read("versions", store.parts_of(offered), like=offered)
+    loaded = loaded.where(key_ranges(offered, "file_path"))
     loaded = loaded.select("file_path", F.struct(*VERSION).alias("loaded"))
     is_newer = F.col("loaded").isNull() | (F.struct(*VERSION) > F.col("loaded"))
     winners = materialize(offered.join(loaded, "file_path", "left").where(is_newer))
     chosen = files.join(winners.select("file_id", "bucket"), "file_id")
     samples = tracker_rows(chosen, "file_path", "bucket").where(is_sample())
-    additions = {
-        "samples": samples.select(*SAMPLES, "bucket"),
-        "versions": winners.drop("loaded"),
-    }
-    stale = store.parts_of(winners.where("loaded IS NOT NULL"))
-    tables = {
-        name: replace_keys(store.read(name, stale, like=rows), rows, ["file_path"], winners)
-        for name, rows in additions.items()
-    }
-    store.publish(tables, replace=stale)
+    tables = {"samples": samples.select(*SAMPLES, "bucket"), "versions": winners.drop("loaded")}
+    store.upsert(tables, dict.fromkeys(tables, Revised(["file_path"], "versions")))
 
 
+@releases_intermediates
 def upsert_tracker_files(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +52,7 @@ def upsert_tracker_files(
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge the tracker files into a sample table in batches, in the order of their arrival."""
-    store = Store.for_job(spark, out_dir, "current-samples", Layout.hashed(buckets))
+    store = Store.for_job(spark, out_dir, "current-samples", Layout.hashed(buckets, "file_path"))
     files = read_uploads(spark, data_dir, "tracker_text")
     first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
     if first is not None:

@@ -9,6 +9,9 @@ Readers see only what the ledger lists. A job that stops half way therefore leav
 visible, and a rerun replaces a study without touching the files of any other. Nothing is ever
 deleted: readers that started earlier can finish, and ``superseded`` lists what may be expired.
 One process at a time may write to a store.
+
+Tables that small batches keep current aren't rewritten. A batch appends the new rows of the keys
+that it changes, and readers see each key's last revision.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -37,6 +41,11 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # machine; choose enough buckets that rewriting one is cheap.
 BUCKETS = 4
 
+# Every so many ledger entries, one sums up all before it, so that opening a store reads no more.
+_SUMMARY_EVERY = 32
+
+_REVISION = "_revision"
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -56,16 +65,27 @@ _READ_OPTIONS = {
 
 
 class Layout(NamedTuple):
-    """How a store keeps its tables: one folder, a *part*, per value of the column ``divide_by``."""
+    """How a store keeps its tables: one folder, a *part*, per value of the column ``divide_by``.
+
+    Tables that have the column ``sort_by`` are sorted by it, so that a lookup reads few pages.
+    """
 
     divide_by: str | None = None
     file_format: str = "parquet"
     buckets: int | None = None
+    sort_by: str | None = None
 
     @classmethod
-    def hashed(cls, buckets: int) -> Layout:
+    def hashed(cls, buckets: int, sort_by: str | None = None) -> Layout:
         """One part per bucket; see :meth:`Store.bucket_of`."""
-        return cls("bucket", buckets=buckets)
+        return cls("bucket", buckets=buckets, sort_by=sort_by)
+
+
+class Revised(NamedTuple):
+    """A write replaces all earlier rows of the ``keys`` that it has in the table ``listed_in``."""
+
+    keys: Sequence[str]
+    listed_in: str
 
 
 def _part_name(value: Any) -> str:
@@ -82,7 +102,10 @@ class Folder(NamedTuple):
 
 @dataclass
 class Entry:
-    """One line of the ledger. ``replaces`` is None where the entry replaces every part."""
+    """One line of the ledger. ``replaces`` is None where the entry replaces every part.
+
+    ``earlier_labels`` is set only in an entry that sums up all before it.
+    """
 
     layout: Layout
     folders: list[Folder] = field(default_factory=list)
@@ -90,6 +113,8 @@ class Entry:
     label: str | None = None
     replaces: list[str] | None = None
     appends_to: list[str] = field(default_factory=list)
+    revised: dict[str, Revised] = field(default_factory=dict)
+    earlier_labels: list[str] | None = None
 
     @classmethod
     def parse(cls, text: str) -> Entry:
@@ -111,10 +136,12 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._lock = threading.Lock()
-        self._ledger = [
-            Entry.parse(filesystem.read_text(spark, path))
-            for path in filesystem.glob(spark, f"{self.root}/_ledger/*.json")
-        ]
+        self.n_commits = self._count_commits()
+        self._ledger: list[Entry] = []
+        for number in reversed(range(self.n_commits)):
+            self._ledger.insert(0, self._read_entry(number))
+            if self._ledger[0].earlier_labels is not None:
+                break
         self.layout = self._ledger[0].layout if self._ledger else layout or Layout()
         if layout not in (None, self.layout):
             raise ValueError(f"{self.root} has {self.layout}, not {layout}.")
@@ -129,7 +156,12 @@ class Store:
     @property
     def tables(self) -> set[str]:
         """The names of the tables that were published."""
-        return {table for entry in self._ledger for table in entry.schemas}
+        return set(self._schemas())
+
+    @property
+    def revised(self) -> dict[str, Revised]:
+        """The tables that are kept current by key."""
+        return self._ledger[-1].revised if self._ledger else {}
 
     def beside(self, name: str, layout: Layout | None = None) -> Store:
         """A store under the same root for a job's own bookkeeping."""
@@ -153,15 +185,24 @@ class Store:
         """Write tables and make them visible; see :meth:`Draft.commit`."""
         return self.draft(tables).commit(label, replace, append_to)
 
+    def upsert(
+        self,
+        tables: Mapping[str, DataFrame],
+        revised: Mapping[str, Revised],
+        label: str | None = None,
+    ) -> Store:
+        """Add rows to tables. In the ``revised`` ones, they replace the rows of their keys."""
+        return Draft(self, revised).add(tables).commit(label, replace=[])
+
     def compact(self) -> Store:
-        """Rewrite all tables in few files, as is worth doing after many small appends."""
+        """Rewrite all tables in few files and without replaced rows, as after many batches."""
         keys = [self.layout.divide_by] if self.layout.divide_by else []
         tables = {name: self.read(name).hint("rebalance", *keys) for name in self.tables}
         return self.publish(tables)
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was committed, so that a restart can skip it."""
-        return any(entry.label == label for entry in self._ledger)
+        return label in self._labels()
 
     def parts_of(self, frame: DataFrame) -> list[Any]:
         """The parts that the rows of ``frame`` belong to: one value for each folder."""
@@ -177,19 +218,24 @@ class Store:
 
         A table that was never written is empty, with the columns that ``like`` has or declares.
         """
-        schemas = [entry.schemas[table] for entry in self._ledger if table in entry.schemas]
-        if not schemas:
+        schemas = self._schemas()
+        if table not in schemas:
             if like is None:
                 raise KeyError(f"There is no table {table} in {self.root}.")
             columns = like.schema if isinstance(like, DataFrame) else StructType.fromDDL(ddl(like))
             return self.scan([], columns.jsonValue())
         wanted = None if parts is None else set(map(_part_name, parts))
-        folders = [
-            folder
-            for folder in self.current()
-            if folder.table == table and (wanted is None or folder.part in wanted)
-        ]
-        return self.scan(folders, schemas[-1])
+        folders = [folder for folder in self.current() if wanted is None or folder.part in wanted]
+
+        def written(name: str) -> DataFrame:
+            return self.scan([folder for folder in folders if folder.table == name], schemas[name])
+
+        if table not in self.revised:
+            return written(table)
+        keys, listed_in = self.revised[table]
+        last = written(listed_in).groupBy(*keys).agg(F.max(_REVISION).alias(_REVISION))
+        rows = written(table)
+        return rows.join(last, last.columns, "left_semi").select(*rows.drop(_REVISION).columns)
 
     def current(self) -> list[Folder]:
         """The folders that readers see."""
@@ -202,8 +248,8 @@ class Store:
 
     def superseded(self) -> list[Folder]:
         """The folders that later writes have replaced."""
-        current = set(self.current())
-        return [f for entry in self._ledger for f in entry.folders if f not in current]
+        entries = map(self._read_entry, range(self.n_commits))
+        return sorted({f for entry in entries for f in entry.folders}.difference(self.current()))
 
     def scan(self, folders: Collection[Folder], schema: dict) -> DataFrame:
         """The rows in some folders of one table."""
@@ -219,18 +265,49 @@ class Store:
     def enter(self, entry: Entry) -> None:
         """Add an entry to the ledger, which makes its folders visible."""
         with self._lock:
-            path = f"{self.root}/_ledger/{len(self._ledger):010d}.json"
-            filesystem.create_text(self.spark, path, json.dumps(asdict(entry)))
-            self._ledger.append(entry)
+            sums_up = self.n_commits % _SUMMARY_EVERY == 0
+            if sums_up:
+                kept = [folder for folder in self.current() if not entry.supersedes(folder)]
+                entry.folders, entry.replaces, entry.appends_to = kept + entry.folders, None, []
+                entry.schemas = {**self._schemas(), **entry.schemas}
+                entry.earlier_labels = self._labels()
+            text = json.dumps(asdict(entry))
+            filesystem.create_text(self.spark, self._entry_path(self.n_commits), text)
+            self._ledger = [entry] if sums_up else [*self._ledger, entry]
+            self.n_commits += 1
+
+    def _labels(self) -> list[str]:
+        labels = ([*(entry.earlier_labels or []), entry.label] for entry in self._ledger)
+        return [label for some in labels for label in some if label is not None]
+
+    def _schemas(self) -> dict[str, dict]:
+        return {table: schema for entry in self._ledger for table, schema in entry.schemas.items()}
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self.root}/_ledger/{number:010d}.json"
+
+    def _read_entry(self, number: int) -> Entry:
+        return Entry.parse(filesystem.read_text(self.spark, self._entry_path(number)))
+
+    def _count_commits(self) -> int:
+        """Entries are numbered without gaps, so the last is found without listing them."""
+
+        def absent(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._entry_path(number))
+
+        limit = 1
+        while not absent(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=absent)
 
 
 class Draft:
     """Tables that are written but not yet visible, so that a job can check them first."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, revised: Mapping[str, Revised] | None = None):
         self._store = store
         self._folder = f"write_id=w{uuid.uuid4().hex}"
-        self._entry = Entry(store.layout)
+        self._entry = Entry(store.layout, revised={**store.revised, **(revised or {})})
 
     @property
     def parts(self) -> list[str]:
@@ -268,11 +345,16 @@ class Draft:
     def _write(self, table: str, frame: DataFrame) -> None:
         if reserved := {"write_id", "table"}.intersection(frame.columns):
             raise ValueError(f"{table} has columns that name the store's folders: {reserved}")
-        divide_by, file_format, _ = self._store.layout
+        divide_by, file_format, _, sort_by = self._store.layout
         levels = [divide_by, "table"] if divide_by else ["table"]
+        if table in self._entry.revised:
+            frame = frame.withColumn(_REVISION, F.lit(self._store.n_commits))
+        rows = frame.withColumn("table", F.lit(table))
+        if sort_by in frame.columns:
+            rows = rows.sortWithinPartitions(*levels, sort_by)
         # The folder is new, so nothing is overwritten. The dynamic mode is there because it stages
         # each write apart, which lets several tables go to one folder at the same time.
-        writer = frame.withColumn("table", F.lit(table)).write.partitionBy(*levels)
+        writer = rows.write.partitionBy(*levels)
         writer = writer.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format])
         writer.save(f"{self._store.root}/{self._folder}", file_format, "overwrite")
         self._entry.schemas[table] = frame.schema.jsonValue()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.store import BUCKETS, Layout, Store
+from gazeloom.operators.joins import key_ranges, semi_join
+from gazeloom.store import BUCKETS, Layout, Revised, Store
 from gazeloom.streaming.runner import BATCHES, follow
 from gazeloom.workspace import materialize
 
@@ -36,9 +37,10 @@ def stream_file_catalog(
 ) -> DataFrame:
     """Keep the table ``catalog`` current: the newest version of each path, with upload counts.
 
-    Files are hashed where they are read, so their bytes are never shuffled or stored again.
+    Files are hashed where they are read, so their bytes are never shuffled or stored again. A batch
+    looks up and writes only its own paths.
     """
-    store = Store.for_job(spark, out_dir, "file-catalog", Layout.hashed(buckets))
+    store = Store.for_job(spark, out_dir, "file-catalog", Layout.hashed(buckets, "file_path"))
     n_bytes = F.length("content").cast("bigint").alias("n_bytes")
 
     def update(files: DataFrame, label: str) -> None:
@@ -50,8 +52,9 @@ def stream_file_catalog(
             F.struct("modified_at", "file_id", "study", "kind", n_bytes).alias("version"),
         )
         arrived = materialize(_per_content(uploads))
-        touched = store.parts_of(arrived)
-        contents = _per_content(store.read("contents", touched, like=arrived).unionByName(arrived))
+        stored = store.read("contents", store.parts_of(arrived), like=arrived)
+        earlier = semi_join(stored.where(key_ranges(arrived, "file_path")), arrived, ["file_path"])
+        contents = _per_content(earlier.unionByName(arrived))
         paths = contents.groupBy("bucket", "file_path").agg(
             F.max("version").alias("current"),
             F.max_by("sha256", "version").alias("sha256"),
@@ -59,7 +62,8 @@ def stream_file_catalog(
             F.count("*").alias("n_contents"),
         )
         catalog = paths.select("*", "current.*").select("bucket", *CATALOG)
-        store.publish({"contents": contents, "catalog": catalog}, label, touched)
+        revised = {"catalog": Revised(["file_path"], "catalog")}
+        store.upsert({"contents": arrived, "catalog": catalog}, revised, label)
 
     follow(store, data_dir, "lab_files", update, batches)
     return store.read("catalog", like=CATALOG).drop("bucket")

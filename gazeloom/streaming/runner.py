@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from gazeloom import filesystem
 from gazeloom.sources.tables import read_table, table_path
 from gazeloom.store import Store
+from gazeloom.workspace import releases_intermediates
 
 # A table is taken in this many batches, or in more if a stop would otherwise waste much work.
 BATCHES = 3
@@ -41,12 +41,13 @@ def follow(
     spark = store.spark
     schema = read_table(spark, data_dir, table).schema
     folder = _arrivals(store, data_dir, table, batches * _PIECES_PER_BATCH)
-    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    files_per_batch = min(math.ceil(n_files / batches) or 1, _MAX_FILES_PER_BATCH)
+    n_files = filesystem.count_files(spark, folder)
+    files_per_batch = min(n_files // batches or 1, _MAX_FILES_PER_BATCH)
     # Spark would otherwise ignore a file that is over a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
+    @releases_intermediates
     def apply_once(rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:010d}"
         if not store.has(label):

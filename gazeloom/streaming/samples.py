@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions import bitmaps, gaze
 from gazeloom.functions.arithmetic import floor_div
-from gazeloom.operators.joins import replace_keys, semi_join
+from gazeloom.operators.joins import key_ranges, semi_join
 from gazeloom.sources.tables import read_table
-from gazeloom.store import Layout, Store
+from gazeloom.store import Layout, Revised, Store
 from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
@@ -62,7 +62,7 @@ def first_arrivals(index: Store, samples: DataFrame, label: str) -> DataFrame:
     marks = materialize(marks.withColumn("batch", F.lit(label)))
     seen = materialize(
         index.read("lines", index.parts_of(marks), like=marks)
-        .where(F.col("batch") != label)
+        .where(key_ranges(marks, "session_id", "word") & (F.col("batch") != label))
         .join(marks, place, "left_semi")
         .groupBy(*place)
         .agg(F.bit_or("bits").alias("seen"))
@@ -81,7 +81,7 @@ def stream_clean_samples(
     Samples of sessions that the log doesn't list are kept as they came, in ``set_aside``.
     """
     store = Store.for_job(spark, out_dir, "clean-samples", Layout("study"))
-    index = store.beside("seen", Layout("month"))
+    index = store.beside("seen", Layout("month", sort_by="session_id"))
     sessions = read_table(spark, data_dir, "lab_sessions")
 
     def append(rows: DataFrame, label: str) -> None:
@@ -109,11 +109,12 @@ def stream_track_loss(
     """Keep the table ``windows`` current: the share of lost gaze per session and time window.
 
     The lines of a window are remembered as bits, which a repeated row merely sets again. Windows
-    are stored by month, so ``window_seconds`` must divide a day.
+    are stored by month, so ``window_seconds`` must divide a day. A batch looks up and writes only
+    the windows that it adds to.
     """
     if SECONDS_PER_DAY % window_seconds:
         raise ValueError(f"A day is not a whole number of windows of {window_seconds} s.")
-    store = Store.for_job(spark, out_dir, "track-loss", Layout("month"))
+    store = Store.for_job(spark, out_dir, "track-loss", Layout("month", sort_by="session_id"))
     sessions = read_table(spark, data_dir, "lab_sessions")
     window = ["month", "session_id", "window_start"]
     start = floor_div(_recorded_second(), window_seconds) * window_seconds
@@ -134,8 +135,9 @@ def stream_track_loss(
             F.when((position["x"] + position["y"]).isNull(), bit).otherwise(0).alias("lost"),
         )
         arrived = materialize(merged(arrived))
-        months = store.parts_of(arrived)
-        earlier = semi_join(store.read("marks", months, like=arrived), arrived, window)
+        stored = store.read("marks", store.parts_of(arrived), like=arrived)
+        nearby = stored.where(key_ranges(arrived, "session_id", "window_start"))
+        earlier = semi_join(nearby, arrived, window)
         touched = (
             merged(earlier.unionByName(arrived))
             .groupBy(*window)
@@ -145,9 +147,8 @@ def stream_track_loss(
             )
             .withColumn("loss_share", F.col("n_lost") / F.col("n_samples"))
         )
-        stored = store.read("windows", months, like=touched)
-        windows = replace_keys(stored, touched, window, arrived)
-        store.publish({"marks": arrived, "windows": windows}, label, months, append_to=["marks"])
+        revised = {"windows": Revised(window, "windows")}
+        store.upsert({"marks": arrived, "windows": touched}, revised, label)
 
     follow(store, data_dir, "tracker_samples", update, batches)
     return store.read("windows", like=LOSS_WINDOWS).drop("month")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions.recode import look_score
-from gazeloom.operators.joins import semi_join
+from gazeloom.operators.joins import key_ranges, semi_join
 from gazeloom.plans.analysis.star import tally
 from gazeloom.sources.tables import read_table
 from gazeloom.store import Layout, Store
@@ -52,9 +52,10 @@ def stream_timecourse(
     """Keep the table ``curves`` current: each dataset's mean over its administrations' accuracy.
 
     A batch appends its tallies and moves each point by the change in the shares that it touches.
-    Earlier tallies are never rewritten.
+    Earlier tallies are never rewritten, and only those of its own administrations are looked up.
     """
-    store = Store.for_job(spark, out_dir, "live-timecourse", Layout("dataset_id"))
+    layout = Layout("dataset_id", sort_by="administration_id")
+    store = Store.for_job(spark, out_dir, "live-timecourse", layout)
     administrations = read_table(spark, data_dir, "administrations")
     datasets = administrations.select("administration_id", "dataset_id")
 
@@ -63,7 +64,8 @@ def stream_timecourse(
         arrived = tally(scored, "administration_id", "t_norm").join(datasets, "administration_id")
         arrived = materialize(arrived)
         touched = store.parts_of(arrived)
-        changes = _curve_changes(arrived, store.read("tallies", touched, like=arrived))
+        stored = store.read("tallies", touched, like=arrived)
+        changes = _curve_changes(arrived, stored.where(key_ranges(arrived, "administration_id")))
         curves = (
             changes.unionByName(store.read("curves", touched, like=changes).drop("accuracy"))
             .groupBy(*POINT)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions import bitmaps, gaze
-from gazeloom.operators.joins import replace_keys, semi_join
+from gazeloom.operators.joins import key_ranges, semi_join
 from gazeloom.operators.pieces import line_pieces
 from gazeloom.operators.reshape import stack
 from gazeloom.operators.series import Series
-from gazeloom.store import BUCKETS, Layout, Store
+from gazeloom.store import BUCKETS, Layout, Revised, Store
 from gazeloom.streaming.runner import BATCHES, follow, recorded_month
 from gazeloom.workspace import materialize
 
@@ -46,10 +46,8 @@ def _pieces(lines: DataFrame) -> DataFrame:
 
 
 def _trials(pieces: DataFrame) -> DataFrame:
-    """Join neighbouring pieces into trials, taking each word from the last batch that had it."""
-    is_current = F.col("batch") == F.max("batch").over(Window.partitionBy(*WORD))
-    current = materialize(pieces.withColumn("current", is_current).where("current"))
-    runs = Series.of(current, ["session_id"], "first_line").number_runs("run", "stimulus").rows
+    """Join neighbouring pieces into trials."""
+    runs = Series.of(pieces, ["session_id"], "first_line").number_runs("run", "stimulus").rows
     trial_order = F.col("run").cast("int").alias("trial_order")
     return runs.groupBy("bucket", "session_id", trial_order, "stimulus").agg(
         F.min("first_line").alias("first_line"),
@@ -70,10 +68,11 @@ def stream_trial_segments(
 
     A late row can split a trial in two, so the lines are archived by month. A batch goes back only
     to the words of 64 lines that it adds to. The rest of a recording takes part as stored pieces,
-    which are appended to and never rewritten.
+    and other recordings are neither read nor written.
     """
-    store = Store.for_job(spark, out_dir, "trial-segments", Layout.hashed(buckets))
-    archive = store.beside("lines", Layout("month"))
+    store = Store.for_job(spark, out_dir, "trial-segments", Layout.hashed(buckets, "session_id"))
+    archive = store.beside("lines", Layout("month", sort_by="session_id"))
+    revised = {"pieces": Revised(WORD, "pieces"), "trials": Revised(["session_id"], "trials")}
 
     def update(rows: DataFrame, label: str) -> None:
         arrived = rows.where(gaze.is_trial_sample() & F.col("time_us").isNotNull()).select(
@@ -88,16 +87,16 @@ def stream_trial_segments(
         if not archive.has(label):
             archive.publish({"lines": arrived}, label, replace=[])
         touched = materialize(arrived.select("bucket", "month", *WORD).distinct())
-        parts = store.parts_of(touched)
-        stored = store.read("pieces", parts, like=PIECE_ORIGINS)
+        stored = store.read("pieces", store.parts_of(touched), like=PIECE_ORIGINS)
+        nearby = stored.where(key_ranges(touched, "session_id"))
+        earlier = materialize(semi_join(nearby, touched, ["session_id"]))
         their_months = F.explode(F.expr("sequence(first_month, last_month, INTERVAL 1 MONTH)"))
-        reopened = semi_join(stored, touched, WORD)
+        reopened = semi_join(earlier, touched, WORD)
         months = touched.select("month").union(reopened.select(their_months))
-        lines = semi_join(archive.read("lines", archive.parts_of(months)), touched, WORD)
-        renewed = _pieces(lines).withColumn("batch", F.lit(label))
-        trials = _trials(stack([renewed, semi_join(stored, touched, ["session_id"])]))
-        trials = replace_keys(store.read("trials", parts, trials), trials, ["session_id"], touched)
-        store.publish({"pieces": renewed, "trials": trials}, label, parts, append_to=["pieces"])
+        lines = archive.read("lines", archive.parts_of(months)).where(key_ranges(touched, *WORD))
+        renewed = _pieces(semi_join(lines, touched, WORD))
+        pieces = materialize(stack([renewed, earlier.join(touched, WORD, "left_anti")]))
+        store.upsert({"pieces": renewed, "trials": _trials(pieces)}, revised, label)
 
     follow(store, data_dir, "tracker_samples", update, batches)
     return store.read("trials", like=TRIALS).drop("bucket")

@@ -7,8 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from gazeloom.store import Layout, Store
-from gazeloom.workspace import materialize, shared_folder
+from gazeloom import filesystem
+from gazeloom.session import run_together
+from gazeloom.store import Layout, Revised, Store
+from gazeloom.workspace import materialize, releases_intermediates, shared_folder
 from tests.support import assert_rows
 
 
@@ -59,6 +61,30 @@ def test_compacting_merges_files_and_keeps_rows_and_labels(spark, tmp_path, tabl
     assert_rows(store.read("t"), [(study, value) for study in "ab" for value in range(3)])
 
 
+def test_an_upsert_replaces_the_listed_keys_even_by_nothing(spark, tmp_path, table):
+    revised = dict.fromkeys(["t", "keys"], Revised(["study"], "keys"))
+    first = table(("a", 1), ("b", 1), ("c", 1))
+    Store(spark, tmp_path).upsert({"t": first, "keys": first}, revised)
+    second = {"t": table(("a", 2), ("a", 3)), "keys": table(("a", 0), ("b", 0))}
+    store = Store(spark, tmp_path).upsert(second, revised)
+    assert_rows(store.read("t"), [("a", 2), ("a", 3), ("c", 1)])
+    store.compact().upsert(dict.fromkeys(revised, table(("c", 4))), revised)
+    assert_rows(Store(spark, tmp_path).read("t"), [("a", 2), ("a", 3), ("c", 4)])
+
+
+def test_opening_a_store_reads_only_the_end_of_a_long_ledger(spark, tmp_path, table, monkeypatch):
+    store = Store(spark, tmp_path, Layout("study")).publish({"t": table(("a", 1), ("b", 1))})
+    for number in range(1, 70):
+        store.publish({}, f"batch {number}", replace=["b"] if number == 64 else [])
+        assert Store(spark, tmp_path).n_commits == number + 1
+    read_text, paths = filesystem.read_text, []
+    monkeypatch.setattr(filesystem, "read_text", lambda *at: paths.append(at) or read_text(*at))
+    store = Store(spark, tmp_path)
+    assert len(paths) == 6 and store.has("batch 1") and store.has("batch 69")
+    assert_rows(store.read("t"), [("a", 1)])
+    assert [folder.part for folder in store.superseded()] == ["b"]
+
+
 def test_a_store_keeps_its_number_of_buckets(spark, tmp_path, table):
     store = Store(spark, tmp_path, Layout.hashed(2))
     store.publish({"t": table(("a", 1)).select("*", store.bucket_of("study"))})
@@ -98,6 +124,19 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_removes_only_its_own_tables_that_its_result_does_not_read(spark):
+    earlier, made = materialize(spark.range(1)), []
+
+    @releases_intermediates
+    def step():
+        made.extend(run_together(spark, materialize, [spark.range(2), spark.range(3)]))
+        return made[1].where("id > 0")
+
+    assert step().count() == 2
+    present = [filesystem.exists(spark, frame.inputFiles()[0]) for frame in (earlier, *made)]
+    assert present == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
