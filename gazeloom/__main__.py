@@ -25,7 +25,8 @@ def _parser() -> argparse.ArgumentParser:
             kind = str if option.default is None else type(option.default)
             flag = f"--{option.name.replace('_', '-')}"
             hint = f"default: {option.default}"
-            command.add_argument(flag, type=kind, default=option.default, help=hint)
+            how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            command.add_argument(flag, default=option.default, help=hint, **how)
     return parser
 
 

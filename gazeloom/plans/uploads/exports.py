@@ -13,7 +13,7 @@ from gazeloom.operators.columns import compute_once
 from gazeloom.sources.delimited import COMMA, TAB, column_index, data_rows, with_header
 from gazeloom.sources.files import read_uploads, set_aside
 from gazeloom.store import Store
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
 # Sample reports: the columns that must not change within a file, those that each eye has under
 # its own prefix, and the mark for a missing value.
@@ -56,8 +56,9 @@ def _report_faults(files: DataFrame, lines: DataFrame) -> DataFrame:
     return set_aside(faulty, F.coalesce("fault", F.lit("no data lines")))
 
 
+@releases_intermediates
 def read_sample_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quoted: bool = False
 ) -> DataFrame:
     """Read one-trial sample reports, taking the columns of the eye that was tracked."""
     files = read_uploads(spark, data_dir, "sample_report")
@@ -67,7 +68,7 @@ def read_sample_reports(
         for name, header in REPORT_EYE_COLUMNS.items()
     }
     fields = {**REPORT_CONSTANTS, "time_ms": "TIMESTAMP", **per_eye}
-    lines = data_rows(with_header(files, TAB), fields)
+    lines = data_rows(with_header(files, TAB, quoted=quoted), fields, quoted=quoted)
     rejected = materialize(_report_faults(files, lines))
     accepted = lines.join(rejected, "file_id", "left_anti").withColumn("eye", F.upper("eye"))
 
@@ -105,13 +106,13 @@ def _first_flag(indexes: str) -> Column:
     return F.get(F.array_compact(flags), 0)
 
 
-def read_hit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_hit_exports(spark: SparkSession, data_dir: str, quoted: bool = False) -> DataFrame:
     """Reduce exports, whose hit columns differ from list to list, to a flag for each role."""
     files = compute_once(
-        with_header(read_uploads(spark, data_dir, "hit_export")),
+        with_header(read_uploads(spark, data_dir, "hit_export"), quoted=quoted),
         {"targets": _hit_indexes(distractor=False), "distractors": _hit_indexes(distractor=True)},
     )
-    rows = data_rows(files, HIT_EXPORT_COLUMNS, "targets", "distractors")
+    rows = data_rows(files, HIT_EXPORT_COLUMNS, "targets", "distractors", quoted=quoted)
     return rows.withColumn("time_ms", parse_integer("time_ms")).select(
         "file_id",
         "line_no",
@@ -121,12 +122,12 @@ def read_hit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _folder_mappings(maps: DataFrame) -> DataFrame:
+def _folder_mappings(maps: DataFrame, quoted: bool) -> DataFrame:
     """For each folder, the raw column that its newest map gives for each of our names."""
     versions = maps.select(folder_path("file_path").alias("folder"), "modified_at", "file_id")
     newest = last_per_key(versions, ["folder"], ["modified_at", "file_id"])
     fields = {name: name for name in ("table", "format", "raw_column", "mapped_column")}
-    lines = data_rows(with_header(maps, COMMA), fields).where(
+    lines = data_rows(with_header(maps, COMMA, quoted=quoted), fields, quoted=quoted).where(
         (F.col("table") == MAPPED_TABLE)
         & (F.col("format") == MAPPED_FORMAT)
         & F.col("raw_column").isNotNull()
@@ -140,14 +141,18 @@ def _folder_mappings(maps: DataFrame) -> DataFrame:
     return newest.join(sources, "file_id", "left").drop("file_id", "modified_at")
 
 
-def map_export_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releases_intermediates
+def map_export_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quoted: bool = False
+) -> DataFrame:
     """Select and rename the columns of exports by the map that lies in the same folder."""
-    mappings = materialize(_folder_mappings(read_uploads(spark, data_dir, "column_map")))
+    mappings = materialize(_folder_mappings(read_uploads(spark, data_dir, "column_map"), quoted))
     exports = read_uploads(spark, data_dir, "hit_export")
     exports = exports.withColumn("folder", folder_path("file_path"))
     indexes = {name: column_index(F.col(f"raw_{name}")) for name in MAPPED_COLUMNS}
+    files = with_header(exports.join(mappings, "folder"), quoted=quoted)
     samples = (
-        data_rows(with_header(exports.join(mappings, "folder")), indexes)
+        data_rows(files, indexes, quoted=quoted)
         .withColumns({"t": parse_integer("t"), "x": parse_number("x"), "y": parse_number("y")})
         .select("file_id", "line_no", *MAPPED_COLUMNS)
     )

@@ -10,18 +10,20 @@ from gazeloom.functions.text import file_name, first_match, piece, replace_first
 from gazeloom.sources.files import read_uploads
 from gazeloom.sources.xml import numbered_elements, read_elements
 from gazeloom.store import Store
+from gazeloom.workspace import releases_intermediates
 
 STIMULUS_FIELDS = "GUID string, Name string, Type string, StimulusFile string"
 MEDIA_EXTENSION = r"\.(?:mov|jpg|png|avi)"
 
 
+@releases_intermediates
 def read_stimulus_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the key from stimulus ids to clean names, files and trial numbers.
 
     A log is named ``log-<batch>-<age>-<list>.xml``, and the list may carry a version number.
     """
     files = read_uploads(spark, data_dir, "stimulus_log")
-    logs, malformed = read_elements(files, "Log", "Stimulus", STIMULUS_FIELDS)
+    logs, malformed = read_elements(files, "Stimulus", STIMULUS_FIELDS)
     log_name = F.regexp_replace(file_name("file_path"), r"\.xml\z", "")
     name = replace_first("element.Name", MEDIA_EXTENSION)
     unnumbered = F.regexp_replace(name, f"_*{DIGITS}", "")

@@ -14,6 +14,7 @@ from gazeloom.sources import look_logs
 from gazeloom.sources.files import read_uploads
 from gazeloom.sources.workbooks import read_cells, sheet_rows
 from gazeloom.store import Layout, Store
+from gazeloom.workspace import releases_intermediates
 
 # One list per sheet: our name for each column of the first row.
 ORDER_HEADERS = {
@@ -38,6 +39,9 @@ SIDE_LETTERS = {"LEFT": "L", "RIGHT": "R"}
 # Column A holds both the titles of the stacked lists and the numbers of their trials.
 TRIAL_NUMBERS = [str(number) for number in range(1, 19)]
 
+# Sheets are written with at most this many columns, so that one stray cell can't widen them all.
+MAX_CSV_COLUMNS = 64
+
 
 def _cell(col_no: Column | int) -> Column:
     return F.try_element_at("cells", F.lit(col_no))
@@ -60,19 +64,26 @@ def _first_sheets(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFr
     return sheet_rows(cells.where("sheet_no = 1")), unreadable
 
 
+@releases_intermediates
 def unroll_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Return every cell of the order workbooks, and write their rows as CSV by sheet name."""
+    """Return every cell of the order workbooks, and write their rows as CSV by sheet name.
+
+    Cells to the right of ``MAX_CSV_COLUMNS`` go to the table ``far_cells``, one per line.
+    """
     files = read_uploads(spark, data_dir, "order_workbook", "grouped_workbook")
     cells, unreadable = read_cells(files)
-    width = cells.agg(F.max("col_no")).first()[0] or 0
+    is_far = F.col("col_no") > MAX_CSV_COLUMNS
+    width = cells.where(~is_far).agg(F.max("col_no")).first()[0] or 0
     columns = [f"try_element_at(cells, {col_no}) AS col_{col_no}" for col_no in range(1, width + 1)]
-    rows = sheet_rows(cells).selectExpr("* EXCEPT (cells)", *columns)
+    rows = sheet_rows(cells.where(~is_far)).selectExpr("* EXCEPT (cells)", *columns)
     store = Store.for_job(spark, out_dir, "sheets", Layout("sheet_name", "csv"))
-    store.publish({"rows": rows.sortWithinPartitions("sheet_name", "file_id", "row_no")})
+    ordered = rows.sortWithinPartitions("sheet_name", "file_id", "row_no")
+    store.publish({"rows": ordered, "far_cells": cells.where(is_far)})
     store.beside("unreadable").publish({"set_aside": unreadable})
     return cells.select("file_id", "sheet_no", "row_no", "col_no", "sheet_name", "cell_text")
 
 
+@releases_intermediates
 def read_workbook_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -94,6 +105,7 @@ def read_workbook_orders(
     return store.publish({"trials": trials, "set_aside": unreadable}).read("trials")
 
 
+@releases_intermediates
 def read_grouped_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -115,6 +127,7 @@ def read_grouped_orders(
     return store.publish({"trials": trials, "set_aside": unreadable}).read("trials")
 
 
+@releases_intermediates
 def read_look_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -142,6 +142,23 @@ RAW_TABLES: dict[str, Columns] = {
         "modified_at": "timestamp_ntz",
         "content": "binary",
     },
+    "study_folders": {
+        "file_id": "bigint",
+        "folder": "string",
+        "table_name": "string",
+        "content": "binary",
+    },
+    "study_settings": {
+        "setting_id": "bigint",
+        "study": "string",
+        "cite": "string",
+        "shortcite": "string",
+        "onset_ms": "int",
+        "screen_w": "int",
+        "screen_h": "int",
+        "replacements": "array<struct<old_text:string,new_text:string>>",
+        "pictures": "array<struct<image:string,english_label:string,novelty:string>>",
+    },
 }
 
 # The first column of each common table is its key.
@@ -217,6 +234,7 @@ COMMON_TABLES: dict[str, Columns] = {
 
 # The common tables that every analysis needs. Hand-coded studies have no positions or regions.
 CORE_TABLES = ("administrations", "stimuli", "trial_types", "trials", "aoi_timepoints")
+POSITION_TABLES = ("aoi_region_sets", "xy_timepoints")
 
 TABLES: dict[str, Columns] = {**RAW_TABLES, **COMMON_TABLES}
 

@@ -14,30 +14,54 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.text import empty_to_null
 from gazeloom.operators.columns import compute_once
-from gazeloom.sources.files import numbered_lines, text_lines
+from gazeloom.sources.files import LINE_END, decoded, numbered_lines, text_lines
 
 TAB = "\t"
 COMMA = ","
 
+# A cell in quotes as in RFC 4180. The patterns never step back, so cells may be of any length.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_RECORD = rf'((?:[^"\r\n]++|(?<![^,\t\r\n]){_QUOTED}|")*+)(?:{LINE_END}|\z)'
+
 
 def detect_delimiter(header_line: Column) -> Column:
     """Tab if the header has one, otherwise comma."""
     return F.when(header_line.contains(TAB), TAB).otherwise(COMMA)
 
 
+def _cells(line: Column, delimiter: Column, quoted: bool) -> Column:
+    """The cells of a line, without their quotes if it may have any."""
+    plain = F.split(line, delimiter)
+    if not quoted:
+        return plain
+
+    def unquoted(text: Column) -> Column:
+        inside = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.like('"%"'), inside).otherwise(text)
+
+    pattern = F.format_string(f"({_QUOTED}|[^%1$s]*+)%1$s", delimiter)
+    cells = F.regexp_extract_all(F.concat(line, delimiter), pattern)
+    return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(plain)
+
+
 def with_header(
-    files: DataFrame, delimiter: str | None = None, header_no: Column | int = 1
+    files: DataFrame,
+    delimiter: str | None = None,
+    header_no: Column | int = 1,
+    quoted: bool = False,
 ) -> DataFrame:
     """Add each file's ``lines``, its ``header`` as an array, its ``header_no`` and ``delimiter``.
 
     ``header_no`` counts from 1 and may be an expression over ``lines``. Without a ``delimiter``,
-    each file's own is detected.
+    each file's own is detected. ``quoted`` cells may hold delimiters, doubled quotes and line
+    breaks, which then don't end the line; otherwise a quote is a character like any other.
     """
     line = F.get("lines", F.col("header_no") - 1)
-    files = compute_once(files, {"lines": text_lines()})
+    lines = F.regexp_extract_all(decoded(), F.lit(_RECORD)) if quoted else text_lines()
+    files = compute_once(files, {"lines": lines})
     files = compute_once(files, {"header_no": F.lit(header_no).cast("int")})
     separator = F.lit(delimiter) if delimiter else detect_delimiter(line)
-    return compute_once(files, {"delimiter": separator, "header": F.split(line, separator)})
+    return compute_once(files, {"delimiter": separator, "header": _cells(line, separator, quoted)})
 
 
 def column_index(*names: Column | str, header: Column | str = "header") -> Column:
@@ -51,7 +75,9 @@ def cell(cells: Column | str, index: Column) -> Column:
     return empty_to_null(F.get(cells, index))
 
 
-def data_rows(headed: DataFrame, columns: Mapping[str, Column | str], *keep: str) -> DataFrame:
+def data_rows(
+    headed: DataFrame, columns: Mapping[str, Column | str], *keep: str, quoted: bool = False
+) -> DataFrame:
     """One row per non-empty line below the header, with its file, number, text and ``cells``.
 
     ``columns`` maps each new text column to its name in the header, or to an expression for its
@@ -63,7 +89,7 @@ def data_rows(headed: DataFrame, columns: Mapping[str, Column | str], *keep: str
     }
     indexed = compute_once(headed, indexes)
     lines = numbered_lines(indexed, *keep, "header_no", "delimiter", *indexes)
-    cells = F.split("line", F.col("delimiter"))
+    cells = _cells(F.col("line"), F.col("delimiter"), quoted)
     rows = compute_once(lines.where("line_no > header_no"), {"cells": cells})
     named = [cell("cells", F.col(f"_index_{name}")).alias(name) for name in columns]
     return rows.select("file_id", *keep, "line_no", "line", "cells", *named)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom import filesystem
 from gazeloom.operators.aggregates import last_per_key
 from gazeloom.session import busy_partitions
+from gazeloom.sources.listing import overlooked_files
 from gazeloom.sources.tables import read_table, table_path
 from gazeloom.workspace import materialize
 
@@ -33,34 +36,55 @@ def read_uploads(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
 def read_upload_folder(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
     """The files at any depth under ``<folder>/<kind>/<study>``, with the columns of ``lab_files``.
 
-    A file's id is a hash of its path, so it doesn't change when other files arrive. Spark skips
-    empty files and those whose names start with a dot or an underscore.
+    A file's id is a hash of its path, so it doesn't change when other files arrive. Every file gets
+    a row, also if it is empty or its name starts with a dot or an underscore.
     """
     root = filesystem.qualified(spark, folder)
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There are no uploads at {folder}.")
-    roots = [f"{root}/{kind}" for kind in kinds if filesystem.exists(spark, f"{root}/{kind}")]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(roots)
-    relative = F.substr("path", F.lit(len(root) + 2))
-    kind_and_path = F.split(relative, "/", 2)
-    return files.select(
-        F.xxhash64(relative).alias("file_id"),
+    present = [kind for kind in kinds if filesystem.exists(spark, f"{root}/{kind}")]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{root}/{kind}" for kind in present]).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+    kind_and_path = F.split("path", "/", 2)
+    return files.unionByName(overlooked_files(files, root, present)).select(
+        F.xxhash64("path").alias("file_id"),
         F.substring_index(kind_and_path[1], "/", 1).alias("study"),
         kind_and_path[0].alias("kind"),
         kind_and_path[1].alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("modified_at").cast("timestamp_ntz"),
         "content",
     )
 
 
-def newest_versions(files: DataFrame) -> DataFrame:
+def newest_versions(
+    files: DataFrame, path: Sequence[str] = ("file_path",), age: Sequence[str] = ("modified_at",)
+) -> DataFrame:
     """Of the uploads to one path, the last modified; of equally old ones, the last to arrive."""
-    versions = files.select("file_path", "modified_at", "file_id")
-    newest = last_per_key(versions, ["file_path"], ["modified_at", "file_id"])
+    versions = files.select(*path, *age, "file_id")
+    newest = last_per_key(versions, path, [*age, "file_id"])
     # Outdated versions are few, so dropping them spares the files' bytes a shuffle.
     return files.join(materialize(versions.subtract(newest)), "file_id", "left_anti")
 
 
+def _valid_utf8(content: Column) -> Column:
+    """UTF-8 without its invalid bytes.
+
+    Spark can only turn those into U+FFFD, so the text is first parted at the ones it really has.
+    """
+    mark, text = "\ufffd", content.cast("string")
+
+    def cleaned(part: Column) -> Column:
+        marked = F.make_valid_utf8(F.encode(part, "ISO-8859-1").cast("string"))
+        return F.replace(marked, F.lit(mark))
+
+    parts = F.split(F.decode(content, "ISO-8859-1"), mark.encode().decode("latin-1"))
+    return F.coalesce(F.try_validate_utf8(text), F.array_join(F.transform(parts, cleaned), mark))
+
+
 def decoded(content: Column | str = "content") -> Column:
     """A file's text: UTF-16LE if it starts with that byte order mark, otherwise UTF-8.
 
@@ -69,7 +93,7 @@ def decoded(content: Column | str = "content") -> Column:
     content = F.col(content) if isinstance(content, str) else content
     units = F.regexp_replace(F.decode(content, "ISO-8859-1"), _UTF16_UNITS, "$1")
     from_utf16 = F.decode(F.encode(units, "ISO-8859-1"), "UTF-16LE")
-    from_utf8 = F.replace(F.make_valid_utf8(content.cast("string")), F.lit("\ufffd"))
+    from_utf8 = _valid_utf8(content)
     text = F.when(F.substring(content, 1, 2) == F.lit(_UTF16_MARK), from_utf16).otherwise(from_utf8)
     return F.ltrim(text, F.lit("\ufeff"))
 

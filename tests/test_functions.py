@@ -26,6 +26,8 @@ def test_damaged_text_loses_only_its_damaged_bytes(apply):
         b"": "",
         b"\xef\xbb\xbfcaf\xc3\xa9": "café",
         b"a\xff\xfeb\xc3": "ab",
+        b"a\xef\xbf\xbd": "a\ufffd",
+        b"\xef\xef\xbf\xbda\xff\xef\xbf\xbd": "\ufffda\ufffd",
         utf16("a😀\n" * 50_000): "a😀\n" * 50_000,
         utf16("a😀")[:-2]: "a",
         utf16("ab")[:-1]: "a",
