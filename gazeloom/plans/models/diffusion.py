@@ -29,9 +29,10 @@ MAX_ITERATIONS = 500
 
 FIT_COLUMNS = (*START, "deviance")
 
-# The search runs on logarithms and log-odds. These limits keep it off the open ends of their range.
-_LOG_LIMIT = 4.5
-_LOG_ODDS_LIMIT = 12
+# The search runs on logarithms and log-odds. Beyond these limits the density would overflow,
+# or a share would be too close to 1 for floating point to tell them apart.
+_LOG_LIMIT = 50
+_LOG_ODDS_LIMIT = 25
 
 
 def _log_density(

@@ -9,7 +9,7 @@ from gazeloom.functions.arithmetic import is_finite, logistic
 from gazeloom.operators.reshape import stack
 from gazeloom.plans.analysis.star import Star, tally, target_share
 from gazeloom.plans.analysis.timecourses import RESPONSE_LAG_MS
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
 # The time and age at which the fitted probability is reported. Both predictors are measured from
 # there during the fit, which keeps the equations well conditioned.
@@ -17,23 +17,37 @@ TYPICAL_SECONDS = 1
 TYPICAL_YEARS = 2
 
 # Newton's method doubles its correct digits with each step, so a step this small leaves none to
-# gain. Where the outcomes can be separated, the steps never shrink and the fit is given up.
+# gain. Halved steps always get there, so a fit that takes more passes than this is an error.
 TOLERANCE = 1e-6
-MAX_STEPS = 30
+MAX_PASSES = 500
 
 # Predictors are collinear if the determinant falls below this share of its greatest possible size.
 SINGULAR = 1e-12
 
+# Differences below this share of what is compared come from rounding.
+ROUNDING = 1e-9
 
-def _newton_step(cells: DataFrame, fits: DataFrame, key: str) -> DataFrame:
-    """Improve the coefficients b0, b1 and b2 of all fits with one pass over their cells."""
-    log_odds = F.expr("b0 + b1 * x1 + b2 * x2")
+# A fit under way: where it stands, the step that it tries next, and the loss where it stands.
+_STATE = ("a0", "a1", "a2", "e0", "e1", "e2", "loss_before")
+
+
+def _newton_pass(cells: DataFrame, fits: DataFrame, key: str) -> DataFrame:
+    """Try the next step of all fits with one pass over their cells.
+
+    A step that raises the loss is halved. One that helps some looks and harms none would do so
+    however often it were taken: the outcomes are separated, and the fit is dropped.
+    """
+    tried = fits.selectExpr("*", *(f"a{n} + e{n} AS b{n}" for n in range(3)))
     sums = (
-        cells.join(fits, key)
-        .withColumns({"p": logistic(log_odds), "q": logistic(-log_odds)})
+        cells.join(tried, key)
+        .selectExpr("*", "b0 + b1 * x1 + b2 * x2 AS z", "e0 + e1 * x1 + e2 * x2 AS push")
+        .withColumns({"p": logistic(F.col("z")), "q": logistic(-F.col("z"))})
         .selectExpr("*", "n_looks * p * q AS w", "n_target * q - (n_looks - n_target) * p AS r")
-        .groupBy(key, "b0", "b1", "b2")
+        .groupBy(key, "b0", "b1", "b2", *_STATE)
         .agg(
+            F.expr("sum(n_looks * (greatest(z, 0) + log1p(exp(-abs(z)))) - n_target * z) AS loss"),
+            F.expr("max(abs(push)) AS reach"),
+            F.expr("max(IF(IF(push > 0, n_target < n_looks, n_target > 0), abs(push), 0)) AS harm"),
             F.expr("sum(w) AS w"),
             F.expr("try_divide(sum(w * x1), sum(w)) AS m1"),
             F.expr("try_divide(sum(w * x2), sum(w)) AS m2"),
@@ -46,8 +60,9 @@ def _newton_step(cells: DataFrame, fits: DataFrame, key: str) -> DataFrame:
         )
     )
     # Around the weighted means the intercept drops out, which leaves two equations for the slopes.
-    centred = sums.selectExpr(
+    centred = sums.where(f"harm >= {ROUNDING} * reach").selectExpr(
         "*",
+        f"loss > loss_before * (1 + {ROUNDING}) AS overshot",
         "s11 - w * m1 * m1 AS c11",
         "s12 - w * m1 * m2 AS c12",
         "s22 - w * m2 * m2 AS c22",
@@ -56,33 +71,42 @@ def _newton_step(cells: DataFrame, fits: DataFrame, key: str) -> DataFrame:
     )
     steps = (
         centred.selectExpr("*", "c11 * c22 - c12 * c12 AS det")
-        .where(F.col("det") > SINGULAR * F.col("s11") * F.col("s22"))
-        .selectExpr("*", "(c22 * g1 - c12 * g2) / det AS d1", "(c11 * g2 - c12 * g1) / det AS d2")
-        .selectExpr("*", "r / w - m1 * d1 - m2 * d2 AS d0")
+        .where(f"overshot OR det > {SINGULAR} * s11 * s22")
+        .selectExpr("*", "try_divide(c22 * g1 - c12 * g2, det) AS d1")
+        .selectExpr("*", "try_divide(c11 * g2 - c12 * g1, det) AS d2")
+        .selectExpr("*", "try_divide(r, w) - m1 * d1 - m2 * d2 AS d0")
+    )
+    return steps.selectExpr(
+        key,
+        *(f"IF(overshot, a{n}, b{n}) AS a{n}" for n in range(3)),
+        *(f"IF(overshot, e{n} / 2, d{n}) AS e{n}" for n in range(3)),
+        "IF(overshot, loss_before, loss) AS loss_before",
+        f"NOT overshot AND greatest(abs(d0), abs(d1), abs(d2)) < {TOLERANCE} AS converged",
     )
-    converged = f"greatest(abs(d0), abs(d1), abs(d2)) < {TOLERANCE} AS converged"
-    return steps.selectExpr(key, "b0 + d0 AS b0", "b1 + d1 AS b1", "b2 + d2 AS b2", converged)
 
 
 def fit_logit(cells: DataFrame, key: str) -> DataFrame:
     """Maximum-likelihood b0, b1 and b2 for each key, from cells of x1, x2, n_looks and n_target.
 
-    All keys are fitted side by side. Those without a unique finite maximum get no row.
+    All keys are fitted side by side. Those whose predictors are collinear or whose outcomes are
+    separated have no unique finite maximum and get no row. No other fit is given up.
     """
     outcomes = cells.groupBy(key).agg(target_share())
     fits = outcomes.where("share > 0 AND share < 1").selectExpr(
-        key, "0D AS b0", "0D AS b1", "0D AS b2"
+        key, *(f"0D AS {name}" for name in _STATE[:-1]), "double('inf') AS loss_before"
     )
     finished = []
-    for _ in range(MAX_STEPS):
-        stepped = materialize(_newton_step(cells, fits, key))
+    for _ in range(MAX_PASSES):
+        stepped = materialize(_newton_pass(cells, fits, key))
         finished.append(stepped.where("converged"))
         fits = stepped.where("NOT converged")
         if fits.isEmpty():
-            break
-    return stack(finished).drop("converged")
+            final = stack(finished).selectExpr(key, *(f"a{n} + e{n} AS b{n}" for n in range(3)))
+            return materialize(final)
+    raise ArithmeticError(f"The fit of {key} {fits.first()[key]} doesn't converge.")
 
 
+@releases_intermediates
 def fit_accuracy_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the odds of looking at the target rise per second and per year of age in each dataset.
 
