@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom import filesystem
+from gazeloom.functions import bitmaps
 from gazeloom.functions.arithmetic import ceil_div, floor_div
 from gazeloom.operators.joins import join_null_safe
+from gazeloom.operators.reshape import stack
 from gazeloom.operators.time_words import time_words
 from gazeloom.plans.quality.rules import RULE_COLUMNS, count_violations, find_violations, rules_for
-from gazeloom.schemas import COMMON_TABLES, CORE_TABLES, STEP_MS
+from gazeloom.schemas import COMMON_TABLES, CORE_TABLES, STEP_MS, key_of
+from gazeloom.session import run_together, split_hot_join_keys
 from gazeloom.sources.tables import literal_table, read_table, read_tables, table_path
 from gazeloom.store import Store
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
 
 def _structure_findings(found: Mapping[str, DataFrame]) -> Iterator[tuple[str, str, str]]:
@@ -30,37 +34,74 @@ def _structure_findings(found: Mapping[str, DataFrame]) -> Iterator[tuple[str, s
                 yield table, "error", f"{column} is {types.get(column, 'absent')}, not {expected}"
 
 
+def _as_declared(spark: SparkSession, table: str, found: DataFrame | None) -> DataFrame:
+    """A table in its declared types. What is absent or can't be cast is null, or has no rows."""
+    rows = spark.range(0).select() if found is None else found
+    types = dict(rows.dtypes)
+
+    def declared(column: str, data_type: str) -> str:
+        if types.get(column) == data_type:
+            return column
+        value = column if column in types else "NULL"
+        numeric = types.get(column, "").startswith(("float", "double", "decimal"))
+        return f"try_cast({value if numeric else f'string({value})'} AS {data_type}) AS {column}"
+
+    return rows.selectExpr(*starmap(declared, COMMON_TABLES[table].items()))
+
+
+def _gap_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A warning for each table whose ids aren't exactly those from 0 to its last row's number."""
+    ids = stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"{key_of(name)} AS id")
+        for name, rows in tables.items()
+    )
+    words = ids.groupBy("table_name", bitmaps.word("id")).agg(
+        F.bit_count(F.bit_or(bitmaps.bit("id"))).alias("n_ids"),
+        *map(F.expr, ("count(*) AS n_rows", "min(id) AS least", "max(id) AS greatest")),
+    )
+    dense = "sum(n_ids) = sum(n_rows) AND min(least) = 0 AND max(greatest) = sum(n_rows) - 1"
+    judged = words.groupBy("table_name").agg(F.expr(f"{dense} AS dense"))
+    return judged.where("dense IS NOT TRUE").selectExpr(
+        "table_name", "'warning' AS severity", "'the ids are not dense from 0' AS finding"
+    )
+
+
+@releases_intermediates
 def validate_processed_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count the rows that break each rule on keys, references, required values and domains.
 
-    Writes the ``findings`` on absent tables and wrong columns, the offending rows as
-    ``violations``, the returned ``summary``, and the one-row ``verdict``. A table with wrong
-    columns fails the verdict and is left out of the other checks.
+    Every rule among the five core tables is returned, whatever is wrong with them: a column of
+    another type is checked as far as it can be cast. Written are the ``findings`` on absent tables,
+    wrong columns and ids with gaps, the offending rows as ``violations``, a ``summary`` that also
+    covers the other common tables that are present, and the one-row ``verdict``.
     """
+    split_hot_join_keys(spark)
     paths = {name: table_path(data_dir, name) for name in COMMON_TABLES}
-    found = {
-        name: spark.read.parquet(path)
-        for name, path in paths.items()
-        if filesystem.exists(spark, path)
-    }
+    paths = {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
+    if not paths:
+        raise FileNotFoundError(f"There are no common tables in {data_dir}.")
+    found = dict(zip(paths, run_together(spark, lambda at: spark.read.parquet(at), paths.values())))
     findings = list(_structure_findings(found))
     broken = {table for table, severity, _ in findings if severity == "error"}
-    tables = {name: read_table(spark, data_dir, name) for name in found if name not in broken}
-    if not tables:
-        raise ValueError(f"No table in {data_dir} can be validated: {findings}")
+    tables = {name: _as_declared(spark, name, found.get(name)) for name in (*CORE_TABLES, *found)}
 
+    structure = literal_table(spark, ("table_name", "severity", "finding"), findings)
     draft = Store.for_job(spark, out_dir, "validation").draft(
         {
-            "findings": literal_table(spark, ("table_name", "severity", "finding"), findings),
+            "findings": structure.unionByName(_gap_findings(tables)),
             "violations": find_violations(tables),
         }
     )
     violations = draft.read("violations")
-    rules = [(rule.table, rule.column, rule.kind) for rule in rules_for(tables)]
+    core = rules_for(CORE_TABLES)
+    rules = [
+        (rule.table, rule.column, rule.kind, "core" if rule in core else "further")
+        for rule in rules_for(tables)
+    ]
     summary = (
-        literal_table(spark, RULE_COLUMNS, rules)
+        literal_table(spark, (*RULE_COLUMNS, "scope"), rules)
         .join(count_violations(violations), list(RULE_COLUMNS), "left")
         .fillna(0, ["n_violations"])
     )
@@ -69,9 +110,11 @@ def validate_processed_tables(
         F.count("*").alias("n_violations"),
         F.lit(len(broken)).alias("n_broken_tables"),
     )
-    return draft.add({"summary": summary, "verdict": verdict}).commit().read("summary")
+    store = draft.add({"summary": summary, "verdict": verdict}).commit()
+    return store.read("summary").where("scope = 'core'").drop("scope")
 
 
+@releases_intermediates
 def quarantine_orphan_timepoints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

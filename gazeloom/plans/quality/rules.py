@@ -12,6 +12,7 @@ from gazeloom import schemas
 from gazeloom.functions import bitmaps
 from gazeloom.operators.reshape import stack
 from gazeloom.schemas import COMMON_TABLES, key_of
+from gazeloom.store import Store
 from gazeloom.workspace import materialize
 
 RULE_COLUMNS = ("table_name", "column_name", "rule")
@@ -86,6 +87,11 @@ def rules_for(tables: Collection[str]) -> list[Rule]:
     return [rule for rule in RULES if rule.table in tables and rule.parent in (None, *tables)]
 
 
+def references_of(table: str) -> list[Rule]:
+    """The columns of a table that hold the ids of another."""
+    return [rule for rule in RULES if rule.table == table and rule.parent]
+
+
 def find_violations(tables: Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
     """One row for each offending row and rule, with the row's id and the row itself as JSON.
 
@@ -125,6 +131,22 @@ def count_violations(violations: DataFrame, within: Sequence[str] = ()) -> DataF
     )
 
 
+def publish_validated(
+    store: Store,
+    tables: Mapping[str, DataFrame],
+    referred_to: Mapping[str, DataFrame] | None = None,
+) -> Store:
+    """Publish tables together with the ``violations`` in what was written, and their ``summary``.
+
+    ``referred_to`` holds tables that are stored elsewhere, in which references are looked up.
+    """
+    draft = store.draft(tables)
+    written = {name: draft.read(name) for name in tables if name in COMMON_TABLES}
+    violations = find_violations({**(referred_to or {}), **written})
+    draft.add({"violations": violations.where(F.col("table_name").isin(*written))})
+    return draft.add({"summary": count_violations(draft.read("violations"))}).commit()
+
+
 def _id_faults(
     tables: Mapping[str, DataFrame], rules: Sequence[Rule], within: Sequence[str]
 ) -> DataFrame:
