@@ -1,92 +1,170 @@
-"""The entry point that imports every study, whatever its format, into one store."""
+"""The entry points that import every study, whatever its format, and report on all of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazeloom.functions.recode import look_score
+from gazeloom.operators.aggregates import mean_with_spread
+from gazeloom.operators.joins import join_null_safe
 from gazeloom.operators.numbering import number_rows
-from gazeloom.plans.imports import exports, intervals, tracker
-from gazeloom.plans.imports.common_tables import publish_delivery
-from gazeloom.plans.imports.delivery import Delivery, session_delivery
-from gazeloom.plans.imports.sheets import sheet_delivery
+from gazeloom.plans.imports.common_tables import dataset_name, publish_delivery
+from gazeloom.plans.imports.delivery import Delivery
+from gazeloom.plans.imports.families import SESSION_FAMILIES, families_delivery
+from gazeloom.plans.imports.sheets import SHEET_FAMILY, sheet_delivery
+from gazeloom.plans.publishing.pooling import pooled_tables
+from gazeloom.plans.quality.rules import publish_validated
 from gazeloom.session import run_together
 from gazeloom.sources.logs import of_family
-from gazeloom.sources.sheets import read_sheets
-from gazeloom.sources.tables import read_tables
+from gazeloom.sources.sheets import LAST_FRAME_MS, read_sheets
+from gazeloom.sources.tables import read_table, read_tables
 from gazeloom.store import Layout, Store
-from gazeloom.workspace import materialize
-
-SHEET_FAMILY = "sheet"
-
-# Raw format -> the table that holds its rows, and the function that turns them into looks.
-SESSION_FAMILIES = {
-    "tracker": ("tracker_samples", tracker.tracker_looks),
-    "messages": ("tracker_samples", tracker.message_looks),
-    "frames": ("look_intervals", intervals.log_looks),
-    "tiers": ("look_intervals", intervals.tier_looks),
-    "flags": ("gaze_exports", exports.flag_looks),
-    "hits": ("gaze_exports", exports.hit_looks),
-    "labels": ("gaze_exports", exports.label_looks),
-    "steps": ("gaze_exports", exports.step_looks),
+from gazeloom.workspace import materialize, new_folder, releases_intermediates
+
+# The raw table that holds the rows of each format.
+RAW_TABLE_OF = {
+    **{family: table for family, (table, _) in SESSION_FAMILIES.items()},
+    SHEET_FAMILY: "coding_sheets",
 }
 
 
+@releases_intermediates
 def import_all_studies(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Import all studies, or the named one, and report what the store holds for each dataset.
 
-    The studies of one format are imported together and become visible together, once validated.
-    Run again with the same ``out_dir``, the job skips the datasets that are already there, unless
-    they have gained or lost sessions or sheets.
+    A dataset is a study in one format, and is stored under that name. Its number, which moves when
+    other studies arrive, is kept apart in the ``catalog`` beside the store. The datasets of one
+    raw table become visible together, once validated. Run again with the same ``out_dir``, the job
+    imports only those whose input has changed, unless ``force`` is set.
     """
-    store = Store.for_job(spark, out_dir, "datasets", Layout("dataset_id"))
-    catalog = materialize(dataset_catalog(spark, data_dir))
+    store = Store.for_job(spark, out_dir, "datasets", Layout("dataset"))
+    mapping = store.beside("catalog").publish({"catalog": dataset_catalog(spark, data_dir)})
+    catalog = mapping.read("catalog")
     if study is not None:
         catalog = catalog.where(F.col("study") == study)
-    finished = store.read("validation", like=catalog)
-    pending = materialize(catalog.join(finished, catalog.columns, "left_anti"))
+    finished = store.read("validation", like=catalog).where(F.lit(not force))
+    pending = materialize(catalog.join(finished, ["dataset", "fingerprint"], "left_anti"))
+    waiting = of_family(pending, *RAW_TABLE_OF).select("family").distinct().collect()
 
-    def import_family(family: str) -> None:
-        datasets = of_family(pending, family)
-        publish_delivery(store, _delivery(spark, data_dir, family, datasets), datasets)
+    @releases_intermediates
+    def import_table(table: str) -> None:
+        families = [row.family for row in waiting if RAW_TABLE_OF[row.family] == table]
+        datasets = of_family(pending, *families).drop("dataset_id")
+        publish_delivery(store, _delivery(data_dir, families, datasets), datasets)
 
-    families = of_family(pending, SHEET_FAMILY, *SESSION_FAMILIES).select("family").distinct()
-    run_together(spark, import_family, [row.family for row in families.collect()])
+    run_together(spark, import_table, {RAW_TABLE_OF[row.family] for row in waiting})
     return _stock(store, catalog)
 
 
+def _content(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """For each key, a digest that changes if any of its rows comes, goes or is altered."""
+    digest = F.xxhash64(F.count("*"), F.sum(F.hash(*rows.columns)))
+    return rows.groupBy(*keys).agg(digest.alias(name))
+
+
 def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One numbered dataset per study and raw format, with its number of sessions or sheets."""
-    sessions, sheets = read_tables(spark, data_dir, "lab_sessions", "coding_sheets")
-    logged = sessions.groupBy("study", "family").agg(F.count("*").alias("n_sources"))
-    coded = sheets.groupBy("study", F.lit(SHEET_FAMILY).alias("family")).agg(
-        F.count_distinct("sheet_id").alias("n_sources")
+    """One numbered dataset per study and raw format, with its sessions or sheets in ``n_sources``.
+
+    The ``fingerprint`` covers all that an import reads: log entries, recorded rows and trial lists.
+    """
+    sessions, orders, sheets = read_tables(
+        spark, data_dir, "lab_sessions", "trial_orders", "coding_sheets"
     )
-    return number_rows(logged.unionByName(coded), "dataset_id", ["study", "family"])
+    logged = sessions.drop("notes").join(_content(orders, "listed", "order_id"), "order_id", "left")
+    for table in sorted({table for table, _ in SESSION_FAMILIES.values()}):
+        recorded = _content(read_table(spark, data_dir, table), table, "session_id")
+        logged = logged.join(recorded, "session_id", "left")
+    coded = _content(sheets, "coded", "study", "sheet_id").withColumn("family", F.lit(SHEET_FAMILY))
+
+    def digests(sources: DataFrame) -> DataFrame:
+        return sources.select("study", "family", F.xxhash64(*sources.columns).alias("digest"))
+
+    datasets = (
+        digests(logged)
+        .unionByName(digests(coded))
+        .groupBy("study", "family", dataset_name().alias("dataset"))
+        .agg(F.count("*").alias("n_sources"), F.bit_xor("digest").alias("fingerprint"))
+    )
+    return number_rows(datasets, "dataset_id", ["study", "family"])
 
 
-def _delivery(spark: SparkSession, data_dir: str, family: str, studies: DataFrame) -> Delivery:
-    if family == SHEET_FAMILY:
-        return sheet_delivery(read_sheets(spark, data_dir).join(studies, "study", "left_semi"))
-    table, find_looks = SESSION_FAMILIES[family]
-    rows, sessions, orders = read_tables(spark, data_dir, table, "lab_sessions", "trial_orders")
-    sessions = of_family(sessions, family).join(studies, "study", "left_semi")
-    set_aside = intervals.miscounted_logs(rows, sessions, orders) if family == "frames" else None
-    looks = materialize(find_looks(rows, sessions, orders))
-    return session_delivery(looks, sessions, orders, set_aside)
+def _delivery(data_dir: str, families: Sequence[str], datasets: DataFrame) -> Delivery:
+    spark = datasets.sparkSession
+    if SHEET_FAMILY in families:
+        sheets = read_sheets(spark, data_dir).join(datasets, "study", "left_semi")
+        return sheet_delivery(sheets, last_frame_ms=LAST_FRAME_MS)
+    logged = read_table(spark, data_dir, "lab_sessions").drop("notes")
+    sessions = materialize(logged.join(datasets, ["study", "family"], "left_semi"))
+    return families_delivery(data_dir, sessions, families)
 
 
 def _stock(store: Store, catalog: DataFrame) -> DataFrame:
     """The catalog with the sources and timepoints that are found in the store."""
-    blank = catalog.select("dataset_id", F.lit(0).cast("bigint").alias("source_id"))
-    sources = store.read("trial_sources", like=blank).groupBy("dataset_id")
-    timepoints = store.read("aoi_timepoints", like=blank).groupBy("dataset_id")
+    blank = {"dataset": "string", "source_id": "bigint"}
+    sources = store.read("trial_sources", like=blank).groupBy("dataset")
+    timepoints = store.read("aoi_timepoints", like=blank).groupBy("dataset")
     imported = sources.agg(F.count_distinct("source_id").alias("n_imported"))
     return (
-        catalog.join(imported, "dataset_id", "left")
-        .join(timepoints.agg(F.count("*").alias("n_timepoints")), "dataset_id", "left")
+        catalog.join(imported, "dataset", "left")
+        .join(timepoints.agg(F.count("*").alias("n_timepoints")), "dataset", "left")
         .fillna(0, ["n_imported", "n_timepoints"])
         .select("study", "family", "dataset_id", "n_sources", "n_imported", "n_timepoints")
     )
+
+
+def _score() -> Column:
+    """Message studies score by screen half, so gaze near the middle counts against the target."""
+    in_between = (F.col("family") == "messages") & (F.col("aoi") == "other")
+    return F.when(in_between, 0).otherwise(look_score("aoi"))
+
+
+@releases_intermediates
+def report_all_studies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import all studies, pool them, and give the accuracy curve of each dataset and of all.
+
+    The imports go to the store at ``out_dir`` and the validated pooled tables to ``pooled`` beside
+    it. Every administration weighs the same, and times to which no more than a third of them
+    contribute are left out. The curve over all datasets has a null ``dataset_id``.
+    """
+    out_dir = out_dir or new_folder(spark, "datasets")
+    import_all_studies(spark, data_dir, out_dir)
+    imported = Store(spark, out_dir, Layout("dataset"))
+    pooled = publish_validated(imported.beside("pooled"), pooled_tables(imported))
+    datasets = imported.beside("catalog").read("catalog").select("dataset_id", "study", "family")
+    visits = pooled.read("administrations").join(datasets, "dataset_id")
+    visits = materialize(visits.select("administration_id", "dataset_id", "family"))
+    own_and_all = F.explode(F.array("dataset_id", F.lit(None))).alias("dataset_id")
+    curves = (
+        pooled.read("aoi_timepoints")
+        .join(visits, "administration_id", "left")
+        .groupBy("dataset_id", "administration_id", "t_norm")
+        .agg(F.avg(_score()).alias("share"))
+        .select(own_and_all, "t_norm", "share")
+        .groupBy("dataset_id", "t_norm")
+        .agg(*mean_with_spread("share", "accuracy"))
+    )
+    sizes = visits.select(own_and_all).groupBy("dataset_id").count()
+    described = sizes.join(datasets, "dataset_id", "left")
+    return (
+        join_null_safe(curves, described, ["dataset_id"])
+        .where("3 * n > count")
+        .selectExpr(
+            "dataset_id",
+            "bigint(t_norm) AS t_norm",
+            "study",
+            "family",
+            "n",
+            "count AS n_administrations",
+            "accuracy",
+            "se_accuracy",
+        )
+    )

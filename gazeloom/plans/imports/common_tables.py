@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazeloom.functions.text import image_path, object_name
-from gazeloom.operators.aggregates import first_per_key
+from gazeloom.functions.text import image_path
 from gazeloom.operators.columns import conform
 from gazeloom.operators.numbering import assign_ids
 from gazeloom.operators.reshape import as_rows
@@ -14,6 +16,7 @@ from gazeloom.operators.series import Series
 from gazeloom.plans.imports.delivery import SHOWN_TRIAL, TRIAL_COLUMNS, Delivery, session_delivery
 from gazeloom.plans.quality.rules import find_violations
 from gazeloom.schemas import COMMON_TABLES, CORNERS, STEP_MS, key_of
+from gazeloom.sources.settings import describe_objects, shown_object
 from gazeloom.store import Layout, Store
 from gazeloom.workspace import materialize
 
@@ -31,53 +34,68 @@ TRIAL_TYPE = (
 )
 
 
-def build_common_tables(delivery: Delivery, datasets: DataFrame) -> dict[str, DataFrame]:
-    """The common tables of the studies in ``datasets``: study, dataset_id and any citations.
+def dataset_name() -> Column:
+    """The name of a study's data in one format, for stores that are divided by ``dataset``."""
+    return F.concat_ws("/", "study", "family")
+
+
+def build_common_tables(
+    delivery: Delivery, datasets: DataFrame, owner: Sequence[str] = ("study",)
+) -> dict[str, DataFrame]:
+    """The common tables of the ``datasets``, which the ``owner`` columns tell apart.
 
-    Ids count from 0 in each study, by first appearance. Every table also carries the study and
-    its dataset id. ``trial_sources`` leads from the new ids back to the lab's session or sheet.
+    Ids count from 0 in each dataset, by first appearance, and its own id is 0. Every table carries
+    the ``owner`` columns. ``trial_sources`` leads from the ids back to the lab's session or sheet.
     """
-    shown = delivery.trials.join(datasets.select("study", "dataset_id"), "study")
-    shown = conform(shown, TRIAL_COLUMNS, "dataset_id")
-    trials = materialize(_with_ids(materialize(shown)))
-    timepoints = _timepoints(delivery, trials)
+    shown = materialize(conform(delivery.trials, TRIAL_COLUMNS, *owner))
+    # Each task then holds whole datasets or large parts of one, which keeps the files few.
+    trials = materialize(_with_ids(shown, owner[0]).hint("rebalance", owner[0]))
+    timepoints = _timepoints(delivery, trials, owner)
+    if delivery.settings is not None:
+        citations = delivery.settings.select("study", "cite", "shortcite")
+        datasets = datasets.join(citations, "study", "left")
     tables = {
-        "datasets": datasets.withColumns(
-            {"lab_dataset_id": F.col("study"), "dataset_name": F.col("study")}
-        ),
+        "datasets": datasets.selectExpr("*", "study AS lab_dataset_id", "study AS dataset_name"),
         "subjects": _as_first_seen(trials, "subjects"),
         "administrations": _as_first_seen(trials, "administrations"),
-        "stimuli": _stimuli(trials),
         "trial_types": _as_first_seen(trials, "trial_types"),
         "trials": _as_first_seen(trials, "trials"),
-        "aoi_timepoints": timepoints,
     }
     if delivery.has_positions:
+        timepoints = materialize(timepoints)
         tables["aoi_region_sets"] = _as_first_seen(trials, "aoi_region_sets")
-        tables["xy_timepoints"] = timepoints
-    tables = {
-        name: conform(frame, COMMON_TABLES[name], "study", "dataset_id")
-        for name, frame in tables.items()
+        tables["xy_timepoints"] = timepoints.dropna(subset="xy_timepoint_id")
+
+    def declared(name: str, rows: DataFrame, *more: str) -> DataFrame:
+        return conform(rows.withColumn("dataset_id", F.lit(0)), COMMON_TABLES[name], *owner, *more)
+
+    return {
+        **{name: declared(name, rows) for name, rows in tables.items()},
+        "stimuli": declared("stimuli", _stimuli(trials, owner, delivery.settings), "inferred"),
+        "aoi_timepoints": declared("aoi_timepoints", timepoints),
+        "trial_sources": trials.select(*owner, "administration_id", "trial_id", *SHOWN_TRIAL),
     }
-    sources = trials.select("study", "dataset_id", "administration_id", "trial_id", *SHOWN_TRIAL)
-    return {**tables, "trial_sources": sources}
 
 
 def publish_delivery(store: Store, delivery: Delivery, datasets: DataFrame) -> None:
     """Write the common tables, validate what was written, and only then make it visible.
 
     Lab data always has some flaws, so these don't stop the import: the offending rows go to
-    ``violations``, and each row of ``datasets`` with its outcome to ``validation``. The studies
-    replace their earlier output, and other studies in the store stay as they are.
+    ``violations``, and each row of ``datasets`` with its outcome to ``validation``. The datasets
+    replace their earlier output, and others in the store stay as they are.
     """
-    tables, ids = build_common_tables(delivery, datasets), datasets.select("study", "dataset_id")
+    by_format = store.layout.divide_by == "dataset"
+    names = {"dataset": dataset_name()} if by_format else {}
+    owner = [*names, "study"]
+    named = replace(delivery, trials=delivery.trials.withColumns(names))
+    tables = build_common_tables(named, datasets, owner)
     if delivery.set_aside is not None:
-        tables["set_aside"] = delivery.set_aside.join(ids, "study")
+        tables["set_aside"] = delivery.set_aside.withColumns(names)
     draft = store.draft(tables)
     written = {name: draft.read(name) for name in tables if name in COMMON_TABLES}
-    draft.add({"violations": find_violations(written, ["study"]).join(ids, "study")})
-    counts = draft.read("violations").groupBy("study").count()
-    outcome = datasets.join(counts, "study", "left").select(
+    draft.add({"violations": find_violations(written, owner)})
+    counts = draft.read("violations").groupBy(*owner).count()
+    outcome = datasets.join(counts, owner, "left").select(
         *datasets.columns,
         F.zeroifnull("count").alias("n_violations"),
         F.col("count").isNull().alias("passed"),
@@ -86,10 +104,9 @@ def publish_delivery(store: Store, delivery: Delivery, datasets: DataFrame) -> N
 
 
 def publish_studies(delivery: Delivery, sources: DataFrame, out_dir: str | None) -> None:
-    """Publish each study of ``sources`` in a folder of its own, as its dataset 0."""
-    datasets = sources.select("study", F.lit(0).cast("bigint").alias("dataset_id")).distinct()
+    """Publish each study of ``sources`` in a folder of its own."""
     store = Store.for_job(sources.sparkSession, out_dir, "studies", Layout("study"))
-    publish_delivery(store, delivery, materialize(datasets))
+    publish_delivery(store, delivery, sources.select("study").distinct())
 
 
 def publish_sessions(
@@ -106,13 +123,13 @@ def publish_sessions(
     return looks
 
 
-def _with_ids(shown: DataFrame) -> DataFrame:
+def _with_ids(shown: DataFrame, within: str) -> DataFrame:
     # A child without an id can't be recognised again, and so counts anew at each visit.
     unnamed_visit = F.when(F.col("lab_subject_id").isNull(), F.col("visit"))
     has_boxes = F.coalesce(*CORNERS).isNotNull()
     return assign_ids(
         shown,
-        "study",
+        within,
         SHOWN_TRIAL,
         {"position": F.struct(*SHOWN_TRIAL)},
         {"subject_id": F.struct("lab_subject_id", unnamed_visit)},
@@ -121,64 +138,61 @@ def _with_ids(shown: DataFrame) -> DataFrame:
         {"aoi_region_set_id": F.when(has_boxes, F.struct(*CORNERS))},
         {"trial_type_id": F.struct(*TRIAL_TYPE)},
         {"trial_id": F.struct("trial_order", *TRIAL_TYPE)},
+        mark_new=True,
     )
 
 
 def _as_first_seen(trials: DataFrame, table: str) -> DataFrame:
     """A dimension whose values come from the first trial that has each id."""
-    key = key_of(table)
-    wanted = {"study", "dataset_id", "position", *COMMON_TABLES[table]}
-    rows = trials.select(*(name for name in trials.columns if name in wanted))
-    return first_per_key(rows.where(F.col(key).isNotNull()), ["study", key], ["position"])
+    return trials.where(f"new_{key_of(table)}")
 
 
-def _stimuli(trials: DataFrame) -> DataFrame:
-    """An image is novel if it is the target of any trial whose condition says so."""
+def _stimuli(trials: DataFrame, owner: Sequence[str], settings: DataFrame | None) -> DataFrame:
+    """Labels and novelty as the study's key of pictures gives them, or else from the image's name.
 
-    def role(name: str, novel: Column) -> dict[str, Column | str]:
-        return {
-            "stimulus_id": f"{name}_id",
-            "lab_stimulus_id": f"{name}_image",
-            "label": f"{name}_label",
-            "novel": novel,
-        }
-
-    novel_target = F.col("condition_name").contains("novel")
-    roles = as_rows(role("target", novel_target), role("distractor", F.lit(False)))
+    ``inferred`` marks the novelties that no key has stated.
+    """
+    roles = (
+        {"stimulus_id": f"{role}_id", "lab_stimulus_id": f"{role}_image", "label": f"{role}_label"}
+        for role in ("target", "distractor")
+    )
     labelled_at = F.when(F.col("label").isNotNull(), F.col("position"))
     images = (
-        trials.select("study", "dataset_id", "position", roles)
+        trials.select(*owner, "position", as_rows(*roles))
         .where(F.col("stimulus_id").isNotNull())
-        .groupBy("study", "dataset_id", "stimulus_id", "lab_stimulus_id")
-        .agg(F.min_by("label", labelled_at).alias("label"), F.bool_or("novel").alias("novel"))
-    )
-    shows = object_name("lab_stimulus_id")
-    return images.withColumns(
-        {
-            "original_stimulus_label": F.coalesce("label", shows),
-            "english_stimulus_label": shows,
-            "stimulus_novelty": F.when(F.col("novel"), "novel").otherwise("familiar"),
-            "stimulus_image_path": image_path("lab_stimulus_id"),
-            "image_description": shows,
-            "image_description_source": F.lit("image path"),
-        }
+        .groupBy(*owner, "stimulus_id", "lab_stimulus_id")
+        .agg(F.min_by("label", labelled_at).alias("label"))
+        .withColumn("object", shown_object("lab_stimulus_id"))
     )
+    described = {
+        "original_stimulus_label": F.coalesce("label", "object"),
+        "english_stimulus_label": F.coalesce("english_label", "object"),
+        "stimulus_novelty": F.col("novelty"),
+        "stimulus_image_path": image_path("lab_stimulus_id"),
+        "image_description": F.col("object"),
+        "image_description_source": F.lit("image path"),
+    }
+    return describe_objects(images, settings).withColumns(described).hint("rebalance", owner[0])
 
 
-def _timepoints(delivery: Delivery, trials: DataFrame) -> DataFrame:
-    """The looks with their ids.
+def _timepoints(delivery: Delivery, trials: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """The looks with their ids; ``xy_timepoint_id`` is null in formats without coordinates.
 
     A trial's times have no gaps, so a look's id follows from its time and from the lengths of the
     trials before it. The largest table is numbered without being sorted.
     """
-    keys = ["study", "dataset_id", "administration_id", "trial_id", *SHOWN_TRIAL]
-    lengths = trials.select(*keys, "position", "first_t", "n_timepoints")
-    ends = Series.of(lengths, ["study"], "position").running_sum(end=F.col("n_timepoints")).rows
-    starts = materialize(ends.selectExpr(*keys, "first_t", "`end` - n_timepoints AS first_id"))
+    keys = [*owner, "administration_id", "trial_id"]
+    counts = ("n_timepoints", "zeroifnull(n_positions) AS n_positions")
+    lengths = trials.selectExpr(*keys, *SHOWN_TRIAL, "position", "first_t", *counts)
+    ends = Series.of(lengths, owner, "position").running_sum(
+        aoi_end=F.col("n_timepoints"), xy_end=F.col("n_positions")
+    )
     values = ["t_norm", "aoi", *(("x", "y") if delivery.has_positions else ())]
-    number = F.expr(f"first_id + (t_norm - first_t) DIV {STEP_MS}")
-    return (
-        delivery.looks.select(*SHOWN_TRIAL, *values)
-        .join(starts, list(SHOWN_TRIAL), "left")
-        .withColumns({"aoi_timepoint_id": number, "xy_timepoint_id": number})
+    looks = delivery.looks.select(*SHOWN_TRIAL, *values)
+    step = f"(t_norm - first_t) DIV {STEP_MS}"
+    return looks.join(materialize(ends.rows), list(SHOWN_TRIAL), "left").selectExpr(
+        *keys,
+        *values,
+        f"aoi_end - n_timepoints + {step} AS aoi_timepoint_id",
+        f"xy_end - nullif(n_positions, 0) + {step} AS xy_timepoint_id",
     )

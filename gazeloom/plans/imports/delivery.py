@@ -15,6 +15,12 @@ from gazeloom.sources.logs import administration_columns, subject_columns
 # A trial as one child saw it: its session or sheet, and its number there.
 SHOWN_TRIAL = ("source_id", "source_trial")
 
+# What the looks of a session may say. Each format gives the first seven, and the rest if it can.
+LOOK_COLUMNS = (
+    *("session_id", "trial_order", "t_norm", "aoi", "order_line", "target_side", "onset_ms"),
+    *("x", "y", "stimulus", "on_target"),
+)
+
 # The description of a shown trial. ``visit`` is equal for the trials of one administration.
 TRIAL_COLUMNS = {
     "study": "string",
@@ -23,6 +29,7 @@ TRIAL_COLUMNS = {
     "visit": "string",
     "first_t": "bigint",
     "n_timepoints": "bigint",
+    "n_positions": "bigint",
     "lab_subject_id": "string",
     "sex": "string",
     "native_language": "string",
@@ -56,12 +63,14 @@ class Delivery:
     ``looks`` has the ``SHOWN_TRIAL`` columns, ``t_norm``, ``aoi`` and, where the format has
     positions, ``x`` and ``y``; a trial's times have no gaps. ``trials`` has one row per shown
     trial, with those of the ``TRIAL_COLUMNS`` that the format knows. ``set_aside`` lists, by
-    study, the sessions that someone should look at before they can be imported.
+    study, the sessions that someone should look at before they can be imported. ``settings``
+    holds the studies' citations and keys of pictures.
     """
 
     looks: DataFrame
     trials: DataFrame
     set_aside: DataFrame | None = None
+    settings: DataFrame | None = None
 
     @property
     def has_positions(self) -> bool:
@@ -75,16 +84,20 @@ def session_delivery(
     """Describe the trials of looks that belong to logged sessions.
 
     Besides their session, ``trial_order`` and times, the looks name the ``target_side`` and the
-    ``onset_ms`` that they were scored with, and the ``order_line`` of the trial in its list.
+    ``onset_ms`` that they were scored with, and the ``order_line`` of the trial in its list. Where
+    formats with and without coordinates are mixed, ``has_position`` tells their looks apart.
     """
     trial, scoring = ("session_id", "trial_order"), ("order_line", "target_side", "onset_ms")
+    mixed = "has_position" in looks.columns
+    has_position = F.col("has_position") if mixed else F.lit("x" in looks.columns)
     stretches = looks.groupBy(*trial, *scoring).agg(
-        F.min("t_norm").alias("t"), F.count("*").alias("n")
+        F.min("t_norm").alias("t"), F.count("*").alias("n"), F.count_if(has_position).alias("n_xy")
     )
     earliest_listed = F.struct(F.col("order_line").isNull(), "t")
     shown = stretches.groupBy(*trial).agg(
         F.min("t").alias("first_t"),
         F.sum("n").alias("n_timepoints"),
+        F.sum("n_xy").alias("n_positions"),
         F.min_by(F.struct(*scoring), earliest_listed).alias("scoring"),
     )
     lines = orders.select(

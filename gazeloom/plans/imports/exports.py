@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions.arithmetic import nan_to_null
@@ -14,12 +14,13 @@ from gazeloom.operators.numbering import number_rows
 from gazeloom.operators.resample import resample_previous
 from gazeloom.plans.imports.common_tables import publish_sessions
 from gazeloom.sources.logs import of_family, order_lines
+from gazeloom.sources.settings import setting
 from gazeloom.sources.tables import read_tables
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
 INPUTS = ("gaze_exports", "lab_sessions", "trial_orders")
 
-# Flag studies: when the word starts in each trial, and the size of their screen.
+# Flag studies without settings: when the word starts in each trial, and the size of the screen.
 FLAGS_ONSET_MS = 5400
 FLAGS_SCREEN_WIDTH = 1920
 FLAGS_SCREEN_HEIGHT = 1200
@@ -27,7 +28,7 @@ FLAGS_SCREEN_HEIGHT = 1200
 # Hit studies: the gaze events during which the tracker had the eyes.
 TRACKED_EVENTS = ("Fixation", "Saccade")
 
-# Label studies: when the word starts in each trial, and what their labels mean.
+# Label studies: when the word starts unless their settings say, and what their labels mean.
 LABELS_ONSET_MS = 1015.93
 LABEL_AOIS = {"Target": "target", "Distractor": "distractor", "tracked": "other"}
 UNKNOWN_LABEL = "none_of"
@@ -37,12 +38,15 @@ STEP_LABEL_AOIS = {"A": "missing", "T": "other"}
 STEP_HIT_AOIS = {"0": "distractor", "1": "target"}
 
 
-def _logged_trials(samples: DataFrame, trial: Sequence[str], sessions: DataFrame) -> DataFrame:
+def _logged_trials(
+    samples: DataFrame, trial: Sequence[str], sessions: DataFrame, **settings: Column
+) -> DataFrame:
     """One row per trial of these sessions, with the clock at its ``start``.
 
     Lookups are made for these few rows, so that the samples take part in a single join.
     """
-    log = sessions.select("session_id", "order_id", "screen_w", "screen_h", "sample_rate")
+    logged = ("session_id", "order_id", "screen_w", "screen_h", "sample_rate")
+    log = sessions.withColumns(settings).select(*logged, *settings)
     return samples.groupBy(*trial).agg(F.min("clock").alias("start")).join(log, "session_id")
 
 
@@ -56,21 +60,29 @@ def flag_looks(exports: DataFrame, sessions: DataFrame, orders: DataFrame) -> Da
     """Looks from target and distractor flags; unflagged gaze on the screen counts as other."""
     trial = ["session_id", "trial_no"]
     samples = exports.where("trial_no IS NOT NULL AND clock IS NOT NULL")
-    trials = materialize(_with_listed_trial(_logged_trials(samples, trial, sessions), orders))
+    trials = _logged_trials(
+        samples,
+        trial,
+        sessions,
+        onset_ms=setting(sessions, "onset_ms", FLAGS_ONSET_MS),
+        width=setting(sessions, "screen_w", FLAGS_SCREEN_WIDTH),
+        height=setting(sessions, "screen_h", FLAGS_SCREEN_HEIGHT),
+    )
+    trials = materialize(_with_listed_trial(trials, orders))
     x, y = nan_to_null("gaze_x"), nan_to_null("gaze_y")
     aoi = (
         F.when(F.col("target_hit") == "1", "target")
         .when(F.col("distractor_hit") == "1", "distractor")
-        .when(x.between(0, FLAGS_SCREEN_WIDTH) & y.between(0, FLAGS_SCREEN_HEIGHT), "other")
+        .when(x.between(0, F.col("width")) & y.between(0, F.col("height")), "other")
         .otherwise("missing")
     )
     looks = resample_previous(
         samples.join(trials, trial).withColumns({"x": x, "y": y, "aoi": aoi}),
         trial,
-        F.col("clock") - F.col("start") - FLAGS_ONSET_MS,
-        ["x", "y", "aoi", "order_line", "target_side", "condition_name"],
+        F.col("clock") - F.col("start") - F.col("onset_ms"),
+        ["x", "y", "aoi", "order_line", "target_side", "condition_name", "onset_ms"],
     )
-    return looks.withColumns({"trial_order": F.col("trial_no"), "onset_ms": F.lit(FLAGS_ONSET_MS)})
+    return looks.withColumn("trial_order", F.col("trial_no"))
 
 
 def hit_looks(exports: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -106,7 +118,9 @@ def label_looks(exports: DataFrame, sessions: DataFrame, orders: DataFrame) -> D
     """Looks from labelled samples whose positions are shares of the screen."""
     trial = ["session_id", "block_no", "trial_no"]
     samples = exports.where("block_no IS NOT NULL AND trial_no IS NOT NULL AND clock IS NOT NULL")
-    trials = _logged_trials(samples, trial, sessions)
+    ticks_per_ms = 100
+    onset = setting(sessions, "onset_ms", round(LABELS_ONSET_MS * ticks_per_ms), ticks_per_ms)
+    trials = _logged_trials(samples, trial, sessions, onset=onset)
     trials = number_rows(trials, "trial_order", ["block_no", "trial_no"], ["session_id"], start=1)
     unlabelled = F.when(F.col("look_label").isNull(), "missing").otherwise(UNKNOWN_LABEL)
     labelled = samples.join(materialize(trials), trial).withColumns(
@@ -117,18 +131,17 @@ def label_looks(exports: DataFrame, sessions: DataFrame, orders: DataFrame) -> D
             "stimulus": F.col("media_name"),
         }
     )
-    ticks_per_ms = 100
     looks = resample_previous(
         labelled,
         trial,
-        (F.col("clock") - F.col("start")) * ticks_per_ms - round(LABELS_ONSET_MS * ticks_per_ms),
-        ["trial_order", "x", "y", "aoi", "order_id", "stimulus"],
+        (F.col("clock") - F.col("start")) * ticks_per_ms - F.col("onset"),
+        ["trial_order", "x", "y", "aoi", "order_id", "stimulus", "onset"],
         ticks_per_ms,
     )
     lines = order_lines(orders, "stimulus", "target_side", "condition_name")
     looks = looks.join(lines, ["order_id", "stimulus"], "left")
     return looks.withColumns(
-        {"trial_order": F.col("trial_order").cast("int"), "onset_ms": F.lit(LABELS_ONSET_MS)}
+        {"trial_order": F.col("trial_order").cast("int"), "onset_ms": F.col("onset") / ticks_per_ms}
     )
 
 
@@ -150,6 +163,7 @@ def step_looks(exports: DataFrame, sessions: DataFrame, orders: DataFrame) -> Da
     return looks.withColumns({"trial_order": F.col("trial_no"), "onset_ms": onset_ms})
 
 
+@releases_intermediates
 def import_flagged_gaze(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -162,6 +176,7 @@ def import_flagged_gaze(
     )
 
 
+@releases_intermediates
 def import_gaze_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import samples that carry region hits and a gaze event on one running clock."""
     exports, sessions, orders = read_tables(spark, data_dir, *INPUTS)
@@ -170,6 +185,7 @@ def import_gaze_hits(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return looks.select("session_id", "media_name", "t_norm", "target", "target_side", "aoi")
 
 
+@releases_intermediates
 def import_labelled_gaze(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -184,6 +200,7 @@ def import_labelled_gaze(
     return looks.select(*key, "block_no", "trial_no", "condition_name", "x", "y", "aoi")
 
 
+@releases_intermediates
 def import_step_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import preprocessed looks that are numbered by sample and already centred on the word."""
     exports, sessions, orders = read_tables(spark, data_dir, *INPUTS)

@@ -16,12 +16,13 @@ from gazeloom.plans.imports.common_tables import publish_sessions
 from gazeloom.schemas import FRAME_RATE, SIDES
 from gazeloom.sources import look_logs
 from gazeloom.sources.logs import of_family, order_lines
+from gazeloom.sources.settings import setting
 from gazeloom.sources.tables import read_tables
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
 INPUTS = ("look_intervals", "lab_sessions", "trial_orders")
 
-# When the word starts in each trial: in frames for frame logs, in ms for annotation tiers.
+# When the word starts, unless a study's settings say: in frames for logs, in ms for tiers.
 LOG_ONSET_FRAME = 68
 TIER_ONSET_MS = 3155
 
@@ -40,14 +41,14 @@ def _coded_frames(coded: DataFrame, trials: DataFrame, trial: list[str]) -> Data
     blank = trials.withColumns(
         {"first": F.lit(0), "last": F.col("last_frame"), "line_no": F.lit(_BELOW_ALL_LINES)}
     )
-    values = ["code", "last_frame", "order_line", "target_side"]
+    values = ["code", "last_frame", "order_line", "target_side", "onset"]
     return paint(stack([coded, blank]), trial, "frame", F.col("first"), F.col("last"), values)
 
 
 def miscounted_logs(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Sessions whose log can't be matched to their list, having more or fewer trials than it."""
     counts = look_logs.trial_counts(intervals, sessions, orders)
-    return counts.where("n_begun IS DISTINCT FROM n_expected")
+    return counts.where("n_begun IS DISTINCT FROM n_expected").withColumn("family", F.lit("frames"))
 
 
 def _repair_boundaries(log: DataFrame, trial: list[str]) -> DataFrame:
@@ -71,6 +72,7 @@ def log_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) -> D
     counts = look_logs.trial_counts(intervals, sessions, orders)
     log = materialize(look_logs.log_trials(intervals, counts.where("n_begun = n_expected")))
     log = _repair_boundaries(log, trial)
+    onset = setting(sessions, "onset_ms", LOG_ONSET_FRAME * 1000, FRAME_RATE).alias("onset")
     trials = materialize(
         log.groupBy(*trial)
         .agg(
@@ -78,16 +80,16 @@ def log_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) -> D
             (F.max("end_pos") - F.min("start_pos")).alias("last_frame"),
         )
         .withColumn("trial_num", F.col("trial_order") + 1)
-        .join(sessions.select("session_id", "order_id"), "session_id")
+        .join(sessions.select("session_id", "order_id", onset), "session_id")
         .join(order_lines(orders, "trial_num", "target_side"), ["order_id", "trial_num"])
         .where(F.col("target_side").isin(*SIDES))
     )
     coded = log.join(trials, trial).withColumns(
         {"first": F.col("start_pos") - F.col("origin"), "last": F.col("end_pos") - F.col("origin")}
     )
-    since = (F.col("frame") - LOG_ONSET_FRAME) * 1000
+    since = F.col("frame") * 1000 - F.col("onset")
     until = F.when(F.col("frame") < F.col("last_frame"), since + 1000)
-    looks = hold(_coded_frames(coded, trials, trial), since, until, ticks_per_ms=FRAME_RATE)
+    looks = hold(_coded_frames(coded, trials, trial), since, until, FRAME_RATE, short=True)
     aoi = side_aoi(recode("code", look_logs.LOOK_SIDES), F.col("target_side"))
     return looks.select(
         *trial,
@@ -95,7 +97,7 @@ def log_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) -> D
         "order_line",
         "target_side",
         F.coalesce(aoi, F.lit("missing")).alias("aoi"),
-        F.lit(LOG_ONSET_FRAME * 1000 / FRAME_RATE).alias("onset_ms"),
+        (F.col("onset") / FRAME_RATE).alias("onset_ms"),
     )
 
 
@@ -108,10 +110,11 @@ def _marked_trials(intervals: DataFrame, sessions: DataFrame, orders: DataFrame)
         F.col("start_pos").alias("origin"),
         F.col("end_pos").alias("finish"),
     )
+    onset = setting(sessions, "onset_ms", TIER_ONSET_MS).alias("onset")
     trials = (
         first_per_key(marks, ["session_id", "stimulus"], ["line_no"])
         .drop("line_no")
-        .join(sessions.select("session_id", "order_id"), "session_id")
+        .join(sessions.select("session_id", "order_id", onset), "session_id")
         .join(order_lines(orders, "stimulus", "target_side"), ["order_id", "stimulus"])
         .where(F.col("target_side").isin(*SIDES) & (F.col("origin") <= F.col("finish")))
     )
@@ -136,15 +139,16 @@ def tier_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) ->
             "code": look_logs.tier_code(),
         }
     )
-    since = F.col("frame") * step - TIER_ONSET_MS
+    since = F.col("frame") * step - F.col("onset")
     until = F.when(F.col("frame") < F.col("last_frame"), since + step)
-    looks = hold(_coded_frames(coded, trials, trial), since, until)
+    looks = hold(_coded_frames(coded, trials, trial), since, until, short=True)
     elsewhere = F.when(F.col("code").isNull(), "missing").otherwise("other")
     aoi = F.coalesce(side_aoi(recode("code", TIER_SIDES), F.col("target_side")), elsewhere)
-    onset_ms = F.lit(TIER_ONSET_MS).alias("onset_ms")
+    onset_ms = F.col("onset").alias("onset_ms")
     return looks.select(*trial, "t_norm", "order_line", "target_side", aoi.alias("aoi"), onset_ms)
 
 
+@releases_intermediates
 def import_look_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import frame logs: number the trials, repair their ends, fill every frame and resample.
 
@@ -158,6 +162,7 @@ def import_look_logs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return looks.select("session_id", "trial_order", "t_norm", "target_side", "aoi")
 
 
+@releases_intermediates
 def import_annotation_tiers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeloom.plans.imports.sheets import publish_sheets
 from gazeloom.sources.files import newest_versions, read_uploads
 from gazeloom.sources.sheet_files import read_sheet_files
+from gazeloom.workspace import releases_intermediates
 
 
+@releases_intermediates
 def import_sheet_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import the newest version of each coding sheet file into the common tables."""
+    """Import the newest version of each coding sheet file, to its last coded frame."""
     files = newest_versions(read_uploads(spark, data_dir, "coding_sheet"))
     rows, refused = read_sheet_files(files)
-    return publish_sheets(rows, files, out_dir, refused)
+    return publish_sheets(sheet_delivery(rows, refused), files, out_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from gazeloom.sources.sheets import (
     spread_rows,
     usable_rows,
 )
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
+
+SHEET_FAMILY = "sheet"
 
 
 def _numbered_trials(rows: DataFrame) -> DataFrame:
@@ -42,28 +46,31 @@ def _numbered_trials(rows: DataFrame) -> DataFrame:
     return ordered.withColumns({**numbers, **child_view()})
 
 
-def _study_grids(rows: DataFrame) -> DataFrame:
+def _study_grids(rows: DataFrame, last_frame_ms: int | None) -> DataFrame:
     """For each study, the array ``grid`` of its grid points and the frame that serves each.
 
     Frames that a study never codes are skipped. A study has at most one row per frame column
     here, so the window and the array are small whatever its size.
     """
     coded = frame_cells(rows, "study").where("code IS NOT NULL").drop("code").distinct()
-    frames = coded.withColumn("t", frame_ms(F.col("frame"))).where(F.col("t") <= LAST_FRAME_MS)
+    frames = coded.withColumn("t", frame_ms(F.col("frame")))
+    if last_frame_ms is not None:
+        frames = frames.where(F.col("t") <= last_frame_ms)
     spans = frames.withColumn("until", F.lead("t").over(Window.partitionBy("study").orderBy("t")))
-    points = hold(spans, F.col("t"), F.col("until"))
+    points = hold(spans, F.col("t"), F.col("until"), short=True)
     return points.groupBy("study").agg(
         F.sort_array(F.collect_list(F.struct("t_norm", "frame"))).alias("grid")
     )
 
 
-def sheet_delivery(sheets: DataFrame, set_aside: DataFrame | None = None) -> Delivery:
-    """The looks and trials of the sheet rows that passed prescreening."""
+def sheet_delivery(
+    sheets: DataFrame, set_aside: DataFrame | None = None, last_frame_ms: int | None = None
+) -> Delivery:
+    """The looks and trials of the sheet rows that passed prescreening, by default to their end."""
     rows = materialize(each_once(usable_rows(sheets)))
     keys = {"source_id": F.col("sheet_id"), "source_trial": F.col("line_no")}
-    trials, grids = run_together(
-        rows.sparkSession, lambda step: materialize(step(rows)), [_numbered_trials, _study_grids]
-    )
+    steps = [_numbered_trials, partial(_study_grids, last_frame_ms=last_frame_ms)]
+    trials, grids = run_together(rows.sparkSession, lambda step: materialize(step(rows)), steps)
     trials = trials.withColumns(keys)
     # The frames compress so well that Spark would take them for small and broadcast them.
     frames = rows.select(*SHEET_ROW, *FRAMES).hint("merge")
@@ -74,6 +81,7 @@ def sheet_delivery(sheets: DataFrame, set_aside: DataFrame | None = None) -> Del
         .withColumn("aoi", frame_aoi(F.get("frames", F.col("frame") + F.col("n_before"))))
     )
     described = {
+        "family": F.lit(SHEET_FAMILY),
         "visit": F.to_json(F.struct(*ADMINISTRATION, "take")),
         "first_t": F.col("grid")[0]["t_norm"],
         "n_timepoints": F.size("grid"),
@@ -93,11 +101,8 @@ def sheet_delivery(sheets: DataFrame, set_aside: DataFrame | None = None) -> Del
     return Delivery(looks, trials.join(grids, "study").withColumns(described), set_aside)
 
 
-def publish_sheets(
-    sheets: DataFrame, sources: DataFrame, out_dir: str | None, set_aside: DataFrame | None = None
-) -> DataFrame:
-    """Publish the studies of ``sources`` from their sheet rows, and return the looks."""
-    delivery = sheet_delivery(sheets, set_aside)
+def publish_sheets(delivery: Delivery, sources: DataFrame, out_dir: str | None) -> DataFrame:
+    """Publish the studies of ``sources`` from a delivery of sheet rows, and return the looks."""
     publish_studies(delivery, sources, out_dir)
     pictures = ("target_side", "target_image", "distractor_image")
     return delivery.looks.select(
@@ -105,9 +110,13 @@ def publish_sheets(
     )
 
 
+@releases_intermediates
 def import_coding_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import hand-coded sheets as one look per trial every 25 ms, as seen by the child."""
+    """Import hand-coded sheets as one look per trial every 25 ms, as seen by the child.
+
+    The sheets of this table are too patchy after ``LAST_FRAME_MS``, and are cut off there.
+    """
     sheets = read_sheets(spark, data_dir)
-    return publish_sheets(sheets, sheets, out_dir)
+    return publish_sheets(sheet_delivery(sheets, last_frame_ms=LAST_FRAME_MS), sheets, out_dir)

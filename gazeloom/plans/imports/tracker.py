@@ -16,8 +16,9 @@ from gazeloom.operators.series import Series
 from gazeloom.plans.imports.common_tables import publish_sessions
 from gazeloom.schemas import CORNERS, SIDES
 from gazeloom.sources.logs import of_family, order_lines, rows_of
+from gazeloom.sources.settings import setting
 from gazeloom.sources.tables import read_tables
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
 INPUTS = ("tracker_samples", "lab_sessions", "trial_orders")
 US_PER_MS = 1000
@@ -25,7 +26,8 @@ US_PER_MS = 1000
 # Messages are put in order in blocks of about 18 minutes of the microsecond clock.
 MESSAGE_BLOCK_BITS = 30
 
-# The screen of the message studies, and how far past its middle gaze must lie to count for a side.
+# The screen of message studies without settings, and how far past its middle gaze must lie to count
+# for a side.
 SCREEN_WIDTH = 1680
 SCREEN_HEIGHT = 1050
 MIDDLE_MARGIN = 200
@@ -63,7 +65,12 @@ def tracker_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
 
 def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Looks from samples whose stimulus is named by the last message before them."""
-    sessions = sessions.where(F.col("exclude_flag") == 0).select("session_id", "order_id")
+    sessions = sessions.where(F.col("exclude_flag") == 0).select(
+        "session_id",
+        "order_id",
+        setting(sessions, "screen_w", SCREEN_WIDTH).alias("width"),
+        setting(sessions, "screen_h", SCREEN_HEIGHT).alias("height"),
+    )
     slides = _with_slides(rows_of(sessions, samples.where("time_us IS NOT NULL")))
     trials = materialize(_slide_trials(slides, sessions, orders))
     time = F.col("time_us") - F.col("start_us") - F.col("onset_ms").cast("bigint") * US_PER_MS
@@ -71,11 +78,15 @@ def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
         slides.join(trials, ["session_id", "message_us", "stimulus"]),
         ["session_id", "trial_order"],
         time,
-        ["stimulus", "x", "y", "order_line", "target_side", "onset_ms"],
+        ["stimulus", "x", "y", "order_line", "target_side", "onset_ms", "width", "height"],
         ticks_per_ms=US_PER_MS,
     )
-    x, middle = F.col("x"), SCREEN_WIDTH / 2
-    toward_target = F.when(F.col("target_side") == "left", SCREEN_WIDTH - x).otherwise(x)
+    x, y, width, height = map(F.col, ("x", "y", "width", "height"))
+    looks = looks.withColumns(
+        {"x": F.when(x.between(1, width), x), "y": F.when(y.between(1, height), height - y)}
+    )
+    middle = width / 2
+    toward_target = F.when(F.col("target_side") == "left", width - x).otherwise(x)
     on_target = toward_target > middle + MIDDLE_MARGIN
     aoi = (
         F.when(x.isNull(), "missing")
@@ -90,11 +101,9 @@ def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
 
 def _with_slides(rows: DataFrame) -> DataFrame:
     """The samples taken while a file was shown, with its name and the time of its message."""
-    x = (parse_number("l_por_x") + F.col("r_por_x")) / 2
-    y = (F.col("l_por_y") + F.col("r_por_y")) / 2
     content = {
-        "x": F.when(x.between(1, SCREEN_WIDTH), x),
-        "y": F.when(y.between(1, SCREEN_HEIGHT), SCREEN_HEIGHT - y),
+        "x": (parse_number("l_por_x") + F.col("r_por_x")) / 2,
+        "y": (F.col("l_por_y") + F.col("r_por_y")) / 2,
         "text": gaze.message_text(),
     }
     moment = ("session_id", "time_us")
@@ -132,6 +141,7 @@ def _slide_trials(slides: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     return tests.join(numbered, ["session_id", "run", "stimulus"])
 
 
+@releases_intermediates
 def import_tracker_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -142,6 +152,7 @@ def import_tracker_samples(
     return looks.select("session_id", "trial_order", "t_norm", "stimulus", "x", "y", "aoi")
 
 
+@releases_intermediates
 def import_message_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
