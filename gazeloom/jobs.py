@@ -1,6 +1,7 @@
 """Every job under one name: ``jobs.<name>(spark, data_dir)`` returns a DataFrame."""
 
 from gazeloom.plans.analysis.coverage import approx_contributors, sample_composition
+from gazeloom.plans.analysis.positions import map_gaze_positions, relabel_positions
 from gazeloom.plans.analysis.shifts import score_first_shifts, trim_reaction_times
 from gazeloom.plans.analysis.star import denormalize_timepoints
 from gazeloom.plans.analysis.timecourses import (
@@ -26,7 +27,8 @@ from gazeloom.plans.dimensions.people import (
     count_participants,
     parse_session_paths,
 )
-from gazeloom.plans.imports.all_studies import import_all_studies
+from gazeloom.plans.dimensions.pictures import label_trial_stimuli
+from gazeloom.plans.imports.all_studies import import_all_studies, report_all_studies
 from gazeloom.plans.imports.exports import (
     import_flagged_gaze,
     import_gaze_hits,
@@ -37,11 +39,13 @@ from gazeloom.plans.imports.intervals import import_annotation_tiers, import_loo
 from gazeloom.plans.imports.sheet_uploads import import_sheet_uploads
 from gazeloom.plans.imports.sheets import import_coding_sheets
 from gazeloom.plans.imports.tracker import import_message_samples, import_tracker_samples
+from gazeloom.plans.imports.with_settings import import_with_settings
 from gazeloom.plans.models.bootstrap import bootstrap_timecourse
 from gazeloom.plans.models.diffusion import fit_drift_diffusion
 from gazeloom.plans.models.logit import fit_accuracy_logit
 from gazeloom.plans.models.smoothing import smooth_timecourse
 from gazeloom.plans.publishing.datasets import export_dataset_folders, number_timepoints
+from gazeloom.plans.publishing.pooling import pool_studies
 from gazeloom.plans.publishing.registry import merge_subject_registry
 from gazeloom.plans.publishing.uploads import upsert_tracker_files
 from gazeloom.plans.quality.codings import (
@@ -57,6 +61,7 @@ from gazeloom.plans.quality.deliveries import (
     check_trial_counts,
     match_session_manifest,
 )
+from gazeloom.plans.quality.folders import check_study_folders
 from gazeloom.plans.quality.processed import (
     check_time_grid,
     quarantine_orphan_timepoints,
@@ -75,6 +80,7 @@ from gazeloom.plans.samples.timing import (
     resample_gaze_linear,
 )
 from gazeloom.plans.sheets.frames import profile_sheet_frames, score_coded_shifts, sheet_timecourse
+from gazeloom.plans.sheets.repairs import repair_sheet_labels
 from gazeloom.plans.sheets.trials import apply_corrections, assign_trial_ids, correct_word_onsets
 from gazeloom.plans.uploads.exports import map_export_columns, read_hit_exports, read_sample_reports
 from gazeloom.plans.uploads.order_lists import read_order_lists, read_presentation_logs
@@ -115,6 +121,7 @@ __all__ = [
     "check_lookup_fanout",
     "check_repeat_visits",
     "check_stimulus_coverage",
+    "check_study_folders",
     "check_subject_conflicts",
     "check_time_grid",
     "check_trial_counts",
@@ -143,15 +150,19 @@ __all__ = [
     "import_step_codes",
     "import_tracker_files",
     "import_tracker_samples",
+    "import_with_settings",
     "infer_order_lists",
     "label_named_boxes",
+    "label_trial_stimuli",
     "map_export_columns",
+    "map_gaze_positions",
     "match_session_manifest",
     "match_trials_by_picture",
     "merge_subject_registry",
     "mirror_image_pairs",
     "number_timepoints",
     "parse_session_paths",
+    "pool_studies",
     "pooled_timecourse",
     "profile_sheet_frames",
     "quarantine_orphan_timepoints",
@@ -169,6 +180,9 @@ __all__ = [
     "read_stimulus_logs",
     "read_tracker_headers",
     "read_workbook_orders",
+    "relabel_positions",
+    "repair_sheet_labels",
+    "report_all_studies",
     "resample_gaze_linear",
     "sample_composition",
     "score_coded_shifts",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazeloom.functions.ages import age_band
@@ -28,21 +28,23 @@ def timecourse_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     star = Star.read(spark, data_dir)
     visit = ["dataset_id", "administration_id"]
     point = ["dataset_id", "scope", "condition_name", "t_norm"]
+    # A third scope, without times, counts the administrations in the same pass.
     scopes = as_rows(
-        {"scope": F.lit("all"), "condition_name": F.lit(None)},
-        {"scope": F.lit("condition"), "condition_name": "condition_name"},
+        {"scope": F.lit("all"), "condition_name": F.lit(None), "t_norm": "t_norm"},
+        {"scope": F.lit("condition"), "condition_name": "condition_name", "t_norm": "t_norm"},
+        {"scope": F.lit("recorded"), "condition_name": F.lit(None), "t_norm": F.lit(None)},
     )
-    curves = (
-        tally(star.with_condition(star.scored), *visit, "condition_name", "t_norm")
-        .select(*visit, "t_norm", "n_looks", "n_target", scopes)
+    report = (
+        tally(star.with_condition(star.timed), *visit, "condition_name", "t_norm")
+        .select(*visit, "n_looks", "n_target", scopes)
         .groupBy(*point, "administration_id")
         .agg(target_share())
         .groupBy(*point)
-        .agg(*mean_with_spread("share", "accuracy"))
+        .agg(*mean_with_spread("share", "accuracy"), F.count("*").alias("n_recorded"))
+        .withColumn("n_recorded", F.max("n_recorded").over(Window.partitionBy("dataset_id")))
+        .where("scope != 'recorded' AND 3 * n > n_recorded")
+        .drop("n_recorded")
     )
-    recorded = star.with_administration(star.timed.select("administration_id").distinct())
-    report = curves.join(recorded.groupBy("dataset_id").count(), "dataset_id")
-    report = report.where("3 * n > count").drop("count")
     store = Store.for_job(spark, out_dir, "timecourse-report", Layout("dataset_id"))
     return store.publish({"timecourse": report}).read("timecourse")
 

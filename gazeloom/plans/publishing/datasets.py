@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazeloom import filesystem
 from gazeloom.operators.numbering import number_rows, restart_numbers
 from gazeloom.operators.reshape import stack
 from gazeloom.schemas import COMMON_TABLES, CORE_TABLES, key_of
@@ -39,7 +40,8 @@ def export_dataset_folders(
 ) -> DataFrame:
     """Write the tables as CSV, one folder per dataset, and profile what reads back from there.
 
-    Rows that belong to no dataset get a folder of their own.
+    Rows that belong to no dataset get a folder of their own. For readers without this library, the
+    last file in ``manifests`` lists the folders of the latest run, one per line.
     """
     tables = {}
     for name in CORE_TABLES:
@@ -49,6 +51,8 @@ def export_dataset_folders(
             rows = rows.join(owners, key_of(parent), "left")
         tables[name] = rows.select(*COMMON_TABLES[name], F.col("dataset_id").alias("dataset"))
     store = Store.for_job(spark, out_dir, "export", Layout("dataset", "csv")).publish(tables)
+    manifest = "".join(f"{folder.path}\n" for folder in store.current())
+    filesystem.create_text(spark, f"{store.root}/manifests/{store.n_commits:010d}.txt", manifest)
     return stack(_profile(name, store.read(name)) for name in tables)
 
 

@@ -1,4 +1,4 @@
-"""From imported studies to one set of tables that the analyses can read."""
+"""From studies that each count their ids from 0 to one set of tables for all of them."""
 
 from __future__ import annotations
 
@@ -7,68 +7,128 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gazeloom.functions.gaze import region_aoi
+from gazeloom.operators.aggregates import first_per_key
 from gazeloom.operators.columns import conform
+from gazeloom.operators.numbering import number_rows
 from gazeloom.operators.reshape import stack
-from gazeloom.plans.quality.rules import rules_for
+from gazeloom.plans.quality.rules import publish_validated, references_of, rules_for
 from gazeloom.schemas import COMMON_TABLES, key_of
 from gazeloom.session import run_together
+from gazeloom.sources.study_folders import STUDY_FILE, read_study_files, study_records, typed_values
 from gazeloom.sources.tables import table_path
 from gazeloom.store import Store
-from gazeloom.workspace import materialize
+from gazeloom.workspace import materialize, releases_intermediates
 
-ORIGIN = ("origin_study", "origin_dataset")
+# The column that best tells a reader what a row is.
+LABELS = {
+    "datasets": "cite",
+    "subjects": "lab_subject_id",
+    "stimuli": "image_description",
+    "trial_types": "full_phrase",
+    "aoi_timepoints": "aoi",
+}
+# One line of the overview of pooled rows.
+POOLED_ROW = {
+    "table_name": "string",
+    "pooled_id": "bigint",
+    "folder": "string",
+    "local_id": "bigint",
+    "dataset_id": "bigint",
+    "subject_id": "bigint",
+    "administration_id": "bigint",
+    "trial_id": "bigint",
+    "trial_type_id": "bigint",
+    "aoi_region_set_id": "bigint",
+    "target_id": "bigint",
+    "distractor_id": "bigint",
+    "label": "string",
+    "t_norm": "bigint",
+    "x": "double",
+    "y": "double",
+}
 
 
 def pooled_tables(store: Store) -> dict[str, DataFrame]:
-    """The common tables of all datasets in a store, with ids that are unique across them.
+    """The common tables of all datasets that were imported into a store, with ids unique in it.
 
-    Imports count ids from 0 in each dataset. Here each dataset's ids, and all references to them,
-    are moved past those of the datasets before it, which needs no sort.
+    Each dataset's ids, and all references to them, are moved past those of the datasets before it,
+    which needs no sort. If the store has a catalog, that names and numbers the datasets.
     """
-    origin = dict(zip(ORIGIN, (F.col("study"), F.col("dataset_id"))))
+    origin, mapping = store.layout.divide_by, store.beside("catalog")
     tables = {
-        name: store.read(name).withColumns(origin) for name in COMMON_TABLES if name in store.tables
+        name: store.read(name, like={**columns, origin: "string"})
+        for name, columns in COMMON_TABLES.items()
     }
-    ranges = stack(
-        frame.groupBy(*ORIGIN, F.lit(name).alias("name")).agg(
-            F.min(key_of(name)).alias("first"), F.count("*").alias("n")
-        )
-        for name, frame in tables.items()
-    )
+    described = tables.pop("datasets").drop("dataset_id")
+    if mapping.tables:
+        numbers = mapping.read("catalog").select(origin, "dataset_id")
+        datasets = numbers.join(described, origin, "left")
+    else:
+        datasets = number_rows(described, "dataset_id", [origin])
+    sizes = stack(rows.select(origin, F.lit(name).alias("name")) for name, rows in tables.items())
+    sizes = sizes.groupBy(origin, "name").count().join(datasets, origin)
     # A table has one row per dataset here.
-    n_before = F.sum("n").over(Window.partitionBy("name").orderBy(*ORIGIN)) - F.col("n")
-    shifts = ranges.withColumn("shift", n_before - F.col("first")).groupBy(*ORIGIN)
+    in_turn = Window.partitionBy("name").orderBy("dataset_id")
+    n_before = F.sum("count").over(in_turn) - F.col("count")
+    shifts = sizes.withColumn("shift", n_before).groupBy(origin, F.expr("dataset_id AS datasets"))
     shifts = materialize(shifts.pivot("name", list(tables)).max("shift"))
 
     def shifted(name: str) -> DataFrame:
         ids = {
             rule.column: F.col(rule.column) + F.col(rule.parent or name)
-            for rule in rules_for(tables)
+            for rule in rules_for(COMMON_TABLES)
             if rule.table == name and rule.holds_ids
         }
-        moved = tables[name].join(shifts, list(ORIGIN), "left").withColumns(ids)
-        return conform(moved, COMMON_TABLES[name])
+        return tables[name].join(shifts, origin).withColumns(ids)
 
-    return {name: shifted(name) for name in tables}
+    pooled = {"datasets": datasets, **{name: shifted(name) for name in tables}}
+    return {name: conform(rows, COMMON_TABLES[name]) for name, rows in pooled.items()}
 
 
-def pool_studies(spark: SparkSession, store_dir: str, data_dir: str) -> None:
+@releases_intermediates
+def write_pooled_tables(spark: SparkSession, store_dir: str, data_dir: str) -> None:
     """Write the studies imported into ``store_dir`` as the tables of a new ``data_dir``."""
     tables = pooled_tables(Store(spark, store_dir))
     run_together(spark, lambda name: tables[name].write.parquet(table_path(data_dir, name)), tables)
 
 
-def relabel_positions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``aoi_timepoints`` that pooled positions give, for when a lab has redrawn its boxes."""
-    designs = (
-        tables["trials"]
-        .join(tables["trial_types"], "trial_type_id")
-        .join(tables["aoi_region_sets"], "aoi_region_set_id")
-    )
-    labelled = {
-        "aoi_timepoint_id": F.col("xy_timepoint_id"),
-        "aoi": region_aoi(F.col("x"), F.col("y"), F.col("target_side")),
-    }
-    positions = tables["xy_timepoints"].join(designs, "trial_id").withColumns(labelled)
-    return conform(positions, COMMON_TABLES["aoi_timepoints"])
+def _renumbered(records: DataFrame, ids: DataFrame, table: str) -> DataFrame:
+    """One table of the numbered records, with its key and references as pooled ids."""
+    values = {**typed_values(table), key_of(table): F.col("pooled_id")}
+    rows = records.where(F.col("table_name") == table).withColumns(values)
+    for rule in references_of(table):
+        parents = ids.where(F.col("table_name") == rule.parent)
+        lookup = parents.selectExpr("folder", f"local_id AS {rule.column}", "pooled_id AS found")
+        rows = rows.join(lookup, ["folder", rule.column], "left")
+        rows = rows.drop(rule.column).withColumnRenamed("found", rule.column)
+    return rows.select(*COMMON_TABLES[table], "folder", "local_id")
+
+
+def _overview(table: str, rows: DataFrame) -> DataFrame:
+    named = rows.withColumnsRenamed({key_of(table): "pooled_id", LABELS.get(table, ""): "label"})
+    return conform(named.withColumn("table_name", F.lit(table)), POOLED_ROW)
+
+
+@releases_intermediates
+def pool_studies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the study folders into one set of common tables, and list every row's old and new id.
+
+    Rows are numbered by folder and old id, and nothing merges across folders. A reference to a row
+    that its folder lacks becomes null, and so appears among the ``violations``. Records without a
+    key, or with one that an earlier record has, go to ``set_aside``.
+    """
+    records = materialize(study_records(read_study_files(spark, data_dir)))
+    key = [*STUDY_FILE, "local_id"]
+    firsts = first_per_key(records.dropna(subset="local_id"), key, ["line_no"])
+    numbered = number_rows(firsts, "pooled_id", ["folder", "local_id"], ["table_name"])
+    parents = {rule.parent for table in COMMON_TABLES for rule in references_of(table)}
+    ids = materialize(numbered.where(F.col("table_name").isin(*parents)).select(*key, "pooled_id"))
+    tables = {name: _renumbered(numbered, ids, name) for name in COMMON_TABLES}
+
+    uses = records.groupBy(*key).agg(F.min("line_no").alias("first_line"), F.count("*").alias("n"))
+    repeated = materialize(uses.where("n > 1").drop("n"))
+    reason = F.when(F.isnull("local_id"), "no key").when(F.expr("line_no > first_line"), "repeated")
+    judged = records.join(repeated, key, "left").withColumn("reason", reason)
+    tables["set_aside"] = judged.dropna(subset="reason").drop("first_line")
+    store = publish_validated(Store.for_job(spark, out_dir, "pooled-studies"), tables)
+    return stack(_overview(name, store.read(name)) for name in COMMON_TABLES)
