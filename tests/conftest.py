@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gazeloom.session import build_session
+from tests.activity import event_log_settings, watched
 from tests.odd_files import odd_files
+from tests.odd_studies import odd_studies
 from tests.odd_tables import odd_tables
 from tests.support import supplied_tables, write_tables
 
@@ -28,6 +30,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +38,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def activity(spark):
+    """``with activity() as done:`` tells afterwards what Spark did inside the block."""
+    return lambda: watched(spark)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Make small tables behave like large ones: no broadcasts and no merging of partitions."""
@@ -52,7 +61,7 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def tables() -> dict[str, list[dict]]:
     """The smallest supplied tables, together with rows that are built to be awkward."""
-    awkward = {**odd_tables(seed=1), "lab_files": odd_files()}
+    awkward = {**odd_tables(seed=1), **odd_studies(seed=1), "lab_files": odd_files()}
     folder = supplied_tables("sf0.001")
     return {
         name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() + rows

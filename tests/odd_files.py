@@ -127,6 +127,9 @@ UPLOADS = [
     ("region_xml", "half.xml", 1, f"<Regions>{LEFT}{region((1, 2), (3, '4.5'))}</Regions>"),
     ("region_xml", "cut.xml", 1, f"<Regions>{LEFT}{RIGHT}"),
     ("region_xml", "tail.xml", 1, f"<Regions>{LEFT}{RIGHT}</Regions><Reg"),
+    ("region_xml", "padded.xml", 1, f"<Regions>{LEFT}{RIGHT}</Regions>" + "\n" * 20_000),
+    ("region_xml", "noted.xml", 1, f"<Regions>{LEFT}{RIGHT}</Regions><!-- a --><?b c?> "),
+    ("region_xml", "nested.xml", 1, f"<Export><Regions>{RIGHT}{LEFT}</Regions></Export>"),
     ("region_xml", "none.xml", 1, "<Regions/>"),
     (
         "region_table",

@@ -212,6 +212,8 @@ def _processed_tables(make: Maker) -> dict[str, list[dict]]:
                 "dataset_id": dataset(),
                 "subject_id": link(3),
                 "age": age,
+                "monitor_size_x": (100.0, 80.0, NAN, None)[number % 4],
+                "monitor_size_y": 80.0,
                 "lab_age_units": make.pick("months", "Months", None),
                 "coding_method": make.pick("eyetracking", None),
             }
@@ -230,6 +232,7 @@ def _processed_tables(make: Maker) -> dict[str, list[dict]]:
         "trial_types": [
             {
                 "trial_type_id": BASE + number,
+                "aoi_region_set_id": BASE + number % 4 if number else None,
                 "dataset_id": dataset(),
                 "condition_name": make.pick("plain", "plain", "", None),
                 "target_side": make.pick("left", "right", "L", None),

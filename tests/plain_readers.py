@@ -5,6 +5,7 @@ Each function is named after its job, takes the tables as lists of rows and yiel
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import re
@@ -15,6 +16,8 @@ from fractions import Fraction
 from itertools import groupby
 from xml.etree import ElementTree
 
+from gazeloom.schemas import COMMON_TABLES, key_of
+
 AOIS = {"1": "target", "0": "distractor", ".5": "other", "0.5": "other"}
 
 
@@ -169,7 +172,7 @@ def import_sheet_uploads(tables):
             takes[visit, number] += 1
             take = *visit, takes[visit, number]
             numbers.setdefault(take, []).append(number)
-            times.setdefault(visit[0], set()).update(t for t in codes if codes[t] and t <= 3833)
+            times.setdefault(visit[0], set()).update(t for t in codes if codes[t])
             trials.append((file["file_id"], line_no, take, number, row, codes))
     for *place, take, number, row, codes in trials:
         side, images, coded = row["Target Side"], (row["L-image"], row["R-image"]), times[take[0]]
@@ -219,7 +222,7 @@ def read_order_lists(tables):
 def _elements(tables, kind, tag):
     for file in _files(tables, kind):
         try:
-            yield file, ElementTree.fromstring(file["content"]).findall(tag)
+            yield file, list(ElementTree.fromstring(file["content"]).iter(tag))
         except ElementTree.ParseError:
             continue
 
@@ -474,3 +477,95 @@ def apply_corrections(tables):
         if is_trial and (row["study"], *map(row.get, child)) not in drops:
             label = labels.get((row["study"], *map(row.get, trial)))
             yield *key, row["study"], row["sub_num"], label or row["target_image"], bool(label)
+
+
+def repair_sheet_labels(tables):
+    settings = sorted(tables["study_settings"], key=lambda row: row["setting_id"])
+    rules_of = {row["study"]: row["replacements"] or [] for row in settings}
+    names = ("l_image", "c_image", "r_image", "target_image", "condition_name")
+    for place, row in {(r["sheet_id"], r["line_no"]): r for r in tables["coding_sheets"]}.items():
+        if row.get("sub_num") is not None and re.fullmatch("[0-9]+", row.get("tr_num") or ""):
+            typed = texts = [row.get(name) for name in names]
+            for rule in rules_of.get(row["study"], []):
+                if rule and rule["old_text"] and rule["new_text"] is not None:
+                    texts = [t and t.replace(rule["old_text"], rule["new_text"]) for t in texts]
+            label = texts[3] and re.sub("[0-9]", "", texts[3])
+            yield *place, row["study"], *texts, label, sum(a != b for a, b in zip(typed, texts))
+
+
+REFERENCES = {
+    "dataset_id": ("datasets", {"administrations", "stimuli", "trial_types"}),
+    "subject_id": ("subjects", {"administrations"}),
+    "administration_id": ("administrations", {"aoi_timepoints", "xy_timepoints"}),
+    "trial_id": ("trials", {"aoi_timepoints", "xy_timepoints"}),
+    "trial_type_id": ("trial_types", {"trials"}),
+    "aoi_region_set_id": ("aoi_region_sets", {"trial_types"}),
+    "target_id": ("stimuli", {"trial_types"}),
+    "distractor_id": ("stimuli", {"trial_types"}),
+}
+
+
+def _study_files(tables):
+    """For each folder and common table that has bytes: its header, and its keys with records."""
+    delivered = sorted(tables["study_folders"], key=lambda file: file["file_id"])
+    newest = {(file["folder"], file["table_name"]): file["content"] for file in delivered}
+    for (folder, name), content in sorted(newest.items()):
+        if content and name in COMMON_TABLES:
+            header, *lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+            filled = [[None if c in ("", "NA") else c for c in line] for line in lines if line]
+            records = [dict(zip(header, line)) for line in filled]
+            yield (folder, name), (header, [(_int(row.get(key_of(name))), row) for row in records])
+
+
+def check_study_folders(tables):
+    files = dict(_study_files(tables))
+    keys = {place: {key for key, _ in rows} - {None} for place, (_, rows) in files.items()}
+
+    def is_orphan(folder, name, row):
+        return any(
+            _int(row.get(column)) not in keys.get((folder, parent), ())
+            and (column != "aoi_region_set_id" or _int(row.get(column)) is not None)
+            for column, (parent, children) in REFERENCES.items()
+            if name in children
+        )
+
+    def checked(folder, name):
+        header, rows = files.get((folder, name), (None, []))
+        n_absent = len(set(range(len(rows))).difference(keys.get((folder, name), ())))
+        n_orphans = sum(is_orphan(folder, name, row) for _, row in rows)
+        faults = {
+            "absent": header is None,
+            "bad_columns": set(COMMON_TABLES[name]).difference(header or ()),
+            "bad_ids": n_absent,
+            "bad_references": n_orphans,
+            "ok": True,
+        }
+        return folder, name, len(rows), n_absent, n_orphans, next(filter(faults.get, faults))
+
+    allowed = {("xy_timepoints", "absent"), ("aoi_region_sets", "absent")}
+    for folder in {file["folder"] for file in tables["study_folders"]}:
+        rows = [checked(folder, name) for name in COMMON_TABLES]
+        loadable = all(row[-1] == "ok" or (row[1], row[-1]) in allowed for row in rows)
+        yield from ((*row, loadable) for row in rows)
+
+
+def pool_studies(tables):
+    firsts, ids = [], {name: {} for name in COMMON_TABLES}
+    for (folder, name), (_, rows) in _study_files(tables):
+        for key, row in sorted({k: row for k, row in reversed(rows) if k is not None}.items()):
+            ids[name][folder, key] = pooled_id = len(ids[name])
+            firsts.append((name, pooled_id, folder, key, row))
+    labels = {
+        "datasets": "cite",
+        "subjects": "lab_subject_id",
+        "stimuli": "image_description",
+        "trial_types": "full_phrase",
+        "aoi_timepoints": "aoi",
+    }
+    for name, pooled_id, folder, key, row in firsts:
+        references = [
+            ids[parent].get((folder, _int(row.get(column)))) if name in children else None
+            for column, (parent, children) in REFERENCES.items()
+        ]
+        numbers = _int(row.get("t_norm")), _float(row.get("x")), _float(row.get("y"))
+        yield name, pooled_id, folder, key, *references, row.get(labels.get(name)), *numbers

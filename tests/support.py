@@ -16,6 +16,8 @@ from gazeloom.equivalent_sql import equivalent_sql
 from gazeloom.schemas import CORE_TABLES, RAW_TABLES, TABLES
 
 BOX = pa.struct([("name", pa.string()), *((name, pa.int32()) for name in "xywh")])
+RULE = pa.struct([(name, pa.string()) for name in ("old_text", "new_text")])
+PICTURE = pa.struct([(name, pa.string()) for name in ("image", "english_label", "novelty")])
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -24,6 +26,8 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
     TABLES["trial_orders"]["boxes"]: pa.list_(BOX),
+    TABLES["study_settings"]["replacements"]: pa.list_(RULE),
+    TABLES["study_settings"]["pictures"]: pa.list_(PICTURE),
 }
 
 
@@ -39,7 +43,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every table; those that aren't given are empty, and columns left out are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in (*RAW_TABLES, *CORE_TABLES):
+    for name in {*RAW_TABLES, *CORE_TABLES, *tables}:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

@@ -14,25 +14,32 @@ from tests.support import assert_matches_sql, assert_rows
 WITH_SQL = [name for name in jobs.__all__ if equivalent_sql(getattr(jobs, name))]
 WITH_PLAIN_READER = [name for name in jobs.__all__ if hasattr(plain_readers, name)]
 
-# These have no single right answer, and are tested by their properties in test_estimates.
+# These have no single right answer, and are tested by their properties in other modules.
 ESTIMATES = [
     "approx_contributors",
     "approx_sample_rates",
     "bootstrap_timecourse",
     "fit_accuracy_logit",
     "fit_drift_diffusion",
+    "relabel_positions",
     "smooth_timecourse",
 ]
 
 
 @pytest.fixture(scope="module", autouse=True)
-def selected_jobs_run_side_by_side(request, run):
+def jobs_run_side_by_side(request, run, activity):
     """Small jobs mostly wait. One that fails here is run again, and reported, by its own test."""
     items = [item for item in request.session.items if item.module is request.module]
     names = [item.callspec.params["name"] for item in items if hasattr(item, "callspec")]
-    with ThreadPoolExecutor(6) as pool:
+    with activity() as done, ThreadPoolExecutor(6) as pool:
         for name in names:
             pool.submit(run, getattr(jobs, name))
+    return done
+
+
+def test_nothing_written_needs_all_pairs_one_task_or_python_per_row(jobs_run_side_by_side):
+    unwanted = {"CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"}
+    assert not unwanted & jobs_run_side_by_side.operators
 
 
 def test_no_job_is_left_untested():

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from operator import itemgetter
+
 import pytest
 
 from gazeloom import jobs
 from gazeloom.__main__ import main
-from gazeloom.plans.publishing.pooling import pool_studies, relabel_positions
+from gazeloom.plans.publishing.pooling import write_pooled_tables
 from gazeloom.schemas import COMMON_TABLES, key_of
 from gazeloom.sources.tables import read_table
 from gazeloom.store import Store
@@ -17,19 +20,21 @@ from tests.support import assert_rows, tuples
 def pool(spark, run, tmp_path_factory):
     def pooled(job) -> str:
         folder = str(tmp_path_factory.mktemp("pooled"))
-        pool_studies(spark, run(job).out_dir, folder)
+        write_pooled_tables(spark, run(job).out_dir, folder)
         return folder
 
     return pooled
 
 
-def test_pooling_keeps_ids_dense_and_adds_no_violation(spark, run, pool):
+def test_pooling_keeps_ids_dense_and_adds_no_violation(spark, run, pool, tmp_path):
     folder = pool(jobs.import_all_studies)
     for name in COMMON_TABLES:
         ids = sorted(row[0] for row in tuples(read_table(spark, folder, name).select(key_of(name))))
         assert ids == list(range(len(ids))), name
     before = Store(spark, run(jobs.import_all_studies).out_dir).read("violations")
-    after = jobs.validate_processed_tables(spark, folder).where("n_violations > 0").drop("first_id")
+    jobs.validate_processed_tables(spark, folder, str(tmp_path))
+    after = Store(spark, tmp_path).read("summary").where("n_violations > 0")
+    after = after.drop("first_id", "scope")
     assert_rows(after, tuples(before.groupBy("table_name", "column_name", "rule").count()))
 
 
@@ -38,8 +43,42 @@ def test_imported_samples_can_be_analysed_and_labelled_again(spark, run, pool):
     curves = jobs.pooled_timecourse(spark, folder).groupBy("t_norm").sum("n")
     scored = looks.where("aoi IN ('target', 'distractor')")
     assert_rows(curves, tuples(scored.groupBy("t_norm").count()))
-    tables = {name: read_table(spark, folder, name) for name in COMMON_TABLES}
-    assert_rows(relabel_positions(tables), tuples(tables["aoi_timepoints"]))
+    labels = read_table(spark, folder, "aoi_timepoints")
+    relabelled = jobs.relabel_positions(spark, folder).select("source_id", *labels.columns[1:])
+    assert_rows(relabelled, tuples(labels))
+
+
+def test_positions_are_labelled_by_the_boxes_and_other_trials_keep_their_labels(spark, run, tables):
+    trials, types, region_sets = (
+        {row[key_of(name)]: row for row in tables[name]}
+        for name in ("trials", "trial_types", "aoi_region_sets")
+    )
+
+    def label(row: dict) -> str:
+        design = types.get(trials.get(row["trial_id"], {}).get("trial_type_id"), {})
+        boxes = region_sets.get(design.get("aoi_region_set_id"), {})
+        for side in ("left", "right"):
+            spans = [
+                (boxes.get(f"{side[0]}_{axis}_min"), row[axis], boxes.get(f"{side[0]}_{axis}_max"))
+                for axis in "xy"
+            ]
+            if all(None not in span and span[0] < span[1] < span[2] for span in spans):
+                return {side: "target", None: side}.get(design["target_side"], "distractor")
+        lost = any(row[axis] is None or math.isnan(row[axis]) for axis in "xy")
+        return "missing" if lost else "other"
+
+    look = itemgetter("administration_id", "trial_id", "t_norm")
+    tracked = {look(row)[:2] for row in tables["xy_timepoints"]}
+    kept = [row for row in tables["aoi_timepoints"] if look(row)[:2] not in tracked]
+    result = run(jobs.relabel_positions).result
+    assert_rows(
+        result.drop("aoi_timepoint_id"),
+        [(True, row["xy_timepoint_id"], *look(row), label(row)) for row in tables["xy_timepoints"]]
+        + [(False, row["aoi_timepoint_id"], *look(row), row["aoi"]) for row in kept],
+    )
+    assert_rows(result.select("aoi_timepoint_id"), zip(range(result.count())))
+    summary = Store(spark, run(jobs.relabel_positions).out_dir).read("summary")
+    assert {row.rule for row in summary.collect()} == {"reference", "required", "domain"}
 
 
 def test_the_command_line_passes_options_on_and_saves_the_result(spark, data_dir, tmp_path):

@@ -140,6 +140,36 @@ def test_importing_all_studies_resumes_and_never_shows_half_a_dataset(spark, tmp
     assert set(finished) < set(Store(spark, out_dir).current())
 
 
+def test_a_new_study_or_late_rows_leave_the_files_of_other_studies_alone(spark, tmp_path):
+    out_dir = str(tmp_path / "out")
+
+    def imported(data_dir: str, **options):
+        result = jobs.import_all_studies(spark, data_dir, out_dir, **options)
+        return result.select("study", "dataset_id", "n_timepoints")
+
+    assert_rows(imported(small_studies(tmp_path / "1", 5, m="steps")), [("m", 0, 5)])
+    first = set(Store(spark, out_dir).current())
+    both = small_studies(tmp_path / "2", 5, m="steps", a="steps")
+    assert_rows(imported(both, study="a"), [("a", 0, 5)])
+
+    path = f"{both}/gaze_exports.parquet"
+    late = [{"session_id": 1, "line_no": n, "trial_no": 1, "clock": n} for n in range(6, 10)]
+    pq.write_table(arrow_table("gaze_exports", pq.read_table(path).to_pylist() + late), path)
+    assert_rows(imported(both), [("a", 0, 9), ("m", 1, 5)])
+    assert first < set(Store(spark, out_dir).current())
+    assert_rows(imported(both, study="m", force=True), [("m", 1, 5)])
+    assert first.isdisjoint(Store(spark, out_dir).current())
+
+
+def test_emptying_a_file_in_the_upload_folder_removes_its_samples(spark, tmp_path):
+    path = tmp_path / "lab_files" / "tracker_text" / "study" / "a.txt"
+    path.parent.mkdir(parents=True)
+    for content, n_samples in (("Time\tType\n1\tSMP", 1), ("", 0)):
+        path.write_text(content)
+        samples = jobs.upsert_tracker_files(spark, str(tmp_path), str(tmp_path / "out"))
+        assert samples.count() == n_samples
+
+
 def test_republishing_replaces_only_changed_datasets_and_all_at_once(spark, tmp_path):
     def delivery(*rows):
         schema = "dataset_id long, aoi_timepoint_id long, aoi string"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gazeloom import jobs
 from gazeloom.operators.intervals import paint
 from gazeloom.operators.numbering import assign_ids, number_rows
-from gazeloom.operators.resample import resample_previous
+from gazeloom.operators.resample import resample_linear, resample_previous
 from gazeloom.operators.series import Series
 from gazeloom.workspace import materialize
 from tests.support import assert_rows, write_tables
@@ -49,6 +49,19 @@ def test_one_recording_spreads_over_the_tasks(operator, spark):
     assert largest_share(operator(rows)) < 1 / 3
 
 
+def test_a_jump_of_the_clock_is_filled_by_all_tasks(spark):
+    rows = spark.range(2).selectExpr("0 AS key", "id AS line_no", "id AS value")
+    assert largest_share(resample_previous(rows, ["key"], rows.value * 25 * N_ROWS, [])) < 1 / 3
+
+
+@pytest.mark.parametrize("resample", [resample_previous, resample_linear])
+def test_resampling_shuffles_the_samples_once(resample, spark, activity):
+    rows = spark.range(50_000).selectExpr("id % 7 AS key", "id AS line_no", "id / 2 AS value")
+    with activity() as done:
+        materialize(resample(rows, ["key"], rows.line_no, ["value"]))
+    assert 50_000 <= done.rows_shuffled < 51_000
+
+
 def test_one_long_file_spreads_over_the_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     content = "\n".join(["RecordingTimestamp", *map(str, range(2, 200_001))])
     upload = {"file_id": 1, "kind": "hit_export", "modified_at": datetime(2024, 1, 1)}

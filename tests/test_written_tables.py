@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gazeloom import jobs
+from gazeloom.plans.uploads import workbooks
 from gazeloom.schemas import COMMON_TABLES, key_of
 from gazeloom.store import Store
 from tests import plain_readers
@@ -18,8 +20,14 @@ from tests.support import assert_rows, tuples, write_tables
 POSITION_TABLES = {"aoi_region_sets", "xy_timepoints"}
 IMPORTS = {
     jobs.import_coding_sheets: False,
+    jobs.import_sheet_uploads: False,
     jobs.import_look_logs: False,
+    jobs.import_annotation_tiers: False,
+    jobs.import_gaze_hits: False,
+    jobs.import_step_codes: False,
+    jobs.import_flagged_gaze: True,
     jobs.import_labelled_gaze: True,
+    jobs.import_message_samples: True,
     jobs.import_tracker_samples: True,
 }
 
@@ -112,6 +120,44 @@ def test_workbook_rows_are_written_as_csv_by_sheet_name(spark, run):
     assert {Path(row.file_path).stem for row in unreadable.collect()} == {"half", "cut", "empty"}
 
 
+def test_a_stray_cell_widens_no_sheet_and_is_not_lost(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "MAX_CSV_COLUMNS", 20)
+    cells = jobs.unroll_workbooks(spark, data_dir, str(tmp_path)).where("col_no > 20")
+    store = Store(spark, tmp_path)
+    assert "col_21" not in store.read("rows").columns and cells.count() > 0
+    assert_rows(store.read("far_cells").select(*cells.columns), tuples(cells))
+
+
+def test_the_last_manifest_leads_to_each_exported_row_once(spark, tmp_path):
+    for label in ("old", "new"):
+        stimuli = [{"stimulus_id": 0, "dataset_id": 0, "english_stimulus_label": label}]
+        data_dir = write_tables(tmp_path / label, stimuli=stimuli)
+        jobs.export_dataset_folders(spark, data_dir, str(tmp_path))
+    folders = max(tmp_path.glob("manifests/*.txt")).read_text().splitlines()
+    files = [file for folder in folders for file in (tmp_path / folder).glob("*.csv")]
+    rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert [row["english_stimulus_label"] for row in rows] == ["new"]
+
+
+def test_quoted_headers_and_cells_are_read_on_request(spark, tmp_path):
+    # This export is made up for the test.
+    header = '"ParticipantName","MediaName","AOI[T,1]Hit",RecordingTimestamp\r\n'
+    content = f'{header}"Doe, ""K""","a\nb",1,7\n5" tall,"{"x," * 50_000}","0",""\n'
+    upload = {"file_id": 1, "kind": "hit_export", "content": content.encode()}
+    rows = jobs.read_hit_exports(spark, write_tables(tmp_path, lab_files=[upload]), quoted=True)
+    assert_rows(
+        rows.select("lab_subject_id", "stimulus", "target_hit", "time_ms"),
+        [('Doe, "K"', "a\nb", True, 7), ('5" tall', "x," * 50_000, False, None)],
+    )
+
+
+def test_pooling_sets_aside_records_with_a_null_or_repeated_key(written):
+    store = written(jobs.pool_studies)
+    set_aside = store.read("set_aside").where("folder = 'Écarté'").select("line_no", "reason")
+    assert_rows(set_aside, [(3, "repeated"), (4, "no key"), (7, "no key")])
+    assert store.read("violations").where("rule = 'key'").isEmpty()
+
+
 def test_trial_ids_lead_to_the_written_rows(written, run):
     store, rows = written(jobs.assign_trial_ids), run(jobs.assign_trial_ids).result
     designs = store.read("trials").join(store.read("trial_types"), ["study", "trial_type_id"])
@@ -128,10 +174,17 @@ def test_every_timepoint_is_accepted_or_quarantined(written, tables):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.import_tracker_files, jobs.import_sheet_files, jobs.read_look_workbooks]
+    "name",
+    ["import_tracker_files", "import_sheet_files", "read_look_workbooks", "read_tracker_headers"],
 )
-def test_uploads_can_be_read_from_nested_folders(job, spark, tables, tmp_path):
+def test_uploads_can_be_read_from_nested_folders(name, spark, tables, tmp_path):
+    job = getattr(jobs, name)
     files = {(file["kind"], file["file_path"]): file for file in tables["lab_files"]}
+    model = next(file for file in files.values() if file["kind"] == "tracker_text")
+    hidden = dict.fromkeys(["_a.txt", ".b.txt", "_é 50%/c.txt"], model["content"])
+    for end, content in {**hidden, "empty.txt": b""}.items():
+        path = f"{model['study']}/{end}"
+        files["tracker_text", path] = {**model, "file_path": path, "content": content}
     for (kind, file_path), file in files.items():
         path = tmp_path / "lab_files" / kind / file_path
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -166,10 +219,9 @@ class TestValidation:
 
         return validated
 
-    def test_offending_rows_are_written_and_fail_the_verdict(self, written, run):
+    def test_offending_rows_are_written_and_fail_the_verdict(self, written):
         store = written(jobs.validate_processed_tables)
-        summary = run(jobs.validate_processed_tables).result
-        total = sum(row.n_violations for row in summary.collect())
+        total = sum(row.n_violations for row in store.read("summary").collect())
         assert store.read("violations").count() == total
         assert_rows(store.read("verdict"), [(False, total, 0)])
 
@@ -182,7 +234,7 @@ class TestValidation:
 
     def test_repeated_and_null_keys_are_found(self, validate, tmp_path):
         stimuli = [{"stimulus_id": n, "stimulus_novelty": "novel"} for n in (4, 5, 5, 5, 6, None)]
-        summary = validate(write_tables(tmp_path, stimuli=stimuli)).read("summary")
+        summary = validate(write_tables(tmp_path, stimuli=stimuli)).read("summary").drop("scope")
         assert_rows(summary.where("n_violations > 0"), [("stimuli", "stimulus_id", "key", 4, 5)])
 
     def test_wrong_columns_fail_the_verdict(self, validate, tmp_path):
@@ -194,4 +246,18 @@ class TestValidation:
             store.read("findings").where("severity = 'error'").select("finding"),
             [("trial_id is string, not bigint",), ("trial_order is absent, not int",)],
         )
-        assert_rows(store.read("verdict"), [(False, 0, 1)])
+        assert_rows(store.read("verdict"), [(False, 2, 1)])
+
+    def test_a_mistyped_column_hides_no_rule_and_no_violation(self, spark, tmp_path):
+        data_dir, out_dir = write_tables(tmp_path), tmp_path / "out"
+        numbers = dict.fromkeys(COMMON_TABLES["aoi_timepoints"], [3, 3])
+        timepoints = pa.table({**numbers, "aoi": ["target"] * 2})
+        pq.write_table(timepoints, tmp_path / "aoi_timepoints.parquet")
+        summary = jobs.validate_processed_tables(spark, data_dir, str(out_dir))
+        assert summary.count() == 18
+        assert_rows(
+            summary.where("n_violations > 0").select("column_name", "n_violations"),
+            [("aoi_timepoint_id", 2), ("trial_id", 2), ("administration_id", 2)],
+        )
+        gaps = Store(spark, out_dir).read("findings").where("finding LIKE '%dense%'")
+        assert_rows(gaps.select("table_name"), [("aoi_timepoints",)])
