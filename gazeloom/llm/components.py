@@ -51,5 +51,6 @@ def _large_stars(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _small_stars(links: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     centres = links.groupBy("high").agg(F.min("low").alias("centre"))
-    around = links.join(centres, "high", "left")
+    # Spark splits a hot key only where both sides of a join come straight from a shuffle.
+    around = links.join(centres.hint("rebalance"), "high", "left")
     return around.selectExpr("IF(low = centre, high, low) AS high", "centre AS low").distinct()

@@ -157,11 +157,11 @@ def find_contamination(
     item_prints = stored(_item_prints(benchmark, window_words, gram_words))
     scanned = stored(_document_prints(docs, item_prints, gram_words))
     prints = scanned.select("document", F.inline("prints"))
-    known = item_prints.select("fingerprint", "width").distinct()
+    known = stored(item_prints.select("fingerprint", "width").distinct())
     candidates = _extended(prints.join(known, ["fingerprint", "width"], "semi"), "document")
 
     windows = stored(_extended(item_prints, "item_id").select("phrase", "item_id").distinct())
-    hits = stored(candidates.join(windows.select("phrase").distinct(), "phrase", "semi"))
+    hits = stored(candidates.join(stored(windows.select("phrase").distinct()), "phrase", "semi"))
     spans = hits.groupBy("document").agg(
         F.expr("sort_array(collect_set(struct(start, start + width AS stop))) AS spans")
     )

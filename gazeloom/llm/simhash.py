@@ -57,9 +57,9 @@ def group_fingerprints(
 ) -> DataFrame:
     """``fingerprint`` and ``component`` for all that lie within ``max_bits`` of another.
 
-    Distinct fingerprints are dealt to shards of at most ``shard_size`` such that every near pair
-    meets in one. Spark sorts each shard by Gray rank, and its index gives a spanning forest
-    instead of all pairs. The result is exact and doesn't depend on ``shard_size``.
+    The fingerprints, which must be distinct, are dealt to shards of at most ``shard_size`` such
+    that every near pair meets in one. Spark sorts each shard by Gray rank, and its index gives a
+    spanning forest instead of all pairs. The result is exact and doesn't depend on ``shard_size``.
     """
     if shard_size < 2 << max_bits:
         raise ValueError(f"A radius of {max_bits} bits needs shards of at least {2 << max_bits}.")
@@ -69,7 +69,7 @@ def group_fingerprints(
             roots = codes[link_codes(codes.view(np.uint64), search_from, max_bits)]
             yield pa.record_batch({"code": codes[codes != roots], "root": roots[codes != roots]})
 
-    members = _shards(fingerprints.select("fingerprint").distinct(), max_bits, shard_size)
+    members = _shards(fingerprints.select("fingerprint"), max_bits, shard_size)
     partitions = busy_partitions(fingerprints.sparkSession)
     ranked = _with_gray_rank(members.repartition(partitions, "mask", "pattern"))
     ordered = ranked.sortWithinPartitions("mask", "pattern", "rank").select("mask", "fingerprint")
@@ -143,8 +143,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id")))
     groups = group_fingerprints(distinct, max_bits)
     linked = groups.join(distinct, "fingerprint")
-    firsts = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    named = distinct.join(groups.join(firsts, "component"), "fingerprint", "left")
+    firsts = stored(linked.groupBy("component").agg(F.min("first_id").alias("group_id")))
+    named = stored(distinct.join(groups.join(firsts, "component"), "fingerprint", "left"))
     return prints.join(named, "fingerprint", "left").selectExpr(
         "document.*",
         "fingerprint",

@@ -13,6 +13,8 @@ def stored(frame: DataFrame) -> DataFrame:
     """Materialize ``frame`` in the shared folder and let Spark drop the shuffles that made it.
 
     Shuffles of whole texts would otherwise pile up on the executors' disks, step after step.
+    Aggregates are also stored before rows are joined to them: Spark splits a hot key only where
+    both sides of a join come straight from a shuffle.
     """
     settings = frame.sparkSession.conf
     before = settings.get(_DROP_SHUFFLE_FILES)

@@ -123,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ruled = stored(match_rules(addresses, rules))
     # "allow" sorts before "block".
     decision = F.min(F.struct("action", "rule")).alias("shared")
-    decisions = aliases.join(ruled, "address").groupBy("component").agg(decision)
+    decisions = stored(aliases.join(ruled, "address").groupBy("component").agg(decision))
     known = stored(aliases.join(decisions, "component").join(ruled, "address", "full"))
     return located.join(known, "address", "left").select(
         "page_id",
