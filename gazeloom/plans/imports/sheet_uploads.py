@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeloom.plans.imports.sheets import publish_sheets
+from gazeloom.plans.imports.sheets import publish_sheets, sheet_delivery
 from gazeloom.sources.files import newest_versions, read_uploads
 from gazeloom.sources.sheet_files import read_sheet_files
 from gazeloom.workspace import releases_intermediates
