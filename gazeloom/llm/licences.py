@@ -8,6 +8,7 @@ model is a few thousand numbers and becomes part of the plan, so scanning needs
 from __future__ import annotations
 
 import json
+import random
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -65,7 +66,8 @@ def _template_overlap(templates: Column) -> Column:
 def _worded_examples() -> Iterator[tuple[str, str, int]]:
     """Family, text and variant: every name in every statement, and damaged sentences.
 
-    A sentence loses one word; a long one also comes in the fragments that line wrapping leaves.
+    A sentence loses one word; a long one also comes in the fragments that line wrapping leaves,
+    and with half its words left out, as in a summary.
     """
     for family, names in {**notices.NAMES, UNKNOWN: notices.OTHER_NAMES}.items():
         for variant, statement in enumerate(notices.STATEMENTS):
@@ -77,6 +79,9 @@ def _worded_examples() -> Iterator[tuple[str, str, int]]:
                 yield family, " ".join(words[:lost] + words[lost + 1 :]), variant
                 if len(fragment := words[variant:][:_FRAGMENT_WORDS]) == _FRAGMENT_WORDS:
                     yield family, " ".join(fragment), variant
+                if len(words) > 1.5 * _FRAGMENT_WORDS:
+                    places = random.Random(variant).sample(range(len(words)), len(words) // 2)
+                    yield family, " ".join(words[place] for place in sorted(places)), variant
 
 
 def _wording(spark: SparkSession, rows: Iterator[tuple[str, str, int]]) -> DataFrame:
