@@ -62,6 +62,10 @@ class Series:
         """The rows with the columns added so far."""
         return self.frame.drop("_block")
 
+    def where(self, condition: str) -> Series:
+        """Keep some rows, which stay in their blocks."""
+        return replace(self, frame=self.frame.where(condition))
+
     def settle_ties(self, tie: str) -> Series:
         """Make positions unique by keeping the row of least ``tie``, in the blocks' own shuffle."""
         before = F.lag(self.position).over(self._inside.orderBy(self.position, tie))

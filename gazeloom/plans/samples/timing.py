@@ -28,9 +28,8 @@ def fill_messages_down(spark: SparkSession, data_dir: str) -> DataFrame:
         {"is_sample": gaze.is_sample(), "message": gaze.message_text()}
     )
     pieces = line_pieces(lines, session, ["is_sample", "message"], F.min("time_us").alias("least"))
-    filled = Series.of(pieces, session, "first_line").fill_down("message").rows.where("is_sample")
-    runs = Series.of(materialize(filled), session, "first_line").number_runs("run_no", "message")
-    pieces = materialize(runs.rows)
+    filled = Series.of(pieces, session, "first_line").fill_down("message")
+    pieces = materialize(filled.where("is_sample").number_runs("run_no", "message").rows)
     pieces = pieces.join(pieces.groupBy(*run).agg(F.min("least").alias("start_us")), run, "left")
     samples = rows.where(gaze.is_sample()).select("session_id", "line_no", "time_us")
     placed = join_pieces(samples, pieces, session, ["message", "run_no", "start_us"], once=True)
