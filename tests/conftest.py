@@ -50,6 +50,7 @@ def many_partitions(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "4m",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
