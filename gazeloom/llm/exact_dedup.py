@@ -56,7 +56,7 @@ def find_exact_duplicates(
     groups = copies.groupBy("hash", "content").agg(
         F.min("document.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    confirmed = copies.join(groups, ["hash", "content"], "left")
+    confirmed = copies.join(stored(groups), ["hash", "content"], "left")
     rows = alone.unionByName(confirmed.select("document", "keep_id", "group_size", sha256))
     return rows.selectExpr(
         "document.*", "keep_id", "group_size", "document.doc_id <=> keep_id AS kept", "text_sha256"
