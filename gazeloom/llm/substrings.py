@@ -49,8 +49,9 @@ def _marked(words: Words, places: pa.Array, before: int, after: int) -> np.ndarr
     return np.cumsum(begins - stops)[:-1] > 0
 
 
-def _shared_anchors(texts: DataFrame, anchor_words: int, period: int) -> DataFrame:
-    """``doc_id`` and the ``places`` of its anchors that another document has too."""
+@releases_intermediates
+def _with_shared_anchors(texts: DataFrame, anchor_words: int, period: int) -> DataFrame:
+    """The texts that share anchors: ``borrowed`` ones with a smaller id, ``lent`` with a larger."""
     in_cover = np.isin(np.arange(period), difference_cover(period))
 
     def anchors_of(rows: pa.RecordBatch) -> dict:
@@ -67,15 +68,19 @@ def _shared_anchors(texts: DataFrame, anchor_words: int, period: int) -> DataFra
     anchors = map_texts(
         texts.select("doc_id", "text"), anchors_of, "anchor bigint, doc_id bigint, place int"
     )
-    owners = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS several"))
-    shared = stored(owners.where("several").select("anchor"))
-    found = anchors.join(shared, "anchor", "semi")
-    return stored(found.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    owners = anchors.groupBy("anchor").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    found = anchors.join(stored(owners.where("first_id < last_id")).hint("merge"), "anchor")
+    places = found.groupBy("doc_id").agg(
+        F.expr("collect_set(place) FILTER (WHERE doc_id > first_id) AS borrowed"),
+        F.expr("collect_set(place) FILTER (WHERE doc_id < last_id) AS lent"),
+    )
+    return stored(texts.join(stored(places), "doc_id"))
 
 
-def _repeated_windows(
-    texts: DataFrame, anchors: DataFrame, window_words: int, period: int
-) -> DataFrame:
+@releases_intermediates
+def _repeated_windows(anchored: DataFrame, window_words: int, period: int) -> DataFrame:
     """``document`` and the ``places`` of its windows that a document with a smaller id has.
 
     Every shared anchor is extended to the windows around it. They are grouped by a 128-bit hash
@@ -92,13 +97,14 @@ def _repeated_windows(
         doc_id, text_hash = rows["document"].take(text[at]).flatten()
         return dict(high=high, low=low, doc_id=doc_id, text_hash=text_hash, place=place[at])
 
-    columns = "high bigint, low bigint, doc_id bigint, text_hash bigint, place int"
-    windows = map_texts(stored(texts.join(anchors, "doc_id")), extend, columns)
-    owners = windows.groupBy("high", "low").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    )
-    firsts = stored(owners.where("first_id < last_id").drop("last_id"))
-    later = windows.join(firsts.hint("merge"), ["high", "low"]).where("doc_id > first_id")
+    def windows(around: str) -> DataFrame:
+        columns = "high bigint, low bigint, doc_id bigint, text_hash bigint, place int"
+        texts = anchored.selectExpr("document", "text", f"{around} AS places")
+        return map_texts(texts.where("size(places) > 0"), extend, columns)
+
+    firsts = stored(windows("lent").groupBy("high", "low").agg(F.min("doc_id").alias("first_id")))
+    matched = windows("borrowed").join(firsts.hint("merge"), ["high", "low"])
+    later = matched.where("doc_id > first_id")
     places = later.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
     return stored(places.selectExpr("struct(doc_id, text_hash) AS document", "places"))
 
@@ -141,8 +147,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, period: in
 
     texts = identified(docs)
     ordered = texts.withColumn("doc_id", F.col("document.doc_id")).where("doc_id IS NOT NULL")
-    anchors = _shared_anchors(ordered, window_words - period + 1, period)
-    repeats = _repeated_windows(ordered, anchors, window_words, period)
+    anchored = _with_shared_anchors(ordered, window_words - period + 1, period)
+    repeats = _repeated_windows(anchored, window_words, period)
     spans = "array<struct<start: bigint, stop: bigint>>"
     schema = f"{DOCUMENT}, text binary, n_words bigint, n_removed bigint, removed {spans}"
     return map_texts(texts.join(repeats, "document", "left"), cut, schema).selectExpr(
