@@ -21,7 +21,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
+_IDENTITY = "struct<doc_id: bigint, text_hash: bigint>"
+DOCUMENT = f"document {_IDENTITY}"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,8 +31,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def _identity() -> Column:
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("document")
+    """In the very type of a stored key, so that a join on it needs no cast and no later shuffle."""
+    return F.struct("doc_id", F.xxhash64("text")).cast(_IDENTITY).alias("document")
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from gazeloom.llm.corpus import identified, keep_documents
 from gazeloom.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, md5_bytes
+from gazeloom.workspace import materialize
 from tests.llm.corpus import smallest, whole_row
 from tests.support import assert_rows
 
@@ -34,5 +36,13 @@ def test_one_whole_row_of_each_group_stays(docs, rows):
     assert_rows(drop_exact_duplicates(docs), kept)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_picking_the_kept_rows_shuffles_the_texts_once(docs, rows, activity):
+    chosen = materialize(identified(docs).select("document.*"))
+    with activity() as done:
+        materialize(keep_documents(docs, chosen))
+    assert done.rows_shuffled == 2 * len(rows)
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert_rows(drop_exact_duplicates(no_docs), [])
