@@ -104,20 +104,48 @@ def format_chats(
     return parts.withColumn("formatted", F.array_join("segments.text", ""))
 
 
-def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read the output of ``format_chats`` back, and digest its turns and its trained text."""
-    read = chats.select(
-        "*",
-        template.read_turns(F.col("formatted")).alias("turns"),
-        template.read_trained_text(F.col("segments")).alias("trained"),
-    )
+def _read_back(chats: DataFrame, template: ChatTemplate) -> DataFrame:
     transcript = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return chats.withColumn("turns", template.read_turns(F.col("formatted"))).withColumns(
+        {
+            "n_turns": F.array_size("turns"),
+            "transcript": F.expr(transcript),
+            "trained": template.read_trained_text(F.col("segments")),
+            "formatted_chars": F.length("formatted"),
+        }
+    )
+
+
+def _digested(read: DataFrame) -> DataFrame:
     return read.selectExpr(
         "conv_id",
-        "bigint(array_size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
+        "bigint(n_turns) AS n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+        "bigint(formatted_chars) AS formatted_chars",
         "layout",
     )
+
+
+def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the output of ``format_chats`` back, and digest its turns and its trained text."""
+    return _digested(_read_back(chats, template))
+
+
+def audit_chat_blocks(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``audit_chats`` for conversations that were formatted in parts, which ``block`` orders.
+
+    Returns one row per ``conv_id``. Blocks are read back apart and meet only for the digests.
+    ``layout`` lists their distinct layouts with commas. A block of no layout raises an error.
+    """
+    problem = F.format_string("A block of %s has no layout.", F.col("conv_id").cast("string"))
+    layouts = F.sort_array(F.collect_set(F.coalesce("layout", F.raise_error(problem))))
+    read = _read_back(chats, template)
+    whole = read.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        F.sort_array(F.collect_list(F.struct("block", "transcript", "trained"))).alias("blocks"),
+        F.array_join(layouts, ",").alias("layout"),
+    )
+    texts = {name: F.concat_ws("", f"blocks.{name}") for name in ("transcript", "trained")}
+    return _digested(whole.withColumns(texts))

@@ -18,6 +18,10 @@ from gazeloom.session import split_hot_join_keys
 # Objects and lists each count as a level. Deeper fields don't enter a fingerprint.
 MAX_DEPTH = 6
 
+# Spark parses texts of up to 20 million characters and records of up to 128 MiB. Above this many
+# bytes, a record that fails may therefore be sound.
+_ALWAYS_PARSED_BYTES = 20_000_000
+
 _CHILDREN = """flatten(transform(nodes, node -> coalesce(
     transform(
         map_entries(try_cast(node.value AS map<string, variant>)),
@@ -109,9 +113,17 @@ LAYOUTS: Layouts = {
 }
 
 
+def _parsed_record() -> Column:
+    """``record`` as a variant: null if it is no JSON, but an error if its size may be at fault."""
+    size = F.octet_length("record")
+    problem = "Record %s of %s bytes is too large to parse, or no JSON. Cut it into smaller ones."
+    refusal = F.raise_error(F.format_string(problem, F.col("conv_id").cast("string"), size))
+    return F.coalesce(F.try_parse_json("record"), F.when(size > _ALWAYS_PARSED_BYTES, refusal))
+
+
 def _fingerprinted(records: DataFrame) -> DataFrame:
     """The parsed ``record``, its sorted distinct field ``paths`` and their ``fingerprint``."""
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("record"))
+    parsed = records.select("conv_id", _parsed_record().alias("record"))
     root = "array(struct(string(NULL) AS path, record AS value)) AS nodes"
     walk = parsed.selectExpr("*", root, "CAST(array() AS array<string>) AS paths")
     for _ in range(MAX_DEPTH):
@@ -142,6 +154,9 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     Fields that the layout doesn't name are ignored, as are other columns. A null role or text is
     empty, and long texts stay whole. A record that is null, no JSON or of no known layout has null
     layout and turns. Records are converted one by one, so ids may be null or repeated.
+
+    Spark can't parse a record over 128 MiB or a text over 20 million characters. So that none is
+    lost unnoticed, a record over 20 MB that doesn't parse raises an error.
     """
     split_hot_join_keys(records.sparkSession)
     catalog = stored(schema_catalog(records, layouts).select("fingerprint", "layout").dropna())

@@ -6,6 +6,7 @@ import json
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from gazeloom.llm.chat import ChatTemplate, audit_chats, format_chats
@@ -82,5 +83,12 @@ def test_any_turns_are_read_back_unchanged(spark):
     assert_rows(audit.drop("formatted_chars", "layout"), [digests(*c) for c in enumerate(chats)])
 
 
+def test_a_record_too_large_to_parse_is_an_error(spark):
+    record = "to_json(named_struct('prompt', repeat('a', 21000000 + int(id)), 'completion', 'b'))"
+    table = spark.range(1).selectExpr("id AS conv_id", f"{record} AS record")
+    with pytest.raises(Exception, match="Record 0 of .* too large to parse"):
+        canonical_turns(table).select("layout").collect()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(audit_chats(format_chats(records(spark))), [])
