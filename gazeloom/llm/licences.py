@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -33,6 +34,9 @@ _WORDING = "array<struct<family: string, text: string, variant: int>>"
 _CALIBRATION_FOLD = "variant % 5 = 3"
 _FRAGMENT_WORDS = 10
 
+# However it is wrapped, a notice reaches fewer words than this beyond any of its lines.
+_REACH = max(len(re.findall(r"\w+", text)) for texts in notices.NOTICES.values() for text in texts)
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -48,12 +52,16 @@ def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def _grams(words: Column) -> Column:
+    followers = F.slice(words, 2, F.size(words))
+    pairs = F.transform(followers, lambda word, at: F.concat(words[at], F.lit(" "), word))
+    return F.concat(words, pairs)
+
+
 def _with_grams(paragraphs: DataFrame) -> DataFrame:
     """Add ``grams``, the words and the pairs of neighbouring words in ``text``."""
-    followers = "slice(words, 2, size(words))"
-    grams = f"concat(words, transform({followers}, (word, at) -> concat(words[at], ' ', word)))"
     worded = paragraphs.withColumn("words", plain_words(F.col("text")))
-    return worded.withColumn("grams", F.expr(grams)).drop("words")
+    return worded.withColumn("grams", _grams(F.col("words"))).drop("words")
 
 
 def _template_overlap(templates: Column) -> Column:
@@ -197,6 +205,50 @@ def _classified(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     return named.withColumn("overlap", _template_overlap(own_templates))
 
 
+def _paragraphs(docs: DataFrame, paragraph_break: str) -> DataFrame:
+    """``document``, ``paragraph_no`` and ``text``, with the text ``before`` and ``after`` it."""
+    paragraphs = f"""inline(transform(parts, (part, n) -> struct(
+        n AS paragraph_no,
+        part AS text,
+        concat_ws(' ', slice(parts, greatest(n - {_REACH}, 0) + 1, least(n, {_REACH}))) AS before,
+        concat_ws(' ', slice(parts, n + 2, {_REACH})) AS after)))"""
+    parted = identified(docs).withColumn("parts", F.split("text", paragraph_break))
+    return parted.selectExpr("document", paragraphs)
+
+
+def _wrapped_overlap(model: LicenceModel) -> Column:
+    """The overlap of a template of ``family`` that the neighbouring paragraphs complete, or null.
+
+    Related families share most of their wording, so only one completed template counts: the one
+    that explains most of the paragraph itself, then the most complete, then the longest.
+    """
+    by_family = model.templates
+    listed = [{"family": name, "own": own} for name in by_family for own in by_family[name]]
+    templates = _constant(listed, "array<struct<family: string, own: array<string>>>")
+    before = F.reverse(F.slice(F.reverse(plain_words(F.col("before"))), 1, _REACH))
+    after = F.slice(plain_words(F.col("after")), 1, _REACH)
+    words = F.concat(before, plain_words(F.col("text")), after)
+
+    def best(around: Column) -> Column:
+        def fit(template: Column) -> Column:
+            own = template.own
+            return F.struct(
+                F.size(F.array_intersect("grams", own)).alias("explained"),
+                (F.size(F.array_intersect(around, own)) / F.size(own)).alias("overlap"),
+                F.size(own).alias("n_grams"),
+                (template.family == F.col("family")).alias("predicted"),
+            )
+
+        fits = F.transform(templates, fit)
+        return F.array_max(F.filter(fits, lambda found: found.overlap >= CONFIRM_FROM))
+
+    def overlap(found: Column) -> Column:
+        return F.when(found.predicted & (found.explained > 0), found.overlap)
+
+    # Passed on in a list of one, each step is computed once, and only for the rows that need it.
+    return F.transform(F.transform(F.transform(F.array(words), _grams), best), overlap)[0]
+
+
 def scan_licences(docs: DataFrame, model: LicenceModel, paragraph_break: str = "\n") -> DataFrame:
     """Classify every paragraph of every document; ``paragraph_break`` is a regular expression.
 
@@ -204,12 +256,15 @@ def scan_licences(docs: DataFrame, model: LicenceModel, paragraph_break: str = "
     finding is a paragraph whose likeliest class is a family: its ``paragraph_no`` from 0,
     ``family``, calibrated ``probability``, ``overlap`` with the family's nearest template, and
     whether that has ``confirmed`` it. ``licences`` lists the confirmed families in order of name.
+    Notices are often wrapped, so a paragraph that falls short alone is read together with the
+    words around it; if that confirms it, ``overlap`` is that of the wider text.
 
     Null and empty texts have no findings, and long texts are read whole. Of equally likely classes
     the first of ``CLASSES`` wins. Repeated rows are one document, and an id may be null.
     """
-    parts = F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text")
-    paragraphs = _classified(identified(docs).select("document", parts), model)
+    paragraphs = _classified(_paragraphs(docs, paragraph_break), model)
+    wrapped = F.when(F.col("overlap") < CONFIRM_FROM, _wrapped_overlap(model))
+    paragraphs = paragraphs.withColumn("overlap", F.coalesce(wrapped, "overlap"))
     confirmed = (F.col("overlap") >= CONFIRM_FROM).alias("confirmed")
     finding = F.struct("paragraph_no", "family", "probability", "overlap", confirmed)
     findings = F.sort_array(F.collect_set(F.when(F.col("family") != UNKNOWN, finding)))

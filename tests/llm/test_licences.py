@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import pytest
 
+from gazeloom.llm.licence_notices import NOTICES
 from gazeloom.llm.licences import fit_licence_model, scan_licences
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
@@ -48,6 +51,20 @@ def test_a_prediction_without_its_template_is_reported_but_not_confirmed(spark,
     assert [(found.family, found.confirmed) for found in row.findings] == [("BSD", False)]
 
 
+def test_wrapped_notices_confirm_their_own_family_and_no_related_one(spark, model):
+    def wrapped(family: str, width: int) -> str:
+        return textwrap.indent(textwrap.fill(NOTICES[family][0], width), " * ")
+
+    stated = [["MIT"], ["BSD"], ["GPL"], ["LGPL"], ["AGPL"], ["BSD", "MIT"]]
+    cases = list(enumerate((families, width) for families in stated for width in (40, 60, 78)))
+    texts = [
+        (n, "\n".join([prose(n, 40), *(wrapped(name, width) for name in families), prose(-n, 9)]))
+        for n, (families, width) in cases
+    ]
+    scanned = scan_licences(documents(spark, texts), model).select("doc_id", "licences")
+    assert_rows(scanned, [(n, families) for n, (families, _) in cases])
+
+
 def test_awkward_rows_are_read_to_their_end(spark, rows, model):
     marked = [*rows, (99, f"{prose(0, 50_000)}\nReleased under the MIT License.")]
     scanned = scan_licences(documents(spark, marked), model).select("doc_id", "licences")
