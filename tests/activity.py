@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -26,6 +27,7 @@ class Activity:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    shuffle_bytes_by_stage: Counter[int] = field(default_factory=Counter)
     operators: set[str] = field(default_factory=set)
 
     def add(self, event: dict) -> None:
@@ -33,6 +35,9 @@ class Activity:
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_written += metrics["Output Metrics"]["Records Written"]
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            for metric in event["Task Info"]["Accumulables"]:
+                if metric.get("Name") == "data size":
+                    self.shuffle_bytes_by_stage[event["Stage ID"]] += int(metric["Update"])
         nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         for node in nodes:
             nodes += node["children"]
