@@ -18,6 +18,27 @@ from pyspark.sql import functions as F
 
 _KEY_RANGES = 16
 
+BROADCAST_ROWS = 50_000
+
+
+def is_short(table: DataFrame) -> bool:
+    """Whether a stored table has so few rows that they may be collected for a broadcast."""
+    return table.count() <= BROADCAST_ROWS
+
+
+def as_lookup(
+    table: DataFrame, made_from: DataFrame | None = None, hashed: bool = False
+) -> DataFrame:
+    """A stored table, or rows ``made_from`` one, marked to be joined by a shuffle unless short.
+
+    Spark decides on a broadcast by compressed size. Ids compress so well that it would collect
+    millions of rows, and do so anew for every join. A ``hashed`` lookup is held in the tasks'
+    memory, which spares a far longer side its sort.
+    """
+    if is_short(table if made_from is None else made_from):
+        return table
+    return table.hint("shuffle_hash" if hashed else "merge")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None, how: str = "left"

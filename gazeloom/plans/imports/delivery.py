@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.recode import on_side
 from gazeloom.functions.text import image_name, spoken_phrase
+from gazeloom.operators.joins import as_lookup
 from gazeloom.schemas import CORNERS
 from gazeloom.sources.logs import administration_columns, subject_columns
 
@@ -122,8 +123,8 @@ def session_delivery(
     }
     trials = (
         shown.select("*", "scoring.*")
-        .join(sessions, "session_id")
-        .join(lines, ["order_id", "order_line"], "left")
+        .join(as_lookup(sessions), "session_id")
+        .join(as_lookup(lines, orders), ["order_id", "order_line"], "left")
         .withColumns({**keys, **described, **subject_columns(), **administration_columns()})
     )
     return Delivery(looks.withColumns(keys), trials, set_aside)

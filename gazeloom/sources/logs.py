@@ -10,6 +10,7 @@ from gazeloom.functions.parsing import parse_decimal
 from gazeloom.functions.recode import CODING_METHOD_OF_FAMILY, recode, sex_or_unspecified
 from gazeloom.functions.text import empty_to_null, subject_code
 from gazeloom.operators.aggregates import first_per_key
+from gazeloom.operators.joins import as_lookup
 
 DEFAULT_LANGUAGE = "eng"
 
@@ -31,7 +32,7 @@ def order_lines(orders: DataFrame, by: str, *columns: Column | str) -> DataFrame
     """
     lines = orders.where(F.col(by).isNotNull())
     lines = lines.select("order_id", by, F.col("line_no").alias("order_line"), *columns)
-    return first_per_key(lines, ["order_id", by], ["order_line"])
+    return as_lookup(first_per_key(lines, ["order_id", by], ["order_line"]), orders)
 
 
 def expected_trials(orders: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ class Activity:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    most_rows_to_a_task: int = 0
+    bytes_collected: int = 0
     shuffle_bytes_by_stage: Counter[int] = field(default_factory=Counter)
     operators: set[str] = field(default_factory=set)
 
@@ -35,6 +37,9 @@ class Activity:
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_written += metrics["Output Metrics"]["Records Written"]
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            self.most_rows_to_a_task = max(self.most_rows_to_a_task, received)
+            self.bytes_collected += metrics["Result Size"]
             for metric in event["Task Info"]["Accumulables"]:
                 if metric.get("Name") == "data size":
                     self.shuffle_bytes_by_stage[event["Stage ID"]] += int(metric["Update"])
