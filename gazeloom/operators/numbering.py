@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.operators.aggregates import first_per_key
-from gazeloom.operators.joins import join_null_safe
+from gazeloom.operators.joins import as_lookup, join_null_safe
 from gazeloom.operators.reshape import as_rows
 from gazeloom.workspace import materialize
 
@@ -49,7 +49,7 @@ def restart_numbers(
 ) -> DataFrame:
     """Turn numbers that run on from group to group into ones that begin anew in each."""
     firsts = materialize(frame.groupBy(*within).agg(F.min(number).alias("_first")))
-    joined = join_null_safe(frame, firsts, within)
+    joined = join_null_safe(frame, as_lookup(firsts), within)
     return joined.withColumn(name, F.col(number) - F.col("_first") + start).drop("_first")
 
 
@@ -88,6 +88,7 @@ def assign_ids(
     if mark_new:
         marks = (f"any(_role = {n} AND _first = {place})" for n in range(len(names)))
         columns += [f"{mark} AS new_{name}" for mark, name in zip(marks, names)]
-    named = mentions.join(ids, [*counter, "_key"], "left")
+    # Both lookups are about as long as ``frame`` itself, so they are never broadcast.
+    named = mentions.join(ids.hint("merge"), [*counter, "_key"], "left")
     per_row = named.groupBy(*order).agg(*map(F.expr, columns))
-    return frame.join(per_row, list(order), "left")
+    return frame.join(per_row.hint("merge"), list(order), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.text import image_path
 from gazeloom.operators.columns import conform
+from gazeloom.operators.joins import as_lookup
 from gazeloom.operators.numbering import assign_ids
 from gazeloom.operators.reshape import as_rows
 from gazeloom.operators.series import Series
@@ -190,7 +191,8 @@ def _timepoints(delivery: Delivery, trials: DataFrame, owner: Sequence[str]) ->
     values = ["t_norm", "aoi", *(("x", "y") if delivery.has_positions else ())]
     looks = delivery.looks.select(*SHOWN_TRIAL, *values)
     step = f"(t_norm - first_t) DIV {STEP_MS}"
-    return looks.join(materialize(ends.rows), list(SHOWN_TRIAL), "left").selectExpr(
+    numbers = as_lookup(materialize(ends.rows), hashed=True)
+    return looks.join(numbers, list(SHOWN_TRIAL), "left").selectExpr(
         *keys,
         *values,
         f"aoi_end - n_timepoints + {step} AS aoi_timepoint_id",

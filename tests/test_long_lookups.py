@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gazeloom.operators.numbering import restart_numbers
 from gazeloom.sources.logs import order_lines
 from gazeloom.workspace import materialize
 
@@ -17,3 +18,11 @@ def test_long_trial_lists_are_not_collected(spark, activity):
         found = materialize(lines.join(lookup, ["order_id", "trial_num"], "left"))
     assert found.where("order_line = line_no").count() == N_ROWS
     assert done.bytes_collected < MAX_BYTES
+
+
+def test_the_first_numbers_of_many_groups_are_not_collected(spark, activity):
+    rows = spark.range(2 * N_ROWS).selectExpr("id", "id >> 1 AS visit")
+    with activity() as done:
+        found = materialize(restart_numbers(rows, "number", "id", ["visit"]))
+    assert found.where("number = id % 2").count() == 2 * N_ROWS
+    assert done.bytes_collected < MAX_BYTES
