@@ -15,9 +15,21 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions import bitmaps
 from gazeloom.operators.aggregates import first_per_key
+from gazeloom.operators.joins import is_short
+from gazeloom.operators.partitions import in_bounded_tasks
 from gazeloom.workspace import materialize
 
 
+def _join_words(
+    lines: DataFrame, words: DataFrame, on: list[str], sorts_next: bool = False
+) -> DataFrame:
+    """Join lines to a stored table of words, in bounded tasks if the lines are shuffled."""
+    short = is_short(words)
+    if sorts_next or not short:
+        lines = in_bounded_tasks(lines, on, lines.count())
+    return lines.join(words if short else words.hint("shuffle_hash"), on)
+
+
 def line_pieces(
     lines: DataFrame, keys: Sequence[str], values: Sequence[str], *extremes: Column
 ) -> DataFrame:
@@ -43,13 +55,14 @@ def line_pieces(
     )
     others = F.col("_others")
     interrupted = bitmaps.below(others, "first_line") != bitmaps.below(others, "last_line")
-    divided = (
-        placed.join(groups.where(interrupted).select(*word, "_value", "_others"), [*word, "_value"])
-        .groupBy(*word, "_value", bitmaps.below(others, "line_no").alias("_others"))
-        .agg(*summary)
-    )
     pieces = groups.where(~interrupted)
     if not groups.where(interrupted).isEmpty():
+        mixed = groups.where(interrupted).select(*word, "_value", "_others")
+        divided = (
+            _join_words(placed, mixed, [*word, "_value"])
+            .groupBy(*word, "_value", bitmaps.below(others, "line_no").alias("_others"))
+            .agg(*summary)
+        )
         pieces = pieces.unionByName(materialize(divided))
     n_lines = F.bit_count("lines").alias("n_lines")
     return pieces.select("*", "_value.*", n_lines).drop("_value", "_others")
@@ -65,15 +78,13 @@ def join_pieces(
     """Give each line some ``columns`` of its piece, and its own ``piece_index`` there from 0.
 
     Lines whose piece isn't among ``pieces`` drop out. With ``once``, so do the copies of a line;
-    where the join shuffles the lines, that needs no further shuffle.
+    one shuffle of the lines serves both that and the join.
     """
     lookup = materialize(pieces.select(*keys, "word", "lines", *columns))
     index = F.bit_count(bitmaps.below(F.col("lines"), "line_no"))
-    joined = (
-        lines.withColumn("word", bitmaps.word("line_no"))
-        .join(lookup, [*keys, "word"])
-        .where(bitmaps.has(F.col("lines"), "line_no"))
-    )
+    placed = lines.withColumn("word", bitmaps.word("line_no"))
+    joined = _join_words(placed, lookup, [*keys, "word"], sorts_next=once)
+    joined = joined.where(bitmaps.has(F.col("lines"), "line_no"))
     if once:
         joined = first_per_key(joined, [*keys, "word", "line_no"], ["line_no"])
     return joined.select(*lines.columns, *columns, index.alias("piece_index"))
