@@ -41,17 +41,19 @@ def fill_messages_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stimulus_runs(shown: DataFrame, sessions: DataFrame) -> DataFrame:
     """The pieces of these sessions, with their run's span, their place in it and ``tr_num``."""
     session, run = ["session_id"], ["session_id", "run"]
-    opening = F.min(F.struct("time_us", "line_no")).alias("opening")
-    pieces = line_pieces(shown, session, ["stimulus"], opening, F.max("time_us").alias("closing"))
+    span = F.min("time_us").alias("opening"), F.max("time_us").alias("closing")
+    pieces = line_pieces(shown, session, ["stimulus"], *span)
     series = Series.of(rows_of(sessions, pieces), session, "first_line")
     counted = series.number_runs("run", "stimulus").running_sum(so_far=F.col("n_lines")).rows
     pieces = materialize(counted.withColumn("n_before", F.col("so_far") - F.col("n_lines")))
     runs = pieces.groupBy(*run).agg(
-        F.min("opening.time_us").alias("start_us"),
+        F.min("opening").alias("start_us"),
         F.max("closing").alias("end_us"),
         F.min("n_before").alias("n_before_run"),
     )
-    firsts = pieces.groupBy("session_id", "stimulus").agg(F.min("opening").alias("first_shown"))
+    # Pieces never interleave, so their first lines settle equal times as any of their lines would.
+    first_shown = F.min(F.struct("opening", "first_line")).alias("first_shown")
+    firsts = pieces.groupBy("session_id", "stimulus").agg(first_shown)
     stimuli = number_rows(firsts, "tr_num", ["first_shown"], session, start=1)
     placed = pieces.join(runs, run, "left").join(stimuli, ["session_id", "stimulus"], "left")
     return placed.withColumn("run_index", F.col("n_before") - F.col("n_before_run"))

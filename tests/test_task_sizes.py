@@ -41,3 +41,12 @@ def test_messages_are_filled_down_in_many_tasks(spark, tmp_path, activity):
         found = materialize(jobs.fill_messages_down(spark, folder))
     assert assert_matches_sql(found, jobs.fill_messages_down, folder) == N_ROWS
     assert done.most_rows_to_a_task < N_ROWS / 3
+
+
+def test_samples_are_binned_in_many_tasks_and_equal_times_go_by_line(spark, tmp_path, activity):
+    session = {"session_id": 1, "family": "tracker", "sample_rate": 30}
+    folder = write_tables(tmp_path, tracker_samples=recording(), lab_sessions=[session])
+    with activity() as done:
+        found = materialize(jobs.bin_stimulus_samples(spark, folder))
+    assert assert_matches_sql(found, jobs.bin_stimulus_samples, folder) == N_ROWS
+    assert done.most_rows_to_a_task < N_ROWS / 3
