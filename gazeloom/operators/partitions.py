@@ -17,6 +17,11 @@ ROWS_PER_TASK = 500_000
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """Shuffle up to ``n_rows`` rows by fine-grained keys, about ``ROWS_PER_TASK`` to a task."""
+    """Shuffle up to ``n_rows`` rows by fine-grained keys, about ``ROWS_PER_TASK`` to a task.
+
+    Rows that would all fit in one task stay where they are.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return rows
     n_tasks = max(ceil(n_rows / ROWS_PER_TASK), busy_partitions(rows.sparkSession))
     return rows.repartition(n_tasks, *keys)

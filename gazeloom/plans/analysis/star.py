@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gazeloom.functions.arithmetic import nan_to_null
 from gazeloom.functions.recode import look_score
 from gazeloom.operators.columns import with_prefix
+from gazeloom.operators.partitions import in_bounded_tasks
 from gazeloom.schemas import CORE_TABLES
 from gazeloom.sources.tables import read_table
 
@@ -44,6 +45,14 @@ class Star:
         """The timed looks at the target or the distractor."""
         return self.timed.where(F.col("aoi").isin("target", "distractor"))
 
+    def by_visit_and_time(self, timepoints: DataFrame) -> DataFrame:
+        """Timepoints in bounded tasks, ready to be grouped by administration and time.
+
+        There are nearly as many such groups as rows, and a task holds all of its own in memory.
+        """
+        keys = ["administration_id", "t_norm"]
+        return in_bounded_tasks(timepoints, keys, self.aoi_timepoints.count())
+
     def with_administration(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the dataset, subject and age of each row's administration."""
         age = nan_to_null("age").alias("age")

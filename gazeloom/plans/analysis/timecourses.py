@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.functions.ages import age_band
 from gazeloom.operators.aggregates import mean_of_means, mean_with_spread
+from gazeloom.operators.joins import join_null_safe
 from gazeloom.operators.reshape import as_rows
 from gazeloom.plans.analysis.star import Star, tally, target_share
 from gazeloom.schemas import AOIS, NOVELTIES
@@ -28,23 +29,23 @@ def timecourse_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     star = Star.read(spark, data_dir)
     visit = ["dataset_id", "administration_id"]
     point = ["dataset_id", "scope", "condition_name", "t_norm"]
-    # A third scope, without times, counts the administrations in the same pass.
     scopes = as_rows(
-        {"scope": F.lit("all"), "condition_name": F.lit(None), "t_norm": "t_norm"},
-        {"scope": F.lit("condition"), "condition_name": "condition_name", "t_norm": "t_norm"},
-        {"scope": F.lit("recorded"), "condition_name": F.lit(None), "t_norm": F.lit(None)},
+        {"scope": F.lit("all"), "condition_name": F.lit(None)},
+        {"scope": F.lit("condition"), "condition_name": "condition_name"},
     )
-    report = (
-        tally(star.with_condition(star.timed), *visit, "condition_name", "t_norm")
-        .select(*visit, "n_looks", "n_target", scopes)
+    looks = star.by_visit_and_time(star.with_condition(star.scored))
+    curves = (
+        tally(looks, *visit, "condition_name", "t_norm")
+        .select(*visit, "t_norm", "n_looks", "n_target", scopes)
         .groupBy(*point, "administration_id")
         .agg(target_share())
         .groupBy(*point)
-        .agg(*mean_with_spread("share", "accuracy"), F.count("*").alias("n_recorded"))
-        .withColumn("n_recorded", F.max("n_recorded").over(Window.partitionBy("dataset_id")))
-        .where("scope != 'recorded' AND 3 * n > n_recorded")
-        .drop("n_recorded")
+        .agg(*mean_with_spread("share", "accuracy"))
     )
+    recorded = star.with_administration(star.timed.select("administration_id").distinct())
+    sizes = recorded.select(*visit).distinct().groupBy("dataset_id").count()
+    report = join_null_safe(curves, sizes, ["dataset_id"]).where("3 * n > count").drop("count")
+    report = report.hint("rebalance", "dataset_id")
     store = Store.for_job(spark, out_dir, "timecourse-report", Layout("dataset_id"))
     return store.publish({"timecourse": report}).read("timecourse")
 
@@ -52,7 +53,8 @@ def timecourse_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def administration_timecourse(spark: SparkSession, data_dir: str, more_than: int = 10) -> DataFrame:
     """Each administration's own curve, at the times with ``more_than`` so many scored looks."""
     star = Star.read(spark, data_dir)
-    curves = star.scored.groupBy("administration_id", "t_norm").agg(
+    looks = star.by_visit_and_time(star.scored)
+    curves = looks.groupBy("administration_id", "t_norm").agg(
         F.count("*").alias("n"), F.avg("score").alias("mean_accuracy")
     )
     return star.with_administration(curves.where(F.col("n") > more_than)).select(
@@ -106,6 +108,7 @@ def timecourse_by_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     for novelty in pairing:
         looks = looks.where(F.col(novelty).isin(*NOVELTIES))
     point = ["dataset_id", *pairing, "t_norm"]
+    looks = star.by_visit_and_time(looks)
     return mean_of_means(looks, point, ["administration_id"], "score", "accuracy")
 
 
@@ -114,8 +117,9 @@ def subject_timecourse_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
     point = ["dataset_id", "age_group", "t_norm"]
     visit = F.when(F.col("age") < SECOND_VISIT_MONTHS, "18-month-olds").otherwise("24-month-olds")
+    looks = star.by_visit_and_time(star.scored)
     return (
-        star.with_administration(tally(star.scored, "administration_id", "t_norm"))
+        star.with_administration(tally(looks, "administration_id", "t_norm"))
         .where("subject_id IS NOT NULL")
         .withColumn("age_group", visit)
         .groupBy(*point, "subject_id")
@@ -144,8 +148,8 @@ def window_accuracy(
 
 def subject_shares(star: Star) -> DataFrame:
     """For each child and time, one column per area with its share of the child's looks."""
-    looks = star.timed.where(F.col("aoi").isin(*AOIS)).groupBy("administration_id", "t_norm")
-    counts = looks.agg(
+    looks = star.by_visit_and_time(star.timed.where(F.col("aoi").isin(*AOIS)))
+    counts = looks.groupBy("administration_id", "t_norm").agg(
         F.count("*").alias("n"), *(F.count_if(F.col("aoi") == aoi).alias(aoi) for aoi in AOIS)
     )
     return (

@@ -5,16 +5,18 @@ from __future__ import annotations
 import pytest
 
 from gazeloom import jobs
-from gazeloom.operators.partitions import ROWS_PER_TASK, in_bounded_tasks
+from gazeloom.operators import partitions
 from gazeloom.workspace import materialize
 from tests.support import assert_matches_sql, write_tables
 
 N_ROWS = 20_000
+ROWS_PER_TASK = 2_000
 
 
 @pytest.fixture(autouse=True)
-def tasks_sized_by_bytes(spark):
+def tasks_sized_by_bytes(spark, monkeypatch):
     """As with large tables, where there are enough tasks for all cores anyway."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
     setting = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
     spark.conf.set(setting, "false")
     yield
@@ -31,7 +33,7 @@ def recording() -> list[dict]:
 
 
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, capsys):
-    in_bounded_tasks(spark.range(9), ["id"], 999 * ROWS_PER_TASK + 1).explain()
+    partitions.in_bounded_tasks(spark.range(9), ["id"], 999 * ROWS_PER_TASK + 1).explain()
     assert ", 1000), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
@@ -50,3 +52,16 @@ def test_samples_are_binned_in_many_tasks_and_equal_times_go_by_line(spark, tmp_
         found = materialize(jobs.bin_stimulus_samples(spark, folder))
     assert assert_matches_sql(found, jobs.bin_stimulus_samples, folder) == N_ROWS
     assert done.most_rows_to_a_task < N_ROWS / 3
+
+
+def test_the_curves_of_administrations_are_summed_in_many_tasks(spark, tmp_path, activity):
+    looks = [
+        {"aoi_timepoint_id": n, "administration_id": n // 50, "t_norm": n % 50, "aoi": aoi}
+        for n, aoi in enumerate(["target", "distractor", "target"] * (N_ROWS // 3))
+    ]
+    visits = [{"administration_id": n, "dataset_id": 0} for n in range(N_ROWS // 50)]
+    folder = write_tables(tmp_path, aoi_timepoints=looks, administrations=visits)
+    with activity() as done:
+        found = jobs.timecourse_report(spark, folder)
+    assert assert_matches_sql(found, jobs.timecourse_report, folder) == 100
+    assert done.most_rows_to_a_task < N_ROWS / 3
