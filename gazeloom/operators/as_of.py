@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazeloom.operators.joins import as_lookup
 from gazeloom.operators.series import Series
 from gazeloom.workspace import materialize
 
@@ -43,7 +44,7 @@ def join_as_of(
     )
     return (
         rows.withColumn("_bucket", bucket)
-        .join(spans, place)
+        .join(as_lookup(spans, hashed=True), place)
         .where(f"{time} >= _since AND (_until IS NULL OR {time} < _until)")
         .select(*rows.columns, "_event.*")
     )

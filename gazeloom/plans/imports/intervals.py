@@ -9,6 +9,7 @@ from gazeloom.functions.arithmetic import ceil_div, floor_div
 from gazeloom.functions.recode import recode, side_aoi
 from gazeloom.operators.aggregates import first_per_key
 from gazeloom.operators.intervals import join_overlapping, paint
+from gazeloom.operators.joins import as_lookup
 from gazeloom.operators.numbering import number_rows
 from gazeloom.operators.resample import hold
 from gazeloom.operators.reshape import stack
@@ -62,7 +63,7 @@ def _repair_boundaries(log: DataFrame, trial: list[str]) -> DataFrame:
             "code", {look_logs.BEGIN: F.col("before"), look_logs.STOP: start + 1}, end
         ),
     }
-    repaired = log.join(edges, trial, "left").withColumns(bounds)
+    repaired = log.join(as_lookup(edges, log), trial, "left").withColumns(bounds)
     return repaired.where(end > start).select(*log.columns)
 
 
@@ -84,7 +85,7 @@ def log_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) -> D
         .join(order_lines(orders, "trial_num", "target_side"), ["order_id", "trial_num"])
         .where(F.col("target_side").isin(*SIDES))
     )
-    coded = log.join(trials, trial).withColumns(
+    coded = log.join(as_lookup(trials), trial).withColumns(
         {"first": F.col("start_pos") - F.col("origin"), "last": F.col("end_pos") - F.col("origin")}
     )
     since = F.col("frame") * 1000 - F.col("onset")
@@ -131,7 +132,8 @@ def tier_looks(intervals: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     coders = sessions.select("session_id", F.col("primary_coder").alias("tier"))
     primary = intervals.join(coders, ["session_id", "tier"], "left_semi")
     start, last_ms = F.col("start_pos"), F.col("end_pos") - 1
-    coded = join_overlapping(primary, (start, last_ms), trials, (origin, finish), ["session_id"])
+    marked = as_lookup(trials)
+    coded = join_overlapping(primary, (start, last_ms), marked, (origin, finish), ["session_id"])
     coded = coded.withColumns(
         {
             "first": ceil_div(F.greatest(start, origin) - origin, step),

@@ -9,6 +9,7 @@ from gazeloom.functions import gaze
 from gazeloom.functions.arithmetic import nearest_div
 from gazeloom.functions.parsing import parse_number
 from gazeloom.operators.as_of import join_as_of
+from gazeloom.operators.joins import as_lookup
 from gazeloom.operators.numbering import number_rows
 from gazeloom.operators.pieces import join_pieces, line_pieces
 from gazeloom.operators.resample import resample_previous
@@ -54,7 +55,7 @@ def tracker_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     scoring = ["order_line", "target_side", "onset_ms"]
     needed = ["trial_order", "start_us", "screen_w", "screen_h", *scoring, *CORNERS]
     labelled = (
-        join_pieces(shown, pieces.join(trials, trial), ["session_id"], needed)
+        join_pieces(shown, pieces.join(as_lookup(trials, pieces), trial), ["session_id"], needed)
         .withColumns(gaze.gaze_position())
         .withColumn("aoi", gaze.region_aoi(F.col("x"), F.col("y"), F.col("target_side")))
     )
@@ -75,7 +76,7 @@ def message_looks(samples: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     trials = materialize(_slide_trials(slides, sessions, orders))
     time = F.col("time_us") - F.col("start_us") - F.col("onset_ms").cast("bigint") * US_PER_MS
     looks = resample_previous(
-        slides.join(trials, ["session_id", "message_us", "stimulus"]),
+        slides.join(as_lookup(trials, hashed=True), ["session_id", "message_us", "stimulus"]),
         ["session_id", "trial_order"],
         time,
         ["stimulus", "x", "y", "order_line", "target_side", "onset_ms", "width", "height"],
@@ -138,7 +139,7 @@ def _slide_trials(slides: DataFrame, sessions: DataFrame, orders: DataFrame) ->
         .withColumn("target_side", side)
     )
     numbered = number_rows(trials, "trial_order", ["run"], ["session_id"], start=1)
-    return tests.join(numbered, ["session_id", "run", "stimulus"])
+    return tests.join(as_lookup(numbered, tests), ["session_id", "run", "stimulus"])
 
 
 @releases_intermediates

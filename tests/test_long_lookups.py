@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gazeloom.operators.as_of import join_as_of
 from gazeloom.operators.numbering import restart_numbers
 from gazeloom.sources.logs import order_lines
 from gazeloom.workspace import materialize
@@ -26,3 +27,13 @@ def test_the_first_numbers_of_many_groups_are_not_collected(spark, activity):
         found = materialize(restart_numbers(rows, "number", "id", ["visit"]))
     assert found.where("number = id % 2").count() == 2 * N_ROWS
     assert done.bytes_collected < MAX_BYTES
+
+
+def test_the_spans_of_many_messages_are_not_collected(spark, activity):
+    events = spark.range(N_ROWS).selectExpr("0 AS key", "id << 16 AS time", "id AS message")
+    rows = spark.range(N_ROWS).selectExpr("0 AS key", "(id << 16) + 1 AS time", "id")
+    events, rows = materialize(events), materialize(rows)
+    with activity() as done:
+        found = materialize(join_as_of(rows, events, ["key"], "time"))
+    assert found.where("message = id").count() == N_ROWS
+    assert done.bytes_collected < MAX_BYTES
